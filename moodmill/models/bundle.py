@@ -16,7 +16,7 @@ from moodmill.functions.hashing import FeatureSpace
 from moodmill.plans.projection import literal_table
 from moodmill.schemas import ddl
 from moodmill.sources import files
-from moodmill.sources.tables import read_table, table_path, write_table
+from moodmill.sources.tables import TABLE_SCHEMAS, read_table, table_path, write_table
 
 # The versions that the ready-made queries serve and try out.
 SERVED_VERSION = "hashing_sgd_3class_v1"
@@ -83,7 +83,7 @@ class Bundle:
         return self.weights.sparkSession.sparkContext.broadcast(arrays)
 
 
-def weight_table(spark: SparkSession, buckets: np.ndarray, weights: np.ndarray) -> DataFrame:
+def fitted_weights(spark: SparkSession, buckets: np.ndarray, weights: np.ndarray) -> DataFrame:
     """Fitted coefficients as the weight table of a bundle, zeros left out."""
     used = weights != 0
     columns = {"bucket_no": buckets[used].astype(np.int32), "weight": weights[used]}
@@ -115,15 +115,24 @@ def read_bundle(spark: SparkSession, data_dir: str, version: str = SERVED_VERSIO
     return found[0]
 
 
-def export_bundles(bundles: Sequence[Bundle], data_dir: str) -> None:
-    """Write one or more bundles as the ``model_bundles`` and ``model_weights`` of a folder."""
-    spark = bundles[0].weights.sparkSession
-    weights = [b.weights.select(F.lit(b.model_version).alias("model_version"), "*") for b in bundles]
-    write_table(reduce(DataFrame.union, weights), table_path(data_dir, "model_weights"))
+def settings_table(spark: SparkSession, bundles: Sequence[Bundle]) -> DataFrame:
+    """The settings of bundles in the layout of ``model_bundles``."""
     rows = [tuple(bundle.settings[name] for name in _SETTING_TYPES) for bundle in bundles]
     settings = literal_table(spark, rows, ddl(_SETTING_TYPES))
-    timed = settings.withColumn("valid_from", F.timestamp_micros("valid_from"))
-    write_table(timed, table_path(data_dir, "model_bundles"))
+    return settings.withColumn("valid_from", F.timestamp_micros("valid_from"))
+
+
+def weights_table(spark: SparkSession, bundles: Sequence[Bundle]) -> DataFrame:
+    """The weights of bundles in the layout of ``model_weights``."""
+    parts = (bundle.weights.select(F.lit(bundle.model_version), "*") for bundle in bundles)
+    none = literal_table(spark, [], TABLE_SCHEMAS["model_weights"])
+    return reduce(lambda left, right: left.union(right), parts, none)
+
+
+def export_bundles(spark: SparkSession, bundles: Sequence[Bundle], data_dir: str) -> None:
+    """Write bundles as the ``model_bundles`` and ``model_weights`` tables of a folder."""
+    write_table(weights_table(spark, bundles), table_path(data_dir, "model_weights"))
+    write_table(settings_table(spark, bundles), table_path(data_dir, "model_bundles"))
 
 
 def save_bundle(bundle: Bundle, path: str) -> None:

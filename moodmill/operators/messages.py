@@ -65,20 +65,21 @@ def encode_events(events: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> Da
     return events.select(json_message(fields).alias("value"))
 
 
-def _publish(messages: DataFrame, topic: Topic, batch_name: str) -> int:
-    counter = RowCounter(messages)
+def publish_events(events: DataFrame, fields: Sequence[str], topic: Topic, batch_name: str) -> int:
+    """Publish the given fields of each event as one message, and return their number."""
+    counter = RowCounter(encode_events(events, fields))
     topic.publish(counter.rows, batch_name)
     return counter.total
 
 
 def publish_raw_events(events: DataFrame, topic: Topic, batch_name: str) -> int:
     """Publish the six fields of each event and return the number of messages."""
-    return _publish(encode_events(events), topic, batch_name)
+    return publish_events(events, EVENT_FIELDS, topic, batch_name)
 
 
 def publish_enriched_events(enriched: DataFrame, topic: Topic, batch_name: str) -> int:
     """Publish events with their predictions, without any store key, and return their number."""
-    return _publish(encode_events(enriched, ENRICHED_FIELDS), topic, batch_name)
+    return publish_events(enriched, ENRICHED_FIELDS, topic, batch_name)
 
 
 def scan_event_log_query(spark: SparkSession, data_dir: str) -> DataFrame:

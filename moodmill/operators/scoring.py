@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodmill.functions import decisions
 from moodmill.functions.hashing import FeatureSpace, dot_products, hashed_features
 from moodmill.functions.json_values import json_type
-from moodmill.models.bundle import Bundle, read_bundle, read_bundles
+from moodmill.models.bundle import CANDIDATE_VERSION, HINGE, Bundle, read_bundle, read_bundles
 from moodmill.operators.messages import decode_json, scan_event_log
 from moodmill.plans.projection import with_column_once
 from moodmill.plans.workspace import materialize
@@ -94,19 +94,31 @@ def predict(rows: DataFrame, bundle: Bundle, text: str = "text") -> DataFrame:
     return prediction_confidence(decided).withColumn("model_version", F.lit(bundle.model_version))
 
 
-def predict_with_each(rows: DataFrame, bundles: Sequence[Bundle], text: str = "text") -> DataFrame:
-    """Like ``predict``, with one output row for each row and bundle. Texts are tokenised once."""
+def _decide_by_bundle(rows: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
+    """Complete each row's ``margin`` to a prediction of the bundle at position ``_bundle``."""
 
     def setting(name: str, kind: str) -> Column:
         values = F.lit([getattr(bundle, name) for bundle in bundles]).cast(f"array<{kind}>")
         return F.get(values, "_bundle")
 
+    thresholds = setting("pos_threshold", "double"), setting("neg_threshold", "double")
+    decided = prediction_confidence(classify_sentiment(margin_probability(rows), *thresholds))
+    return decided.withColumn("model_version", setting("model_version", "string")).drop("_bundle")
+
+
+def predict_with_each(rows: DataFrame, bundles: Sequence[Bundle], text: str = "text") -> DataFrame:
+    """Like ``predict``, with one output row for each row and bundle. Texts are tokenised once."""
     margins = with_margins(rows, bundles, text).select(
         *rows.columns, F.posexplode("margins").alias("_bundle", "margin")
     )
-    thresholds = setting("pos_threshold", "double"), setting("neg_threshold", "double")
-    decided = prediction_confidence(classify_sentiment(margin_probability(margins), *thresholds))
-    return decided.withColumn("model_version", setting("model_version", "string")).drop("_bundle")
+    return _decide_by_bundle(margins, bundles)
+
+
+def predict_with_chosen(rows: DataFrame, bundles: Sequence[Bundle], position: Column) -> DataFrame:
+    """Like ``predict``, with the bundle at each row's ``position``. Null chooses no model."""
+    chosen = with_margins(rows.withColumn("_bundle", position), bundles)
+    margins = chosen.withColumn("margin", F.get("margins", "_bundle")).drop("margins")
+    return _decide_by_bundle(margins, bundles)
 
 
 def score_texts(rows: DataFrame, bundle: Bundle, text: str = "text") -> DataFrame:
@@ -171,6 +183,26 @@ def predict_probability_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def margin_probability_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probabilities that the margin-only bundles imply for every row of ``review_rows``."""
+    bundles = [bundle for bundle in read_bundles(spark, data_dir) if bundle.classifier == HINGE]
+    predicted = predict_with_each(_review_texts(spark, data_dir), bundles)
+    return predicted.select("row_id", "model_version", "margin", "p_pos", "p_neg")
+
+
+def classify_sentiment_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate model's decisions on ``review_rows`` if it kept the default thresholds."""
+    candidate = read_bundle(spark, data_dir, CANDIDATE_VERSION)
+    decided = classify_sentiment(predict_probability(_review_texts(spark, data_dir), candidate))
+    return decided.select("row_id", "p_pos", "sentiment_label", "sentiment_score")
+
+
+def prediction_confidence_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served model's confidence in every row of ``review_rows``, with both probabilities."""
+    probable = predict_probability(_review_texts(spark, data_dir), read_bundle(spark, data_dir))
+    return prediction_confidence(probable).select("row_id", "confidence", "p_pos", "p_neg")
+
+
 def score_texts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's prediction for every row of ``review_rows``."""
     return score_texts(_review_texts(spark, data_dir), read_bundle(spark, data_dir)).drop("text")

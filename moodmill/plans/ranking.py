@@ -1,6 +1,6 @@
 """The best row, or the best few, of every group. Each task reduces its rows before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,14 +10,29 @@ from pyspark.sql import functions as F
 MAX_RANK = 1000
 
 
+def _one_per_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    choose: Callable[[Column], Column],
+    aggregates: Sequence[Column],
+) -> DataFrame:
+    others = F.struct(*(name for name in rows.columns if name not in key))
+    grouped = rows.groupBy(*key).agg(choose(others).alias("_winner"), *aggregates)
+    return grouped.select(*key, "_winner.*", *grouped.columns[len(key) + 1 :])
+
+
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *aggregates: Column
+) -> DataFrame:
+    """The row of each key that comes first in ``order``, plus any aggregates over all its rows."""
+    return _one_per_key(rows, key, lambda row: F.min_by(row, F.struct(*order)), aggregates)
+
+
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *aggregates: Column
 ) -> DataFrame:
     """The row of each key that comes last in ``order``, plus any aggregates over all its rows."""
-    others = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
-    grouped = rows.groupBy(*key).agg(winner, *aggregates)
-    return grouped.select(*key, "_winner.*", *grouped.columns[len(key) + 1 :])
+    return _one_per_key(rows, key, lambda row: F.max_by(row, F.struct(*order)), aggregates)
 
 
 def top_per_group(

@@ -1,6 +1,9 @@
 """The shared folder in which jobs cut lineage and keep output that the caller gave no path for."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +13,8 @@ from moodmill.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -53,14 +58,25 @@ class Materialized:
     path: str
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a long stream piles nothing up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> Materialized:
     """Write rows to the shared folder, where they outlive any executor, and read them back.
 
     Unlike a checkpoint, the written table supports column pruning and has a known size. It is
-    removed when the application ends.
+    removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
     spark = rows.sparkSession
-    path = files.make_temporary_folder(spark, f"{shared_folder(spark)}/scratch") + "/rows"
+    folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/scratch")
+    if (cleanup := _scope.get()) is not None:
+        cleanup.callback(folder.remove)
+    path = f"{folder.path}/rows"
     counter = RowCounter(rows)
     counter.rows.write.parquet(path)
     return Materialized(spark.read.schema(rows.schema).parquet(path), counter.total, path)

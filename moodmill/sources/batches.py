@@ -4,10 +4,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill.plans.projection import literal_table
+from moodmill.plans.ranking import last_per_key
 from moodmill.sources import files
 
+# Sorts before the name of any batch of a stream.
+_SEED_BATCH = "0-seed"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -59,16 +64,22 @@ class MergedTable:
     def _snapshots(self) -> BatchTable:
         return BatchTable(f"{self.path}/snapshots", self.schema)
 
-    def _live_parts(self, spark: SparkSession) -> tuple[list[str], list[str]]:
+    def _live_parts(
+        self, spark: SparkSession, before: str | None = None
+    ) -> tuple[list[str], list[str]]:
         """The newest snapshot, if any, and the batches that came after it."""
-        snapshot = self._snapshots.batch_names(spark)[-1:]
+
+        def names(table: BatchTable) -> list[str]:
+            return [name for name in table.batch_names(spark) if before is None or name < before]
+
+        snapshot = names(self._snapshots)[-1:]
         folded_through = max(snapshot, default="")
-        changes = [name for name in self._changes.batch_names(spark) if name > folded_through]
-        return snapshot, changes
+        return snapshot, [name for name in names(self._changes) if name > folded_through]
 
-    def is_new(self, spark: SparkSession) -> bool:
-        """Whether no batch has been written yet."""
-        return not any(self._live_parts(spark))
+    def seed(self, rows: DataFrame) -> None:
+        """Give a new table its first rows. A table that has been written to is left alone."""
+        if not any(self._live_parts(rows.sparkSession)):
+            self._changes.write(rows, _SEED_BATCH)
 
     def write(self, rows: DataFrame, batch_name: str) -> None:
         """Upsert one batch of changed rows."""
@@ -78,9 +89,9 @@ class MergedTable:
         if len(changes) >= self.fold_every:
             self._snapshots.write(self.read(spark), changes[-1])
 
-    def versions(self, spark: SparkSession) -> DataFrame:
-        """The live rows before merging, for callers that pick some keys and merge only those."""
-        snapshot, changes = self._live_parts(spark)
+    def versions_before(self, spark: SparkSession, batch_name: str) -> DataFrame:
+        """The rows from before a batch, unmerged, for callers that need only some of the keys."""
+        snapshot, changes = self._live_parts(spark, batch_name)
         return self._snapshots.read(spark, snapshot).union(self._changes.read(spark, changes))
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -88,3 +99,20 @@ class MergedTable:
         snapshot, changes = self._live_parts(spark)
         rows = self._snapshots.read(spark, snapshot).union(self._changes.read(spark, changes))
         return self.merge(rows).select(*rows.columns) if len(snapshot + changes) > 1 else rows
+
+
+class KeyedTable:
+    """A ``MergedTable`` in which the latest batch to hold a key decides its row."""
+
+    def __init__(self, path: str, schema: str, key: Sequence[str]):
+        self._table = MergedTable(
+            path, f"{schema}, batch_name string", lambda rows: last_per_key(rows, key, ["batch_name"])
+        )
+
+    def upsert(self, rows: DataFrame, batch_name: str) -> None:
+        """Insert or replace rows, of which each key has at most one."""
+        self._table.write(rows.withColumn("batch_name", F.lit(batch_name)), batch_name)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key."""
+        return self._table.read(spark).drop("batch_name")

@@ -8,6 +8,9 @@ from datetime import datetime, timezone
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# What a finished and an interrupted Spark write leave in their folder.
+_SPARK_OUTPUT_MARKS = ("_SUCCESS", "_temporary")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -54,13 +57,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
         file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder under ``parent`` that goes away when the application ends."""
-    path = f"{parent}/{unique_name()}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder under ``parent`` that goes away, at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{unique_name()}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -110,7 +119,7 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces a job's earlier output, and refuses a path holding anything else."""
     spark = rows.sparkSession
     if children(spark, path):
-        if not exists(spark, f"{path}/_SUCCESS"):
+        if not any(exists(spark, f"{path}/{mark}") for mark in _SPARK_OUTPUT_MARKS):
             raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
         file_system, location = _locate(spark, path)
         folder = file_system.makeQualified(location).toUri().getRawPath()
