@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from moodmill.plans.workspace import Materialized, materialize
 
-MIN_SLICE_ROWS = 50_000
-SLICES_PER_PARTITION = 4
+MIN_SLICE_ROWS = 20_000
+SLICES_PER_PARTITION = 8
 # Bounds the two broadcasts, which hold one cut and one row of totals for each slice.
 MAX_SLICES = 1 << 17
 SAMPLES_PER_SLICE = 16
@@ -61,6 +61,8 @@ def with_running_totals(
         carried = dict.fromkeys(totals, F.lit(None))
     else:
         sliced = _with_carried_totals(_with_slice(table.rows, cuts, by, order), by, totals)
+        # Narrow rows compress so well that adaptive execution would merge the slices again.
+        sliced = sliced.repartition(_shuffle_partitions(rows), *by, "_slice")
         window = _earlier_rows([*by, "_slice"], order)
         carried = {name: F.col(f"_carried_{name}") for name in totals}
     return sliced.select(
@@ -72,6 +74,10 @@ def with_running_totals(
     )
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _earlier_rows(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -87,8 +93,7 @@ class _Cuts:
 def _cut_points(table: Materialized, by: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """Where to cut the keys that are larger than a slice, or None if no key is."""
     spark = table.rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
+    n_slices = min(_shuffle_partitions(table.rows) * SLICES_PER_PARTITION, MAX_SLICES)
     slice_rows = max(math.ceil(table.n_rows / n_slices), MIN_SLICE_ROWS)
     if table.n_rows <= slice_rows:
         return None

@@ -101,7 +101,8 @@ def approx_frequent_phrases(stored: DataFrame, min_share: float = 0.0015) -> Dat
         F.count("*").alias("n"),
         F.expr(f"approx_top_k_accumulate(phrase, {_TRACKED_PHRASES})").alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where the sketch could not be merged.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("n").alias("n_total"),
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PHRASES})").alias("sketch"),
     )

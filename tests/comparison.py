@@ -65,8 +65,9 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     return _tuples(run_sql(statement, data_dir))
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The frame has the columns and rows that the statement gives in DuckDB."""
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> int:
+    """The frame has the columns and rows that DuckDB gives. Returns the number of rows."""
     expected = run_sql(statement, data_dir)
     assert frame.columns == expected.column_names
     assert_rows(frame, _tuples(expected))
+    return expected.num_rows
