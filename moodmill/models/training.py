@@ -47,8 +47,8 @@ class FitSettings:
 
     classifier: str = LOGISTIC
     penalty: float | None = None
-    tolerance: float = 1e-4
-    max_rounds: int = 30
+    tolerance: float = 1e-3
+    max_rounds: int = 15
 
 
 # The fit whose minimum is reproduced closely on any cluster.

@@ -14,10 +14,12 @@ from moodmill.operators.messages import decode_events
 from moodmill.plans.lookup import lookup
 from moodmill.plans.projection import literal_table
 from moodmill.plans.ranking import top_per_group
+from moodmill.plans.workspace import Materialized, materialize
 from moodmill.sources.tables import read_texts
 from moodmill.sources.topics import archived_topic
 
 FEATURE_WIDTHS = (4096, 65536, 262144, 1048576)
+_COMMON_TOKENS = 32
 
 
 def explain_predictions(
@@ -37,13 +39,24 @@ def explain_predictions(
     return strongest.select(key, "token_rank", "token", "n_occurrences", contribution)
 
 
-def _token_occurrences(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.select(*columns, F.explode(tokens(F.col("text"))).alias("token"))
+def count_tokens(rows: DataFrame, *by: str) -> DataFrame:
+    """The ``occurrences`` of every ``token`` in the texts of each group.
+
+    No token spans a space, so words are counted first and only the distinct ones are tokenised.
+    """
+    return (
+        rows.select(*by, F.explode(F.split("text", " ")).alias("word"))
+        .groupBy(*by, "word")
+        .agg(F.count("*").alias("n"))
+        .select(*by, "n", F.explode(tokens(F.col("word"))).alias("token"))
+        .groupBy(*by, "token")
+        .agg(F.sum("n").alias("occurrences"))
+    )
 
 
 def hash_collision_report(lines: DataFrame, widths: Sequence[int] = FEATURE_WIDTHS) -> DataFrame:
     """How much of the vocabulary shares a bucket at each feature width."""
-    vocabulary = _token_occurrences(lines).groupBy("token").agg(F.count("*").alias("occurrences"))
+    vocabulary = count_tokens(lines)
     buckets = (
         vocabulary.select("occurrences", token_hash(F.col("token")).alias("hash"))
         .withColumn("num_features", F.explode(F.lit(list(widths))))
@@ -67,39 +80,54 @@ def hash_collision_report(lines: DataFrame, widths: Sequence[int] = FEATURE_WIDT
     )
 
 
+def _blind_records(events: DataFrame, vocabulary: Materialized) -> DataFrame:
+    """The ``arrival_day`` of every record without a known token.
+
+    Nearly all texts contain one of the commonest tokens as a plain word, which settles them on the
+    spot. Only the tokens of the others are looked up in the whole vocabulary.
+    """
+    commonest = vocabulary.rows.orderBy(F.desc("occurrences"), "token").take(_COMMON_TOKENS)
+    common = F.lit([row.token for row in commonest]).cast("array<string>")
+    is_settled = F.arrays_overlap(F.split("text", " "), common).eqNullSafe(True)
+    doubtful = events.where(~is_settled).select(
+        "arrival_day", "record_id", F.explode_outer(tokens(F.col("text"))).alias("token")
+    )
+    return (
+        lookup(doubtful, vocabulary, ["token"], "left")
+        .groupBy("arrival_day", "record_id")
+        .agg(F.count("occurrences").alias("n_known"))
+        .where(F.col("n_known") == 0)
+    )
+
+
 def unknown_token_rate(records: DataFrame, training_lines: DataFrame) -> DataFrame:
     """By day of arrival, how much text uses tokens that no training line had.
 
     ``n_blind`` counts the records without any known token, which a model cannot judge at all.
     """
     dated = records.withColumn("arrival_day", utc_day(F.col("appended_at")))
-    vocabulary = _token_occurrences(training_lines).distinct().withColumn("known", F.lit(True))
-    occurrences = _token_occurrences(decode_events(dated, ["text"]), "arrival_day", "record_id")
-    # One aggregation yields both distinct counts: known tokens fold into their record, and
-    # unknown ones into their token.
-    folded = lookup(occurrences, vocabulary, ["token"], "left").groupBy(
-        "arrival_day",
-        F.when(F.col("known"), F.col("record_id")).alias("sighted_record"),
-        F.when(F.isnull("known"), F.col("token")).alias("unknown_token"),
-    )
+    events, vocabulary = decode_events(dated, ["text"]), materialize(count_tokens(training_lines))
+    known = vocabulary.rows.select("token", F.lit(True).alias("known"))
     daily_tokens = (
-        folded.agg(F.count("*").alias("n"))
+        count_tokens(events, "arrival_day")
+        .join(known, "token", "left")
         .groupBy("arrival_day")
         .agg(
-            F.sum("n").alias("n_tokens"),
-            F.sum(F.when(F.isnotnull("unknown_token"), F.col("n"))).alias("n_unknown"),
-            F.count("unknown_token").alias("n_unknown_distinct"),
-            F.count("sighted_record").alias("n_sighted"),
+            F.sum("occurrences").alias("n_tokens"),
+            F.sum(F.when(F.isnull("known"), F.col("occurrences"))).alias("n_unknown"),
+            F.count_if(F.isnull("known")).alias("n_unknown_distinct"),
         )
     )
+
+    def per_day(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("arrival_day").agg(F.count("*").alias(name))
+
     return (
-        dated.groupBy("arrival_day")
-        .agg(F.count("*").alias("n_records"))
+        per_day(dated, "n_records")
         .join(daily_tokens, "arrival_day", "left")
+        .join(per_day(_blind_records(events, vocabulary), "n_blind"), "arrival_day", "left")
         .fillna(0)
-        .withColumn("n_blind", F.col("n_records") - F.col("n_sighted"))
         .withColumn("unknown_rate", F.try_divide("n_unknown", "n_tokens"))
-        .drop("n_sighted")
     )
 
 

@@ -5,24 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.plans.workspace import materialize
+from moodmill.plans.workspace import Materialized, materialize
 from moodmill.sources import files
 
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_FILE_BYTES = 32 << 20
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame | Materialized, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a table that has one row per key.
 
     The table is written and measured first. Within the bounds it is broadcast and ``rows`` stay
     where they are. Beyond them both sides are plain shuffles, the one shape in which adaptive
     execution can split a hot key's partition over many tasks.
     """
-    written = materialize(table)
+    written = table if isinstance(table, Materialized) else materialize(table)
     fits = (
         written.n_rows <= MAX_BROADCAST_ROWS
-        and files.size_in_bytes(table.sparkSession, written.path) <= MAX_BROADCAST_FILE_BYTES
+        and files.size_in_bytes(rows.sparkSession, written.path) <= MAX_BROADCAST_FILE_BYTES
     )
     side = F.broadcast(written.rows) if fits else written.rows.hint("merge")
     return rows.join(side, list(on), how)

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording a call site for every column expression costs each micro-batch tenths of a second.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 
 from py4j.java_gateway import JavaObject
@@ -50,6 +50,19 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def row_groups(spark: SparkSession, path: str) -> int | None:
+    """The number of row groups if the path is a single Parquet file, and None for a folder."""
+    file_system, location = _locate(spark, path)
+    if file_system.getFileStatus(location).isDirectory():
+        return None
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(
+        parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    )
+    with closing(reader):
+        return reader.getRowGroups().size()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless the path exists."""
     file_system, location = _locate(spark, path)
@@ -75,11 +88,8 @@ class TemporaryFolder:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file of settings."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:
@@ -87,11 +97,8 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
     file_system, location = _locate(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(location.getParent(), f"_draft-{unique_name()}")
-    stream = file_system.create(draft)
-    try:
+    with closing(file_system.create(draft)) as stream:
         stream.write(content.encode())
-    finally:
-        stream.close()
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileUtil.rename(file_system, draft, location, options)

@@ -19,6 +19,7 @@ from moodmill.operators.messages import (
     scan_event_log,
 )
 from moodmill.operators.scoring import apply_error_fallback, enrich_events
+from moodmill.plans.lookup import lookup
 from moodmill.plans.ranking import first_per_key
 from moodmill.plans.workspace import RowCounter, materialize, run_folder
 from moodmill.schemas import EVENT_FIELDS, EVENT_TYPES, PREDICTION_FIELDS, PREDICTION_TYPES
@@ -42,25 +43,26 @@ class Backfill:
 def backfill_missing_events(records: DataFrame, store: Store, bundle: Bundle) -> Backfill:
     """Enrich and insert the first record of every event id that the store lacks.
 
-    New rows get negative keys below all others, so they cannot collide with the record ids under
-    which the stream goes on writing.
+    Only ids are compared, so no text is shuffled but that of the missing events. New rows get
+    negative keys, which cannot collide with the record ids under which the stream goes on writing.
     """
     stored = store.read(records.sparkSession)
-    events = decode_events(records).select("record_id", "appended_at", *EVENT_FIELDS)
-    n_records = F.count("*").alias("n_records")
-    firsts = first_per_key(events, ["event_id"], ["appended_at", "record_id"], n_records)
+    sent = decode_events(records, ["event_id"]).groupBy("event_id").agg(F.count("*").alias("n"))
     # Records without an id have become one row, which matches nothing and carries their count.
-    unmatched = firsts.join(stored.select("event_id").distinct(), "event_id", "left_anti")
-    found = materialize(enrich_events(unmatched, bundle)).rows
-    without_id = found.where(F.isnull("event_id")).select("n_records").first()
-    missing = found.where(F.isnotnull("event_id")).select("record_id", *ENRICHED_FIELDS)
-
-    lowest = stored.agg(F.least(F.min("store_id"), F.lit(0))).first()[0]
-    keyed = missing.withColumn("record_id", lowest - 1 - F.monotonically_increasing_id())
-    n_inserted = 0 if missing.isEmpty() else write_documents(keyed, store, files.unique_name())
-    backfill = Backfill(missing, n_inserted, without_id.n_records if without_id else 0)
-    logger.info("inserted %d events, skipped %d without an id", n_inserted, backfill.n_without_id)
-    return backfill
+    unmatched = materialize(sent.join(stored.select("event_id").distinct(), "event_id", "anti"))
+    without_id = unmatched.rows.where(F.isnull("event_id")).collect()
+    n_missing, n_without_id = unmatched.n_rows - len(without_id), sum(row.n for row in without_id)
+
+    events = decode_events(records).select("record_id", "appended_at", *EVENT_FIELDS)
+    copies = lookup(events, unmatched, ["event_id"], "semi")
+    firsts = first_per_key(copies, ["event_id"], ["appended_at", "record_id"])
+    missing = materialize(enrich_events(firsts, bundle).select("record_id", *ENRICHED_FIELDS)).rows
+    if n_missing > 0:
+        lowest = stored.agg(F.least(F.min("store_id"), F.lit(0))).first()[0]
+        keyed = missing.withColumn("record_id", lowest - 1 - F.monotonically_increasing_id())
+        write_documents(keyed, store, files.unique_name())
+    logger.info("inserted %d events, skipped %d records without an id", n_missing, n_without_id)
+    return Backfill(missing, n_missing, n_without_id)
 
 
 def rescore_failed_reviews(spark: SparkSession, store: ParquetStore, bundle: Bundle) -> int:

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from moodmill.plans.workspace import scratch_scope
 from moodmill.sources import files
 
+# A batch is cached for seconds, and its texts would not shrink anyway.
+_STREAM_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 # State that grows with the events or the customers belongs on disk, not on the executors' heaps.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,7 +66,8 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
-        with _defaults(stream.sparkSession, _LARGE_STATE_SETTINGS if large_state else {}):
+        settings = _STREAM_SETTINGS | (_LARGE_STATE_SETTINGS if large_state else {})
+        with _defaults(stream.sparkSession, settings):
             return writer.start(outputMode=output_mode, checkpointLocation=self.checkpoint)
 
     def _stream_name(self, spark: SparkSession) -> str:
