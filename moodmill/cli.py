@@ -42,7 +42,7 @@ from moodmill.streaming.runner import StreamRun
 
 Job = Callable[[SparkSession, Namespace], None]
 
-_TOPIC_HELP = "kafka://HOST:PORT/NAME, a topic archive ending in .parquet, or a folder of JSON lines"
+_TOPIC_HELP = "kafka://HOST:PORT/NAME, an archive ending in .parquet, or a folder of JSON lines"
 _STORE_HELP = "mongodb://HOST:PORT/DATABASE.COLLECTION, or a folder"
 
 
@@ -105,7 +105,8 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
     else:
         start, model = enrichment.start_enrichment, _bundle(spark, args)
     sinks = store_and_topic(open_store(args.store), open_topic(args.topic))
-    source, run = open_topic(args.source, args.batch_limit), StreamRun(args.checkpoint, args.interval)
+    source = open_topic(args.source, args.batch_limit)
+    run = StreamRun(args.checkpoint, args.interval)
     records = read_event_stream(spark, source, run.checkpoint, args.starting)
     start(records, model, sinks, run, args.keep_going).awaitTermination()
 
@@ -140,7 +141,8 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Rescore a Parquet store into a new edition, and show how the labels moved."""
     store, run = ParquetStore(args.folder), StreamRun(args.checkpoint, args.interval)
-    migration.start_migration(spark, store, _bundle(spark, args), args.output, run).awaitTermination()
+    bundle = _bundle(spark, args)
+    migration.start_migration(spark, store, bundle, args.output, run).awaitTermination()
     migration.label_movements(spark, args.output).show(100, truncate=False)
 
 
@@ -173,7 +175,7 @@ def _bundle_options(command: ArgumentParser, or_scorer: bool = False) -> None:
 
 def _stream_options(command: ArgumentParser) -> None:
     command.add_argument("--checkpoint", required=True, help="where progress is saved")
-    command.add_argument("--interval", help='such as "10 seconds"; without it the job ends when idle')
+    command.add_argument("--interval", help='such as "10 seconds"; else the job ends when idle')
 
 
 def build_parser() -> ArgumentParser:

@@ -74,7 +74,7 @@ class Bundle:
 
     @cached_property
     def broadcast_weights(self) -> Broadcast | None:
-        """Sorted buckets and their weights, loaded and broadcast once; None if they are too many."""
+        """Sorted buckets and their weights, loaded and broadcast once; None if too many."""
         too_wide = self.num_features > MAX_BROADCAST_WEIGHTS
         if too_wide and self.weights.count() > MAX_BROADCAST_WEIGHTS:
             return None

@@ -59,7 +59,7 @@ def _fit_sigmoid(margins: np.ndarray, targets: np.ndarray, shares: np.ndarray) -
 
 
 def _calibrate(cells: pd.DataFrame) -> pd.DataFrame:
-    """Platt's fit for one bundle. Two points with a cell's mean and variance stand for its lines."""
+    """Platt's fit for one bundle. Two points with a cell's mean and variance stand for it."""
     n_lines, n_positive = cells["n"].sum(), cells["n"][cells["positive"]].sum()
     smoothed = (n_positive + 1) / (n_positive + 2), 1 / (n_lines - n_positive + 2)
     targets = np.tile(np.where(cells["positive"], *smoothed), 2)

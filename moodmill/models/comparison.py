@@ -79,7 +79,7 @@ def bootstrap_model_gap(
     resamples: int = 10_000,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Each other bundle's gain in accuracy over the served one, with a paired bootstrap interval."""
+    """Each other bundle's gain in accuracy over the served one, with a bootstrap interval."""
     versions = F.lit([bundle.model_version for bundle in others]).cast("array<string>")
     paired = with_margins(lines, [*others, served]).select(
         "label", "margins", F.posexplode(versions).alias("position", "model_version")

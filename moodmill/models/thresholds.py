@@ -44,7 +44,8 @@ def threshold_sweep(predicted: DataFrame) -> DataFrame:
         step_at_or_below(p_pos, 100).alias("floor"),
         step_at_or_above(p_pos, 100).alias("ceiling"),
     ).agg(F.count("*").alias("n"))
-    empty_cell = literal_table(predicted.sparkSession, [(NEGATIVE, 0, 0, 0)], histogram.schema.toDDL())
+    spark = predicted.sparkSession
+    empty_cell = literal_table(spark, [(NEGATIVE, 0, 0, 0)], histogram.schema.toDDL())
     call = (
         F.when(F.col("floor") >= F.col("pos_percent"), POSITIVE)
         .when(F.col("ceiling") <= F.col("neg_percent"), NEGATIVE)

@@ -157,7 +157,7 @@ def fit_bundle(training: TrainingSet, version: str, settings: FitSettings = FitS
     )
     fit = Fit(bundle, summary.totalIterations, summary.objectiveHistory[-1])
     logger.info(
-        "fitted %s to %d examples in %d rounds, loss %.8f", version, n_examples, fit.rounds, fit.loss
+        "fitted %s to %d lines in %d rounds, loss %.8f", version, n_examples, fit.rounds, fit.loss
     )
     return fit
 

@@ -145,7 +145,7 @@ def enrich_events(events: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def score_requests(requests: DataFrame, bundle: Bundle) -> DataFrame:
-    """Answer each distinct ``request_id`` with a status and, if its ``body`` is valid, a prediction.
+    """Answer each distinct ``request_id`` with a status and, if it is valid, a prediction.
 
     A valid body is a JSON object with a string ``text``, whose ids are strings, null or absent.
     """

@@ -10,7 +10,7 @@ WITH requests AS (
 ), counts AS (
     SELECT request_id, model_version,
            ('0x' || left(md5(token), 8))::BIGINT % num_features AS bucket_no, count(*) AS n
-    FROM (SELECT *, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS token FROM valid)
+    FROM valid, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS words(token)
     GROUP BY ALL
 ), products AS (
     SELECT request_id, sum(n * weight) / sqrt(sum(n * n)) AS product

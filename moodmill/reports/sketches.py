@@ -28,13 +28,14 @@ def daily_customer_sketches(stored: DataFrame) -> DataFrame:
     """For each day of storing, HyperLogLog sketches of its customers and its unhappy ones."""
     # Hashed first, because the sketch would ignore an empty id.
     customer = F.xxhash64("customer_id")
+    complainer = F.when(has_label(NEGATIVE), customer)
     return (
         stored.where(F.isnotnull("customer_id"))
         .groupBy(utc_day(F.col("stored_at")).alias("stored_day"))
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg(customer, _HLL_PRECISION).alias("active"),
-            F.hll_sketch_agg(F.when(has_label(NEGATIVE), customer), _HLL_PRECISION).alias("unhappy"),
+            F.hll_sketch_agg(complainer, _HLL_PRECISION).alias("unhappy"),
         )
     )
 

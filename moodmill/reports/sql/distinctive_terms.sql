@@ -9,6 +9,7 @@ WITH counts AS (
     GROUP BY own, token HAVING n_with >= 5
 )
 SELECT own AS sentiment_label,
-       row_number() OVER (PARTITION BY own ORDER BY odds DESC, n_with DESC, token)::INT AS term_rank,
+       row_number() OVER (PARTITION BY own ORDER BY odds DESC, n_with DESC, token)::INT
+           AS term_rank,
        token, n_with, n_other, odds
 FROM counts QUALIFY term_rank <= 50

@@ -56,7 +56,8 @@ def rising_complaint_terms(stored: DataFrame, per_day: int = 10, min_rows: int =
     rise = _BASELINE_DAYS * F.col("n_today") / (F.col("n_before") + _BASELINE_DAYS)
     terms = daily.withColumn("n_before", n_before).where(F.col("n_today") >= min_rows)
     order = [F.desc("rise"), F.desc("n_today"), "token"]
-    ranked = top_per_group(terms.withColumn("rise", rise), ["event_day"], order, per_day, "term_rank")
+    terms = terms.withColumn("rise", rise)
+    ranked = top_per_group(terms, ["event_day"], order, per_day, "term_rank")
     return ranked.select("event_day", "term_rank", "token", "n_today", "n_before", "rise")
 
 

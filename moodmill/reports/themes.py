@@ -49,7 +49,8 @@ def _subject_words(complaints: Materialized) -> list[str]:
         F.aggregate("counts", F.lit(0.0), lambda total, n: total + n).alias("length"), "*"
     ).select("length", F.inline(F.arrays_zip("words", "counts")))
     drawn_once = F.sum(count / length) / complaints.n_rows
-    drawn_twice = F.sum(F.try_divide(count * (count - 1), length * (length - 1))) / complaints.n_rows
+    repeats = F.try_divide(count * (count - 1), length * (length - 1))
+    drawn_twice = F.sum(repeats) / complaints.n_rows
     words = occurrences.groupBy(F.col("words").alias("word")).agg(
         F.count("*").alias("n_texts"), (drawn_twice / drawn_once**2).alias("burstiness")
     )

@@ -106,7 +106,9 @@ class KeyedTable:
 
     def __init__(self, path: str, schema: str, key: Sequence[str]):
         self._table = MergedTable(
-            path, f"{schema}, batch_name string", lambda rows: last_per_key(rows, key, ["batch_name"])
+            path,
+            f"{schema}, batch_name string",
+            merge=lambda rows: last_per_key(rows, key, ["batch_name"]),
         )
 
     def upsert(self, rows: DataFrame, batch_name: str) -> None:

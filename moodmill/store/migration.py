@@ -66,6 +66,7 @@ def label_movements(spark: SparkSession, edition_path: str) -> DataFrame:
 def migrate_store_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the store to the candidate model, and report how the labels moved."""
     folder, bundle = run_folder(spark, "migration"), read_bundle(spark, data_dir, CANDIDATE_VERSION)
-    store, run = ParquetStore(table_path(data_dir, "stored_reviews")), StreamRun(f"{folder}/progress")
+    store = ParquetStore(table_path(data_dir, "stored_reviews"))
+    run = StreamRun(f"{folder}/progress")
     start_migration(spark, store, bundle, f"{folder}/edition", run).awaitTermination()
     return label_movements(spark, f"{folder}/edition")

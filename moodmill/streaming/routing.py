@@ -39,7 +39,9 @@ def _route_sink(output: str, route: str) -> Sink:
     )
 
 
-def start_routing(records: DataFrame, bundle: Bundle, output: str, run: StreamRun) -> StreamingQuery:
+def start_routing(
+    records: DataFrame, bundle: Bundle, output: str, run: StreamRun
+) -> StreamingQuery:
     """Route a stream to the on-time, the late and the quarantine table under ``output``."""
     is_valid = F.col("is_valid")
     is_late = F.unix_micros("appended_at") - F.unix_micros("event_time") > ALLOWED_LATENESS_MICROS

@@ -84,7 +84,7 @@ class StreamRun:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a stream to copy them."""
+    """Apply the settings that the session leaves open, just until a stream has copied them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -1,4 +1,4 @@
-"""Small tables with every kind of awkward row. All of it, corrupt bytes too, is made up for tests."""
+"""Small tables with every kind of awkward row. All is made up for tests, corrupt bytes too."""
 
 import csv
 import io
@@ -15,7 +15,7 @@ from tests.brute_force import bucket_of
 START = datetime(2025, 3, 8, 22, tzinfo=timezone.utc)
 WORD_WEIGHTS = {"good": 1.5, "great": 3.0, "bad": -1.5, "awful": -3.0, "żółć": 0.5, "never": 0.0}
 
-_WORDS = [*WORD_WEIGHTS, "BAD", "Great!", "the", "parcel", "a", "x_1", "ЗАРЯД", "e\u0301te\u0301", "👍"]
+_WORDS = [*WORD_WEIGHTS, *"BAD Great! the parcel a x_1 ЗАРЯД été 👍".split()]
 _ODD_TEXTS = [None, "", " \t\u3000", 'said "no", twice\\', "two\nlines", "#1 \ufffd", "\xa0bad\x85"]
 _CUSTOMERS = ["C000"] * 6 + ["C001", "c001", "C013", "C017", "C114", "C215", "", " ", None]
 _CHANNELS = ["app", "app", "web", "Web", "", None]
@@ -124,14 +124,16 @@ class _Maker(random.Random):
         return 1000 - 7 * number, number % 3, number // 3, self.instant(), value
 
     def corpus_line(self) -> bytes:
-        marks = ["__label__1 ", "__label__2 "] * 4 + ["\t__label__2", "__label__10 ", "__LABEL__1", ""]
+        marks = ["__label__1 ", "__label__2 "] * 4
+        marks += ["\t__label__2", "__label__10 ", "__LABEL__1", ""]
         line = self.choice(marks) + (self.text() or "").replace("\n", " ")
         cut = self.randint(0, len(line))
         corruption = self.choice([b""] * 6 + [b"\xff", b"\xe2\x80", b"\xed\xa0\x80"])
         return line[:cut].encode() + corruption + line[cut:].encode()
 
     def csv_file(self) -> str:
-        header = self.sample(["text", "customer_id", "channel", "label", "Text"], self.randint(1, 5))
+        names = ["text", "customer_id", "channel", "label", "Text"]
+        header = self.sample(names, self.randint(1, 5))
         content = io.StringIO()
         quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         writer = csv.writer(content, lineterminator="\n", quoting=quoting)
@@ -147,7 +149,7 @@ class _Maker(random.Random):
 def _models() -> dict[str, list[tuple]]:
     switch = START + timedelta(days=1, hours=1)
     bundles = [
-        ("hashing_sgd_3class_v1", "logistic", 262144, 0.125, None, None, START + timedelta(hours=1)),
+        ("hashing_sgd_3class_v1", "logistic", 262144, 0.125, None, None, switch - timedelta(1)),
         ("hashing_sgd_3class_v2", "logistic", 2**31 - 1, -0.25, 0.7, 0.4, switch),
         ("crowded", "hinge", 7, 0.0, 0.4, 0.6, switch),
         ("extreme", "hinge", 4096, 0.0, None, 0.1, START + timedelta(days=8)),

@@ -23,7 +23,8 @@ def test_addresses():
 
 
 def test_from_a_corpus_file_to_a_compacted_store(spark, tmp_path, run):
-    (tmp_path / "corpus.txt").write_text("__label__2 works well\n__label__1 broke early\njunk\n" * 20)
+    lines = "__label__2 works well\n__label__1 broke early\njunk\n"
+    (tmp_path / "corpus.txt").write_text(lines * 20)
     run("train ~/corpus.txt ~/model --version mine")
     run("prepare ~/corpus.txt ~/sample --size 30")
     run("produce ~/sample ~/raw")
@@ -45,7 +46,8 @@ def test_table_commands(spark, tmp_path, odd_dir, run):
     run(f"republish {odd_dir}/stored_reviews.parquet ~/topic")
     run("replay ~/topic ~/replayed")
     run(f"query run_counts {odd_dir} --output ~/counts")
-    sizes = [spark.read.parquet(f"{tmp_path}/{n}").count() for n in ("scored", "replayed", "counts")]
+    outputs = ("scored", "replayed", "counts")
+    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in outputs]
     assert sizes == [90, 400, 5]
 
 

@@ -47,7 +47,9 @@ def test_daily_sketches_answer_for_any_range(spark):
 
 
 def test_confidence_quantiles(spark, data_dir):
-    statement = "SELECT model_version, sentiment_label, list(confidence) FROM store WHERE NOT failed"
+    statement = """
+        SELECT model_version, sentiment_label, list(confidence) FROM store WHERE NOT failed
+    """
     grouped = sql_rows(with_definitions(f"{statement} GROUP BY ALL"), data_dir)
     groups = {(version, label): values for version, label, values in grouped}
     found = rows_of(sketches.approx_confidence_quantiles_query(spark, data_dir))
@@ -64,7 +66,8 @@ def test_frequent_phrases(spark, data_dir):
     exact = Counter(" ".join(p) for (text,) in texts for p in itertools.pairwise(tokens_of(text)))
     total = exact.total()
     found = rows_of(sketches.approx_frequent_phrases_query(spark, data_dir))
-    assert {phrase for phrase, n in exact.items() if n >= 0.002 * total} <= {row[0] for row in found}
+    required = {phrase for phrase, n in exact.items() if n >= 0.002 * total}
+    assert required <= {row[0] for row in found}
     for phrase, estimate, n_total in found:
         assert n_total == total and exact[phrase] >= 0.001 * total
         assert abs(estimate - exact[phrase]) <= 0.0005 * total
@@ -83,7 +86,8 @@ def test_planted_themes_are_found_among_filler_and_copies(spark):
     ]
     rows = [(text, "negative") for text in [*texts, None, ""] + ["spam spam eggs eggs"] * 98]
     rows.append(("battery cable", "positive"))
-    found = themes.complaint_topics(literal_table(spark, rows, "text string, sentiment_label string"))
+    stored = literal_table(spark, rows, "text string, sentiment_label string")
+    found = themes.complaint_topics(stored)
     words = F.array_join(F.sort_array(F.split("typical_words", ", ")), " ")
     expected = [(subject, n, n / 1000) for subject, n in (subjects | {None: 100}).items()]
     assert_rows(found.select(words, "n_reviews", "share"), expected)

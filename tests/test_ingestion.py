@@ -60,12 +60,14 @@ def test_a_small_corpus_is_prepared_whole(spark, odd_dir):
 def test_produced_events_keep_given_values_and_fill_the_rest(spark, sample_dir):
     produced = rows_of(events.produce_review_events_query(spark, sample_dir))
     records = "SELECT text, customer_id, channel FROM csv_records WHERE has_text"
-    given = Counter((t.strip(), c, ch) for t, c, ch in sql_rows(with_definitions(records), sample_dir))
+    read = sql_rows(with_definitions(records), sample_dir)
+    given = Counter((text.strip(), customer, channel) for text, customer, channel in read)
     assert len({uuid.UUID(row[0]) for row in produced}) == len(produced) == given.total()
     for event_id, customer, text, channel, created, source in produced:
         assert uuid.UUID(event_id).version == 4 and source == events.EVENT_SOURCE
         assert created.endswith("+00:00")
-        assert abs(datetime.fromisoformat(created) - datetime.now(timezone.utc)) < timedelta(hours=1)
+        age = datetime.now(timezone.utc) - datetime.fromisoformat(created)
+        assert abs(age) < timedelta(hours=1)
         customers = [customer, None] if customer in STAND_INS else [customer]
         channels = [channel, None] if channel in events.STAND_IN_CHANNELS else [channel]
         assert any((text, one, other) in given for one in customers for other in channels)
@@ -107,7 +109,8 @@ def test_table_events_are_repeatable_and_published_once(spark, odd_dir, tmp_path
 
 def test_table_events_carry_the_time_of_their_run(spark, odd_dir):
     built = events.build_review_events_query(spark, odd_dir)
-    assert_matches_sql(built.select("row_id", "text"), stated_results()["clean_review_text"], odd_dir)
+    cleaned = stated_results()["clean_review_text"]
+    assert_matches_sql(built.select("row_id", "text"), cleaned, odd_dir)
     assert set(rows_of(built, "timestamp_utc")) == {("2025-03-24T08:30:00.250000+00:00",)}
 
 

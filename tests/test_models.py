@@ -57,7 +57,8 @@ def test_the_converged_fit_finds_the_exact_minimum(spark, odd_dir):
     targets = np.array([label == "positive" for _, _, label, _ in lines])
     penalties = np.array([1e-4] * len(buckets) + [0])
     weights = solve_logistic(design[is_training], targets[is_training], penalties)
-    fitted = sorted(rows_of(training.fit_logistic_weights_query(spark, odd_dir), "line_id", "p_pos"))
+    scored = training.fit_logistic_weights_query(spark, odd_dir)
+    fitted = sorted(rows_of(scored, "line_id", "p_pos"))
     assert [p for _, p in fitted] == pytest.approx(1 / (1 + np.exp(-design @ weights)), rel=2e-3)
 
 
@@ -86,7 +87,8 @@ def test_tuning_finds_that_word_order_matters(spark, tmp_path):
     rows = [(f"{text} no{n}", label) for n in range(40) for label, text in phrases.items()]
     lines = literal_table(spark, rows, "text string, label string")
     grid = [tuning.Candidate(4096, max_ngram, -3) for max_ngram in (1, 2)]
-    singles, pairs = sorted(tuning.tune_sentiment_model(lines, lines, str(tmp_path), grid).collect())
+    results = tuning.tune_sentiment_model(lines, lines, str(tmp_path), grid)
+    singles, pairs = sorted(results.collect())
     assert singles.cv_auc < 0.6 and not singles.is_best and singles.test_auc is None
     assert (pairs.n_train, pairs.cv_auc, pairs.is_best, pairs.test_auc) == (80, 1, True, 1)
     assert load_bundle(spark, str(tmp_path)).space == (4096, 2)
@@ -101,13 +103,16 @@ def test_the_default_grid_on_the_sample_corpus(spark, sample_dir, tmp_path):
     assert best.test_auc == pytest.approx(saved_auc) and saved_auc >= 0.85
 
 
-@pytest.mark.parametrize(("praise", "blame", "promoted"), [("good", "bad", True), ("bad", "good", False)])
+@pytest.mark.parametrize(
+    ("praise", "blame", "promoted"), [("good", "bad", True), ("bad", "good", False)]
+)
 def test_only_a_better_candidate_is_served(spark, bundle, tmp_path, praise, blame, promoted):
     models = registry.Registry(str(tmp_path))
     models.add(replace(bundle, model_version="a/b"))
     models.serve(spark, "a/b")
     corpus, test = examples(spark, praise, blame), examples(spark, "good", "bad")
-    decision = registry.retrain_and_promote(models, corpus, examples(spark, praise, " "), test).first()
+    reviews = examples(spark, praise, " ")
+    decision = registry.retrain_and_promote(models, corpus, reviews, test).first()
     assert (*decision[:3], decision.promoted) == (40, 20, 40, promoted)
     assert (models.served(spark).model_version != "a/b") == promoted
     assert models.load(spark, "a/b").intercept == bundle.intercept
@@ -169,7 +174,8 @@ def test_sampled_shares_are_close_to_those_of_all_rows(spark, large_sample_dir):
     found = sorted(rows_of(comparison.estimate_sentiment_shares_query(spark, large_sample_dir)))
     for row, (channel, n_rows, *shares) in zip(found, expected, strict=True):
         assert row[:3] == (channel, n_rows, min(n_rows, 2000))
-        assert row[3:] == pytest.approx(shares, abs=2.5 / math.sqrt(2000) if n_rows > 2000 else 1e-9)
+        tolerance = 2.5 / math.sqrt(2000) if n_rows > 2000 else 1e-9
+        assert row[3:] == pytest.approx(shares, abs=tolerance)
 
 
 def test_churn_risk_ranks_held_out_customers(spark, large_sample_dir):

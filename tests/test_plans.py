@@ -30,13 +30,15 @@ def plan_of(capsys):
 def check_running_totals(spark):
     draw = random.Random(3)
     rows = [
-        (draw.choice(["hot", "warm", str(n % 90)]), draw.randrange(5), n, draw.choice([None, -n, n]))
+        (draw.choice(["hot", "warm", str(n % 90)]), draw.randrange(5), n, draw.choice(values))
         for n in range(3000)
+        for values in [(None, -n, n)]
     ]
     seen, expected = defaultdict(list), []
     for row in sorted(rows):
         earlier = seen[row[0]]
-        expected.append((*row, sum(earlier), min(earlier, default=None), max(earlier, default=None)))
+        extremes = min(earlier, default=None), max(earlier, default=None)
+        expected.append((*row, sum(earlier), *extremes))
         earlier += [] if row[3] is None else [row[3]]
     value = F.col("value")
     totals = {"total": sum_before(value), "low": min_before(value), "high": max_before(value)}

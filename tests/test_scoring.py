@@ -77,7 +77,8 @@ def test_exported_tables_give_the_bundles_back(spark, odd_dir, tmp_path):
     bundles.export_bundles(spark, originals, str(tmp_path))
     copies = bundles.read_bundles(spark, str(tmp_path))
     assert [copy.settings for copy in copies] == [original.settings for original in originals]
-    assert_rows(bundles.weights_table(spark, copies), rows_of(bundles.weights_table(spark, originals)))
+    weights = rows_of(bundles.weights_table(spark, originals))
+    assert_rows(bundles.weights_table(spark, copies), weights)
 
 
 def test_a_missing_bundle_is_an_error(spark, odd_dir, tmp_path):
@@ -101,7 +102,8 @@ def test_every_kind_of_scorer_failure_falls_back_and_is_reported(spark, tmp_path
                 raise ConnectionError("reset")
             time.sleep(600 if request["text"] == "hang" else 0)
             faults = {"omit": {"sentiment_label": "x"}, "garble": answer | {"confidence": "high"}}
-            return Reply(500 if request["text"] == "refuse" else 200, faults.get(request["text"], answer))
+            status = 500 if request["text"] == "refuse" else 200
+            return Reply(status, faults.get(request["text"], answer))
 
         def close(self):
             self.calls = None

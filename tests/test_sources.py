@@ -84,7 +84,8 @@ def tiny_csv_pieces(spark, monkeypatch):
 
 def test_large_csv_files_are_cut_between_records(spark, tmp_path, tiny_csv_pieces):
     texts = [*random_texts(300, 'ab,"\n\né'), "many\n" * 40, "last"]
-    for name, header, ending in (("a", ["text", "channel"], "\n"), ("b", ["channel", "text"], "\r\n")):
+    layouts = [("a", ["text", "channel"], "\n"), ("b", ["channel", "text"], "\r\n")]
+    for name, header, ending in layouts:
         with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
             writer = csv.DictWriter(file, header, lineterminator=ending)
             writer.writeheader()
@@ -152,7 +153,7 @@ def test_kafka_options_and_record_layout(spark):
 def test_connectors_get_keyless_messages_and_keyed_documents(spark, monkeypatch):
     saved = []
     monkeypatch.setattr(
-        DataFrameWriter, "save", lambda writer, **options: saved.append((writer._df.columns, options))
+        DataFrameWriter, "save", lambda self, **options: saved.append((self._df.columns, options))
     )
     rows = literal_table(spark, [(1, "{}")], "store_id bigint, value string")
     KafkaTopic("broker.example:9092", "out").publish(rows, "batch")

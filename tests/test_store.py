@@ -44,7 +44,8 @@ def test_a_backfill_inserts_each_missing_event_once(spark, odd_dir, original, st
 
 def test_a_repair_touches_only_failed_predictions(spark, original, store, bundle):
     n_failed = original.where("model_version = 'error'").count()
-    assert [recovery.rescore_failed_reviews(spark, store, bundle) for _ in range(2)] == [n_failed, 0]
+    assert recovery.rescore_failed_reviews(spark, store, bundle) == n_failed
+    assert recovery.rescore_failed_reviews(spark, store, bundle) == 0
     repaired = store.read(spark)
     assert repaired.where("model_version = 'error'").isEmpty()
     assert_rows(repaired.drop(*PREDICTION_FIELDS), rows_of(original.drop(*PREDICTION_FIELDS)))
@@ -52,7 +53,8 @@ def test_a_repair_touches_only_failed_predictions(spark, original, store, bundle
 
 def test_a_stopped_migration_redoes_no_finished_batch(spark, odd_dir, store, tmp_path, monkeypatch):
     edition, run = str(tmp_path / "edition"), StreamRun(str(tmp_path / "progress"))
-    candidate, write, attempts = read_bundle(spark, odd_dir, CANDIDATE_VERSION), BatchTable.write, []
+    candidate = read_bundle(spark, odd_dir, CANDIDATE_VERSION)
+    write, attempts = BatchTable.write, []
 
     def fail_once(table, rows, batch_name):
         attempts.append(batch_name[-1])

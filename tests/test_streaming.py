@@ -162,12 +162,14 @@ def test_a_bundle_can_be_scheduled_while_the_stream_runs(spark, rig, bundle):
     try:
         rig.arrive(RAW[:10])
         stream.processAllAvailable()
-        export_bundles(spark, [first, replace(first, model_version="next", valid_from=1)], rig.output)
+        successor = replace(first, model_version="next", valid_from=1)
+        export_bundles(spark, [first, successor], rig.output)
         rig.arrive(RAW[10:30])
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert_rows(rig.store.read(spark).groupBy("model_version").count(), [("first", 10), ("next", 20)])
+    versions = rig.store.read(spark).groupBy("model_version").count()
+    assert_rows(versions, [("first", 10), ("next", 20)])
 
 
 LIVE_TABLES = {
