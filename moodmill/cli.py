@@ -1,11 +1,10 @@
 """The command line: one subcommand for each job that is run on a schedule or as a service."""
 
-import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -34,9 +33,9 @@ from moodmill.sources.topics import (
     read_event_stream,
 )
 from moodmill.store import compaction, migration, recovery
-from moodmill.streaming import enrichment
 from moodmill.streaming.delivery import store_and_topic
 from moodmill.streaming.end_to_end import corpus_to_enriched
+from moodmill.streaming.enrichment import start_enrichment
 from moodmill.streaming.producer import start_producer
 from moodmill.streaming.runner import StreamRun
 
@@ -50,7 +49,8 @@ def open_topic(address: str, batch_limit: int | None = None) -> Topic:
     """The topic at an address. The limit counts records for Kafka and files otherwise."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.strip("/"), batch_limit)
+        client_settings = dict(parse_qsl(parts.query))
+        return KafkaTopic(parts.netloc, parts.path.strip("/"), batch_limit, client_settings)
     kind = ArchivedTopic if address.rstrip("/").endswith(".parquet") else FolderTopic
     return kind(address, batch_limit)
 
@@ -98,17 +98,16 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Add sentiment to a stream of raw events, and deliver them to a store and a topic."""
-    if args.scorer_url:
-        start, model = enrichment.start_external_enrichment, partial(HttpScorer, args.scorer_url)
-    elif args.dedup:
-        start, model = enrichment.start_deduplicated_enrichment, _bundle(spark, args)
-    else:
-        start, model = enrichment.start_enrichment, _bundle(spark, args)
-    sinks = store_and_topic(open_store(args.store), open_topic(args.topic))
     source = open_topic(args.source, args.batch_limit)
+    if args.dedup and args.starting == LATEST and not isinstance(source, KafkaTopic):
+        raise SystemExit("on a topic of files, --dedup needs --starting earliest")
+    model = partial(HttpScorer, args.scorer_url) if args.scorer_url else _bundle(spark, args)
+    sinks = store_and_topic(open_store(args.store), open_topic(args.topic))
     run = StreamRun(args.checkpoint, args.interval)
     records = read_event_stream(spark, source, run.checkpoint, args.starting)
-    start(records, model, sinks, run, args.keep_going).awaitTermination()
+    start_enrichment(
+        records, model, sinks, run, drop_repeats=args.dedup, keep_going=args.keep_going
+    ).awaitTermination()
 
 
 def _chain(spark: SparkSession, args: Namespace) -> None:
@@ -180,7 +179,7 @@ def _stream_options(command: ArgumentParser) -> None:
 
 def build_parser() -> ArgumentParser:
     """The parser for all subcommands. Each leaves its function in ``job``."""
-    parser = argparse.ArgumentParser("moodmill", description="Review sentiment jobs on Spark.")
+    parser = ArgumentParser("moodmill", description="Review sentiment jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     helps = {"source": _TOPIC_HELP, "topic": _TOPIC_HELP, "store": _STORE_HELP}
 

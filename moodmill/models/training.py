@@ -37,7 +37,7 @@ _ESTIMATORS = {LOGISTIC: LogisticRegression, HINGE: LinearSVC}
 _PRIOR_STRENGTH = {LOGISTIC: 0.25, HINGE: 1.0}
 _TYPICAL_CURVATURE = 0.15
 _CONDITIONING_VALUE = 1e8
-# Each round of the optimiser is a Spark job, so tiny partitions would cost more than they save.
+# Each optimiser step is a Spark job, so tiny partitions would cost more than they save.
 _MIN_EXAMPLES_PER_TASK = 40_000
 
 
@@ -48,19 +48,19 @@ class FitSettings:
     classifier: str = LOGISTIC
     penalty: float | None = None
     tolerance: float = 1e-3
-    max_rounds: int = 15
+    max_iterations: int = 15
 
 
 # The fit whose minimum is reproduced closely on any cluster.
-CONVERGED_FIT = FitSettings(penalty=1e-4, tolerance=1e-6, max_rounds=1000)
+CONVERGED_FIT = FitSettings(penalty=1e-4, tolerance=1e-6, max_iterations=1000)
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted bundle, the optimiser's rounds and the final value of the objective."""
+    """A fitted bundle, the optimiser's iterations and the final value of the objective."""
 
     bundle: Bundle
-    rounds: int
+    iterations: int
     loss: float
 
 
@@ -112,7 +112,7 @@ def _conditioning_row(training: TrainingSet, penalty: float, n_examples: int) ->
     """A nearly weightless example that lets MLlib converge on rare words.
 
     MLlib's optimiser always divides features by their standard deviation. For a rare word that
-    inflates the penalty's curvature so much that a thousand rounds are not enough. This row adds
+    inflates the penalty's curvature so much that a thousand steps are not enough. This row adds
     the penalty to every feature's variance, which turns the division into a good diagonal
     preconditioner. It moves no gradient by more than 1e-7 of the penalty, so the minimum stays.
     """
@@ -142,7 +142,7 @@ def fit_bundle(training: TrainingSet, version: str, settings: FitSettings = FitS
         standardization=False,
         weightCol="weight",
         tol=settings.tolerance,
-        maxIter=settings.max_rounds,
+        maxIter=settings.max_iterations,
     )
     model = estimator.fit(examples.union(_conditioning_row(training, penalty, n_examples)))
     summary = model.summary() if settings.classifier == HINGE else model.summary
@@ -156,9 +156,7 @@ def fit_bundle(training: TrainingSet, version: str, settings: FitSettings = FitS
         **training.space._asdict(),
     )
     fit = Fit(bundle, summary.totalIterations, summary.objectiveHistory[-1])
-    logger.info(
-        "fitted %s to %d lines in %d rounds, loss %.8f", version, n_examples, fit.rounds, fit.loss
-    )
+    logger.info("fitted %s in %d iterations, final loss %.8f", version, fit.iterations, fit.loss)
     return fit
 
 

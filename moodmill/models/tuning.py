@@ -18,7 +18,7 @@ from moodmill.operators.scoring import margin_probability, predict, with_margins
 from moodmill.plans.projection import literal_table
 from moodmill.plans.workspace import run_folder
 
-# A fit leaves the cluster idle between its rounds, so several run side by side.
+# A fit leaves the cluster idle between its steps, so several run side by side.
 _CONCURRENT_FITS = 8
 _RESULT_SCHEMA = (
     "num_features int, max_ngram int, penalty_exponent int, "

@@ -26,14 +26,13 @@ def explain_predictions(
     rows: DataFrame, bundle: Bundle, key: str = "row_id", per_text: int = 3
 ) -> DataFrame:
     """The tokens that moved each text's margin most, with their signed share of it."""
-    is_narrow = bundle.num_features <= MAX_BROADCAST_WEIGHTS
-    weights = F.broadcast(bundle.weights) if is_narrow else bundle.weights
-    pulls = (
-        rows.select(key, F.inline(hashed_tokens(F.col("text"), bundle.space)))
-        .join(weights, "bucket_no")
-        .withColumn("pull", F.col("n_occurrences") * F.col("weight"))
-        .where(F.col("pull") != 0)
-    )
+    counted = rows.select(key, F.inline(hashed_tokens(F.col("text"), bundle.space)))
+    if bundle.num_features <= MAX_BROADCAST_WEIGHTS:
+        weighted = counted.join(F.broadcast(bundle.weights), "bucket_no")
+    else:
+        weighted = lookup(counted, bundle.weights, ["bucket_no"])
+    pull = F.col("n_occurrences") * F.col("weight")
+    pulls = weighted.withColumn("pull", pull).where(F.col("pull") != 0)
     strongest = top_per_group(pulls, [key], [F.abs("pull").desc(), "token"], per_text, "token_rank")
     contribution = (F.col("pull") / F.col("text_norm")).alias("contribution")
     return strongest.select(key, "token_rank", "token", "n_occurrences", contribution)

@@ -10,6 +10,7 @@ from moodmill.functions.hashing import FeatureSpace, dot_products, hashed_featur
 from moodmill.functions.json_values import json_type
 from moodmill.models.bundle import CANDIDATE_VERSION, HINGE, Bundle, read_bundle, read_bundles
 from moodmill.operators.messages import decode_json, scan_event_log
+from moodmill.plans.lookup import lookup
 from moodmill.plans.projection import with_column_once
 from moodmill.plans.workspace import materialize
 from moodmill.schemas import EVENT_FIELDS, FALLBACK_PREDICTION, PREDICTION_FIELDS
@@ -31,9 +32,9 @@ def _join_dot_product(rows: DataFrame, bundle: Bundle, text: str, name: str) ->
     if rows.isStreaming:
         raise ValueError(f"bundle {bundle.model_version} is too large to score ahead of state")
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id())).rows
+    features = numbered.select("_row", F.inline(hashed_features(F.col(text), bundle.space)))
     products = (
-        numbered.select("_row", F.inline(hashed_features(F.col(text), bundle.space)))
-        .join(bundle.weights.hint("merge"), "bucket_no")
+        lookup(features, bundle.weights, ["bucket_no"])
         .groupBy("_row")
         .agg(F.sum(F.col("feature_value") * F.col("weight")).alias(name))
     )

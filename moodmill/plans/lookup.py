@@ -11,20 +11,37 @@ from moodmill.sources import files
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_FILE_BYTES = 32 << 20
 
+# A key with this share of the rows is hot, so at most 500 keys are, and is spread over the salts.
+HOT_SHARE = 0.002
+SALTS = 512
+
+
+def _can_broadcast(table: Materialized) -> bool:
+    size = files.size_in_bytes(table.rows.sparkSession, table.path)
+    return table.n_rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_FILE_BYTES
+
+
+def broadcast_if_small(table: Materialized) -> DataFrame:
+    """The table as one side of a join in which no key is hot."""
+    return F.broadcast(table.rows) if _can_broadcast(table) else table.rows.hint("merge")
+
 
 def lookup(
     rows: DataFrame, table: DataFrame | Materialized, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a table that has one row per key.
+    """An inner or left join of ``rows``, whose keys may be hot, to a table with one row per key.
 
     The table is written and measured first. Within the bounds it is broadcast and ``rows`` stay
-    where they are. Beyond them both sides are plain shuffles, the one shape in which adaptive
-    execution can split a hot key's partition over many tasks.
+    where they are. Beyond them one more pass over ``rows`` finds the hot keys, whose rows are
+    salted over many tasks and whose table rows are copied to each.
     """
     written = table if isinstance(table, Materialized) else materialize(table)
-    fits = (
-        written.n_rows <= MAX_BROADCAST_ROWS
-        and files.size_in_bytes(rows.sparkSession, written.path) <= MAX_BROADCAST_FILE_BYTES
-    )
-    side = F.broadcast(written.rows) if fits else written.rows.hint("merge")
-    return rows.join(side, list(on), how)
+    if _can_broadcast(written):
+        return rows.join(F.broadcast(written.rows), list(on), how)
+
+    key = F.xxhash64(*on)
+    is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+    copied = written.rows.withColumn("_salt", F.explode(salts)).hint("merge")
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")

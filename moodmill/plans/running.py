@@ -17,7 +17,7 @@ from moodmill.plans.workspace import Materialized, materialize
 
 MIN_SLICE_ROWS = 20_000
 SLICES_PER_PARTITION = 8
-# Bounds the two broadcasts, which hold one cut and one row of totals for each slice.
+# Bounds the sample, and the two broadcasts, which hold a cut and a row of totals for each slice.
 MAX_SLICES = 1 << 17
 SAMPLES_PER_SLICE = 16
 

@@ -1,5 +1,6 @@
 """Reports for operators: what each stage passed, what got lost, how late it was, what was down."""
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,6 +19,8 @@ from moodmill.sources.review_csv import parse_csv_files
 from moodmill.sources.tables import read_table
 
 LATENCY_PERCENTILES = (50, 95, 99)
+# Bins one percent wide cover every possible delay with fewer than 9,000 of them.
+_LATENCY_BIN_WIDTH = 0.01
 
 
 def row_counts(enriched: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
@@ -76,35 +79,54 @@ def reconcile_sinks(raw: DataFrame, stored: DataFrame, enriched: DataFrame) -> D
     )
 
 
+def _reaches(count: Column, percent: int) -> Column:
+    return count * 100 >= F.col("n_rows") * percent
+
+
+def _percentile_bins(delays: DataFrame) -> DataFrame:
+    """Each day's totals, with the bins that hold a percentile and the rows before each of them."""
+    delay, n = F.col("delay"), F.col("n")
+    histogram = delays.groupBy("stored_day", "bin").agg(
+        F.count("*").alias("n"),
+        F.count_if(delay < 0).alias("n_ahead"),
+        F.count_if(delay > HOUR_MICROS).alias("n_over_hour"),
+        F.max(delay).alias("max_micros"),
+    )
+    day, before = Window.partitionBy("stored_day"), F.col("before_bin")
+    holds = (_reaches(before + n, p) & ~_reaches(before, p) for p in LATENCY_PERCENTILES)
+    totals = {
+        "before_bin": F.sum(n).over(day.orderBy("bin")) - n,
+        "n_rows": F.sum(n).over(day),
+        "n_ahead": F.sum("n_ahead").over(day),
+        "n_over_hour": F.sum("n_over_hour").over(day),
+        "max_micros": F.max("max_micros").over(day),
+    }
+    return histogram.withColumns(totals).where(reduce(operator.or_, holds)).drop("n")
+
+
 def enrichment_latency(stored: DataFrame) -> DataFrame:
     """Exact daily percentiles of the delay between a review's creation and its storing.
 
-    A day's distinct delays are ranked with ``plans.running``, so no task holds a whole day.
+    A histogram shows in which bin each percentile lies, and only those bins' delays are ranked.
     """
-    delay, n = F.col("delay"), F.col("n")
+    delay = F.col("delay")
     elapsed = F.unix_micros("stored_at") - F.unix_micros(event_time(F.col("timestamp_utc")))
+    bin_no = F.floor(F.signum(delay) * F.log1p(F.abs(delay)) / _LATENCY_BIN_WIDTH)
     delays = (
         with_column_once(stored, "delay", elapsed)
         .where(delay.isNotNull())
-        .select(utc_day(F.col("stored_at")).alias("stored_day"), "delay")
-    )
-    days = delays.groupBy("stored_day").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(delay < 0).alias("n_ahead"),
-        F.count_if(delay > HOUR_MICROS).alias("n_over_hour"),
+        .select(utc_day(F.col("stored_at")).alias("stored_day"), bin_no.alias("bin"), "delay")
     )
-    distinct = delays.groupBy("stored_day", "delay").agg(F.count("*").alias("n"))
-    ranked = with_running_totals(distinct, ["stored_day"], ["delay"], shorter=sum_before(n))
-
-    def percentile(percent: int) -> Column:
-        reached = (F.col("shorter") + n) * 100 >= F.col("n_rows") * percent
-        return F.min(F.when(reached, delay)).alias(f"p{percent}_micros")
-
-    return (
-        lookup(ranked, days, ["stored_day"])
-        .groupBy(*days.columns)
-        .agg(*map(percentile, LATENCY_PERCENTILES), F.max(delay).alias("max_micros"))
+    bins, key = _percentile_bins(delays), ["stored_day", "bin"]
+    near = lookup(delays, bins, key).groupBy(*bins.columns, "delay").agg(F.count("*").alias("n"))
+    ranked = with_running_totals(near, key, ["delay"], shorter=sum_before(F.col("n")))
+    at_or_below = F.col("before_bin") + F.col("shorter") + F.col("n")
+    percentiles = (
+        F.min(F.when(_reaches(at_or_below, percent), delay)).alias(f"p{percent}_micros")
+        for percent in LATENCY_PERCENTILES
     )
+    days = ranked.groupBy("stored_day", "n_rows", "n_ahead", "n_over_hour")
+    return days.agg(*percentiles, F.max("max_micros").alias("max_micros"))
 
 
 def scorer_outages(stored: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
-    """Repartition by the first column if the scan of ``path`` would leave most cores idle.
+    """Repartition the rows if the scan of ``path`` would leave most cores idle.
 
     That is so for less than 2 MB per core, or for one file with few row groups. Any input that
     Spark can split well is left as it is.
@@ -53,7 +53,7 @@ def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     size = files.size_in_bytes(spark, path)
     tasks = min(spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
     splits = min(size // _SMALLEST_SPLIT_BYTES + 1, files.row_groups(spark, path) or size + 1)
-    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
 def stream_parquet(

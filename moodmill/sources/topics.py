@@ -5,7 +5,8 @@ which kind they read.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,16 +43,23 @@ class Topic(ABC):
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
-    """A Kafka topic. Needs the spark-sql-kafka package; a replayed batch is published again."""
+    """A Kafka topic. Needs the spark-sql-kafka package; a replayed batch is published again.
+
+    ``client_settings`` go to the Kafka client, for example ``security.protocol``.
+    """
 
     servers: str
     name: str
     max_records_per_batch: int | None = None
+    client_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def _client_options(self) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.servers, **self.client_settings}
+        return {f"kafka.{key}": value for key, value in settings.items()}
 
     def read_options(self, spark: SparkSession, starting: str) -> dict[str, str]:
         """The connector's options. A few or uneven partitions are still read by all cores."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
+        return self._client_options() | {
             "subscribe": self.name,
             "startingOffsets": starting,
             "minPartitions": str(spark.sparkContext.defaultParallelism),
@@ -86,7 +94,7 @@ class KafkaTopic(Topic):
         return self._subscribe(spark, LATEST)
 
     def publish(self, messages: DataFrame, batch_name: str) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        options = self._client_options() | {"topic": self.name}
         messages.select("value").write.save(format="kafka", **options)
 
 

@@ -19,7 +19,7 @@ from moodmill.operators.messages import (
     scan_event_log,
 )
 from moodmill.operators.scoring import apply_error_fallback, enrich_events
-from moodmill.plans.lookup import lookup
+from moodmill.plans.lookup import broadcast_if_small
 from moodmill.plans.ranking import first_per_key
 from moodmill.plans.workspace import RowCounter, materialize, run_folder
 from moodmill.schemas import EVENT_FIELDS, EVENT_TYPES, PREDICTION_FIELDS, PREDICTION_TYPES
@@ -43,8 +43,8 @@ class Backfill:
 def backfill_missing_events(records: DataFrame, store: Store, bundle: Bundle) -> Backfill:
     """Enrich and insert the first record of every event id that the store lacks.
 
-    Only ids are compared, so no text is shuffled but that of the missing events. New rows get
-    negative keys, which cannot collide with the record ids under which the stream goes on writing.
+    The ids alone are compared first, so if few are missing only their texts are shuffled. New rows
+    get negative keys, which cannot collide with the record ids under which the stream writes.
     """
     stored = store.read(records.sparkSession)
     sent = decode_events(records, ["event_id"]).groupBy("event_id").agg(F.count("*").alias("n"))
@@ -54,9 +54,9 @@ def backfill_missing_events(records: DataFrame, store: Store, bundle: Bundle) ->
     n_missing, n_without_id = unmatched.n_rows - len(without_id), sum(row.n for row in without_id)
 
     events = decode_events(records).select("record_id", "appended_at", *EVENT_FIELDS)
-    copies = lookup(events, unmatched, ["event_id"], "semi")
-    firsts = first_per_key(copies, ["event_id"], ["appended_at", "record_id"])
-    missing = materialize(enrich_events(firsts, bundle).select("record_id", *ENRICHED_FIELDS)).rows
+    firsts = first_per_key(events, ["event_id"], ["appended_at", "record_id"])
+    wanted = firsts.join(broadcast_if_small(unmatched), "event_id", "semi")
+    missing = materialize(enrich_events(wanted, bundle).select("record_id", *ENRICHED_FIELDS)).rows
     if n_missing > 0:
         lowest = stored.agg(F.least(F.min("store_id"), F.lit(0))).first()[0]
         keyed = missing.withColumn("record_id", lowest - 1 - F.monotonically_increasing_id())

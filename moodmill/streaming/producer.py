@@ -46,7 +46,7 @@ def start_producer(
     ledger = file_ledger(ledger_path)
 
     def publish(batch: Batch) -> None:
-        parsed = batch._replace(rows=parse_csv_files(batch.rows))
+        parsed = batch.with_rows(parse_csv_files(batch.rows))
         with parsed.cached():
             events = reviews_to_events(parsed.rows, RECORD_KEY, seed=batch.name)
             publish_raw_events(events, topic, batch.name)

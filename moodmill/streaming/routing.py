@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from moodmill.functions.times import HOUR_MICROS
 from moodmill.models.bundle import Bundle, read_bundle
 from moodmill.operators.messages import decode_events
-from moodmill.operators.scoring import enrich_events
 from moodmill.operators.validation import validate_review_events
 from moodmill.plans.workspace import run_folder
 from moodmill.schemas import EVENT_TYPES, PREDICTION_TYPES, ddl
@@ -53,7 +52,7 @@ def start_routing(
         }
     )
     sinks = {route: _route_sink(output, route) for route in _ROUTE_TYPES}
-    return start_delivery(routed, lambda events: enrich_events(events, bundle), sinks, run)
+    return start_delivery(routed, bundle, sinks, run)
 
 
 def read_routes(spark: SparkSession, output: str) -> DataFrame:

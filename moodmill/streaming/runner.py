@@ -29,6 +29,10 @@ class Batch(NamedTuple):
     number: int
     name: str
 
+    def with_rows(self, rows: DataFrame) -> "Batch":
+        """The same batch at a later step of its processing."""
+        return self._replace(rows=rows)
+
     @contextmanager
     def cached(self) -> Iterator[None]:
         """Keep the rows while the block runs, so that several actions compute them once."""

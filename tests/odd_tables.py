@@ -15,7 +15,7 @@ from tests.brute_force import bucket_of
 START = datetime(2025, 3, 8, 22, tzinfo=timezone.utc)
 WORD_WEIGHTS = {"good": 1.5, "great": 3.0, "bad": -1.5, "awful": -3.0, "żółć": 0.5, "never": 0.0}
 
-_WORDS = [*WORD_WEIGHTS, *"BAD Great! the parcel a x_1 ЗАРЯД été 👍".split()]
+_WORDS = [*WORD_WEIGHTS, *"BAD Great! the parcel a x_1 ЗАРЯД e\u0301te\u0301 👍".split()]
 _ODD_TEXTS = [None, "", " \t\u3000", 'said "no", twice\\', "two\nlines", "#1 \ufffd", "\xa0bad\x85"]
 _CUSTOMERS = ["C000"] * 6 + ["C001", "c001", "C013", "C017", "C114", "C215", "", " ", None]
 _CHANNELS = ["app", "app", "web", "Web", "", None]

@@ -15,6 +15,7 @@ def run(spark, tmp_path):
 
 def test_addresses():
     assert cli.open_topic("kafka://a:9092,b:9092/raw", 5) == KafkaTopic("a:9092,b:9092", "raw", 5)
+    assert cli.open_topic("kafka://a/raw?client.id=x").client_settings == {"client.id": "x"}
     assert cli.open_topic("hdfs://lake/raw.parquet") == ArchivedTopic("hdfs://lake/raw.parquet")
     assert cli.open_topic("topics/raw") == FolderTopic("topics/raw")
     assert cli.open_store("store") == ParquetStore("store")

@@ -72,7 +72,7 @@ def test_rare_words_do_not_stall_the_converged_fit(spark, sample_dir):
             gradient[bucket] += (p_pos - (label == "positive")) * value / len(scored)
     # The objective curves by at least the penalty, so this bounds the distance to the minimum.
     assert math.hypot(*gradient.values()) / 1e-4 < 0.01
-    assert fit.rounds < 100
+    assert fit.iterations < 100
 
 
 def test_training_needs_both_labels_but_no_tokens(spark, tmp_path):

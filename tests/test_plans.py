@@ -67,9 +67,19 @@ def test_running_totals_spread_one_key_and_instant_over_many_tasks(spark):
 def test_lookup_broadcasts_only_within_its_bound(spark, monkeypatch, plan_of, limit, join):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", limit)
     table = spark.range(3).withColumn("twice", F.col("id") * 2)
-    joined = lookup.lookup(spark.range(2, 4), table, ["id"], "left")
+    rows = spark.range(800, numPartitions=8).select(F.expr("nullif(least(id, 2), 1) AS id"))
+    joined = lookup.lookup(rows, table, ["id"], "left")
     assert join in plan_of(joined)
-    assert_rows(joined, [(2, 4), (3, None)])
+    assert_rows(joined, [(0, 0), (None, None)] + [(2, 4)] * 798)
+
+
+def test_lookup_beyond_its_bound_spreads_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    key = F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 5000).alias("id")
+    rows = spark.range(600_000, numPartitions=64).select(key, F.uuid().alias("payload"))
+    joined = lookup.lookup(rows, spark.range(5000), ["id"])
+    tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("payload") > "")))
+    assert sum(n for _, n in tasks) == 600_000 and max(n for _, n in tasks) < 200_000
 
 
 @pytest.mark.parametrize("salts", [1, 3])

@@ -73,6 +73,12 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert_rows(scan_reviews_csv(spark, str(tmp_path)).select(*REVIEW_COLUMNS), expected)
 
 
+def test_outsized_contents_give_the_same_records(spark, odd_dir, monkeypatch):
+    expected = rows_of(review_csv.scan_reviews_csv_query(spark, odd_dir))
+    monkeypatch.setattr(review_csv, "OUTSIZED_CONTENT_BYTES", 100)
+    assert_rows(review_csv.scan_reviews_csv_query(spark, odd_dir), expected)
+
+
 @pytest.fixture
 def tiny_csv_pieces(spark, monkeypatch):
     monkeypatch.setattr(review_csv, "MAX_WHOLE_FILE_BYTES", 100)

@@ -113,7 +113,8 @@ def test_a_crash_between_the_two_writes_loses_and_repeats_nothing(spark, rig, bu
 def test_a_broken_sink_stops_nothing_and_an_empty_batch_reaches_none(spark, rig, bundle):
     rig.arrive(RAW[:10], [], RAW[10:30])
     sinks = rig.sinks | {delivery.STORE: refuse}
-    enrichment.start_enrichment(rig.records, bundle, sinks, rig.run, True).awaitTermination()
+    stream = enrichment.start_enrichment(rig.records, bundle, sinks, rig.run, keep_going=True)
+    stream.awaitTermination()
     assert rig.store.read(spark).isEmpty() and len(messages_of(spark, rig.topic)) == 30
     log = delivery.DeliveryLog(rig.run.checkpoint).read(spark)
     expected = [(0, "topic", 10, None), (2, "topic", 20, None)]
@@ -140,7 +141,7 @@ def test_starting_at_the_latest_position_skips_only_the_backlog(spark, rig, back
 
 def test_an_unusable_scorer_address_gives_fallbacks_and_a_report(spark, rig):
     rig.arrive(RAW[:20])
-    enrichment.start_external_enrichment(
+    enrichment.start_enrichment(
         rig.records, lambda: HttpScorer("http://no port:here"), rig.store_only, rig.run
     ).awaitTermination()
     assert rows_of(rig.store.read(spark), "model_version") == [("error",)] * 20
@@ -148,8 +149,9 @@ def test_an_unusable_scorer_address_gives_fallbacks_and_a_report(spark, rig):
 
 
 def test_retries_are_dropped_across_restarts(spark, rig, bundle, odd_dir):
-    start = enrichment.start_deduplicated_enrichment
-    rig.feed(lambda: start(rig.records, bundle, rig.store_only, rig.run))
+    start = enrichment.start_enrichment
+    rig.feed(lambda: start(rig.records, bundle, rig.store_only, rig.run, drop_repeats=True))
+    assert any(Path(rig.run.checkpoint).glob("state/**/*.changelog")), "state is not in RocksDB"
     kept = rig.store.read(spark).select("event_id", "text", "sentiment_label", "sentiment_score")
     assert assert_matches_sql(kept, STATEMENTS["stream_dedup_events"], odd_dir) < len(RAW)
 
