@@ -21,11 +21,12 @@ from moodmill.schemas import NEGATIVE
 from moodmill.sources.tables import read_table
 
 MAX_SUBJECT_WORDS = 300
-MIN_TEXTS_PER_WORD = 5
+MIN_WORD_LENGTH = 3
+MIN_REPEATING_TEXTS = 3
 MIN_BURSTINESS = 2.0
 MIN_CORRELATION = 0.02
+MIN_SHARE = 0.005
 SHOWN_WORDS = 8
-NO_THEME = 0
 
 
 def _distinct_complaints(stored: DataFrame) -> Materialized:
@@ -44,18 +45,25 @@ def _distinct_complaints(stored: DataFrame) -> Materialized:
 
 def _subject_words(complaints: Materialized) -> list[str]:
     """The commonest words that recur within a text much more often than chance would have it."""
-    length, count = F.col("length"), F.col("counts")
-    occurrences = complaints.rows.select(
-        F.aggregate("counts", F.lit(0.0), lambda total, n: total + n).alias("length"), "*"
-    ).select("length", F.inline(F.arrays_zip("words", "counts")))
+    length, count = F.col("length"), F.col("count")
+    occurrences = complaints.rows.withColumn(
+        "length", F.aggregate("counts", F.lit(0.0), lambda total, n: total + n)
+    ).select("length", F.inline(F.arrays_zip("words", "counts")).alias("word", "count"))
     drawn_once = F.sum(count / length) / complaints.n_rows
     repeats = F.try_divide(count * (count - 1), length * (length - 1))
     drawn_twice = F.sum(repeats) / complaints.n_rows
-    words = occurrences.groupBy(F.col("words").alias("word")).agg(
-        F.count("*").alias("n_texts"), (drawn_twice / drawn_once**2).alias("burstiness")
+    subjects = (
+        occurrences.where(F.length("word") >= MIN_WORD_LENGTH)
+        .groupBy("word")
+        .agg(
+            F.count("*").alias("n_texts"),
+            F.count_if(count > 1).alias("n_repeating"),
+            (drawn_twice / drawn_once**2).alias("burstiness"),
+        )
+        .where(F.col("burstiness") >= MIN_BURSTINESS)
+        .where(F.col("n_repeating") >= MIN_REPEATING_TEXTS)
+        .where(F.col("n_texts") < complaints.n_rows)
     )
-    usable = F.col("n_texts").between(MIN_TEXTS_PER_WORD, complaints.n_rows - 1)
-    subjects = words.where(usable & (F.col("burstiness") >= MIN_BURSTINESS))
     return [row.word for row in subjects.orderBy(F.desc("n_texts"), "word").take(MAX_SUBJECT_WORDS)]
 
 
@@ -87,37 +95,45 @@ def _find_themes(complaints: Materialized) -> list[dict[str, float]]:
     return themes
 
 
-def complaint_topics(stored: DataFrame) -> DataFrame:
-    """One row per theme with its typical words, its negative reviews and their share of all.
-
-    Theme 0, which has no words, holds the reviews that match no theme.
-    """
-    complaints = _distinct_complaints(stored)
+def _theme_sizes(complaints: Materialized, themes: list[dict[str, float]]) -> DataFrame:
+    """The reviews of each theme under its ``typical_words``, which are null for no theme."""
     members = literal_table(
-        stored.sparkSession,
+        complaints.rows.sparkSession,
         [
-            (word, weight, theme_no, ", ".join(list(theme)[:SHOWN_WORDS]))
-            for theme_no, theme in enumerate(_find_themes(complaints), NO_THEME + 1)
+            (word, weight, ", ".join(list(theme)[:SHOWN_WORDS]))
+            for theme in themes
             for word, weight in theme.items()
         ],
-        "word string, weight double, theme_no int, typical_words string",
+        "word string, weight double, theme string",
     )
-    votes = (
+    return (
         complaints.rows.select("text_id", "n_copies", F.explode_outer("words").alias("word"))
         .join(F.broadcast(members), "word", "left")
-        .fillna({"theme_no": NO_THEME, "weight": 0.0})
-        .groupBy("text_id", "n_copies", "theme_no")
-        .agg(F.sum("weight").alias("votes"))
-    )
-    sizes = (
-        votes.groupBy("text_id", "n_copies")
-        .agg(F.max_by("theme_no", F.struct("votes", "theme_no")).alias("theme_no"))
-        .groupBy("theme_no")
+        .groupBy("text_id", "n_copies", "theme")
+        .agg(F.sum(F.zeroifnull("weight")).alias("votes"))
+        .groupBy("text_id", "n_copies")
+        .agg(F.max_by("theme", F.struct("votes", "theme")).alias("typical_words"))
+        .groupBy("typical_words")
         .agg(F.sum("n_copies").alias("n_reviews"))
     )
-    share = F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy())
-    named = sizes.join(members.select("theme_no", "typical_words").distinct(), "theme_no", "left")
-    return named.select("theme_no", "typical_words", "n_reviews", share.alias("share"))
+
+
+def complaint_topics(stored: DataFrame) -> DataFrame:
+    """One row per theme, numbered by size: its typical words, its reviews and their share of all.
+
+    Theme 0, which has no words, holds the reviews that match no theme or only a negligible one.
+    """
+    complaints = _distinct_complaints(stored)
+    sizes = _theme_sizes(complaints, _find_themes(complaints))
+    share = F.col("n_reviews") / complaints.rows.select(F.sum("n_copies")).scalar()
+    is_theme = F.isnotnull("typical_words")
+    by_size = Window.partitionBy(is_theme).orderBy(F.desc("n_reviews"), "typical_words")
+    return (
+        sizes.withColumn("share", share)
+        .groupBy(F.when(F.col("share") >= MIN_SHARE, F.col("typical_words")).alias("typical_words"))
+        .agg(F.sum("n_reviews").alias("n_reviews"), F.sum("share").alias("share"))
+        .select((F.row_number().over(by_size) * is_theme.cast("int")).alias("theme_no"), "*")
+    )
 
 
 def complaint_topics_query(spark: SparkSession, data_dir: str) -> DataFrame:
