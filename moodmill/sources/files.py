@@ -4,16 +4,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-
-# What a finished and an interrupted Spark write leave in their folder.
-_SPARK_OUTPUT_MARKS = ("_SUCCESS", "_temporary")
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -96,7 +94,7 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Write a small UTF-8 file. Readers see the old content or the new, never a part."""
     file_system, location = _locate(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(location.getParent(), f"_draft-{unique_name()}")
+    _, draft = _locate(spark, _hidden_sibling(spark, path, "draft"))
     with closing(file_system.create(draft)) as stream:
         stream.write(content.encode())
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -104,6 +102,31 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
     hadoop.FileUtil.rename(file_system, draft, location, options)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may be yet."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def _hidden_sibling(spark: SparkSession, path: str, purpose: str) -> str:
+    """An unused path beside ``path`` that Spark's readers skip."""
+    file_system, location = _locate(spark, path)
+    parent = file_system.makeQualified(location).getParent().toString().rstrip("/")
+    return f"{parent}/_{purpose}-{unique_name()}"
+
+
+@contextmanager
+def _draft_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder to write into, discarded afterwards unless it was renamed."""
+    draft = _hidden_sibling(spark, path, "draft")
+    try:
+        yield draft
+    finally:
+        file_system, location = _locate(spark, draft)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def committed_once(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden folder to write into, then rename it to ``path`` in one step.
@@ -111,25 +134,25 @@ def committed_once(spark: SparkSession, path: str) -> Iterator[str]:
     If ``path`` is already there, the write was a replay: the first copy stays and the new one is
     discarded. Like Spark's stream checkpoints, this needs a file system with atomic renames.
     """
-    file_system, target = _locate(spark, path)
-    draft_path = f"{target.getParent().toString()}/_draft-{unique_name()}"
-    _, draft = _locate(spark, draft_path)
-    try:
-        yield draft_path
-        if not file_system.exists(target) and not file_system.rename(draft, target):
-            raise OSError(f"could not commit {path}")
-    finally:
-        file_system.delete(draft, True)
-
-
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces a job's earlier output, and refuses a path holding anything else."""
-    spark = rows.sparkSession
-    if children(spark, path):
-        if not any(exists(spark, f"{path}/{mark}") for mark in _SPARK_OUTPUT_MARKS):
-            raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
-        file_system, location = _locate(spark, path)
-        folder = file_system.makeQualified(location).toUri().getRawPath()
-        if any(f"{folder}/" in source for source in rows.inputFiles()):
-            raise FileExistsError(f"{path} holds the job's own input")
-    return rows.write.mode("overwrite")
+    with _draft_of(spark, path) as draft:
+        yield draft
+        if not exists(spark, path):
+            rename(spark, draft, path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden folder to write into, then put it in the place of any earlier output.
+
+    A job that fails leaves the earlier output as it was, and a job may read what it replaces.
+    Nothing is destroyed: the earlier output is kept beside the new as ``_replaced-<name>-<time>``.
+    A path that holds anything but a finished Spark output is refused.
+    """
+    if children(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
+        raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
+    with _draft_of(spark, path) as draft:
+        yield draft
+        if exists(spark, path):
+            name = quote(_locate(spark, path)[1].getName())
+            rename(spark, path, _hidden_sibling(spark, path, f"replaced-{name}"))
+        rename(spark, draft, path)

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, on which the ready-made queries run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from moodmill.schemas import RECORD_SCHEMA, STORE_SCHEMA
 from moodmill.sources import files
@@ -24,6 +25,7 @@ TABLE_SCHEMAS = {
 # Spark cuts no scan into pieces below 4 MB, while far less compressed text keeps a core busy.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _TEXT_BYTES_PER_TASK = 256 << 10
+_BATCH_BYTES_PER_TASK = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,18 +58,30 @@ def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the session is sized for, even if its executors have not started yet."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of all files under a path, oldest first, that takes a backlog in bounded batches."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if max_files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", task_slots(spark) * _BATCH_BYTES_PER_TASK)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files at or under ``path`` as a stream, oldest first."""
+    """The Parquet files at or under ``path`` as a stream."""
     files.require(spark, path, "stream source")
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, max_files_per_batch).schema(schema).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table in place of an earlier run's, and return it as read back."""
-    files.replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
+    with files.replacing(rows.sparkSession, path) as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

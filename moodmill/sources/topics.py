@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 from moodmill.schemas import RECORD_SCHEMA
 from moodmill.sources import files
-from moodmill.sources.tables import spread_small_input, stream_parquet, table_path
+from moodmill.sources.tables import (
+    file_stream,
+    spread_small_input,
+    stream_parquet,
+    table_path,
+    task_slots,
+)
 
 EARLIEST, LATEST = "earliest", "latest"
 
 # A Kafka record's id holds its offset in the low bits and its partition above them.
 _OFFSET_BITS = 48
+_BATCH_RECORDS_PER_TASK = 500_000
 
 
 class Topic(ABC):
@@ -78,9 +85,8 @@ class KafkaTopic(Topic):
         )
 
     def _subscribe(self, spark: SparkSession, starting: str) -> DataFrame:
-        options = self.read_options(spark, starting)
-        if self.max_records_per_batch is not None:
-            options["maxOffsetsPerTrigger"] = str(self.max_records_per_batch)
+        limit = self.max_records_per_batch or task_slots(spark) * _BATCH_RECORDS_PER_TASK
+        options = self.read_options(spark, starting) | {"maxOffsetsPerTrigger": str(limit)}
         return self.as_records(spark.readStream.load(format="kafka", **options))
 
     def scan(self, spark: SparkSession) -> DataFrame:
@@ -144,10 +150,7 @@ class FolderTopic(_FileTopic):
 
     def _arriving(self, spark: SparkSession, max_files_per_batch: int | None) -> DataFrame:
         files.make_folder(spark, self.path)
-        reader = spark.readStream
-        if max_files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._as_records(reader.text(self.path, recursiveFileLookup=True))
+        return self._as_records(file_stream(spark, max_files_per_batch).text(self.path))
 
     def publish(self, messages: DataFrame, batch_name: str) -> None:
         with files.committed_once(messages.sparkSession, f"{self.path}/{batch_name}") as draft:

@@ -31,7 +31,7 @@ def start_migration(
     bundle: Bundle,
     edition_path: str,
     run: StreamRun,
-    files_per_batch: int = 10_000,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Write every stored row with a new prediction beside its old one, leaving the store as it is.
 

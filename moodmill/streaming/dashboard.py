@@ -17,7 +17,6 @@ from moodmill.plans.projection import with_column_once
 from moodmill.plans.workspace import run_folder
 from moodmill.schemas import NEGATIVE
 from moodmill.sources.batches import KeyedTable
-from moodmill.sources.tables import write_table
 from moodmill.sources.topics import archived_topic
 from moodmill.streaming.runner import Batch, StreamRun
 
@@ -25,6 +24,8 @@ ALERT_WINDOW, ALERT_SLIDE = "6 hours", "1 hour"
 ALERT_MIN_EVENTS = 20
 ALERT_NEGATIVE_PERCENT = 40
 
+_WINDOW_KEY = ["window_start", "channel"]
+
 
 def hourly_table(path: str) -> KeyedTable:
     """The counts of each hour of event time and channel."""
@@ -54,19 +55,28 @@ def start_hourly_sentiment(
     return run.start(hours, lambda batch: table.upsert(batch.rows, batch.name), "update")
 
 
-def window_table(output: str) -> KeyedTable:
-    """The negative share of each sliding window of arrival time and channel."""
+def _window_table(path: str) -> KeyedTable:
     schema = (
         "window_start timestamp, channel string, n_events bigint, "
         "n_negative bigint, negative_share double, is_alert boolean"
     )
-    return KeyedTable(f"{output}/windows", schema, ["window_start", "channel"])
+    return KeyedTable(path, schema, _WINDOW_KEY)
+
+
+def read_windows(spark: SparkSession, output: str) -> DataFrame:
+    """The negative share of each sliding window of arrival time and channel."""
+    return _window_table(f"{output}/windows").read(spark)
+
+
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """One row for each window and channel that is alerting."""
+    return _window_table(f"{output}/alerts").read(spark).where("is_alert")
 
 
 def start_negative_alerts(
     records: DataFrame, bundle: Bundle, output: str, run: StreamRun
 ) -> StreamingQuery:
-    """Keep ``window_table(output)`` and the Parquet table ``<output>/alerts`` up to date.
+    """Keep the two tables that ``read_windows`` and ``read_alerts`` show up to date.
 
     An alert is withdrawn if later records of its window bring the share down again.
     """
@@ -84,11 +94,14 @@ def start_negative_alerts(
             ((n_events >= ALERT_MIN_EVENTS) & is_unusual).alias("is_alert"),
         )
     )
-    table = window_table(output)
 
     def update(batch: Batch) -> None:
-        table.upsert(batch.rows, batch.name)
-        write_table(table.read(records.sparkSession).where("is_alert"), f"{output}/alerts")
+        with batch.cached():
+            _window_table(f"{output}/windows").upsert(batch.rows, batch.name)
+            standing = read_alerts(batch.rows.sparkSession, output)
+            withdrawn = batch.rows.where(~F.col("is_alert")).join(standing, _WINDOW_KEY, "semi")
+            changes = batch.rows.where("is_alert").union(withdrawn)
+            _window_table(f"{output}/alerts").upsert(changes, batch.name)
 
     return run.start(windows, update, "update")
 
@@ -106,4 +119,4 @@ def stream_negative_alerts_query(spark: SparkSession, data_dir: str) -> DataFram
     folder, bundle = run_folder(spark, "alerts"), read_bundle(spark, data_dir)
     records, run = archived_topic(data_dir).stream(spark), StreamRun(f"{folder}/progress")
     start_negative_alerts(records, bundle, folder, run).awaitTermination()
-    return window_table(folder).read(spark)
+    return read_windows(spark, folder)

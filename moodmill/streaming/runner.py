@@ -62,17 +62,24 @@ class StreamRun:
         large_state: bool = False,
     ) -> StreamingQuery:
         """Start or continue a stream and hand each of its batches to ``handle``."""
-        stream_name = self._stream_name(stream.sparkSession)
+        spark = stream.sparkSession
+        stream_name = self._stream_name(spark)
+        query: StreamingQuery | None = None
 
         def handle_batch(rows: DataFrame, number: int) -> None:
-            with scratch_scope():
-                handle(Batch(rows, number, f"{stream_name}-{number:010d}"))
+            try:
+                with scratch_scope():
+                    handle(Batch(rows, number, f"{stream_name}-{number:010d}"))
+            finally:
+                if query is not None and not query.isActive:
+                    _abandon_batch(spark)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
         settings = _STREAM_SETTINGS | (_LARGE_STATE_SETTINGS if large_state else {})
-        with _defaults(stream.sparkSession, settings):
-            return writer.start(outputMode=output_mode, checkpointLocation=self.checkpoint)
+        with _defaults(spark, settings):
+            query = writer.start(outputMode=output_mode, checkpointLocation=self.checkpoint)
+        return query
 
     def _stream_name(self, spark: SparkSession) -> str:
         """A name that lasts as long as the checkpoint.
@@ -86,6 +93,17 @@ class StreamRun:
         return files.read_text(spark, path)
 
 
+def _abandon_batch(spark: SparkSession) -> None:
+    """Raise the interruption by which Spark knows a clean stop, so that the batch is replayed.
+
+    A stop reaches a running write as an error. A handler that tolerates errors would swallow it,
+    and Spark would then record the half-written batch as done.
+    """
+    thread = spark._jvm.Thread
+    thread.currentThread().interrupt()
+    thread.sleep(1)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, just until a stream has copied them."""

@@ -48,14 +48,22 @@ def test_a_sample_survives_as_standard_csv_and_replaces_the_last(spark, tmp_path
     assert_rows(scan_reviews_csv(spark, str(output), ["text", "label"]).drop(*RECORD_KEY), rows)
 
 
-def test_output_never_replaces_foreign_files_or_its_own_input(spark, tmp_path):
+def test_output_never_replaces_foreign_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("precious")
-    with pytest.raises(FileExistsError):
-        write_table(spark.range(1), str(tmp_path))
-    written = write_table(spark.range(1), str(tmp_path / "a table"))
-    with pytest.raises(FileExistsError):
-        write_table(written, str(tmp_path / "a table"))
-    assert (tmp_path / "notes.txt").exists() and written.count() == 1
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "precious"
+
+
+def test_earlier_output_survives_a_failed_run_and_is_kept_when_replaced(spark, tmp_path):
+    path = str(tmp_path / "table")
+    earlier = write_table(spark.range(1), path)
+    with pytest.raises(Exception, match="halfway"):
+        write_table(earlier.where(F.raise_error("halfway").isNull()), path)
+    assert_rows(write_table(earlier.withColumn("id", F.col("id") + 1), path), [(1,)])
+    (kept,) = tmp_path.glob("_replaced-table-*")
+    assert_rows(spark.read.parquet(f"{kept}/*.parquet"), [(0,)])
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streams give their stated results through restarts, replays and arrivals out of order."""
 
 import json
+import threading
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -122,6 +123,26 @@ def test_a_broken_sink_stops_nothing_and_an_empty_batch_reaches_none(spark, rig,
     assert_rows(log.select("batch_number", "sink", "n_written", "error"), expected)
 
 
+def test_a_stop_in_the_middle_of_a_write_is_not_taken_for_a_refusal(spark, rig, bundle):
+    writing = threading.Event()
+
+    def slow_sink(rows, batch_name):
+        writing.set()
+        return rows.sparkSession.range(10**15).agg(F.max(F.xxhash64("id"))).first()[0]
+
+    def start(sinks):
+        return enrichment.start_enrichment(rig.records, bundle, sinks, rig.run, keep_going=True)
+
+    rig.arrive(RAW[:10])
+    stream = start({delivery.STORE: slow_sink})
+    assert writing.wait(120)
+    time.sleep(1)
+    stream.stop()
+    assert stream.exception() is None
+    start(rig.store_only).awaitTermination()
+    assert rig.store.read(spark).count() == 10
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, rig, tmp_path):
     rig.arrive(RAW[:10])
     for run in (rig.run, StreamRun(str(tmp_path / "other"))):
@@ -209,11 +230,11 @@ def test_an_alert_is_raised_at_its_bounds_and_withdrawn_below_them(spark, rig, b
     def alerts_after(texts):
         rig.arrive([record(0, 0, text=text) for text in texts])
         dashboard.start_negative_alerts(rig.records, bundle, rig.output, rig.run).awaitTermination()
-        return rows_of(spark.read.parquet(f"{rig.output}/alerts"), "channel", "n_events")
+        return rows_of(dashboard.read_alerts(spark, rig.output), "channel", "n_events")
 
     assert alerts_after(["bad"] * 8 + ["good"] * 12) == [("app", 20)] * 6
     assert alerts_after(["good", None]) == []
-    assert rows_of(dashboard.window_table(rig.output).read(spark), "n_events") == [(21,)] * 6
+    assert rows_of(dashboard.read_windows(spark, rig.output), "n_events") == [(21,)] * 6
 
 
 def test_upserts_keep_the_newest_version_and_set_the_rest_aside(spark, rig, bundle, odd_dir):
