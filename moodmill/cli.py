@@ -22,7 +22,7 @@ from moodmill.session import build_session
 from moodmill.sources.corpus_files import scan_labeled_text
 from moodmill.sources.review_csv import read_csv_files, stream_csv_files
 from moodmill.sources.stores import MongoStore, ParquetStore, Store
-from moodmill.sources.tables import write_table
+from moodmill.sources.tables import file_stream, write_table
 from moodmill.sources.topics import (
     EARLIEST,
     LATEST,
@@ -33,9 +33,11 @@ from moodmill.sources.topics import (
     read_event_stream,
 )
 from moodmill.store import compaction, migration, recovery
+from moodmill.streaming import customers, dashboard, routing
 from moodmill.streaming.delivery import store_and_topic
 from moodmill.streaming.end_to_end import corpus_to_enriched
 from moodmill.streaming.enrichment import start_enrichment
+from moodmill.streaming.learning import OnlineModel, start_learning
 from moodmill.streaming.producer import start_producer
 from moodmill.streaming.runner import StreamRun
 
@@ -43,6 +45,13 @@ Job = Callable[[SparkSession, Namespace], None]
 
 _TOPIC_HELP = "kafka://HOST:PORT/NAME, an archive ending in .parquet, or a folder of JSON lines"
 _STORE_HELP = "mongodb://HOST:PORT/DATABASE.COLLECTION, or a folder"
+_LIVE_TABLES = {
+    "hourly": dashboard.start_hourly_sentiment,
+    "alerts": dashboard.start_negative_alerts,
+    "sessions": customers.start_customer_sessions,
+    "mood": customers.start_customer_mood,
+    "routes": routing.start_routing,
+}
 
 
 def open_topic(address: str, batch_limit: int | None = None) -> Topic:
@@ -72,6 +81,10 @@ def _bundle(spark: SparkSession, args: Namespace) -> Bundle:
     return load_bundle(spark, args.bundle)
 
 
+def _run(args: Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, None if args.drain else args.interval)
+
+
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn a labelled corpus into a uniform CSV sample."""
     prepare_corpus(scan_labeled_text(spark, args.corpus), args.output, args.size, args.seed)
@@ -84,8 +97,8 @@ def _produce(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Publish review CSV files as they arrive in a folder."""
-    arriving, run = stream_csv_files(spark, args.folder), StreamRun(args.checkpoint, args.interval)
-    start_producer(arriving, open_topic(args.topic), args.ledger, run).awaitTermination()
+    arriving = stream_csv_files(spark, args.folder)
+    start_producer(arriving, open_topic(args.topic), args.ledger, _run(args)).awaitTermination()
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -103,13 +116,24 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("on a topic of files, --dedup needs --starting earliest")
     model = partial(HttpScorer, args.scorer_url) if args.scorer_url else _bundle(spark, args)
     sinks = store_and_topic(open_store(args.store), open_topic(args.topic))
-    run = StreamRun(args.checkpoint, args.interval)
-    records = read_event_stream(spark, source, run.checkpoint, args.starting)
+    records = read_event_stream(spark, source, args.checkpoint, args.starting)
     start_enrichment(
-        records, model, sinks, run, drop_repeats=args.dedup, keep_going=args.keep_going
+        records, model, sinks, _run(args), drop_repeats=args.dedup, keep_going=args.keep_going
     ).awaitTermination()
 
 
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table up to date from a stream of raw events."""
+    bundle, records = _bundle(spark, args), open_topic(args.source).stream(spark)
+    _LIVE_TABLES[args.table](records, bundle, args.output, _run(args)).awaitTermination()
+
+
+def _learn(spark: SparkSession, args: Namespace) -> None:
+    """Update a model with the corpus files that arrive in a folder, saving a bundle per batch."""
+    examples = labelled_lines(file_stream(spark).text(args.folder))
+    start_learning(examples, OnlineModel(args.output), _run(args)).awaitTermination()
+
+
 def _chain(spark: SparkSession, args: Namespace) -> None:
     """Run prepare, produce and enrich one after the other, within one folder."""
     lines = scan_labeled_text(spark, args.corpus)
@@ -139,7 +163,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Rescore a Parquet store into a new edition, and show how the labels moved."""
-    store, run = ParquetStore(args.folder), StreamRun(args.checkpoint, args.interval)
+    store, run = ParquetStore(args.folder), StreamRun(args.checkpoint)
     bundle = _bundle(spark, args)
     migration.start_migration(spark, store, bundle, args.output, run).awaitTermination()
     migration.label_movements(spark, args.output).show(100, truncate=False)
@@ -174,7 +198,8 @@ def _bundle_options(command: ArgumentParser, or_scorer: bool = False) -> None:
 
 def _stream_options(command: ArgumentParser) -> None:
     command.add_argument("--checkpoint", required=True, help="where progress is saved")
-    command.add_argument("--interval", help='such as "10 seconds"; else the job ends when idle')
+    command.add_argument("--interval", default="0 seconds", help="the least time between batches")
+    command.add_argument("--drain", action="store_true", help="work off what is there, then stop")
 
 
 def build_parser() -> ArgumentParser:
@@ -212,6 +237,12 @@ def build_parser() -> ArgumentParser:
     enrich.add_argument("--dedup", action="store_true", help="drop producer retries")
     enrich.add_argument("--keep-going", action="store_true", help="only log a sink's refusal")
 
+    live = command("live", _live, "source", "output")
+    live.add_argument("--table", choices=list(_LIVE_TABLES), required=True)
+    _bundle_options(live)
+    _stream_options(live)
+    _stream_options(command("learn", _learn, "folder", "output"))
+
     chain = command("chain", _chain, "corpus", "output")
     _bundle_options(chain)
     chain.add_argument("--size", type=int, help="sample size; every labelled line by default")
@@ -222,7 +253,7 @@ def build_parser() -> ArgumentParser:
     _bundle_options(command("repair", _repair, "folder"))
     migrate = command("migrate", _migrate, "folder", "output")
     _bundle_options(migrate)
-    _stream_options(migrate)
+    migrate.add_argument("--checkpoint", required=True, help="where progress is saved")
     command("compact", _compact, "store", "output")
     command("republish", _republish, "store", "topic")
 

@@ -146,9 +146,9 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 
     A job that fails leaves the earlier output as it was, and a job may read what it replaces.
     Nothing is destroyed: the earlier output is kept beside the new as ``_replaced-<name>-<time>``.
-    A path that holds anything but a finished Spark output is refused.
+    A path that holds anything but Spark's part files and partition folders is refused.
     """
-    if children(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
+    if not all(name.startswith("part-") or "=" in name for name in children(spark, path)):
         raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
     with _draft_of(spark, path) as draft:
         yield draft

@@ -5,6 +5,7 @@ import pytest
 from moodmill import cli
 from moodmill.sources.stores import MongoStore, ParquetStore
 from moodmill.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic
+from moodmill.streaming.dashboard import hourly_table
 from tests.comparison import rows_of
 
 
@@ -29,7 +30,7 @@ def test_from_a_corpus_file_to_a_compacted_store(spark, tmp_path, run):
     run("train ~/corpus.txt ~/model --version mine")
     run("prepare ~/corpus.txt ~/sample --size 30")
     run("produce ~/sample ~/raw")
-    enrich = "enrich ~/raw ~/store ~/enriched --bundle ~/model --checkpoint ~/progress"
+    enrich = "enrich ~/raw ~/store ~/enriched --bundle ~/model --checkpoint ~/progress --drain"
     run(enrich)
     run("produce ~/sample ~/raw")
     run(enrich)
@@ -52,6 +53,21 @@ def test_table_commands(spark, tmp_path, odd_dir, run):
     assert sizes == [90, 400, 5]
 
 
+def test_commands_that_follow_a_folder_or_a_store(spark, tmp_path, run):
+    for name, content in (("corpus", "__label__2 fine\n__label__1 poor\n"), ("csv", "text\nfine")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "first").write_text(content)
+    run("learn ~/corpus ~/editions --checkpoint ~/learnt --drain")
+    (model,) = (tmp_path / "editions").iterdir()
+    run("watch ~/csv ~/raw ~/ledger --checkpoint ~/watched --drain")
+    run(f"live ~/raw ~/hours --table hourly --bundle {model} --checkpoint ~/counted --drain")
+    assert rows_of(hourly_table(f"{tmp_path}/hours").read(spark), "n_positive") == [(1,)]
+    run(f"chain ~/corpus ~/chain --bundle {model}")
+    run(f"repair ~/chain/store --bundle {model}")
+    run(f"migrate ~/chain/store ~/migrated --bundle {model} --checkpoint ~/moved")
+    assert ParquetStore(f"{tmp_path}/migrated").read(spark).count() == 2
+
+
 def test_a_missing_bundle_stops_the_stream_before_it_subscribes(tmp_path, run):
     with pytest.raises(FileNotFoundError):
         run("enrich ~/raw ~/store ~/enriched --bundle ~/absent --checkpoint ~/progress")

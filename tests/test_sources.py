@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from moodmill.plans.projection import literal_table
-from moodmill.sources import review_csv
+from moodmill.sources import csv_pieces, review_csv
 from moodmill.sources.batches import BatchTable, KeyedTable, MergedTable
 from moodmill.sources.corpus_files import scan_labeled_text, write_sample_csv
 from moodmill.sources.review_csv import RECORD_KEY, REVIEW_COLUMNS, scan_reviews_csv
@@ -90,7 +90,7 @@ def test_outsized_contents_give_the_same_records(spark, odd_dir, monkeypatch):
 @pytest.fixture
 def tiny_csv_pieces(spark, monkeypatch):
     monkeypatch.setattr(review_csv, "MAX_WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr(review_csv, "LINES_PER_PIECE", 7)
+    monkeypatch.setattr(csv_pieces, "LINES_PER_PIECE", 7)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -112,6 +112,14 @@ def test_large_csv_files_are_cut_between_records(spark, tmp_path, tiny_csv_piece
     assert len({row[:2] for row in found}) > 100
 
 
+def test_stray_quotes_do_not_shift_the_cuts(spark, tmp_path, tiny_csv_pieces):
+    records = ['sits 2" off', '"two\nlines"', '"""\n""\n"', '"\n,"', "plain", '"\n\n\n\n\n\n\n\n"']
+    content = "\n".join(["text", *random.Random(4).choices(records, k=600)])
+    (tmp_path / "large.csv").write_text(content)
+    expected = [(row["text"],) for row in csv.DictReader(io.StringIO(content))]
+    assert_rows(scan_reviews_csv(spark, str(tmp_path)).select("text"), expected)
+
+
 def test_a_batch_is_added_once_and_whole_or_not_at_all(spark, tmp_path):
     table = BatchTable(str(tmp_path / "table"), "id bigint")
     assert_rows(table.read(spark), [])
