@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.decisions import NEG_THRESHOLD, POS_THRESHOLD
 from moodmill.functions.hashing import FeatureSpace
-from moodmill.plans.projection import literal_table
+from moodmill.plans.projection import literal_table, union_all
 from moodmill.schemas import ddl
 from moodmill.sources import files
 from moodmill.sources.tables import TABLE_SCHEMAS, read_table, table_path, write_table
@@ -125,8 +125,7 @@ def settings_table(spark: SparkSession, bundles: Sequence[Bundle]) -> DataFrame:
 def weights_table(spark: SparkSession, bundles: Sequence[Bundle]) -> DataFrame:
     """The weights of bundles in the layout of ``model_weights``."""
     parts = (bundle.weights.select(F.lit(bundle.model_version), "*") for bundle in bundles)
-    none = literal_table(spark, [], TABLE_SCHEMAS["model_weights"])
-    return reduce(lambda left, right: left.union(right), parts, none)
+    return union_all([literal_table(spark, [], TABLE_SCHEMAS["model_weights"]), *parts])
 
 
 def export_bundles(spark: SparkSession, bundles: Sequence[Bundle], data_dir: str) -> None:

@@ -15,7 +15,7 @@ from moodmill.models.evaluation import area_under_curve
 from moodmill.models.training import FitSettings, TrainingSet, fit_bundle
 from moodmill.operators.corpus import TEST, TRAIN, read_labelled_lines
 from moodmill.operators.scoring import margin_probability, predict, with_margins
-from moodmill.plans.projection import literal_table
+from moodmill.plans.projection import literal_table, union_all
 from moodmill.plans.workspace import run_folder
 
 # A fit leaves the cluster idle between its steps, so several run side by side.
@@ -46,17 +46,16 @@ class Candidate(NamedTuple):
 DEFAULT_GRID = tuple(map(Candidate._make, itertools.product((4096, 262144), (1, 2), (-3, -5))))
 
 
-def _held_out_auc(
-    folded: DataFrame, bundles: Sequence[Bundle], n_folds: int
-) -> dict[int, float | None]:
-    """Each candidate's mean area over the folds, in one pass. Bundles come fold by fold."""
-    margins = with_margins(folded, bundles).select(
-        "label", "fold", F.posexplode("margins").alias("bundle_no", "margin")
-    )
-    held_out = margins.where(F.col("bundle_no") % n_folds == F.col("fold")).withColumn(
-        "candidate_no", F.floor(F.col("bundle_no") / n_folds)
-    )
-    areas = area_under_curve(margin_probability(held_out), ["candidate_no", "fold"])
+def _held_out_margins(folded: DataFrame, fold: int, bundles: Sequence[Bundle]) -> DataFrame:
+    """One fold's lines under the bundles fitted without it, which come in the order of the grid."""
+    margins = with_margins(folded.where(F.col("fold") == fold), bundles)
+    return margins.select("label", "fold", F.posexplode("margins").alias("candidate_no", "margin"))
+
+
+def _mean_auc(folds: Sequence[DataFrame]) -> dict[int, float | None]:
+    """Each candidate's mean area under the curve over the held-out folds."""
+    held_out = margin_probability(union_all(folds))
+    areas = area_under_curve(held_out, ["candidate_no", "fold"])
     return dict(areas.groupBy("candidate_no").agg(F.avg("auc")).collect())
 
 
@@ -85,9 +84,13 @@ def tune_sentiment_model(
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         hashed = dict(zip(spaces, pool.map(hash_examples, spaces), strict=True))
-        fits = [pool.submit(fit_without, each, fold) for each in grid for fold in range(n_folds)]
-        cv_auc = _held_out_auc(folded, [fit.result() for fit in fits], n_folds)
+        fits = [[pool.submit(fit_without, each, fold) for each in grid] for fold in range(n_folds)]
+        held_out = [
+            _held_out_margins(folded, fold, [fit.result() for fit in fits[fold]])
+            for fold in range(n_folds)
+        ]
 
+    cv_auc = _mean_auc(held_out)
     best = max(range(len(grid)), key=lambda number: cv_auc[number] or 0.0)
     training = hashed[grid[best].space]
     bundle = grid[best].fit(training, "tuned_v1")

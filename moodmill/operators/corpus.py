@@ -101,5 +101,6 @@ def sample_exact_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of a thousand labelled lines, ranked so that any head is a sample too."""
     lines = labelled_lines(read_table(spark, data_dir, "corpus_lines"))
     sample = sample_exact(lines, RANKED_SAMPLE_SIZE, "line_id")
+    # This window sees only the thousand lines of the sample.
     rank = F.row_number().over(Window.orderBy("priority"))
     return sample.select("line_id", rank.alias("sample_rank"), "text", "label")

@@ -1,6 +1,7 @@
 """Small helpers for building plans."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames whose columns correspond by position."""
+    return reduce(lambda left, right: left.union(right), parts)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of settings or results as a DataFrame, without starting Python workers."""
     struct = StructType.fromDDL(schema)

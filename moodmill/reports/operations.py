@@ -13,7 +13,7 @@ from moodmill.functions.times import HOUR_MICROS, event_time, utc_day, utc_hour
 from moodmill.operators.corpus import parse_labeled_lines
 from moodmill.operators.messages import decode_events, decode_json
 from moodmill.plans.lookup import lookup
-from moodmill.plans.projection import with_column_once
+from moodmill.plans.projection import union_all, with_column_once
 from moodmill.plans.running import sum_before, with_running_totals
 from moodmill.sources.review_csv import parse_csv_files
 from moodmill.sources.tables import read_table
@@ -46,8 +46,7 @@ def run_counts(
         )
         for stage, (rows, ok) in stages.items()
     )
-    together = reduce(lambda left, right: left.union(right), counts)
-    return together.withColumn("n_bad", F.col("n_rows") - F.col("n_ok"))
+    return union_all(counts).withColumn("n_bad", F.col("n_rows") - F.col("n_ok"))
 
 
 def reconcile_sinks(raw: DataFrame, stored: DataFrame, enriched: DataFrame) -> DataFrame:
@@ -57,9 +56,8 @@ def reconcile_sinks(raw: DataFrame, stored: DataFrame, enriched: DataFrame) -> D
         "n_store": stored,
         "n_topic": decode_events(enriched, ["event_id"]),
     }
-    sightings = reduce(
-        lambda left, right: left.union(right),
-        (rows.select("event_id", F.lit(name).alias("place")) for name, rows in places.items()),
+    sightings = union_all(
+        rows.select("event_id", F.lit(name).alias("place")) for name, rows in places.items()
     )
     n_raw, n_store, n_topic = map(F.col, places)
     status = (
