@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"\w{2,}")
+_HASH_TYPE = np.dtype(">u4")
 _CACHED_WORDS = 1 << 17
 # The odd 64-bit multiplier of Fibonacci hashing, which mixes two token hashes into one.
 _PAIR_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -32,45 +33,44 @@ class FeatureSpace(NamedTuple):
     max_ngram: int = 1
 
 
-class _Tokens(NamedTuple):
-    """Every token occurrence of a batch: its row, and its place among the distinct tokens."""
+def _word_tokens(word: bytes) -> list[str]:
+    return _TOKEN.findall(word.decode(errors="replace").lower())
 
-    rows: np.ndarray
-    places: np.ndarray
-    distinct: pa.Array
-    distinct_hashes: np.ndarray
 
+def _word_hashes(word: bytes) -> bytes:
+    return b"".join([hashlib.md5(token.encode()).digest()[:4] for token in _word_tokens(word)])
 
-class _Tokenizer:
-    """Tokenises the batches of one task and remembers the words it met most recently."""
 
-    @cached_property
-    def _split(self) -> Callable[[bytes], list[str]]:
-        return lru_cache(_CACHED_WORDS)(
-            lambda word: _TOKEN.findall(word.decode(errors="replace").lower())
-        )
+class _Words:
+    """The texts of a batch cut at white space, which no token spans, and dictionary-encoded."""
+
+    def __init__(self, texts: pa.Array):
+        by_text = pc.ascii_split_whitespace(texts.fill_null(""))
+        encoded = by_text.flatten().dictionary_encode()
+        self._text_offsets, self._places = by_text.offsets.to_numpy(), encoded.indices
+        self.distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+
+    def expand(self, per_distinct_word: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+        """Put each word's list wherever the word occurs: the row and the value of every entry."""
+        lists = per_distinct_word.take(self._places)
+        lengths = np.diff(lists.offsets.to_numpy()[self._text_offsets])
+        return np.repeat(np.arange(len(lengths)), lengths), lists.flatten()
+
+
+class _Hasher:
+    """Hashes the tokens of one task's batches, and remembers the words it met most recently."""
 
     @cached_property
-    def _hash(self) -> Callable[[str], int]:
-        return lru_cache(_CACHED_WORDS)(
-            lambda token: int.from_bytes(hashlib.md5(token.encode()).digest()[:4], "big")
-        )
+    def _hashes_of(self) -> Callable[[bytes], bytes]:
+        return lru_cache(_CACHED_WORDS)(_word_hashes)
 
-    def __call__(self, texts: pa.Array) -> _Tokens:
-        text_words = pc.ascii_split_whitespace(texts.fill_null(""))
-        words = text_words.flatten().dictionary_encode()
-        distinct_words = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        word_tokens = pa.array(list(map(self._split, distinct_words)), pa.list_(pa.string()))
-        tokens = word_tokens.flatten().dictionary_encode()
-        places = pa.ListArray.from_arrays(word_tokens.offsets, tokens.indices).take(words.indices)
-        rows = pc.list_parent_indices(text_words).take(pc.list_parent_indices(places))
-        hashes = map(self._hash, tokens.dictionary.to_numpy(zero_copy_only=False))
-        return _Tokens(
-            rows.to_numpy(),
-            places.flatten().to_numpy().astype(np.int64),
-            tokens.dictionary,
-            np.fromiter(hashes, np.int64),
-        )
+    def __call__(self, words: _Words) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the hash of every token occurrence, in the order of the texts."""
+        packed = list(map(self._hashes_of, words.distinct))
+        ends = np.cumsum(np.fromiter(map(len, packed), np.int64)) // _HASH_TYPE.itemsize
+        values = np.frombuffer(b"".join(packed), _HASH_TYPE).astype(np.int64)
+        rows, hashes = words.expand(pa.ListArray.from_arrays(np.append(0, ends), values))
+        return rows, hashes.to_numpy()
 
 
 def _count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -79,9 +79,8 @@ def _count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _buckets(tokens: _Tokens, space: FeatureSpace) -> tuple[np.ndarray, np.ndarray]:
+def _buckets(rows: np.ndarray, hashes: np.ndarray, space: FeatureSpace) -> tuple[np.ndarray, ...]:
     """The row and bucket of every token, and of every pair of neighbours if the space has them."""
-    rows, hashes = tokens.rows, tokens.distinct_hashes[tokens.places]
     if space.max_ngram == 2:
         same_text = rows[1:] == rows[:-1]
         pairs = (hashes[:-1] << 32 | hashes[1:])[same_text].view(np.uint64)
@@ -104,11 +103,11 @@ def _lists(rows: np.ndarray, n_rows: int, **fields: np.ndarray | pa.Array) -> pa
 
 def hashed_features(text: Column, space: FeatureSpace) -> Column:
     """A text's sparse unit vector, as ``(bucket_no, n_tokens, feature_value)`` in bucket order."""
-    tokenize = _Tokenizer()
+    hasher = _Hasher()
 
     @F.arrow_udf("array<struct<bucket_no: int, n_tokens: bigint, feature_value: double>>")
     def features(texts: pa.Array) -> pa.Array:
-        rows, buckets, counts = _count_pairs(*_buckets(tokenize(texts), space))
+        rows, buckets, counts = _count_pairs(*_buckets(*hasher(_Words(texts)), space))
         return _lists(
             rows,
             len(texts),
@@ -122,20 +121,25 @@ def hashed_features(text: Column, space: FeatureSpace) -> Column:
 
 def hashed_tokens(text: Column, space: FeatureSpace) -> Column:
     """A text's distinct tokens, as ``(token, bucket_no, n_occurrences, text_norm)``."""
-    tokenize = _Tokenizer()
+    hasher = _Hasher()
 
     @F.arrow_udf(
         "array<struct<token: string, bucket_no: int, n_occurrences: bigint, text_norm: double>>"
     )
     def distinct_tokens(texts: pa.Array) -> pa.Array:
-        tokens = tokenize(texts)
-        bucket_rows, _, bucket_counts = _count_pairs(*_buckets(tokens, space))
-        rows, places, counts = _count_pairs(tokens.rows, tokens.places)
+        words = _Words(texts)
+        token_rows, hashes = hasher(words)
+        bucket_rows, _, bucket_counts = _count_pairs(*_buckets(token_rows, hashes, space))
+        spelled = pa.array(list(map(_word_tokens, words.distinct)), pa.list_(pa.string()))
+        tokens = words.expand(spelled)[1].dictionary_encode()
+        bucket_of = np.empty(len(tokens.dictionary), np.int32)
+        bucket_of[tokens.indices.to_numpy()] = hashes % space.num_features
+        rows, places, counts = _count_pairs(token_rows, tokens.indices.to_numpy())
         return _lists(
             rows,
             len(texts),
-            token=tokens.distinct.take(places),
-            bucket_no=(tokens.distinct_hashes[places] % space.num_features).astype(np.int32),
+            token=tokens.dictionary.take(places),
+            bucket_no=bucket_of[places],
             n_occurrences=counts,
             text_norm=_norms(bucket_rows, bucket_counts, len(texts))[rows],
         )
@@ -161,16 +165,16 @@ def dot_products(text: Column, models: Sequence[tuple[FeatureSpace, Broadcast]])
 
     Each broadcast holds two arrays: bucket numbers in ascending order, and their weights.
     """
-    tokenize = _Tokenizer()
+    hasher = _Hasher()
 
     @F.arrow_udf("array<double>")
     def products(texts: pa.Array) -> pa.Array:
-        tokens = tokenize(texts)
+        tokens = hasher(_Words(texts))
         counted = {}
         result = np.empty((len(texts), len(models)))
         for position, (space, weights) in enumerate(models):
             if space not in counted:
-                rows, buckets = _buckets(tokens, space)
+                rows, buckets = _buckets(*tokens, space)
                 counted[space] = _count_pairs(buckets, rows)
             result[:, position] = _dot_product(counted[space], weights.value, len(texts))
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(models)

@@ -1,5 +1,8 @@
-"""What decision thresholds cost and gain. Lines are reduced to a histogram on the threshold grid
-first, so the number of candidates does not multiply the work."""
+"""What decision thresholds cost and gain.
+
+Lines are first reduced to a histogram on the grid of thresholds, so the number of candidates does
+not multiply the work.
+"""
 
 import itertools
 from collections.abc import Sequence
@@ -70,32 +73,21 @@ def threshold_sweep(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _strictest_selecting_step(side: str, step: Column) -> Column:
-    return F.struct(F.lit(side).alias("side"), step.alias("step"))
-
-
-def choose_thresholds(
-    lines: DataFrame, bundles: Sequence[Bundle], min_precision_percent: int = 95
-) -> DataFrame:
-    """For each bundle and side, the loosest threshold that is precise enough on training lines.
-
-    Test lines only check the choice. A side on which no threshold qualifies has null values.
-    """
-    p_pos, key = F.col("p_pos"), ["model_version", "side", "step"]
-    sides = F.array(
-        _strictest_selecting_step(
-            POSITIVE, F.least(step_at_or_below(p_pos, _STEPS), F.lit(_CANDIDATES[POSITIVE][-1]))
-        ),
-        _strictest_selecting_step(
-            NEGATIVE, F.greatest(step_at_or_above(p_pos, _STEPS), F.lit(_CANDIDATES[NEGATIVE][0]))
-        ),
-    )
-    is_positive_side = F.col("side") == POSITIVE
-    selectable = (
-        predict_with_each(lines, bundles)
-        .select("model_version", "corpus_file", "label", "p_pos", F.inline(sides))
-        .where(F.when(is_positive_side, p_pos >= 0.5).otherwise(p_pos <= 0.5))
-    )
+def _strictest_candidates(predicted: DataFrame) -> DataFrame:
+    """Each line with the strictest ``step`` that still selects it, on each ``side`` that can."""
+    p_pos = F.col("p_pos")
+    steps = {
+        POSITIVE: F.least(step_at_or_below(p_pos, _STEPS), F.lit(_CANDIDATES[POSITIVE][-1])),
+        NEGATIVE: F.greatest(step_at_or_above(p_pos, _STEPS), F.lit(_CANDIDATES[NEGATIVE][0])),
+    }
+    sides = (F.struct(F.lit(side).alias("side"), at.alias("step")) for side, at in steps.items())
+    both = predicted.select("*", F.inline(F.array(*sides)))
+    return both.where(F.when(F.col("side") == POSITIVE, p_pos >= 0.5).otherwise(p_pos <= 0.5))
+
+
+def _candidate_selections(lines: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
+    """For every candidate, the training and test lines it selects, and how many of them rightly."""
+    # Listed apart from the lines, since the best candidate need not be the strictest of any line.
     candidates = literal_table(
         lines.sparkSession,
         [
@@ -105,23 +97,31 @@ def choose_thresholds(
         ],
         "model_version string, side string, step int",
     )
-
     tallies = {}
     for part in (TRAIN, TEST):
         tallies[f"n_{part}"] = F.col("corpus_file") == part
         tallies[f"right_{part}"] = tallies[f"n_{part}"] & (F.col("label") == F.col("side"))
-    looseness = F.when(is_positive_side, -F.col("step")).otherwise(F.col("step"))
-    stricter = Window.partitionBy("model_version", "side").orderBy(looseness)
-    selected = (
-        selectable.unionByName(candidates, allowMissingColumns=True)
-        .groupBy(*key)
+    looseness = F.when(F.col("side") == POSITIVE, -F.col("step")).otherwise(F.col("step"))
+    at_least_as_strict = Window.partitionBy("model_version", "side").orderBy("looseness")
+    return (
+        _strictest_candidates(predict_with_each(lines, bundles))
+        .unionByName(candidates, allowMissingColumns=True)
+        .groupBy(*candidates.columns)
         .agg(*(F.count_if(test).alias(name) for name, test in tallies.items()))
-        .select(*key, *(F.sum(name).over(stricter).alias(name) for name in tallies))
+        .withColumn("looseness", looseness)
+        .withColumns({name: F.sum(name).over(at_least_as_strict) for name in tallies})
     )
 
-    qualifies = (F.col("n_train") > 0) & (
-        F.col("right_train") * 100 >= F.col("n_train") * min_precision_percent
-    )
+
+def choose_thresholds(
+    lines: DataFrame, bundles: Sequence[Bundle], min_precision_percent: int = 95
+) -> DataFrame:
+    """For each bundle and side, the loosest threshold that is precise enough on training lines.
+
+    Test lines only check the choice. A side on which no threshold qualifies has null values.
+    """
+    n_train = F.col("n_train")
+    qualifies = (n_train > 0) & (F.col("right_train") * 100 >= n_train * min_precision_percent)
     outcome = F.struct(
         (F.col("step") / _STEPS).alias("threshold"),
         "n_train",
@@ -129,8 +129,12 @@ def choose_thresholds(
         "n_test",
         F.try_divide("right_test", "n_test").alias("test_precision"),
     )
-    chosen = F.max_by(outcome, F.when(qualifies, looseness)).alias("chosen")
-    return selected.groupBy(*key[:2]).agg(chosen).select(*key[:2], "chosen.*")
+    return (
+        _candidate_selections(lines, bundles)
+        .groupBy("model_version", "side")
+        .agg(F.max_by(outcome, F.when(qualifies, F.col("looseness"))).alias("chosen"))
+        .select("model_version", "side", "chosen.*")
+    )
 
 
 def reclassify_stored_reviews(stored: DataFrame, pos: float = 0.8, neg: float = 0.2) -> DataFrame:

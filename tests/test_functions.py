@@ -68,6 +68,11 @@ def test_hashed_tokens_are_the_built_in_ones(spark):
         assert sorted(spelled_out) == sorted(tokens_of(value))
 
 
+@pytest.mark.parametrize("function", [hashed_features, hashed_tokens])
+def test_a_batch_without_any_token(spark, function):
+    assert evaluate(spark, lambda value: function(value, FeatureSpace(8, 2)), [None]) == [[]]
+
+
 def test_token_pairs_depend_on_order_and_stay_within_their_text(spark):
     values = [(0, "not good"), (1, "NOT, a good"), (2, "good not"), (3, "good")]
     table = literal_table(spark, values, "n int, text string").coalesce(1)

@@ -292,6 +292,16 @@ def test_online_learning_counts_each_line_once_and_ranks_held_out_ones(spark, tm
     assert auc_of(rows_of(held_out.select("p_pos", F.col("label") == "positive"))) >= 0.78
 
 
+def test_the_last_streamed_churn_risk_ranks_held_out_customers(spark, sample_dir):
+    events = churn.stream_enrich_churn_query(spark, sample_dir)
+    records = read_table(spark, sample_dir, "reviews_raw")
+    assert events.where("churn_risk_score BETWEEN 0 AND 1").count() == records.count()
+    last_risks = events.join(records, "record_id").groupBy("customer_id")
+    risks = last_risks.agg(F.max_by("churn_risk_score", "appended_at").alias("risk"))
+    outcomes = read_table(spark, sample_dir, "churn_labels").where("cohort = 'test'").dropna()
+    assert auc_of(rows_of(risks.join(outcomes, "customer_id"), "risk", "churned")) >= 0.68
+
+
 def test_churn_risk_follows_each_customers_history(spark, rig, bundle, odd_dir, tiny_slices):
     unused = dict.fromkeys(["negative_share", "activity", "silence", "never_heard"], 0.0)
     model = ChurnModel("c1", 0.0, {"mood": -1.0} | unused, medium_from=0.5, high_from=0.55)
