@@ -1,5 +1,7 @@
 """Whether a bundle's probabilities can be believed, and a correction if they cannot."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +17,7 @@ _N_BINS = 10
 
 _CELLS_PER_OCTAVE = 1024
 _MAX_NEWTON_STEPS = 100
-_SMALLEST_STEP = 1e-12
+_NOISE = 1e-12
 _CALIBRATION_SCHEMA = (
     "model_version string, n_lines bigint, slope double, shift double, "
     "loss_before double, loss_after double"
@@ -49,11 +51,11 @@ def _fit_sigmoid(margins: np.ndarray, targets: np.ndarray, shares: np.ndarray) -
         p_pos = np.exp(-np.logaddexp(0, -design @ fitted))
         hessian = design.T @ (design * (shares * p_pos * (1 - p_pos))[:, None])
         step = np.linalg.solve(hessian, design.T @ (shares * (p_pos - targets)))
-        acceptable = _cross_entropy(design @ fitted, targets, shares) + _SMALLEST_STEP
+        acceptable = _cross_entropy(design @ fitted, targets, shares) + _NOISE
         while _cross_entropy(design @ (fitted - step), targets, shares) > acceptable:
             step /= 2
         fitted -= step
-        if np.abs(step).max() < _SMALLEST_STEP:
+        if np.abs(step).max() < _NOISE:
             break
     return np.array([fitted[0] / spread, fitted[1] - fitted[0] * centre / spread])
 
@@ -65,7 +67,7 @@ def _calibrate(cells: pd.DataFrame) -> pd.DataFrame:
     targets = np.tile(np.where(cells["positive"], *smoothed), 2)
     shares = np.tile(cells["n"] / (2 * n_lines), 2)
     margins = np.concatenate([cells["mean"] - cells["spread"], cells["mean"] + cells["spread"]])
-    if cells["lowest"].min() == cells["highest"].max():
+    if math.isclose(cells["lowest"].min(), cells["highest"].max(), rel_tol=_NOISE):
         slope, shift = 0.0, np.log((shares @ targets) / (1 - shares @ targets))
     else:
         slope, shift = _fit_sigmoid(margins, targets, shares)

@@ -30,6 +30,10 @@ class BatchTable:
         """The names of the batches written so far, in ascending order."""
         return files.children(spark, self.path)
 
+    def size_in_bytes(self, spark: SparkSession, batch_names: Sequence[str]) -> int:
+        """The size of the named batches' files."""
+        return sum(files.size_in_bytes(spark, f"{self.path}/{name}") for name in batch_names)
+
     def read(self, spark: SparkSession, batch_names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches, or of all. A table that was never written is empty."""
         if batch_names is None:
@@ -46,9 +50,11 @@ class MergedTable:
     """A table of upserts: batches hold changed rows, and ``merge`` reduces them to current ones.
 
     Writing a batch costs as much as the batch, not as much as the table. Every ``fold_every``
-    batches the changes are folded into a snapshot, which bounds the work of a read. Batch names
-    must ascend, each batch must be merged in itself, and ``merge`` must accept its own output.
-    Only the newest snapshot and the changes after it are read; older folders may be expired.
+    batches the changes are folded into a snapshot if they have grown to half the size of the last
+    one. That keeps reads close to the table's size, and a row is rewritten only a few times.
+
+    Batch names must ascend, each batch must be merged in itself, and ``merge`` must accept its own
+    output. Only the newest snapshot and the changes after it are read; older ones may be expired.
     """
 
     path: str
@@ -85,19 +91,23 @@ class MergedTable:
         """Upsert one batch of changed rows."""
         spark = rows.sparkSession
         self._changes.write(rows, batch_name)
-        _, changes = self._live_parts(spark)
-        if len(changes) >= self.fold_every:
-            self._snapshots.write(self.read(spark), changes[-1])
+        snapshot, changes = self._live_parts(spark)
+        if changes and len(changes) % self.fold_every == 0:
+            changed_bytes = self._changes.size_in_bytes(spark, changes)
+            if 2 * changed_bytes >= self._snapshots.size_in_bytes(spark, snapshot):
+                self._snapshots.write(self.read(spark), changes[-1])
+
+    def _versions(self, spark: SparkSession, snapshot: list[str], changes: list[str]) -> DataFrame:
+        return self._snapshots.read(spark, snapshot).union(self._changes.read(spark, changes))
 
     def versions_before(self, spark: SparkSession, batch_name: str) -> DataFrame:
         """The rows from before a batch, unmerged, for callers that need only some of the keys."""
-        snapshot, changes = self._live_parts(spark, batch_name)
-        return self._snapshots.read(spark, snapshot).union(self._changes.read(spark, changes))
+        return self._versions(spark, *self._live_parts(spark, batch_name))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
         snapshot, changes = self._live_parts(spark)
-        rows = self._snapshots.read(spark, snapshot).union(self._changes.read(spark, changes))
+        rows = self._versions(spark, snapshot, changes)
         return self.merge(rows).select(*rows.columns) if len(snapshot + changes) > 1 else rows
 
 

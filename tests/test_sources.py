@@ -144,6 +144,14 @@ def test_folding_changes_into_snapshots_keeps_the_content(spark, tmp_path):
     assert not any("changes/4" in path for path in table.read(spark).inputFiles())
 
 
+def test_small_changes_do_not_rewrite_a_large_snapshot(spark, tmp_path):
+    table = MergedTable(str(tmp_path), "id bigint", lambda rows: rows.distinct(), fold_every=1)
+    table.write(spark.range(100_000), "1")
+    table.write(spark.range(-1, 1), "2")
+    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["1"]
+    assert table.read(spark).count() == 100_001
+
+
 def test_the_latest_upsert_of_a_key_wins(spark, tmp_path):
     schema = "key string, n int"
     table = KeyedTable(str(tmp_path), schema, ["key"])
