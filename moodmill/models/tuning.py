@@ -66,7 +66,7 @@ def tune_sentiment_model(
     grid: Sequence[Candidate] = DEFAULT_GRID,
     n_folds: int = 3,
 ) -> DataFrame:
-    """Cross-validate a grid on ``train``, refit and save the best, and judge only it on ``test``.
+    """Cross-validate a grid on ``train``, refit and save the best, and score only it on ``test``.
 
     Folds are drawn by text, so copies of a line are never on both sides of a split.
     """

@@ -102,7 +102,7 @@ def _blind_records(events: DataFrame, vocabulary: Materialized) -> DataFrame:
 def unknown_token_rate(records: DataFrame, training_lines: DataFrame) -> DataFrame:
     """By day of arrival, how much text uses tokens that no training line had.
 
-    ``n_blind`` counts the records without any known token, which a model cannot judge at all.
+    ``n_blind`` counts the records without any known token, which a model can say nothing about.
     """
     dated = records.withColumn("arrival_day", utc_day(F.col("appended_at")))
     events, vocabulary = decode_events(dated, ["text"]), materialize(count_tokens(training_lines))

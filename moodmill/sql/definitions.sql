@@ -1,5 +1,7 @@
 -- The terms that all stated results share, written for DuckDB independently of the Spark code.
 -- Times are plain UTC timestamps, so that no result depends on the connection's time zone.
+-- DuckDB differs from the library in two corners: it lower-cases letter by letter, without the
+-- rules for a final sigma or a dotted capital I, and it accepts a trailing comma in JSON.
 WITH
 white_space AS (
     SELECT string_agg(chr(code::INT), '') AS characters

@@ -40,11 +40,17 @@ class Backfill:
     n_without_id: int
 
 
+def _unused_keys(stored: DataFrame) -> Column:
+    """New store keys. Where there is room they are negative, which a stream's keys never are."""
+    lowest, highest = stored.agg(F.least(F.min("store_id"), F.lit(0)), F.max("store_id")).first()
+    step = F.monotonically_increasing_id() + 1
+    return lowest - step if lowest > -(2**62) else highest + step
+
+
 def backfill_missing_events(records: DataFrame, store: Store, bundle: Bundle) -> Backfill:
     """Enrich and insert the first record of every event id that the store lacks.
 
-    The ids alone are compared first, so if few are missing only their texts are shuffled. New rows
-    get negative keys, which cannot collide with the record ids under which the stream writes.
+    The ids alone are compared first, so if few are missing only their texts are shuffled.
     """
     stored = store.read(records.sparkSession)
     sent = decode_events(records, ["event_id"]).groupBy("event_id").agg(F.count("*").alias("n"))
@@ -58,8 +64,7 @@ def backfill_missing_events(records: DataFrame, store: Store, bundle: Bundle) ->
     wanted = firsts.join(broadcast_if_small(unmatched), "event_id", "semi")
     missing = materialize(enrich_events(wanted, bundle).select("record_id", *ENRICHED_FIELDS)).rows
     if n_missing > 0:
-        lowest = stored.agg(F.least(F.min("store_id"), F.lit(0))).first()[0]
-        keyed = missing.withColumn("record_id", lowest - 1 - F.monotonically_increasing_id())
+        keyed = missing.withColumn("record_id", _unused_keys(stored))
         write_documents(keyed, store, files.unique_name())
     logger.info("inserted %d events, skipped %d records without an id", n_missing, n_without_id)
     return Backfill(missing, n_missing, n_without_id)

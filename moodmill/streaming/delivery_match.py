@@ -91,13 +91,13 @@ def start_delivery_match(
     """Keep ``match_table(output)`` up to date, however the two streams interleave."""
     history, matches = BatchTable(f"{output}/sightings", _SIGHTING_SCHEMA), match_table(output)
 
-    def judge(batch: Batch) -> None:
+    def update_matches(batch: Batch) -> None:
         with batch.cached():
             first, last = batch.rows.agg(F.min("at"), F.max("at")).first()
             if first is not None:
                 matches.upsert(_match_answers(_affected(history, batch, first, last)), batch.name)
 
-    return run.start(_sightings(raw, False).union(_sightings(enriched, True)), judge)
+    return run.start(_sightings(raw, False).union(_sightings(enriched, True)), update_matches)
 
 
 def stream_delivery_match_query(spark: SparkSession, data_dir: str) -> DataFrame:

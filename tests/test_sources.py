@@ -6,8 +6,9 @@ import random
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from moodmill.plans.projection import literal_table
 from moodmill.sources import csv_pieces, review_csv
@@ -16,7 +17,7 @@ from moodmill.sources.corpus_files import scan_labeled_text, write_sample_csv
 from moodmill.sources.review_csv import RECORD_KEY, REVIEW_COLUMNS, scan_reviews_csv
 from moodmill.sources.stores import MongoStore
 from moodmill.sources.tables import write_table
-from moodmill.sources.topics import LATEST, FolderTopic, KafkaTopic
+from moodmill.sources.topics import LATEST, FolderTopic, KafkaTopic, read_event_stream
 from tests.comparison import assert_rows, rows_of
 
 
@@ -180,6 +181,26 @@ def test_kafka_options_and_record_layout(spark):
     assert_rows(records, [(5, 0, 5, at, b"{}"), (2**49 + 5, 2, 5, at, b"{}")])
 
 
+def test_connectors_are_asked_for_the_right_range(spark, monkeypatch):
+    asked = []
+
+    def load(reader, schema="value binary, partition int, offset long, timestamp timestamp", **how):
+        asked.append(how)
+        return literal_table(spark, [], schema)
+
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    topic = KafkaTopic("broker.example:9092", "in", 500, {"security.protocol": "SSL"})
+    topic.scan(spark)
+    read_event_stream(spark, topic, "unused", LATEST)
+    stored = MongoStore("mongodb://db.example/", "shop", "reviews").read(spark)
+    scan, stream, mongo = asked
+    assert (scan["startingOffsets"], scan["endingOffsets"]) == ("earliest", "latest")
+    assert (stream["startingOffsets"], stream["maxOffsetsPerTrigger"]) == ("latest", "500")
+    assert scan["kafka.security.protocol"] == stream["kafka.security.protocol"] == "SSL"
+    assert (mongo["collection"], stored.columns[0]) == ("reviews", "store_id")
+
+
 def test_connectors_get_keyless_messages_and_keyed_documents(spark, monkeypatch):
     saved = []
     monkeypatch.setattr(

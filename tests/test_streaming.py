@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from moodmill.catalog import stated_results
-from moodmill.models.bundle import export_bundles
+from moodmill.models.bundle import export_bundles, read_bundle
 from moodmill.models.churn import ChurnModel
 from moodmill.operators.corpus import TEST, TRAIN, labelled_lines, read_labelled_lines
 from moodmill.operators.external_scorer import HttpScorer
@@ -160,6 +160,15 @@ def test_starting_at_the_latest_position_skips_only_the_backlog(spark, rig, back
     assert_rows(received, [row[:1] for row in RAW[100:]])
 
 
+def test_a_bundle_too_large_to_broadcast_is_joined_to_each_batch(spark, rig, odd_dir, monkeypatch):
+    monkeypatch.setattr("moodmill.models.bundle.MAX_BROADCAST_WEIGHTS", 1)
+    rig.arrive(RAW)
+    large = read_bundle(spark, odd_dir)
+    enrichment.start_enrichment(rig.records, large, rig.store_only, rig.run).awaitTermination()
+    stored = enrichment.stored_records(spark, rig.store)
+    assert_matches_sql(stored, STATEMENTS["stream_enrich"], odd_dir)
+
+
 def test_an_unusable_scorer_address_gives_fallbacks_and_a_report(spark, rig):
     rig.arrive(RAW[:20])
     enrichment.start_enrichment(
