@@ -20,22 +20,24 @@ _STRICT_JSON = {
 }
 
 
+def _parse(source: str, types: dict[str, str]) -> Column:
+    schema = ddl(types | {_TROUBLE: "string"})
+    return F.from_json(F.col(source).cast("string"), schema, _STRICT_JSON)
+
+
 def decode_json(rows: DataFrame, types: dict[str, str], source: str = "value") -> DataFrame:
     """Add the given top-level fields of the JSON in ``source``, and the flag ``malformed``.
 
     Anything but one JSON object is malformed and has only null fields. Unknown keys are dropped,
     any value in a string field becomes its JSON text, and a field of another wrong type is null.
     """
-    message = F.col(source).cast("string")
-    schema = ddl(types | {_TROUBLE: "string"})
     parsed = F.col("_parsed")
     # The parser reports a mistyped field and a cut message alike, and keeps the fields that it
-    # read before the cut. Only such messages are looked at again, to tell the two apart.
-    malformed = parsed.isNull() | (
-        parsed[_TROUBLE].isNotNull() & F.json_object_keys(message).isNull()
-    )
+    # read before the cut. Only such messages are parsed again, with a type that any value fits.
+    is_broken = _parse(source, {"anything": "string"})[_TROUBLE].isNotNull()
+    malformed = parsed.isNull() | F.when(parsed[_TROUBLE].isNotNull(), is_broken).otherwise(False)
     return (
-        with_column_once(rows, "_parsed", F.from_json(message, schema, _STRICT_JSON))
+        with_column_once(rows, "_parsed", _parse(source, types))
         .withColumn("malformed", malformed)
         .select(
             *rows.columns,

@@ -95,7 +95,7 @@ def test_enrichment_parses_and_scores_once_without_a_shuffle(spark, odd_dir, bun
     wanted = "sentiment_label = 'negative' AND channel = 'web' AND topic_shard = 1"
     plan = plan_of(enriched.where(wanted))
     assert "Exchange" not in plan
-    assert plan.count("from_json(") == plan.count("products(") == 1
+    assert plan.count("from_json(StructField(event_id") == plan.count("products(") == 1
     assert "EqualTo(topic_shard,1)" in plan
 
 
