@@ -181,7 +181,7 @@ def _republish(spark: SparkSession, args: Namespace) -> None:
 
 def _run_named(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder, and write or show its result."""
-    result = named_queries()[args.name](spark, args.data_dir)
+    result = args.query(spark, args.data_dir)
     if args.output:
         write_table(result, args.output)
     else:
@@ -257,10 +257,12 @@ def build_parser() -> ArgumentParser:
     command("compact", _compact, "store", "output")
     command("republish", _republish, "store", "topic")
 
-    query = command("query", _run_named)
-    query.add_argument("name", choices=list(named_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result here as Parquet")
+    names = command("query", _run_named).add_subparsers(required=True, metavar="NAME")
+    for name, function in named_queries().items():
+        query = names.add_parser(name, help=function.__doc__, description=function.__doc__)
+        query.set_defaults(query=function)
+        query.add_argument("data_dir")
+        query.add_argument("--output", help="write the result here as Parquet")
     return parser
 
 

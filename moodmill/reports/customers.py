@@ -48,7 +48,9 @@ def customer_sentiment_profile(stored: DataFrame) -> DataFrame:
             F.max(F.struct("event_time", "store_id", "sentiment_label")).alias("latest"),
         )
     )
-    return per_channel.groupBy("customer_id").agg(
+    # Ranges serve the last aggregation as well as hashes would, and let a look-up skip most files.
+    by_customer = per_channel.repartitionByRange("customer_id").groupBy("customer_id")
+    return by_customer.agg(
         *(F.sum(name).alias(name) for name in ("n_reviews", "n_negative", "n_positive")),
         (F.sum("score_sum") / F.sum("n_reviews")).alias("mean_score"),
         F.min("first_at").alias("first_at"),

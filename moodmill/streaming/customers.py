@@ -6,14 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.functions.decisions import has_label
 from moodmill.functions.times import HOUR_MICROS, MINUTE_MICROS, event_time
-from moodmill.models.bundle import Bundle, read_bundle
+from moodmill.models.bundle import Bundle
 from moodmill.operators.messages import decode_events
 from moodmill.operators.scoring import enrich_events
 from moodmill.plans.projection import with_column_once
-from moodmill.plans.workspace import run_folder
 from moodmill.schemas import NEGATIVE
 from moodmill.sources.batches import KeyedTable, MergedTable
-from moodmill.sources.topics import archived_topic
+from moodmill.streaming.replay import replay_raw_topic
 from moodmill.streaming.runner import Batch, StreamRun
 
 SESSION_GAP_MICROS = 30 * MINUTE_MICROS
@@ -155,15 +154,11 @@ def read_moods(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_customer_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact sessions after streaming the whole raw topic."""
-    folder, bundle = run_folder(spark, "sessions"), read_bundle(spark, data_dir)
-    records, run = archived_topic(data_dir).stream(spark), StreamRun(f"{folder}/progress")
-    start_customer_sessions(records, bundle, folder, run).awaitTermination()
+    folder = replay_raw_topic(spark, data_dir, start_customer_sessions)
     return read_sessions(spark, folder)
 
 
 def stream_customer_mood_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's mood after streaming the whole raw topic."""
-    folder, bundle = run_folder(spark, "mood"), read_bundle(spark, data_dir)
-    records, run = archived_topic(data_dir).stream(spark), StreamRun(f"{folder}/progress")
-    start_customer_mood(records, bundle, folder, run).awaitTermination()
+    folder = replay_raw_topic(spark, data_dir, start_customer_mood)
     return read_moods(spark, folder)

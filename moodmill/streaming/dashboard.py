@@ -10,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.functions.decisions import channel_or_default, has_label, label_counts
 from moodmill.functions.times import event_time, utc_hour
-from moodmill.models.bundle import Bundle, read_bundle
+from moodmill.models.bundle import Bundle
 from moodmill.operators.messages import decode_events
 from moodmill.operators.scoring import enrich_events
 from moodmill.plans.projection import with_column_once
-from moodmill.plans.workspace import run_folder
 from moodmill.schemas import NEGATIVE
 from moodmill.sources.batches import KeyedTable
-from moodmill.sources.topics import archived_topic
+from moodmill.streaming.replay import replay_raw_topic
 from moodmill.streaming.runner import Batch, StreamRun
 
 ALERT_WINDOW, ALERT_SLIDE = "6 hours", "1 hour"
@@ -108,15 +107,11 @@ def start_negative_alerts(
 
 def stream_hourly_sentiment_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after streaming the whole raw topic."""
-    folder, bundle = run_folder(spark, "hourly"), read_bundle(spark, data_dir)
-    records, run = archived_topic(data_dir).stream(spark), StreamRun(f"{folder}/progress")
-    start_hourly_sentiment(records, bundle, folder, run).awaitTermination()
+    folder = replay_raw_topic(spark, data_dir, start_hourly_sentiment)
     return hourly_table(folder).read(spark)
 
 
 def stream_negative_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sliding windows, alerting or not, after streaming the whole raw topic."""
-    folder, bundle = run_folder(spark, "alerts"), read_bundle(spark, data_dir)
-    records, run = archived_topic(data_dir).stream(spark), StreamRun(f"{folder}/progress")
-    start_negative_alerts(records, bundle, folder, run).awaitTermination()
+    folder = replay_raw_topic(spark, data_dir, start_negative_alerts)
     return read_windows(spark, folder)

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.functions.times import HOUR_MICROS
-from moodmill.models.bundle import Bundle, read_bundle
+from moodmill.models.bundle import Bundle
 from moodmill.operators.messages import decode_events
 from moodmill.operators.validation import validate_review_events
-from moodmill.plans.workspace import run_folder
 from moodmill.schemas import EVENT_TYPES, PREDICTION_TYPES, ddl
 from moodmill.sources.batches import BatchTable
-from moodmill.sources.topics import archived_topic
 from moodmill.streaming.delivery import Sink, start_delivery, table_sink
+from moodmill.streaming.replay import replay_raw_topic
 from moodmill.streaming.runner import StreamRun
 
 ON_TIME, LATE, INVALID = "on_time", "late", "invalid"
@@ -67,7 +66,5 @@ def read_routes(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_route_events_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into the three route tables, and return their content."""
-    folder, bundle = run_folder(spark, "routes"), read_bundle(spark, data_dir)
-    records = archived_topic(data_dir).stream(spark)
-    start_routing(records, bundle, folder, StreamRun(f"{folder}/progress")).awaitTermination()
+    folder = replay_raw_topic(spark, data_dir, start_routing)
     return read_routes(spark, folder)

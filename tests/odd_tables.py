@@ -162,6 +162,15 @@ def _models() -> dict[str, list[tuple]]:
     return {"model_bundles": bundles, "model_weights": [(*key, x) for key, x in weights.items()]}
 
 
+def planted_corpus() -> list[tuple]:
+    """A corpus in which one word tells the label, among odd words and a few odd lines."""
+    make = _Maker(11)
+    signs = ["__label__1 dreadful", "__label__2 SPLENDID"]
+    lines = [f"{make.choice(signs)}, {' '.join(make.choices(_WORDS, k=4))}" for _ in range(300)]
+    values = [line.encode() for line in lines] + [make.corpus_line() for _ in range(12)]
+    return [(n, "train" if n % 4 else "test", value) for n, value in enumerate(values)]
+
+
 def odd_rows() -> dict[str, list[tuple]]:
     """The same rows on every call."""
     make = _Maker(7)

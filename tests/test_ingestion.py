@@ -57,10 +57,12 @@ def test_a_small_corpus_is_prepared_whole(spark, odd_dir):
     assert_matches_sql(prepared, stated_results()["write_sample_csv"], odd_dir)
 
 
-def test_produced_events_keep_given_values_and_fill_the_rest(spark, sample_dir):
-    produced = rows_of(events.produce_review_events_query(spark, sample_dir))
+@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
+def test_produced_events_keep_given_values_and_fill_the_rest(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    produced = rows_of(events.produce_review_events_query(spark, data_dir))
     records = "SELECT text, customer_id, channel FROM csv_records WHERE has_text"
-    read = sql_rows(with_definitions(records), sample_dir)
+    read = sql_rows(with_definitions(records), data_dir)
     given = Counter((text.strip(), customer, channel) for text, customer, channel in read)
     assert len({uuid.UUID(row[0]) for row in produced}) == len(produced) == given.total()
     for event_id, customer, text, channel, created, source in produced:

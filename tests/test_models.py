@@ -15,6 +15,7 @@ from moodmill.operators.scoring import predict
 from moodmill.plans.projection import literal_table
 from tests.brute_force import auc_of, features_of
 from tests.comparison import assert_matches_sql, rows_of, sql_rows
+from tests.odd_tables import planted_corpus, write_folder
 
 
 def solve_logistic(design, targets, penalties):
@@ -48,6 +49,17 @@ def test_the_margin_model_ranks_held_out_lines(spark, sample_dir):
     assert label_auc(training.train_margin_model_query(spark, sample_dir), "margin") >= 0.82
 
 
+@pytest.mark.parametrize(
+    "query", [training.train_sentiment_model_query, training.train_margin_model_query]
+)
+def test_planted_words_are_learnt_from_training_lines_alone(spark, tmp_path, query):
+    only_in_test = [(-1, TEST, b"__label__2 unheard"), (-2, TEST, b"__label__1")]
+    scored = query(spark, write_folder(tmp_path, {"corpus_lines": planted_corpus() + only_in_test}))
+    assert label_auc(scored, "p_pos") >= 0.98
+    probabilities = dict(rows_of(scored, "line_id", "p_pos"))
+    assert probabilities[-1] == probabilities[-2]
+
+
 def test_the_converged_fit_finds_the_exact_minimum(spark, odd_dir):
     lines = sql_rows(with_definitions("FROM labelled_lines ORDER BY line_id"), odd_dir)
     vectors = [features_of(text, 262144) for *_, text in lines]
@@ -146,7 +158,9 @@ def test_calibration_equals_a_fit_to_every_line(spark, request, folder):
         assert found[2:] == pytest.approx((*solution, *losses), rel=1e-7, abs=1e-10)
 
 
-def test_the_bootstrap_interval_is_close_to_the_normal_one(spark, sample_dir):
+@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
+def test_the_bootstrap_interval_is_close_to_the_normal_one(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     statement = """
         WITH marks AS (
             SELECT *, ((p_pos >= 0.5) = (label = 'positive'))::INT AS mark FROM predicted_lines)
@@ -154,8 +168,8 @@ def test_the_bootstrap_interval_is_close_to_the_normal_one(spark, sample_dir):
         FROM marks AS a JOIN marks AS b USING (line_id)
         WHERE b.is_served AND NOT a.is_served GROUP BY 1 ORDER BY 1
     """
-    expected = sql_rows(with_definitions(statement), sample_dir)
-    found = sorted(rows_of(comparison.bootstrap_model_gap_query(spark, sample_dir)))
+    expected = sql_rows(with_definitions(statement), data_dir)
+    found = sorted(rows_of(comparison.bootstrap_model_gap_query(spark, data_dir)))
     for row, (version, n, gap, deviation) in zip(found, expected, strict=True):
         error = deviation / math.sqrt(n)
         assert row[:3] == pytest.approx((version, n, gap))
@@ -163,15 +177,17 @@ def test_the_bootstrap_interval_is_close_to_the_normal_one(spark, sample_dir):
         assert row[3:] == pytest.approx(normal, abs=0.3 * error + 1 / n)
 
 
-def test_sampled_shares_are_close_to_those_of_all_rows(spark, large_sample_dir):
+@pytest.mark.parametrize("folder", ["odd_dir", "large_sample_dir"])
+def test_sampled_shares_are_close_to_those_of_all_rows(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     statement = """
         SELECT coalesce(channel, 'app'), count(*), avg((p.sentiment_score = -1)::INT),
                avg((p.sentiment_score = 0)::INT), avg((p.sentiment_score = 1)::INT)
         FROM stored_reviews JOIN predictions AS p ON origin = 'store' AND id = store_id
         WHERE is_candidate GROUP BY 1 ORDER BY 1
     """
-    expected = sql_rows(with_definitions(statement), large_sample_dir)
-    found = sorted(rows_of(comparison.estimate_sentiment_shares_query(spark, large_sample_dir)))
+    expected = sql_rows(with_definitions(statement), data_dir)
+    found = sorted(rows_of(comparison.estimate_sentiment_shares_query(spark, data_dir)))
     for row, (channel, n_rows, *shares) in zip(found, expected, strict=True):
         assert row[:3] == (channel, n_rows, min(n_rows, 2000))
         tolerance = 2.5 / math.sqrt(2000) if n_rows > 2000 else 1e-9

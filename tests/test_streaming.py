@@ -17,6 +17,7 @@ from moodmill.operators.corpus import TEST, TRAIN, labelled_lines, read_labelled
 from moodmill.operators.external_scorer import HttpScorer
 from moodmill.operators.messages import ENRICHED_FIELDS
 from moodmill.operators.scoring import predict
+from moodmill.plans.projection import literal_table
 from moodmill.sources.review_csv import stream_csv_files
 from moodmill.sources.stores import ParquetStore
 from moodmill.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet
@@ -36,7 +37,7 @@ from moodmill.streaming import (
 from moodmill.streaming.runner import StreamRun
 from tests.brute_force import auc_of
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
-from tests.odd_tables import odd_rows, write_rows
+from tests.odd_tables import odd_rows, planted_corpus, write_rows
 
 STATEMENTS = stated_results()
 RAW = odd_rows()["reviews_raw"]
@@ -301,6 +302,16 @@ def test_online_learning_counts_each_line_once_and_ranks_held_out_ones(spark, tm
     assert auc_of(rows_of(held_out.select("p_pos", F.col("label") == "positive"))) >= 0.78
 
 
+def test_online_learning_finds_planted_words(spark, tmp_path):
+    rig, lines = Rig(spark, tmp_path, "corpus_lines"), planted_corpus()
+    model = learning.OnlineModel(rig.output)
+    rig.arrive(lines[100:200], lines[200:])
+    learning.start_learning(labelled_lines(rig.records), model, rig.run).awaitTermination()
+    unseen = labelled_lines(literal_table(spark, lines[:100], TABLE_SCHEMAS["corpus_lines"]))
+    decided = rows_of(predict(unseen, model.bundle(spark)), "label", "sentiment_label")
+    assert sum(label == decision for label, decision in decided) >= 95
+
+
 def test_the_last_streamed_churn_risk_ranks_held_out_customers(spark, sample_dir):
     events = churn.stream_enrich_churn_query(spark, sample_dir)
     records = read_table(spark, sample_dir, "reviews_raw")
