@@ -16,14 +16,15 @@ HOT_SHARE = 0.002
 SALTS = 512
 
 
-def _can_broadcast(table: Materialized) -> bool:
+def can_broadcast(table: Materialized) -> bool:
+    """Whether a written table is within both bounds."""
     size = files.size_in_bytes(table.rows.sparkSession, table.path)
     return table.n_rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_FILE_BYTES
 
 
 def broadcast_if_small(table: Materialized) -> DataFrame:
     """The table as one side of a join in which no key is hot."""
-    return F.broadcast(table.rows) if _can_broadcast(table) else table.rows.hint("merge")
+    return F.broadcast(table.rows) if can_broadcast(table) else table.rows.hint("merge")
 
 
 def lookup(
@@ -36,7 +37,7 @@ def lookup(
     salted over many tasks and whose table rows are copied to each.
     """
     written = table if isinstance(table, Materialized) else materialize(table)
-    if _can_broadcast(written):
+    if can_broadcast(written):
         return rows.join(F.broadcast(written.rows), list(on), how)
 
     key = F.xxhash64(*on)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from moodmill.plans.projection import with_column_once
 from moodmill.plans.workspace import Materialized, materialize
 
 MIN_SLICE_ROWS = 20_000
@@ -119,8 +120,10 @@ def _with_slice(rows: DataFrame, cuts: _Cuts, by: Sequence[str], order: Sequence
     for power in reversed(range(cuts.longest.bit_length())):
         further = F.col("_slice") + (1 << power)
         is_past_cut = F.get("_cuts", further - 1) <= F.struct(*order)
-        sliced = sliced.withColumn("_slice", F.coalesce(F.when(is_past_cut, further), "_slice"))
-    return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+        # As plain projections the steps would be inlined into one expression of exponential size.
+        step = F.coalesce(F.when(is_past_cut, further), "_slice")
+        sliced = with_column_once(sliced, "_slice", step)
+    return sliced.drop("_cuts")
 
 
 def _with_carried_totals(
@@ -128,7 +131,7 @@ def _with_carried_totals(
 ) -> DataFrame:
     """Add ``_carried_<name>``, each total over the earlier slices of the row's key."""
     per_slice = (
-        sliced.where("_is_cut")
+        sliced.where(F.isnotnull("_slice"))
         .groupBy(*by, "_slice")
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
     )

@@ -19,9 +19,9 @@ from moodmill.operators.messages import (
     scan_event_log,
 )
 from moodmill.operators.scoring import apply_error_fallback, enrich_events
-from moodmill.plans.lookup import broadcast_if_small
+from moodmill.plans.lookup import can_broadcast
 from moodmill.plans.ranking import first_per_key
-from moodmill.plans.workspace import RowCounter, materialize, run_folder
+from moodmill.plans.workspace import Materialized, RowCounter, materialize, run_folder
 from moodmill.schemas import EVENT_FIELDS, EVENT_TYPES, PREDICTION_FIELDS, PREDICTION_TYPES
 from moodmill.sources import files
 from moodmill.sources.stores import ParquetStore, Store, write_documents
@@ -40,6 +40,16 @@ class Backfill:
     n_without_id: int
 
 
+def _first_records(records: DataFrame, event_ids: Materialized) -> DataFrame:
+    """The earliest record of each of some events, decoded."""
+    events = decode_events(records).select("record_id", "appended_at", *EVENT_FIELDS)
+    key, order = ["event_id"], ["appended_at", "record_id"]
+    if can_broadcast(event_ids):
+        return first_per_key(events.join(F.broadcast(event_ids.rows), key, "semi"), key, order)
+    # Copies are dropped first here, so that a flooded id cannot skew the join.
+    return first_per_key(events, key, order).join(event_ids.rows, key, "semi")
+
+
 def _unused_keys(stored: DataFrame) -> Column:
     """New store keys. Where there is room they are negative, which a stream's keys never are."""
     lowest, highest = stored.agg(F.least(F.min("store_id"), F.lit(0)), F.max("store_id")).first()
@@ -59,9 +69,7 @@ def backfill_missing_events(records: DataFrame, store: Store, bundle: Bundle) ->
     without_id = unmatched.rows.where(F.isnull("event_id")).collect()
     n_missing, n_without_id = unmatched.n_rows - len(without_id), sum(row.n for row in without_id)
 
-    events = decode_events(records).select("record_id", "appended_at", *EVENT_FIELDS)
-    firsts = first_per_key(events, ["event_id"], ["appended_at", "record_id"])
-    wanted = firsts.join(broadcast_if_small(unmatched), "event_id", "semi")
+    wanted = _first_records(records, unmatched)
     missing = materialize(enrich_events(wanted, bundle).select("record_id", *ENRICHED_FIELDS)).rows
     if n_missing > 0:
         keyed = missing.withColumn("record_id", _unused_keys(stored))

@@ -39,6 +39,13 @@ def test_a_keyed_sample_is_even_repeatable_and_nested(spark):
     assert all(abs(n - 500) < 100 for n in Counter(number // 5000 for number in sample).values())
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_the_size_is_exact_even_if_the_first_cut_misses(spark, monkeypatch, seed):
+    expected = rows_of(sample_exact(spark.range(5000), 900, "id", seed), "id")
+    monkeypatch.setattr("moodmill.operators.sampling._slack", lambda size: 0)
+    assert_rows(sample_exact(spark.range(5000), 900, "id", seed).select("id"), expected)
+
+
 def test_each_group_gives_its_quota_or_all_it_has(spark):
     rows = spark.range(9000).withColumn("group", F.least("id", F.lit(40)) > 29)
     sample = sample_per_group(rows, "group", 100, "id").groupBy("group", "group_size")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators.messages import decode_events
 from moodmill.operators.scoring import enrich_events
-from moodmill.plans import lookup, workspace
+from moodmill.plans import lookup, running, workspace
 from moodmill.plans.projection import literal_table
 from moodmill.plans.ranking import top_per_group
 from moodmill.plans.running import max_before, min_before, sum_before, with_running_totals
@@ -54,6 +54,13 @@ def test_running_totals_across_slices(spark, tiny_slices):
     check_running_totals(spark)
 
 
+def test_running_totals_with_as_many_slices_as_on_a_large_cluster(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(running, "SLICES_PER_PARTITION", running.MAX_SLICES)
+    rows = spark.range(300_000).select(F.lit("hot").alias("key"), "id")
+    counted = with_running_totals(rows, ["key"], ["id"], before=sum_before(F.lit(1)))
+    assert counted.where(F.col("before") == F.col("id")).count() == 300_000
+
+
 def test_running_totals_spread_one_key_and_instant_over_many_tasks(spark):
     rows = spark.range(600_000).select(F.lit("hot").alias("key"), F.lit(0).alias("at"), "id")
     counted = with_running_totals(rows, ["key"], ["at", "id"], before=sum_before(F.lit(1)))

@@ -42,6 +42,12 @@ def test_a_backfill_inserts_each_missing_event_once(spark, odd_dir, original, st
     assert set(raw_ids) <= {row[2] for row in after.values()}
 
 
+def test_a_backfill_of_more_ids_than_can_be_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("moodmill.plans.lookup.MAX_BROADCAST_ROWS", 0)
+    inserted = recovery.backfill_missing_events_query(spark, odd_dir)
+    assert_matches_sql(inserted, stated_results()["backfill_missing_events"], odd_dir)
+
+
 def test_a_repair_touches_only_failed_predictions(spark, original, store, bundle):
     n_failed = original.where("model_version = 'error'").count()
     assert recovery.rescore_failed_reviews(spark, store, bundle) == n_failed
