@@ -96,7 +96,8 @@ def tune_sentiment_model(
     bundle = grid[best].fit(training, "tuned_v1")
     save_bundle(bundle, bundle_path)
     tested = area_under_curve(predict(test, bundle), ["model_version"]).first()
-    test_auc, n_train = tested.auc if tested else None, training.vectors.count()
+    test_auc = tested.auc if tested else None
+    n_train = training.vectors.count()
     rows = [
         (*candidate, n_train, cv_auc[number], number == best, test_auc if number == best else None)
         for number, candidate in enumerate(grid)

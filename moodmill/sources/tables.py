@@ -54,8 +54,9 @@ def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     size = files.size_in_bytes(spark, path)
     tasks = min(spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
-    splits = min(size // _SMALLEST_SPLIT_BYTES + 1, files.row_groups(spark, path) or size + 1)
-    return rows.repartition(tasks) if tasks >= 2 * splits else rows
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    busy_splits = min(splits, files.row_groups(spark, path) or splits)
+    return rows.repartition(tasks) if tasks >= 2 * busy_splits else rows
 
 
 def task_slots(spark: SparkSession) -> int:
