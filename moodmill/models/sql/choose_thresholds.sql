@@ -1,4 +1,6 @@
-WITH candidates AS (
+WITH lines AS MATERIALIZED (
+    SELECT model_version, corpus_file, label, p_pos FROM predicted_lines
+), candidates AS MATERIALIZED (
     SELECT 'positive' AS side, k / 1000 AS threshold, -k AS looseness FROM range(500, 1000) AS t(k)
     UNION ALL
     SELECT 'negative', k / 1000, k FROM range(1, 501) AS t(k)
@@ -8,7 +10,7 @@ WITH candidates AS (
            avg((label = side)::INT) FILTER (corpus_file = 'train') AS train_precision,
            count(*) FILTER (corpus_file = 'test') AS n_test,
            avg((label = side)::INT) FILTER (corpus_file = 'test') AS test_precision
-    FROM predicted_lines
+    FROM lines
     JOIN candidates ON if(side = 'positive', p_pos >= threshold, p_pos <= threshold)
     GROUP BY model_version, side, threshold, looseness
     HAVING n_train > 0
