@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.plans.workspace import scratch_scope
+from moodmill.session import default_settings
 from moodmill.sources import files
 
 # A batch is cached for seconds, and its texts would not shrink anyway.
@@ -77,7 +78,8 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
         settings = _STREAM_SETTINGS | (_LARGE_STATE_SETTINGS if large_state else {})
-        with _defaults(spark, settings):
+        # A stream copies the session's settings when it starts.
+        with default_settings(spark, settings):
             query = writer.start(outputMode=output_mode, checkpointLocation=self.checkpoint)
         return query
 
@@ -102,16 +104,3 @@ def _abandon_batch(spark: SparkSession) -> None:
     thread = spark._jvm.Thread
     thread.currentThread().interrupt()
     thread.sleep(1)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just until a stream has copied them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
