@@ -3,13 +3,15 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from functools import partial
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.catalog import named_queries
 from moodmill.functions.hashing import FeatureSpace
+from moodmill.models import churn
 from moodmill.models.bundle import HINGE, LOGISTIC, Bundle, load_bundle, read_bundle
 from moodmill.models.training import FitSettings, train_sentiment_model
 from moodmill.operators.corpus import DEFAULT_SAMPLE_SIZE, labelled_lines, prepare_corpus
@@ -18,11 +20,12 @@ from moodmill.operators.external_scorer import HttpScorer
 from moodmill.operators.messages import scan_event_log
 from moodmill.operators.sampling import DEFAULT_SEED
 from moodmill.operators.scoring import score_texts
+from moodmill.reports.by_name import STORE_REPORTS
 from moodmill.session import build_session
 from moodmill.sources.corpus_files import scan_labeled_text
 from moodmill.sources.review_csv import read_csv_files, stream_csv_files
 from moodmill.sources.stores import MongoStore, ParquetStore, Store
-from moodmill.sources.tables import file_stream, write_table
+from moodmill.sources.tables import file_stream, task_slots, write_table
 from moodmill.sources.topics import (
     EARLIEST,
     LATEST,
@@ -34,17 +37,22 @@ from moodmill.sources.topics import (
 )
 from moodmill.store import compaction, migration, recovery
 from moodmill.streaming import customers, dashboard, routing
-from moodmill.streaming.delivery import store_and_topic
+from moodmill.streaming.churn import declared_topic_sink, start_churn_enrichment
+from moodmill.streaming.delivery import TOPIC, store_and_topic
+from moodmill.streaming.delivery_match import start_delivery_match
 from moodmill.streaming.end_to_end import corpus_to_enriched
-from moodmill.streaming.enrichment import start_enrichment
+from moodmill.streaming.enrichment import start_enrichment, start_model_rollover
 from moodmill.streaming.learning import OnlineModel, start_learning
 from moodmill.streaming.producer import start_producer
 from moodmill.streaming.runner import StreamRun
+from moodmill.streaming.upsert import upsert_enriched_reviews
 
 Job = Callable[[SparkSession, Namespace], None]
 
 _TOPIC_HELP = "kafka://HOST:PORT/NAME, an archive ending in .parquet, or a folder of JSON lines"
 _STORE_HELP = "mongodb://HOST:PORT/DATABASE.COLLECTION, or a folder"
+# Even if every call to a scorer times out, a task finishes this many within about twenty minutes.
+_SCORER_RECORDS_PER_TASK = 2_000
 _LIVE_TABLES = {
     "hourly": dashboard.start_hourly_sentiment,
     "alerts": dashboard.start_negative_alerts,
@@ -104,22 +112,61 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a sentiment model to a labelled corpus and save it as a bundle."""
     examples = labelled_lines(scan_labeled_text(spark, args.corpus))
-    settings = FitSettings(args.classifier, args.penalty)
+    settings = FitSettings(**{f.name: getattr(args, f.name) for f in fields(FitSettings)})
     space = FeatureSpace(args.num_features, args.max_ngram)
     train_sentiment_model(examples, args.output, args.version, settings, space)
 
 
+def _train_churn(spark: SparkSession, args: Namespace) -> None:
+    """Fit a churn model for enrich, from a store and a Parquet table of customer_id and churned."""
+    stored, outcomes = open_store(args.store).read(spark), spark.read.parquet(args.outcomes)
+    histories = churn.customer_histories(stored, outcomes.select("customer_id", "churned"))
+    churn.train_stream_churn_model(histories).save(spark, args.output)
+
+
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Add sentiment to a stream of raw events, and deliver them to a store and a topic."""
     source = open_topic(args.source, args.batch_limit)
     if args.dedup and args.starting == LATEST and not isinstance(source, KafkaTopic):
         raise SystemExit("on a topic of files, --dedup needs --starting earliest")
+    if args.churn_model and not (args.bundle and args.churn_output):
+        raise SystemExit("--churn-model needs --bundle and --churn-output")
+    if args.churn_model and (args.dedup or args.keep_going):
+        raise SystemExit("--churn-model goes with neither --dedup nor --keep-going")
+    if args.scorer_url and isinstance(source, KafkaTopic) and args.batch_limit is None:
+        source = open_topic(args.source, task_slots(spark) * _SCORER_RECORDS_PER_TASK)
     model = partial(HttpScorer, args.scorer_url) if args.scorer_url else _bundle(spark, args)
-    sinks = store_and_topic(open_store(args.store), open_topic(args.topic))
+    risks = churn.ChurnModel.load(spark, args.churn_model) if args.churn_model else None
+    store, topic, run = open_store(args.store), open_topic(args.topic), _run(args)
+    sinks = store_and_topic(store, topic)
     records = read_event_stream(spark, source, args.checkpoint, args.starting)
-    start_enrichment(
-        records, model, sinks, _run(args), drop_repeats=args.dedup, keep_going=args.keep_going
-    ).awaitTermination()
+    if risks is None:
+        stream = start_enrichment(
+            records, model, sinks, run, drop_repeats=args.dedup, keep_going=args.keep_going
+        )
+    else:
+        sinks[TOPIC], past = declared_topic_sink(topic), store.read(spark)
+        stream = start_churn_enrichment(records, past, model, risks, args.churn_output, run, sinks)
+    stream.awaitTermination()
+
+
+def _rollover(spark: SparkSession, args: Namespace) -> None:
+    """Enrich a stream, switching between the bundles of a folder's model tables on schedule."""
+    records = open_topic(args.source).stream(spark)
+    sinks = store_and_topic(open_store(args.store), open_topic(args.topic))
+    start_model_rollover(records, args.models, sinks, _run(args)).awaitTermination()
+
+
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table with the newest version of every event, starting from a store."""
+    records, stored = open_topic(args.source).stream(spark), open_store(args.store).read(spark)
+    upsert_enriched_reviews(records, stored, _bundle(spark, args), args.output, _run(args))
+
+
+def _match(spark: SparkSession, args: Namespace) -> None:
+    """Watch the raw and the enriched topic for events that were not enriched in time."""
+    raw, enriched = (open_topic(address).stream(spark) for address in (args.source, args.topic))
+    start_delivery_match(raw, enriched, args.output, _run(args)).awaitTermination()
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
@@ -157,8 +204,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
-    """Score the failed rows of a Parquet store again."""
-    recovery.rescore_failed_reviews(spark, ParquetStore(args.folder), _bundle(spark, args))
+    """Score the failed rows of a store again, and update them in place."""
+    recovery.rescore_failed_reviews(spark, open_store(args.store), _bundle(spark, args))
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> None:
@@ -179,15 +226,23 @@ def _republish(spark: SparkSession, args: Namespace) -> None:
     recovery.republish_stored_reviews(open_store(args.store).read(spark), open_topic(args.topic))
 
 
-def _run_named(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a data folder, and write or show its result."""
-    result = args.query(spark, args.data_dir)
-    if args.output:
-        write_table(result, args.output)
+def _write_or_show(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_table(result, output)
     else:
         result.show(truncate=60)
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run a report over a store, and write or show its result."""
+    _write_or_show(STORE_REPORTS[args.name](open_store(args.store).read(spark)), args.output)
+
+
+def _run_named(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a data folder, and write or show its result."""
+    _write_or_show(args.query(spark, args.data_dir), args.output)
+
+
 def _bundle_options(command: ArgumentParser, or_scorer: bool = False) -> None:
     model = command.add_mutually_exclusive_group(required=True)
     model.add_argument("--bundle", help="a saved bundle, or a folder of model tables")
@@ -226,8 +281,13 @@ def build_parser() -> ArgumentParser:
     train.add_argument("--version", default="v1")
     train.add_argument("--classifier", choices=[LOGISTIC, HINGE], default=LOGISTIC)
     train.add_argument("--penalty", type=float)
+    train.add_argument("--tolerance", type=float, default=FitSettings.tolerance)
+    train.add_argument("--max-iterations", type=int, default=FitSettings.max_iterations)
+    train.add_argument("--pos-threshold", type=float, default=FitSettings.pos_threshold)
+    train.add_argument("--neg-threshold", type=float, default=FitSettings.neg_threshold)
     train.add_argument("--num-features", type=int, default=FeatureSpace().num_features)
     train.add_argument("--max-ngram", type=int, choices=[1, 2], default=1)
+    command("train-churn", _train_churn, "store", "outcomes", "output")
 
     enrich = command("enrich", _enrich, "source", "store", "topic")
     _bundle_options(enrich, or_scorer=True)
@@ -236,6 +296,14 @@ def build_parser() -> ArgumentParser:
     enrich.add_argument("--batch-limit", type=int, help="most records (Kafka) or files in a batch")
     enrich.add_argument("--dedup", action="store_true", help="drop producer retries")
     enrich.add_argument("--keep-going", action="store_true", help="only log a sink's refusal")
+    enrich.add_argument("--churn-model", help="add churn risks, by a model from train-churn")
+    enrich.add_argument("--churn-output", help="where customer histories and final risks are kept")
+
+    _stream_options(command("rollover", _rollover, "source", "store", "topic", "models"))
+    _stream_options(command("match", _match, "source", "topic", "output"))
+    upsert = command("upsert", _upsert, "source", "store", "output")
+    _bundle_options(upsert)
+    _stream_options(upsert)
 
     live = command("live", _live, "source", "output")
     live.add_argument("--table", choices=list(_LIVE_TABLES), required=True)
@@ -250,13 +318,18 @@ def build_parser() -> ArgumentParser:
     _bundle_options(command("score", _score, "table", "output"))
     command("replay", _replay, "source", "output")
     _bundle_options(command("backfill", _backfill, "source", "store"))
-    _bundle_options(command("repair", _repair, "folder"))
+    _bundle_options(command("repair", _repair, "store"))
     migrate = command("migrate", _migrate, "folder", "output")
     _bundle_options(migrate)
     migrate.add_argument("--checkpoint", required=True, help="where progress is saved")
     command("compact", _compact, "store", "output")
     command("republish", _republish, "store", "topic")
 
+    report = command("report", _report)
+    report.add_argument("name", choices=list(STORE_REPORTS))
+    report.add_argument("store", help=_STORE_HELP)
+    report.add_argument("--output", help="write the result here as Parquet")
+
     names = command("query", _run_named).add_subparsers(required=True, metavar="NAME")
     for name, function in named_queries().items():
         query = names.add_parser(name, help=function.__doc__, description=function.__doc__)

@@ -22,13 +22,13 @@ from moodmill.llm.chat.parts import PARTS_TYPE, TokenRates, typed_part
 from moodmill.llm.chat.template import flatten_turn, parse_turns, unescape
 from moodmill.llm.corpus import document_text
 from moodmill.llm.text_arrays import sliced_batches, slices
-from moodmill.llm.tokenizer import broadcast_encoder
+from moodmill.llm.tokenizer import ENCODING_SLICE_BYTES, broadcast_encoder
 from moodmill.plans.running import sum_before, with_running_totals
 
 TRAINED_ROLE = "assistant"
 SEGMENT_CHARS = 1 << 20
 
-_ROWS_PER_STEP = 1024
+_ROWS_PER_STEP = 4096
 _TURN_TYPE = (
     "text string, loss_spans array<struct<start: bigint, end: bigint>>, "
     "attachments array<struct<start: bigint, type: string, uri: string, n_tokens: bigint>>, "
@@ -57,7 +57,7 @@ def _formatted_turn(encoder: Broadcast, rates: TokenRates) -> Column:
         plain = pa.array([text for turn in turns for text in turn.plain_texts], pa.large_string())
         owners = np.repeat(np.arange(len(turns)), [len(turn.plain_texts) for turn in turns])
         n_tokens = np.array([turn.fixed_tokens for turn in turns], np.int64)
-        for part in slices(plain):
+        for part in slices(plain, ENCODING_SLICE_BYTES):
             np.add.at(n_tokens, owners[part], encoder.value.count(plain[part]))
         rows = [
             (turn.text, turn.content_spans if role == TRAINED_ROLE else [], turn.attachments, n)

@@ -9,9 +9,8 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from moodmill.llm.literals import broadcast_object
 from moodmill.llm.text_arrays import as_bytes, text_udf
@@ -27,11 +27,12 @@ from moodmill.llm.text_arrays import as_bytes, text_udf
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Columns named token_ids hold the bytes of an array of this type.
 ID_TYPE = np.dtype("<u4")
-ENCODING_SLICE_BYTES = 2 << 20
+ENCODING_SLICE_BYTES = 6 << 20
 
-_CACHED_PIECES = 1 << 19
-_LONGEST_CACHED_PIECE = 32
-_PIECES_PER_CALL = 4096
+_CACHED_WORDS = 1 << 20
+_WORDS_PER_CALL = 256
+# A short piece that begins and ends at a cut whatever other such pieces stand beside it.
+_SPACED_WORD = r"^[ \n].{0,32}(?:[!-~]|[\xC3-\xDF].)$"
 _STOPS = b".,;:!?"
 
 
@@ -41,6 +42,7 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._cuts_words = _allows_cuts(json.loads(definition))
+        self._cached_words = self._cached_ids = pa.array([], pa.large_binary())
         self.sha256 = hashlib.sha256(definition.encode()).hexdigest()
 
     @cached_property
@@ -53,10 +55,16 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _cache(self) -> dict[bytes, bytes]:
-        return {}
+    def _token_sizes(self) -> np.ndarray:
+        """The bytes of text behind each id. A byte-level token spells each as one character."""
+        sizes = np.zeros(self.largest_id + 1, np.int64)
+        for token, number in self._tokenizer.get_vocab().items():
+            sizes[number] = len(token)
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        return sizes
 
-    @property
+    @cached_property
     def largest_id(self) -> int:
         """The largest id that the tokenizer can give."""
         return max(self._tokenizer.get_vocab().values())
@@ -75,45 +83,73 @@ class Encoder:
         return np.diff(_id_offsets(pieces)[first_pieces])
 
     def _encoded_pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        whole = texts, np.arange(len(texts) + 1)
-        pieces, first_pieces = _cut_after_words(texts) if self._cuts_words else whole
+        """The packed ids of all pieces, and where each text's pieces begin and the last's end."""
+        if not self._cuts_words:
+            rows = np.arange(len(texts) + 1)
+            return pa.DictionaryArray.from_arrays(rows[:-1], self._tokenize_each(texts)), rows
+        pieces, first_pieces = _cut_after_words(texts)
         encoded = pieces.dictionary_encode()
-        ids = pa.array(self._ids_of(as_bytes(encoded.dictionary).tolist()), pa.large_binary())
+        ids = self._ids_of(encoded.dictionary)
         return pa.DictionaryArray.from_arrays(encoded.indices, ids), first_pieces
 
-    def _ids_of(self, pieces: Sequence[bytes]) -> list[bytes]:
-        cache = self._cache
-        found = list(map(cache.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[start : start + _PIECES_PER_CALL]
-            has_room = len(cache) < _CACHED_PIECES
-            for place, ids in zip(places, self._tokenize([pieces[p] for p in places]), strict=True):
-                found[place] = ids
-                if has_room and len(pieces[place]) <= _LONGEST_CACHED_PIECE:
-                    cache[pieces[place]] = ids
-        return found
-
-    def _tokenize(self, pieces: Sequence[bytes]) -> list[bytes]:
-        texts = list(map(bytes.decode, pieces))
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-        ends = np.cumsum(list(map(len, ids))) * ID_TYPE.itemsize
-        return [packed[a:b] for a, b in pairwise([0, *ends.tolist()])]
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces. New words are cached for as long as there is room."""
+        places = pc.index_in(pieces, self._cached_words).fill_null(-1).to_numpy().copy()
+        missing = np.flatnonzero(places < 0)
+        is_word = np.asarray(pc.match_substring_regex(pieces.take(missing), _SPACED_WORD))
+        words, others = pieces.take(missing[is_word]), pieces.take(missing[~is_word])
+        word_ids = pa.concat_arrays([self._cached_ids, self._tokenize_together(words)])
+        ids = pa.concat_arrays([word_ids, self._tokenize_each(others)])
+        newcomers = np.append(missing[is_word], missing[~is_word])
+        places[newcomers] = np.arange(len(self._cached_ids), len(ids))
+        if len(self._cached_words) < _CACHED_WORDS:
+            self._cached_words = pa.concat_arrays([self._cached_words, words])
+            self._cached_ids = word_ids
+        return ids.take(places)
+
+    def _tokenize_each(self, texts: pa.Array) -> pa.Array:
+        def packed_ids(text: bytes) -> bytes:
+            (found,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+            return np.array(found.ids, ID_TYPE).tobytes()
+
+        return pa.array(list(map(packed_ids, as_bytes(texts))), pa.large_binary())
+
+    def _tokenize_together(self, words: pa.Array) -> pa.Array:
+        """Encode spaced words as a few long texts, and part the ids by the bytes they cover."""
+        bounds = _bounds(words)
+        texts = _binaries(_joined(words), np.append(bounds[:-1:_WORDS_PER_CALL], bounds[-1]))
+        packed = _joined(self._tokenize_each(texts))
+        covered = np.cumsum(self._token_sizes[np.frombuffer(packed, ID_TYPE)])
+        return _binaries(packed, np.searchsorted(covered, bounds, "right") * ID_TYPE.itemsize)
+
+
+def _joined(values: pa.Array) -> bytes:
+    return b"".join(as_bytes(values))
+
+
+def _bounds(values: pa.Array) -> np.ndarray:
+    return np.append(0, np.cumsum(pc.binary_length(values).to_numpy()))
+
+
+def _binaries(data: bytes, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _allows_cuts(definition: dict) -> bool:
-    """Whether the tokenizer splits by the byte-level pattern alone, and no added token is cut."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether the tokenizer is a plain byte-level one, none of whose added tokens would be cut."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     cut = re.compile(rb"[\s%b]" % re.escape(_STOPS))
     return (
         definition.get("normalizer") is None
-        and not definition["model"].get("dropout")
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            cut.search(token["content"].encode()) or token["rstrip"] or token["single_word"]
+            cut.search(token["content"].encode())
+            or any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition.get("added_tokens", [])
         )
     )
@@ -125,7 +161,7 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     A cut is made between a visible character and a space or line feed, and between an ASCII
     letter and a stop. Visible are ASCII from "!" on, and U+00C0 to U+07FF.
     """
-    joined = b"".join(as_bytes(texts))
+    joined = _joined(texts)
     data = np.frombuffer(joined, np.uint8)
     before, after = data[:-1], data[1:]
     ends_visible = (before > 0x20) & (before < 0x7F)
@@ -134,12 +170,10 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_stop = np.logical_or.reduce([after == stop for stop in _STOPS])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ends_visible & ((after == 0x20) | (after == 0x0A)) | is_letter & is_stop
-    text_bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+    text_bounds = _bounds(texts)
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return pieces, np.searchsorted(cuts, text_bounds)
+    return _binaries(joined, cuts), np.searchsorted(cuts, text_bounds)
 
 
 def _id_offsets(pieces: pa.DictionaryArray) -> np.ndarray:

@@ -16,7 +16,7 @@ from moodmill.functions.hashing import FeatureSpace
 from moodmill.plans.projection import literal_table, union_all
 from moodmill.schemas import ddl
 from moodmill.sources import files
-from moodmill.sources.tables import TABLE_SCHEMAS, read_table, table_path, write_table
+from moodmill.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
 # The versions that the ready-made queries serve and try out.
 SERVED_VERSION = "hashing_sgd_3class_v1"
@@ -29,6 +29,7 @@ MAX_BROADCAST_WEIGHTS = 1 << 22
 
 _WEIGHT_SCHEMA = "bucket_no int, weight double"
 _SETTINGS_FILE = "bundle.json"
+_EDITION_FILE = "MODEL_TABLES"
 _SETTING_TYPES = {
     "model_version": "string",
     "classifier": "string",
@@ -82,6 +83,11 @@ class Bundle:
         arrays = table["bucket_no"].to_numpy().astype(np.int64), table["weight"].to_numpy()
         return self.weights.sparkSession.sparkContext.broadcast(arrays)
 
+    def release(self) -> None:
+        """Free the broadcast weights, once no running plan needs them. They load again on use."""
+        if (loaded := vars(self).pop("broadcast_weights", None)) is not None:
+            loaded.destroy()
+
 
 def fitted_weights(spark: SparkSession, buckets: np.ndarray, weights: np.ndarray) -> DataFrame:
     """Fitted coefficients as the weight table of a bundle, zeros left out."""
@@ -90,7 +96,14 @@ def fitted_weights(spark: SparkSession, buckets: np.ndarray, weights: np.ndarray
     return spark.createDataFrame(pa.table(columns), _WEIGHT_SCHEMA)
 
 
-def _bundles_of(settings: DataFrame, weights: DataFrame) -> list[Bundle]:
+def read_bundles(spark: SparkSession, data_dir: str) -> list[Bundle]:
+    """Every bundle in a folder's ``model_bundles`` and ``model_weights`` tables, by version.
+
+    If tables have been exported to the folder, those of the latest export are read.
+    """
+    if files.exists(spark, f"{data_dir}/{_EDITION_FILE}"):
+        data_dir = f"{data_dir}/{files.read_text(spark, f'{data_dir}/{_EDITION_FILE}')}"
+    settings, weights = (read_table(spark, data_dir, t) for t in ("model_bundles", "model_weights"))
     bundles = []
     for row in settings.withColumn("valid_from", F.unix_micros("valid_from")).collect():
         own = weights.where(F.col("model_version") == row.model_version).drop("model_version")
@@ -99,20 +112,12 @@ def _bundles_of(settings: DataFrame, weights: DataFrame) -> list[Bundle]:
     return sorted(bundles, key=lambda bundle: bundle.model_version)
 
 
-def read_bundles(spark: SparkSession, data_dir: str) -> list[Bundle]:
-    """Every bundle in a folder's ``model_bundles`` and ``model_weights`` tables, by version."""
-    return _bundles_of(
-        read_table(spark, data_dir, "model_bundles"), read_table(spark, data_dir, "model_weights")
-    )
-
-
 def read_bundle(spark: SparkSession, data_dir: str, version: str = SERVED_VERSION) -> Bundle:
     """One bundle of a folder's model tables. A missing version is an error."""
-    settings = read_table(spark, data_dir, "model_bundles").where(F.col("model_version") == version)
-    found = _bundles_of(settings, read_table(spark, data_dir, "model_weights"))
-    if not found:
-        raise LookupError(f"no bundle {version!r} in {data_dir}")
-    return found[0]
+    for bundle in read_bundles(spark, data_dir):
+        if bundle.model_version == version:
+            return bundle
+    raise LookupError(f"no bundle {version!r} in {data_dir}")
 
 
 def settings_table(spark: SparkSession, bundles: Sequence[Bundle]) -> DataFrame:
@@ -129,9 +134,14 @@ def weights_table(spark: SparkSession, bundles: Sequence[Bundle]) -> DataFrame:
 
 
 def export_bundles(spark: SparkSession, bundles: Sequence[Bundle], data_dir: str) -> None:
-    """Write bundles as the ``model_bundles`` and ``model_weights`` tables of a folder."""
-    write_table(weights_table(spark, bundles), table_path(data_dir, "model_weights"))
-    write_table(settings_table(spark, bundles), table_path(data_dir, "model_bundles"))
+    """Write bundles as a new edition of a folder's ``model_bundles`` and ``model_weights`` tables.
+
+    A small file, written last, names the edition, so a running job always finds a complete one.
+    """
+    edition = f"edition-{files.unique_name()}"
+    for name, table in (("model_weights", weights_table), ("model_bundles", settings_table)):
+        table(spark, bundles).write.parquet(table_path(f"{data_dir}/{edition}", name))
+    files.write_text(spark, f"{data_dir}/{_EDITION_FILE}", edition)
 
 
 def save_bundle(bundle: Bundle, path: str) -> None:

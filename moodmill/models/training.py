@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.functions.decisions import NEG_THRESHOLD, POS_THRESHOLD
 from moodmill.functions.hashing import FeatureSpace, hashed_features
 from moodmill.models.bundle import (
     HINGE,
@@ -43,30 +45,37 @@ _MIN_EXAMPLES_PER_TASK = 40_000
 
 @dataclass(frozen=True)
 class FitSettings:
-    """What to minimise: the mean loss plus ``penalty`` times half the sum of squared weights."""
+    """What to minimise: the mean loss plus ``penalty`` times half the sum of squared weights.
+
+    A fit ends on ``tolerance``. Should it reach ``max_iterations`` first, a warning is logged.
+    The two thresholds go into the bundle.
+    """
 
     classifier: str = LOGISTIC
     penalty: float | None = None
     tolerance: float = 1e-3
-    max_iterations: int = 15
+    max_iterations: int = 1000
+    pos_threshold: float = POS_THRESHOLD
+    neg_threshold: float = NEG_THRESHOLD
 
 
 # The fit whose minimum is reproduced closely on any cluster.
-CONVERGED_FIT = FitSettings(penalty=1e-4, tolerance=1e-6, max_iterations=1000)
+CONVERGED_FIT = FitSettings(penalty=1e-4, tolerance=1e-6)
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted bundle, the optimiser's iterations and the final value of the objective."""
+    """A fitted bundle, its weights by dimension, the optimiser's iterations and the final loss."""
 
     bundle: Bundle
+    coefficients: np.ndarray
     iterations: int
     loss: float
 
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Examples as MLlib vectors in the shared folder, with one dimension per bucket in use."""
+    """Examples, hashed once, as MLlib vectors with one dimension per bucket in use."""
 
     vectors: DataFrame
     buckets: np.ndarray
@@ -75,13 +84,36 @@ class TrainingSet:
     @classmethod
     def of(cls, examples: DataFrame, space: FeatureSpace = FeatureSpace()) -> "TrainingSet":
         """Hash the ``text`` of labelled examples. Their other columns are kept."""
-        if space.num_features > MAX_BROADCAST_WEIGHTS:
-            raise ValueError(f"the optimiser holds at most {MAX_BROADCAST_WEIGHTS} weights")
-        features = hashed_features(F.col("text"), space)
-        in_use = examples.select(F.explode(features["bucket_no"]).alias("bucket_no")).distinct()
+        features = hashed_features(F.col("text"), space).alias("features")
+        hashed = materialize(examples.select("*", features).drop("text")).rows
+        in_use = hashed.select(F.explode("features.bucket_no").alias("bucket_no")).distinct()
+        if space.num_features > MAX_BROADCAST_WEIGHTS and in_use.count() > MAX_BROADCAST_WEIGHTS:
+            raise ValueError(f"the optimiser holds at most {MAX_BROADCAST_WEIGHTS} buckets in use")
         buckets = np.sort(in_use.toArrow()["bucket_no"].to_numpy())
-        vector = _as_vector(features, buckets).alias("features")
-        return cls(materialize(examples.select("*", vector).drop("text")).rows, buckets, space)
+        vectors = hashed.withColumn("features", _as_vector(F.col("features"), buckets))
+        return cls(vectors, buckets, space)
+
+    def stored(self) -> "TrainingSet":
+        """The same examples with their vectors written out, which pays for several fits."""
+        return replace(self, vectors=materialize(self.vectors).rows)
+
+    def with_margins(self, fits: Sequence[Fit]) -> DataFrame:
+        """The examples with ``margins``, one for each fit that was made in these dimensions."""
+        context = self.vectors.sparkSession.sparkContext
+        models = context.broadcast([(fit.coefficients, fit.bundle.intercept) for fit in fits])
+
+        @F.arrow_udf("array<double>")
+        def margins(dimensions: pa.Array, values: pa.Array) -> pa.Array:
+            rows, used = dimensions.value_parent_indices(), dimensions.flatten().to_numpy()
+            entries = values.flatten().to_numpy()
+            by_model = [
+                intercept + np.bincount(rows, weights[used] * entries, len(values))
+                for weights, intercept in models.value
+            ]
+            return pa.array(list(np.column_stack(by_model)), pa.list_(pa.float64()))
+
+        vector = F.unwrap_udt("features")
+        return self.vectors.withColumn("margins", margins(vector["indices"], vector["values"]))
 
     def where(self, condition: Column) -> "TrainingSet":
         """Some of the examples, in the same dimensions."""
@@ -126,7 +158,7 @@ def _conditioning_row(training: TrainingSet, penalty: float, n_examples: int) ->
 
 
 def fit_bundle(training: TrainingSet, version: str, settings: FitSettings = FitSettings()) -> Fit:
-    """Fit a bundle with the default thresholds. Examples with only one label are an error."""
+    """Fit a bundle. Examples with only one label are an error."""
     n_examples, n_positive = training.vectors.agg(F.count("*"), F.count_if(is_positive())).first()
     if n_positive in (0, n_examples):
         raise ValueError("training needs both negative and positive examples")
@@ -153,10 +185,14 @@ def fit_bundle(training: TrainingSet, version: str, settings: FitSettings = FitS
         weights=fitted_weights(examples.sparkSession, training.buckets, coefficients),
         intercept=model.intercept,
         classifier=settings.classifier,
+        pos_threshold=settings.pos_threshold,
+        neg_threshold=settings.neg_threshold,
         **training.space._asdict(),
     )
-    fit = Fit(bundle, summary.totalIterations, summary.objectiveHistory[-1])
+    fit = Fit(bundle, coefficients, summary.totalIterations, summary.objectiveHistory[-1])
     logger.info("fitted %s in %d iterations, final loss %.8f", version, fit.iterations, fit.loss)
+    if fit.iterations >= settings.max_iterations:
+        logger.warning("the fit of %s reached its limit of iterations before converging", version)
     return fit
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.hashing import FeatureSpace
-from moodmill.models.bundle import Bundle, save_bundle
+from moodmill.models.bundle import save_bundle
 from moodmill.models.evaluation import area_under_curve
-from moodmill.models.training import FitSettings, TrainingSet, fit_bundle
+from moodmill.models.training import Fit, FitSettings, TrainingSet, fit_bundle
 from moodmill.operators.corpus import TEST, TRAIN, read_labelled_lines
-from moodmill.operators.scoring import margin_probability, predict, with_margins
+from moodmill.operators.scoring import margin_probability, predict
 from moodmill.plans.projection import literal_table, union_all
 from moodmill.plans.workspace import run_folder
 
@@ -38,18 +38,19 @@ class Candidate(NamedTuple):
         """The candidate's features."""
         return FeatureSpace(self.num_features, self.max_ngram)
 
-    def fit(self, training: TrainingSet, version: str) -> Bundle:
+    def fit(self, training: TrainingSet, version: str) -> Fit:
         """A logistic model with the candidate's penalty."""
-        return fit_bundle(training, version, FitSettings(penalty=10**self.penalty_exponent)).bundle
+        return fit_bundle(training, version, FitSettings(penalty=10**self.penalty_exponent))
 
 
 DEFAULT_GRID = tuple(map(Candidate._make, itertools.product((4096, 262144), (1, 2), (-3, -5))))
 
 
-def _held_out_margins(folded: DataFrame, fold: int, bundles: Sequence[Bundle]) -> DataFrame:
-    """One fold's lines under the bundles fitted without it, which come in the order of the grid."""
-    margins = with_margins(folded.where(F.col("fold") == fold), bundles)
-    return margins.select("label", "fold", F.posexplode("margins").alias("candidate_no", "margin"))
+def _held_out_margins(fold: TrainingSet, fits: dict[int, Fit]) -> DataFrame:
+    """One fold's stored vectors under the fits made without it, by their place in the grid."""
+    margins = fold.with_margins(list(fits.values()))
+    numbered = F.arrays_zip(F.lit(list(fits)), "margins")
+    return margins.select("label", "fold", F.inline(numbered).alias("candidate_no", "margin"))
 
 
 def _mean_auc(folds: Sequence[DataFrame]) -> dict[int, float | None]:
@@ -76,24 +77,27 @@ def tune_sentiment_model(
 
     @inheritable_thread_target(spark)
     def hash_examples(space: FeatureSpace) -> TrainingSet:
-        return TrainingSet.of(folded, space)
+        return TrainingSet.of(folded, space).stored()
 
     @inheritable_thread_target(spark)
-    def fit_without(candidate: Candidate, fold: int) -> Bundle:
+    def fit_without(candidate: Candidate, fold: int) -> Fit:
         return candidate.fit(hashed[candidate.space].where(F.col("fold") != fold), f"fold_{fold}")
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         hashed = dict(zip(spaces, pool.map(hash_examples, spaces), strict=True))
         fits = [[pool.submit(fit_without, each, fold) for each in grid] for fold in range(n_folds)]
         held_out = [
-            _held_out_margins(folded, fold, [fit.result() for fit in fits[fold]])
-            for fold in range(n_folds)
+            _held_out_margins(
+                hashed[space].where(F.col("fold") == fold),
+                {n: fit.result() for n, fit in enumerate(fits[fold]) if grid[n].space == space},
+            )
+            for fold, space in itertools.product(range(n_folds), spaces)
         ]
 
     cv_auc = _mean_auc(held_out)
     best = max(range(len(grid)), key=lambda number: cv_auc[number] or 0.0)
     training = hashed[grid[best].space]
-    bundle = grid[best].fit(training, "tuned_v1")
+    bundle = grid[best].fit(training, "tuned_v1").bundle
     save_bundle(bundle, bundle_path)
     tested = area_under_curve(predict(test, bundle), ["model_version"]).first()
     test_auc = tested.auc if tested else None

@@ -18,11 +18,43 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _TROUBLE,
 }
+_STRING_MAP = EVENT_TYPES["metadata"]
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+# How Java prints a double that it gave an exponent, or may have rounded.
+_RESPELLED = r"\A-?(?:\d\.\d+E-?\d+|(?=.{16})\d+\.\d+)\z"
 
 
-def _parse(source: str, types: dict[str, str]) -> Column:
-    schema = ddl(types | {_TROUBLE: "string"})
-    return F.from_json(F.col(source).cast("string"), schema, _STRICT_JSON)
+def _parse(message: Column, types: dict[str, str]) -> Column:
+    return F.from_json(message, ddl(types | {_TROUBLE: "string"}), _STRICT_JSON)
+
+
+def _with_numbers_as_sent(parsed: Column, message: Column, types: dict[str, str]) -> Column:
+    """Undo the parser's respelling of very large, small or long fractions in string fields.
+
+    Only a message that may hold one is parsed again, with all its numbers in quotes.
+    """
+    texts = [name for name, kind in types.items() if kind == "string"]
+    maps = [name for name, kind in types.items() if kind == _STRING_MAP]
+    if not texts + maps:
+        return parsed
+    quoted = F.regexp_replace(message, _STRING_OR_NUMBER, '"$1$2"')
+
+    def as_sent(value: Column, sent: Column) -> Column:
+        return F.when(value.rlike(_RESPELLED), sent).otherwise(value)
+
+    def mend(sent: Column) -> Column:
+        mended = parsed
+        for name in texts:
+            mended = mended.withField(name, as_sent(parsed[name], sent[name]))
+        for name in maps:
+            entries = F.map_zip_with(parsed[name], sent[name], lambda _, a, b: as_sent(a, b))
+            mended = mended.withField(name, entries)
+        return mended
+
+    values = [F.array(parsed[n]) for n in texts] + [F.map_values(parsed[n]) for n in maps]
+    present = F.flatten(F.array_compact(F.array(*values)))
+    mended = F.transform(F.array(_parse(quoted, types)), mend)[0]
+    return F.when(F.exists(present, lambda v: v.rlike(_RESPELLED)), mended).otherwise(parsed)
 
 
 def decode_json(rows: DataFrame, types: dict[str, str], source: str = "value") -> DataFrame:
@@ -31,13 +63,14 @@ def decode_json(rows: DataFrame, types: dict[str, str], source: str = "value") -
     Anything but one JSON object is malformed and has only null fields. Unknown keys are dropped,
     any value in a string field becomes its JSON text, and a field of another wrong type is null.
     """
-    parsed = F.col("_parsed")
+    parsed, message = F.col("_parsed"), F.col(source).cast("string")
     # The parser reports a mistyped field and a cut message alike, and keeps the fields that it
     # read before the cut. Only such messages are parsed again, with a type that any value fits.
-    is_broken = _parse(source, {"anything": "string"})[_TROUBLE].isNotNull()
+    is_broken = _parse(message, {"anything": "string"})[_TROUBLE].isNotNull()
     malformed = parsed.isNull() | F.when(parsed[_TROUBLE].isNotNull(), is_broken).otherwise(False)
     return (
-        with_column_once(rows, "_parsed", _parse(source, types))
+        with_column_once(rows, "_parsed", _parse(message, types))
+        .transform(with_column_once, "_parsed", _with_numbers_as_sent(parsed, message, types))
         .withColumn("malformed", malformed)
         .select(
             *rows.columns,

@@ -30,7 +30,7 @@ def hash_text_features(
 def _join_dot_product(rows: DataFrame, bundle: Bundle, text: str, name: str) -> DataFrame:
     """Add a text's vector times weights that are too many to broadcast."""
     if rows.isStreaming:
-        raise ValueError(f"bundle {bundle.model_version} is too large to score ahead of state")
+        raise ValueError(f"bundle {bundle.model_version} is joined, so score it batch by batch")
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id())).rows
     features = numbered.select("_row", F.inline(hashed_features(F.col(text), bundle.space)))
     products = (
@@ -115,13 +115,6 @@ def predict_with_each(rows: DataFrame, bundles: Sequence[Bundle], text: str = "t
     return _decide_by_bundle(margins, bundles)
 
 
-def predict_with_chosen(rows: DataFrame, bundles: Sequence[Bundle], position: Column) -> DataFrame:
-    """Like ``predict``, with the bundle at each row's ``position``. Null chooses no model."""
-    chosen = with_margins(rows.withColumn("_bundle", position), bundles)
-    margins = chosen.withColumn("margin", F.get("margins", "_bundle")).drop("margins")
-    return _decide_by_bundle(margins, bundles)
-
-
 def score_texts(rows: DataFrame, bundle: Bundle, text: str = "text") -> DataFrame:
     """Add or replace the four prediction fields."""
     return predict(rows, bundle, text).drop("margin", "p_pos", "p_neg")

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,10 @@ class Materialized:
     n_rows: int
     path: str
 
+    def renamed(self, *names: str) -> "Materialized":
+        """The table's first columns under other names."""
+        return replace(self, rows=self.rows.select(self.rows.columns[: len(names)]).toDF(*names))
+
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:

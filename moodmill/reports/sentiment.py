@@ -7,7 +7,7 @@ from moodmill.functions.decisions import channel_or_default, has_label, is_faile
 from moodmill.functions.times import event_time, utc_day, utc_week
 from moodmill.plans.lookup import lookup
 from moodmill.plans.projection import with_column_once
-from moodmill.plans.workspace import run_folder
+from moodmill.plans.workspace import materialize, run_folder
 from moodmill.schemas import LABELS, NEGATIVE
 from moodmill.sources.tables import read_table, write_table
 
@@ -30,15 +30,24 @@ def sentiment_rollup(stored: DataFrame) -> DataFrame:
     """
     day = utc_day(F.coalesce(event_time(F.col("timestamp_utc")), "stored_at"))
     scored = ~is_failed()
+    counts = {
+        "n_rows": F.count("*"),
+        "n_failed": F.count_if(is_failed()),
+        **{f"n_{label}": F.count_if(scored & has_label(label)) for label in LABELS},
+    }
+    score = F.when(scored, F.col("sentiment_score"))
     summary = (
-        stored.withColumns({"review_day": day, "channel": channel_or_default()})
+        stored.groupBy(day.alias("review_day"), channel_or_default(), "customer_id")
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.sum(score).alias("score_sum"),
+            F.count(score).alias("n_scores"),
+        )
         .cube("review_day", "channel")
         .agg(
             F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
-            F.count("*").alias("n_rows"),
-            F.count_if(is_failed()).alias("n_failed"),
-            *(F.count_if(scored & has_label(label)).alias(f"n_{label}") for label in LABELS),
-            F.avg(F.when(scored, F.col("sentiment_score"))).alias("mean_score"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.try_divide(F.sum("score_sum"), F.sum("n_scores")).alias("mean_score"),
             F.count_distinct("customer_id").alias("n_customers"),
         )
     )
@@ -76,14 +85,15 @@ def sentiment_by_metadata(stored: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("meta_value"))
     )
-    n_negative = F.count_if(has_label(NEGATIVE))
-    per_value = entries.groupBy("meta_key", "meta_value").agg(
+    counted = entries.groupBy("meta_key", "meta_value").agg(
         F.count("*").alias("n_rows"),
-        n_negative.alias("n_negative"),
+        F.count_if(has_label(NEGATIVE)).alias("n_negative"),
         F.avg("sentiment_score").alias("mean_score"),
     )
+    per_value = materialize(counted).rows
     # Not a window: a key such as an order number has as many values as there are reviews.
-    per_key = entries.groupBy("meta_key").agg((n_negative / F.count("*")).alias("key_share"))
+    key_share = (F.sum("n_negative") / F.sum("n_rows")).alias("key_share")
+    per_key = per_value.groupBy("meta_key").agg(key_share)
     lift = F.try_divide(F.col("n_negative") / F.col("n_rows"), F.col("key_share"))
     compared = lookup(per_value, per_key, ["meta_key"])
     return compared.withColumn("negative_lift", lift).drop("key_share")

@@ -1,138 +1,122 @@
 """What customers complain about: negative reviews grouped into themes.
 
-1. Subject words are told from filler by burstiness (Church and Gale, 1995): a review that names
-   its subject once tends to name it again. That needs no stop list and works in any language.
-2. One pass gives the correlations of those words across reviews, a matrix of bounded size in which
-   average linkage finds the themes, and their number.
+1. Two words are tied if they stand near each other more often than chance would have it, and in
+   both orders. Filler goes with everything alike, and the words of a stock phrase keep one order,
+   so only words of one subject are tied. That needs no stop list and works in any language.
+2. Label propagation over the ties (Raghavan et al., 2007) finds the themes, and their number.
 3. Every review goes to the theme that its words speak for most.
+
+Every word of every complaint takes part, and the vocabulary never leaves the cluster.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.decisions import has_label
-from moodmill.functions.hashing import FeatureSpace, hashed_tokens
-from moodmill.plans.projection import literal_table, with_column_once
+from moodmill.functions.text import tokens
+from moodmill.plans.lookup import lookup
+from moodmill.plans.ranking import first_per_key, top_per_group
+from moodmill.plans.running import sum_before, with_running_totals
 from moodmill.plans.workspace import Materialized, materialize
 from moodmill.schemas import NEGATIVE
 from moodmill.sources.tables import read_table
 
-MAX_SUBJECT_WORDS = 300
-MIN_WORD_LENGTH = 3
-MIN_REPEATING_TEXTS = 3
-MIN_BURSTINESS = 2.0
-MIN_CORRELATION = 0.02
-MIN_SHARE = 0.005
+# A word is near this many of the distinct words that follow its first use in a text.
+NEAR_WORDS = 12
+MIN_LIFT = 1.5
 SHOWN_WORDS = 8
 
 
-def _distinct_complaints(stored: DataFrame) -> Materialized:
+def _distinct_complaints(stored: DataFrame) -> DataFrame:
     """Each negative text once, so that a flood of copies cannot pass for a theme."""
     texts = stored.where(has_label(NEGATIVE)).groupBy("text").agg(F.count("*").alias("n_copies"))
-    counted = with_column_once(texts, "counted", hashed_tokens(F.col("text"), FeatureSpace()))
-    return materialize(
-        counted.select(
-            F.md5(F.to_json(F.struct("text"))).alias("text_id"),
-            "n_copies",
-            F.col("counted.token").alias("words"),
-            F.col("counted.n_occurrences").alias("counts"),
+    words = F.array_distinct(tokens(F.col("text"))).alias("words")
+    text_id = F.monotonically_increasing_id().alias("text_id")
+    return materialize(texts.select(text_id, "n_copies", words)).rows
+
+
+def _ties(complaints: DataFrame) -> DataFrame:
+    """``word``, ``other`` and the ``strength`` of their tie, in both directions."""
+    word, other, place = F.col("word"), F.col("other"), F.col("place")
+    placed = complaints.select("words", F.posexplode("words").alias("place", "word"))
+    n_near = sum(F.least(n, F.lit(NEAR_WORDS)) for n in (place, F.size("words") - 1 - place))
+    contacts = materialize(placed.groupBy("word").agg(F.sum(n_near).cast("double").alias("n_near")))
+    near = placed.select("word", F.explode(F.slice("words", place + 2, NEAR_WORDS)).alias("other"))
+    n_both_ways = 2 * F.least(F.count_if(word < other), F.count_if(word > other))
+    pairs = materialize(
+        near.groupBy(F.least(word, other).alias("first"), F.greatest(word, other).alias("second"))
+        .agg(n_both_ways.alias("n"))
+        .where(F.col("n") > 0)
+    ).rows
+    for end in ("first", "second"):
+        pairs = lookup(pairs, contacts.renamed(end, f"{end}_near"), [end])
+
+    n, product = F.col("n"), F.col("first_near") * F.col("second_near")
+    n_contacts = contacts.rows.agg(F.sum("n_near")).first()[0] or 1
+    expected = product / n_contacts
+    # A Poisson likelihood ratio, held against the number of chances that a fluke has.
+    is_significant = n * F.log(n / expected) - (n - expected) > math.log(n_contacts)
+    strength = ((n - expected) / F.sqrt(product)).cast("decimal(18, 12)").alias("strength")
+    tied = pairs.where((n >= MIN_LIFT * expected) & is_significant)
+    both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("word", "other")
+    return materialize(tied.select(both_ways, strength)).rows
+
+
+def _theme_words(ties: DataFrame) -> Materialized:
+    """Each tied word's ``theme``, and as its ``weight`` the strength of its ties into that theme.
+
+    Words take the theme that pulls them most, until no fewer of them move. A word's own vote
+    equals its strongest tie, so that two words do not swap themes for ever.
+    """
+    own_votes = ties.groupBy("word", F.col("word").alias("other")).agg(F.max("strength"))
+    votes = materialize(ties.union(own_votes)).rows
+    themes = materialize(ties.select("word", F.col("word").alias("theme")).distinct())
+    n_moved_before = math.inf
+    while True:
+        pulls = (
+            lookup(votes, themes.renamed("other", "theme"), ["other"])
+            .groupBy("word", "theme")
+            .agg(F.sum("strength").alias("weight"), F.expr("every(word != other)").alias("moves"))
         )
-    )
-
-
-def _subject_words(complaints: Materialized) -> list[str]:
-    """The commonest words that recur within a text much more often than chance would have it."""
-    length, count = F.col("length"), F.col("count")
-    occurrences = complaints.rows.withColumn(
-        "length", F.aggregate("counts", F.lit(0.0), lambda total, n: total + n)
-    ).select("length", F.inline(F.arrays_zip("words", "counts")).alias("word", "count"))
-    drawn_once = F.sum(count / length) / complaints.n_rows
-    repeats = F.try_divide(count * (count - 1), length * (length - 1))
-    drawn_twice = F.sum(repeats) / complaints.n_rows
-    subjects = (
-        occurrences.where(F.length("word") >= MIN_WORD_LENGTH)
-        .groupBy("word")
-        .agg(
-            F.count("*").alias("n_texts"),
-            F.count_if(count > 1).alias("n_repeating"),
-            (drawn_twice / drawn_once**2).alias("burstiness"),
-        )
-        .where(F.col("burstiness") >= MIN_BURSTINESS)
-        .where(F.col("n_repeating") >= MIN_REPEATING_TEXTS)
-        .where(F.col("n_texts") < complaints.n_rows)
-    )
-    return [row.word for row in subjects.orderBy(F.desc("n_texts"), "word").take(MAX_SUBJECT_WORDS)]
-
-
-def _link(correlations: np.ndarray) -> list[list[int]]:
-    """Merge groups of words for as long as two of them correlate enough on average."""
-    groups = [[word] for word in range(len(correlations))]
-    between = correlations.copy()
-    np.fill_diagonal(between, -np.inf)
-    while between.max() >= MIN_CORRELATION:
-        kept, absorbed = np.unravel_index(between.argmax(), between.shape)
-        sizes = len(groups[kept]), len(groups[absorbed])
-        between[kept] = between[:, kept] = np.average(between[[kept, absorbed]], 0, sizes)
-        between[absorbed] = between[:, absorbed] = -np.inf
-        groups[kept], groups[absorbed] = groups[kept] + groups[absorbed], []
-    return [group for group in groups if len(group) > 1]
-
-
-def _find_themes(complaints: Materialized) -> list[dict[str, float]]:
-    """Each theme's words, most typical first, with their mean correlation to the others."""
-    words = _subject_words(complaints)
-    if len(words) < 2:
-        return []
-    vectorizer = CountVectorizerModel.from_vocabulary(words, "words", "present", binary=True)
-    matrix = Correlation.corr(vectorizer.transform(complaints.rows), "present").first()[0].toArray()
-    themes = []
-    for group in _link(matrix):
-        typicality = (matrix[np.ix_(group, group)].sum(axis=1) - 1) / (len(group) - 1)
-        themes.append({words[group[i]]: float(typicality[i]) for i in np.argsort(-typicality)})
-    return themes
-
-
-def _theme_sizes(complaints: Materialized, themes: list[dict[str, float]]) -> DataFrame:
-    """The reviews of each theme under its ``typical_words``, which are null for no theme."""
-    members = literal_table(
-        complaints.rows.sparkSession,
-        [
-            (word, weight, ", ".join(list(theme)[:SHOWN_WORDS]))
-            for theme in themes
-            for word, weight in theme.items()
-        ],
-        "word string, weight double, theme string",
-    )
-    return (
-        complaints.rows.select("text_id", "n_copies", F.explode_outer("words").alias("word"))
-        .join(F.broadcast(members), "word", "left")
-        .groupBy("text_id", "n_copies", "theme")
-        .agg(F.sum(F.zeroifnull("weight")).alias("votes"))
-        .groupBy("text_id", "n_copies")
-        .agg(F.max_by("theme", F.struct("votes", "theme")).alias("typical_words"))
-        .groupBy("typical_words")
-        .agg(F.sum("n_copies").alias("n_reviews"))
-    )
+        themes = materialize(first_per_key(pulls, ["word"], [-F.col("weight"), "theme"]))
+        n_moved = themes.rows.where("moves").count()
+        if not 0 < n_moved < n_moved_before:
+            return themes
+        n_moved_before = n_moved
 
 
 def complaint_topics(stored: DataFrame) -> DataFrame:
     """One row per theme, numbered by size: its typical words, its reviews and their share of all.
 
-    Theme 0, which has no words, holds the reviews that match no theme or only a negligible one.
+    Theme 0, which has no words, holds the reviews that match no theme.
     """
     complaints = _distinct_complaints(stored)
-    sizes = _theme_sizes(complaints, _find_themes(complaints))
-    share = F.col("n_reviews") / complaints.rows.select(F.sum("n_copies")).scalar()
-    is_theme = F.isnotnull("typical_words")
-    by_size = Window.partitionBy(is_theme).orderBy(F.desc("n_reviews"), "typical_words")
-    return (
-        sizes.withColumn("share", share)
-        .groupBy(F.when(F.col("share") >= MIN_SHARE, F.col("typical_words")).alias("typical_words"))
-        .agg(F.sum("n_reviews").alias("n_reviews"), F.sum("share").alias("share"))
-        .select((F.row_number().over(by_size) * is_theme.cast("int")).alias("theme_no"), "*")
+    members = _theme_words(_ties(complaints))
+    used = complaints.select("text_id", "n_copies", F.explode_outer("words").alias("word"))
+    votes = (
+        lookup(used, members, ["word"], "left")
+        .groupBy("text_id", "n_copies", "theme")
+        .agg(F.sum(F.zeroifnull("weight")).alias("votes"))
+    )
+    chosen = first_per_key(votes, ["text_id"], [-F.col("votes"), "theme"])
+    sizes = chosen.groupBy("theme").agg(F.sum("n_copies").alias("n_reviews"))
+
+    shown = top_per_group(members.rows, ["theme"], [F.desc("weight"), "word"], SHOWN_WORDS, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    titles = shown.groupBy("theme").agg(F.array_join(in_order, ", ").alias("typical_words"))
+    listed = sizes.join(titles, "theme", "left").withColumns(
+        {"is_theme": F.isnotnull("theme"), "by_size": -F.col("n_reviews")}
+    )
+    numbered = with_running_totals(
+        listed, ["is_theme"], ["by_size", "typical_words"], n_larger=sum_before(F.lit(1))
+    )
+    return numbered.select(
+        (F.col("n_larger") + F.col("is_theme").cast("int")).cast("int").alias("theme_no"),
+        "typical_words",
+        "n_reviews",
+        (F.col("n_reviews") / complaints.select(F.sum("n_copies")).scalar()).alias("share"),
     )
 
 

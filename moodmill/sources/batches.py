@@ -1,9 +1,11 @@
 """Parquet tables that grow by whole batches, so that a replayed batch changes nothing."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.plans.projection import literal_table
@@ -26,14 +28,6 @@ class BatchTable:
         with files.committed_once(rows.sparkSession, f"{self.path}/{batch_name}") as draft:
             rows.write.parquet(draft)
 
-    def batch_names(self, spark: SparkSession) -> list[str]:
-        """The names of the batches written so far, in ascending order."""
-        return files.children(spark, self.path)
-
-    def size_in_bytes(self, spark: SparkSession, batch_names: Sequence[str]) -> int:
-        """The size of the named batches' files."""
-        return sum(files.size_in_bytes(spark, f"{self.path}/{name}") for name in batch_names)
-
     def read(self, spark: SparkSession, batch_names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches, or of all. A table that was never written is empty."""
         if batch_names is None:
@@ -45,70 +39,109 @@ class BatchTable:
         return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
 
+class _Part(NamedTuple):
+    """A folder of a ``MergedTable``, its size, and the range of its rows' sort key."""
+
+    name: str
+    n_bytes: int
+    lowest: int
+    highest: int
+
+
 @dataclass(frozen=True)
 class MergedTable:
-    """A table of upserts: batches hold changed rows, and ``merge`` reduces them to current ones.
+    """A table whose batches hold changes, which ``merge`` reduces to the current rows.
 
-    Writing a batch costs as much as the batch, not as much as the table. Every ``fold_every``
-    batches the changes are folded into a snapshot if they have grown to half the size of the last
-    one. That keeps reads close to the table's size, and a row is rewritten only a few times.
+    One small file names the live parts and the last batch, so nothing is ever listed and a batch
+    costs no more as the table ages. Beyond ``max_parts``, the newest parts are merged with the
+    older ones of similar size, so a row is rewritten only a logarithmic number of times.
+    ``sort_key`` is an integer SQL expression by which reads can skip parts, files and pages.
 
     Batch names must ascend, each batch must be merged in itself, and ``merge`` must accept its own
-    output. Only the newest snapshot and the changes after it are read; older ones may be expired.
+    output. Parts that are no longer live may be expired.
     """
 
     path: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame]
-    fold_every: int = 32
-
-    @property
-    def _changes(self) -> BatchTable:
-        return BatchTable(f"{self.path}/changes", self.schema)
-
-    @property
-    def _snapshots(self) -> BatchTable:
-        return BatchTable(f"{self.path}/snapshots", self.schema)
-
-    def _live_parts(
-        self, spark: SparkSession, before: str | None = None
-    ) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if any, and the batches that came after it."""
-
-        def names(table: BatchTable) -> list[str]:
-            return [name for name in table.batch_names(spark) if before is None or name < before]
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    sort_key: str | None = None
+    max_parts: int = 16
+
+    def _state(self, spark: SparkSession) -> tuple[str, list[_Part]]:
+        if not files.exists(spark, f"{self.path}/live.json"):
+            return "", []
+        state = json.loads(files.read_text(spark, f"{self.path}/live.json"))
+        return state["last_batch"], [_Part(**part) for part in state["parts"]]
+
+    def _commit(self, spark: SparkSession, last_batch: str, parts: list[_Part]) -> None:
+        state = {"last_batch": last_batch, "parts": [part._asdict() for part in parts]}
+        files.write_text(spark, f"{self.path}/live.json", json.dumps(state, indent=2))
+
+    def _write_part(self, rows: DataFrame) -> list[_Part]:
+        """The rows as one new part that is not yet live, or as none if there are no rows."""
+        name, seen, key = files.unique_name(), Observation(), F.expr(self.sort_key or "0")
+        watched = rows.observe(seen, F.min(key).alias("lowest"), F.max(key).alias("highest"))
+        watched.write.parquet(folder := f"{self.path}/parts/{name}")
+        if seen.get["lowest"] is None:
+            return []
+        return [_Part(name, files.size_in_bytes(rows.sparkSession, folder), **seen.get)]
+
+    def _scan(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
+        return BatchTable(f"{self.path}/parts", self.schema).read(spark, [p.name for p in parts])
+
+    def _compacted(self, spark: SparkSession, parts: list[_Part]) -> list[_Part]:
+        first = len(parts) - 2
+        while first and parts[first - 1].n_bytes <= 2 * sum(p.n_bytes for p in parts[first:]):
+            first -= 1
+        merged = self.merge(self._scan(spark, parts[first:]))
+        if self.sort_key:
+            key = F.expr(self.sort_key)
+            merged = merged.repartitionByRange(key, F.xxhash64("*")).sortWithinPartitions(key)
+        return parts[:first] + self._write_part(merged)
+
+    def has(self, spark: SparkSession, batch_name: str) -> bool:
+        """Whether the batch has been written."""
+        return batch_name <= self._state(spark)[0]
 
-        snapshot = names(self._snapshots)[-1:]
-        folded_through = max(snapshot, default="")
-        return snapshot, [name for name in names(self._changes) if name > folded_through]
+    def write(self, rows: DataFrame, batch_name: str) -> None:
+        """Add one batch of changes all at once, unless it has been written before."""
+        spark = rows.sparkSession
+        last_batch, parts = self._state(spark)
+        if batch_name > last_batch:
+            parts += self._write_part(rows)
+            is_crowded = len(parts) > self.max_parts
+            self._commit(spark, batch_name, self._compacted(spark, parts) if is_crowded else parts)
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first rows. A table that has been written to is left alone."""
-        if not any(self._live_parts(rows.sparkSession)):
-            self._changes.write(rows, _SEED_BATCH)
-
-    def write(self, rows: DataFrame, batch_name: str) -> None:
-        """Upsert one batch of changed rows."""
-        spark = rows.sparkSession
-        self._changes.write(rows, batch_name)
-        snapshot, changes = self._live_parts(spark)
-        if changes and len(changes) % self.fold_every == 0:
-            changed_bytes = self._changes.size_in_bytes(spark, changes)
-            if 2 * changed_bytes >= self._snapshots.size_in_bytes(spark, snapshot):
-                self._snapshots.write(self.read(spark), changes[-1])
+        self.write(rows, _SEED_BATCH)
 
-    def _versions(self, spark: SparkSession, snapshot: list[str], changes: list[str]) -> DataFrame:
-        return self._snapshots.read(spark, snapshot).union(self._changes.read(spark, changes))
+    def clear(self, spark: SparkSession) -> None:
+        """Make the table empty. Replays of its batches are still recognised."""
+        self._commit(spark, self._state(spark)[0], [])
 
-    def versions_before(self, spark: SparkSession, batch_name: str) -> DataFrame:
-        """The rows from before a batch, unmerged, for callers that need only some of the keys."""
-        return self._versions(spark, *self._live_parts(spark, batch_name))
+    def changes(self, spark: SparkSession, between: tuple[int, int] | None = None) -> DataFrame:
+        """The rows before merging, or only those whose sort key is in a closed range."""
+        parts = self._state(spark)[1]
+        if between is None:
+            return self._scan(spark, parts)
+        touched = [p for p in parts if p.highest >= between[0] and p.lowest <= between[1]]
+        return self._scan(spark, touched).where(F.expr(self.sort_key).between(*between))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
-        snapshot, changes = self._live_parts(spark)
-        rows = self._versions(spark, snapshot, changes)
-        return self.merge(rows).select(*rows.columns) if len(snapshot + changes) > 1 else rows
+        parts = self._state(spark)[1]
+        rows = self._scan(spark, parts)
+        return self.merge(rows).select(*rows.columns) if len(parts) > 1 else rows
+
+
+def summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge of a table whose other columns are all sums."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*(F.sum(n).alias(n) for n in rows.columns if n not in key))
+
+    return add_up
 
 
 class KeyedTable:

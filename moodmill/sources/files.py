@@ -1,5 +1,6 @@
 """Folder operations through Hadoop's file system, so that any path Spark can read works."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -7,7 +8,8 @@ from datetime import datetime, timezone
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -26,6 +28,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def source_file() -> Column:
+    """The plain path of the file that a scanned row comes from, spelled alike by all readers."""
+    address = F.regexp_replace("_metadata.file_path", "^file:/+", "file:/")
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take literally, even if it holds the characters of a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def smallest_split(spark: SparkSession) -> int:
+    """The size up to which the session never cuts a file into several splits."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -115,6 +134,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def copy_modification_time(spark: SparkSession, source: str, target: str) -> None:
+    """Make a file as old as another."""
+    file_system, location = _locate(spark, source)
+    modified = file_system.getFileStatus(location).getModificationTime()
+    file_system.setTimes(_locate(spark, target)[1], modified, -1)
+
+
 def _hidden_sibling(spark: SparkSession, path: str, purpose: str) -> str:
     """An unused path beside ``path`` that Spark's readers skip."""
     file_system, location = _locate(spark, path)

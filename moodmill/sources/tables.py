@@ -34,10 +34,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder. A missing table is an error."""
+    """One table of a data folder, which may be a store or an archive that a stream is filling.
+
+    A missing table is an error.
+    """
     path = table_path(data_dir, name)
     files.require(spark, path, "table")
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

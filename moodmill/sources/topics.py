@@ -5,10 +5,12 @@ which kind they read.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.schemas import RECORD_SCHEMA
@@ -26,6 +28,7 @@ EARLIEST, LATEST = "earliest", "latest"
 # A Kafka record's id holds its offset in the low bits and its partition above them.
 _OFFSET_BITS = 48
 _BATCH_RECORDS_PER_TASK = 500_000
+_SKIPPING, _SKIPPED = "skipping", "skipped"
 
 
 class Topic(ABC):
@@ -119,25 +122,49 @@ class _FileTopic(Topic):
     def stream_from_latest(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """A file stream cannot seek, so a run that reads nothing marks the backlog as done.
 
-        That run keeps no state, so only a query without state can continue from it.
+        That run is repeated until it has once finished. It keeps no state, so only a query without
+        state can continue from it.
         """
+        marker = f"{checkpoint}/backlog"
         if not files.children(spark, checkpoint):
+            files.write_text(spark, marker, _SKIPPING)
+        if files.exists(spark, marker) and files.read_text(spark, marker) == _SKIPPING:
             writer = self._arriving(spark, None).writeStream.foreachBatch(lambda rows, number: None)
             skipping = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
             skipping.awaitTermination()
+            files.write_text(spark, marker, _SKIPPED)
         return self.stream(spark)
 
 
+def _line_in_split(split: Column) -> Column:
+    """How many rows of a scan came before this one in its split. Streams have no row counter."""
+
+    @F.arrow_udf("bigint")
+    def line_number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_split, n_before = None, 0
+        for batch in batches:
+            splits, places = batch.to_numpy(), np.arange(len(batch))
+            is_first = np.append(splits[0] != last_split, splits[1:] != splits[:-1])
+            numbers = places - np.maximum.accumulate(np.where(is_first, places, -n_before))
+            last_split, n_before = splits[-1], numbers[-1] + 1
+            yield pa.array(numbers)
+
+    # Marked so that no filter is moved ahead of the count.
+    return line_number.asNondeterministic()(split)
+
+
 class FolderTopic(_FileTopic):
     """A folder of JSON lines that stands in for a topic. A replayed batch is published once.
 
-    Lines have no offsets, so a record gets a random id and its file's time whenever it is read.
+    Lines have no offsets. A record gets its file's time, and an id made from its file and place,
+    which is the same on a replay as long as Spark splits the file as before.
     """
 
     @staticmethod
     def _as_records(lines: DataFrame) -> DataFrame:
+        split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
         return lines.select(
-            F.shiftrightunsigned(F.xxhash64(F.uuid()), 1).alias("record_id"),
+            F.shiftrightunsigned(F.xxhash64(split, _line_in_split(split)), 1).alias("record_id"),
             F.lit(None).cast("int").alias("topic_shard"),
             F.lit(None).cast("bigint").alias("topic_offset"),
             F.col("_metadata.file_modification_time").alias("appended_at"),

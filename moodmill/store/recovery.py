@@ -19,7 +19,7 @@ from moodmill.operators.messages import (
     scan_event_log,
 )
 from moodmill.operators.scoring import apply_error_fallback, enrich_events
-from moodmill.plans.lookup import can_broadcast
+from moodmill.plans.lookup import can_broadcast, lookup
 from moodmill.plans.ranking import first_per_key
 from moodmill.plans.workspace import Materialized, RowCounter, materialize, run_folder
 from moodmill.schemas import EVENT_FIELDS, EVENT_TYPES, PREDICTION_FIELDS, PREDICTION_TYPES
@@ -78,15 +78,11 @@ def backfill_missing_events(records: DataFrame, store: Store, bundle: Bundle) ->
     return Backfill(missing, n_missing, n_without_id)
 
 
-def rescore_failed_reviews(spark: SparkSession, store: ParquetStore, bundle: Bundle) -> int:
+def rescore_failed_reviews(spark: SparkSession, store: Store, bundle: Bundle) -> int:
     """Replace the fallback of every failed row by a real prediction, and return their number."""
-    failed = store.read(spark).where(is_failed()).select("store_id", "text")
-    if failed.isEmpty():
-        return 0
-    counter = RowCounter(enrich_events(failed, bundle).where(~is_failed()))
-    store.repair(counter.rows, files.unique_name())
-    logger.info("repaired %d failed predictions", counter.total)
-    return counter.total
+    n_rescored = store.repair(spark, lambda failed: enrich_events(failed, bundle))
+    logger.info("scored %d failed predictions again", n_rescored)
+    return n_rescored
 
 
 def republish_stored_reviews(stored: DataFrame, topic: Topic) -> int:
@@ -120,9 +116,11 @@ def backfill_missing_events_query(spark: SparkSession, data_dir: str) -> DataFra
 def rescore_failed_reviews_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the store after its failed rows were scored again."""
     bundle, store = read_bundle(spark, data_dir), _copy_of_store(spark, data_dir)
+    had_failed = store.read(spark).where(is_failed())
+    marks = materialize(had_failed.select("store_id", F.lit(True).alias("mark")))
     rescore_failed_reviews(spark, store, bundle)
-    repaired = store.apply_repairs(store.as_inserted(spark))
-    rescored = F.col("repaired").alias("rescored")
+    repaired = lookup(store.read(spark), marks, ["store_id"], "left")
+    rescored = F.isnotnull("mark").alias("rescored")
     return repaired.select("store_id", "event_id", *PREDICTION_FIELDS, rescored)
 
 

@@ -11,7 +11,7 @@ from moodmill.operators.messages import decode_events
 from moodmill.operators.scoring import enrich_events
 from moodmill.plans.projection import with_column_once
 from moodmill.schemas import NEGATIVE
-from moodmill.sources.batches import KeyedTable, MergedTable
+from moodmill.sources.batches import MergedTable
 from moodmill.streaming.replay import replay_raw_topic
 from moodmill.streaming.runner import Batch, StreamRun
 
@@ -19,6 +19,7 @@ SESSION_GAP_MICROS = 30 * MINUTE_MICROS
 MOOD_HALF_LIFE_MICROS = 168 * HOUR_MICROS
 # About ten years: as many doublings as a sum of doubles can take with room to spare.
 _HALF_LIVES_PER_ERA = 512
+_MESSAGE_TYPE = "struct<at: bigint, record_id: bigint, sentiment_label: string>"
 
 
 def _unite_sessions(parts: DataFrame) -> DataFrame:
@@ -40,8 +41,10 @@ def _unite_sessions(parts: DataFrame) -> DataFrame:
 
 
 def _session_table(path: str) -> MergedTable:
-    message = "struct<at: bigint, record_id: bigint, sentiment_label: string>"
-    schema = f"customer_id string, first {message}, last {message}, n_events long, n_negative long"
+    schema = (
+        f"customer_id string, first {_MESSAGE_TYPE}, last {_MESSAGE_TYPE}, "
+        "n_events bigint, n_negative bigint"
+    )
     return MergedTable(path, schema, _unite_sessions)
 
 
@@ -91,12 +94,17 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _mood_table(path: str) -> KeyedTable:
+def _add_up_moods(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_events", "weight", "negative_weight"))
+    return parts.groupBy("customer_id", "era").agg(F.max("latest").alias("latest"), *sums)
+
+
+def _mood_table(path: str) -> MergedTable:
     schema = (
-        "customer_id string, era bigint, n_events bigint, last_seen timestamp, "
-        "last_label string, negativity double, weight double"
+        f"customer_id string, era bigint, latest {_MESSAGE_TYPE}, "
+        "n_events bigint, weight double, negative_weight double"
     )
-    return KeyedTable(path, schema, ["customer_id", "era"])
+    return MergedTable(path, schema, _add_up_moods)
 
 
 def _growth(micros: Column) -> Column:
@@ -110,45 +118,36 @@ def start_customer_mood(
     """Keep each customer's mood in a table that ``read_moods`` shows.
 
     Instead of shrinking the weights of old messages, those of new ones grow (forward decay). The
-    state is then two plain sums, which are pre-aggregated before the shuffle and do not depend on
+    mood is then two plain sums, which are pre-aggregated before the shuffle and do not depend on
     the order of arrival. The growth starts again with every era, so it cannot overflow.
     """
     events = decode_events(records, ["customer_id", "text"]).dropna(subset=["customer_id", "text"])
-    era_micros = F.lit(_HALF_LIVES_PER_ERA * MOOD_HALF_LIFE_MICROS)
-
-    def into_era(instant: Column) -> Column:
-        return F.pmod(F.unix_micros(instant), era_micros)
-
-    arrival = F.col("appended_at")
-    weight = _growth(into_era(arrival))
-    latest = F.max(F.struct("appended_at", "record_id", "sentiment_label"))
-    moods = (
-        enrich_events(events, bundle)
-        .groupBy("customer_id", (F.unix_micros(arrival) - into_era(arrival)).alias("era"))
-        .agg(
-            F.count("*").alias("n_events"),
-            latest["appended_at"].alias("last_seen"),
-            latest["sentiment_label"].alias("last_label"),
-            (F.sum(weight * has_label(NEGATIVE).cast("int")) / F.sum(weight)).alias("negativity"),
-            (F.sum(weight) / _growth(into_era(latest["appended_at"]))).alias("weight"),
+    into_era = F.pmod("at", F.lit(_HALF_LIVES_PER_ERA * MOOD_HALF_LIFE_MICROS))
+
+    def add_moods(batch: Batch) -> None:
+        messages = enrich_events(batch.rows, bundle).select(
+            "customer_id",
+            (F.col("at") - into_era).alias("era"),
+            F.struct("at", "record_id", "sentiment_label").alias("latest"),
+            F.lit(1).alias("n_events"),
+            _growth(into_era).alias("weight"),
+            (_growth(into_era) * has_label(NEGATIVE).cast("int")).alias("negative_weight"),
         )
-    )
-    table = _mood_table(output)
-    return run.start(
-        moods, lambda batch: table.upsert(batch.rows, batch.name), "update", large_state=True
-    )
+        _mood_table(output).write(_add_up_moods(messages), batch.name)
+
+    arrival = F.unix_micros("appended_at").alias("at")
+    return run.start(events.select("record_id", "customer_id", "text", arrival), add_moods)
 
 
 def read_moods(spark: SparkSession, output: str) -> DataFrame:
     """Each customer's latest message and the faded share of their messages that were negative."""
-    seen = F.unix_micros("last_seen")
-    faded = F.col("weight") * _growth(seen - F.max(seen).over(Window.partitionBy("customer_id")))
-    eras = _mood_table(output).read(spark).withColumn("weight", faded)
+    fading = _growth(F.col("era") - F.max("era").over(Window.partitionBy("customer_id")))
+    eras = _mood_table(output).read(spark).withColumn("fading", fading)
     return eras.groupBy("customer_id").agg(
         F.sum("n_events").alias("n_events"),
-        F.max("last_seen").alias("last_seen"),
-        F.max_by("last_label", "last_seen").alias("last_label"),
-        (F.sum(F.col("negativity") * F.col("weight")) / F.sum("weight")).alias("negativity"),
+        F.timestamp_micros(F.max("latest")["at"]).alias("last_seen"),
+        F.max("latest")["sentiment_label"].alias("last_label"),
+        F.expr("sum(negative_weight * fading) / sum(weight * fading)").alias("negativity"),
     )
 
 

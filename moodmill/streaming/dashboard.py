@@ -1,10 +1,10 @@
 """Live tables of sentiment per channel: hourly counts, and alerts on unusually negative traffic.
 
-Both are stateful aggregations without a watermark, because a late event must still correct its
-hour. Their state has one row for each hour and channel, however heavy the traffic is.
+Each batch is scored, reduced to sums by hour and channel, and added to a table. A late event thus
+still corrects its hour, and there is neither stream state nor a bound on the model's size.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from moodmill.operators.messages import decode_events
 from moodmill.operators.scoring import enrich_events
 from moodmill.plans.projection import with_column_once
 from moodmill.schemas import NEGATIVE
-from moodmill.sources.batches import KeyedTable
+from moodmill.sources.batches import KeyedTable, MergedTable, summed_by
 from moodmill.streaming.replay import replay_raw_topic
 from moodmill.streaming.runner import Batch, StreamRun
 
@@ -23,53 +23,83 @@ ALERT_WINDOW, ALERT_SLIDE = "6 hours", "1 hour"
 ALERT_MIN_EVENTS = 20
 ALERT_NEGATIVE_PERCENT = 40
 
-_WINDOW_KEY = ["window_start", "channel"]
 
-
-def hourly_table(path: str) -> KeyedTable:
-    """The counts of each hour of event time and channel."""
+def _hour_sums(path: str) -> MergedTable:
     schema = (
         "hour_start timestamp, channel string, n_events bigint, "
-        "n_negative bigint, n_neutral bigint, n_positive bigint, mean_confidence double"
+        "n_negative bigint, n_neutral bigint, n_positive bigint, confidence_sum double"
     )
-    return KeyedTable(path, schema, ["hour_start", "channel"])
+    return MergedTable(path, schema, summed_by("hour_start", "channel"))
+
+
+def read_hours(spark: SparkSession, output: str) -> DataFrame:
+    """The counts and the mean confidence of each hour of event time and channel."""
+    sums = _hour_sums(output).read(spark)
+    mean = F.col("confidence_sum") / F.col("n_events")
+    return sums.withColumn("mean_confidence", mean).drop("confidence_sum")
 
 
 def start_hourly_sentiment(
     records: DataFrame, bundle: Bundle, output: str, run: StreamRun
 ) -> StreamingQuery:
-    """Keep ``hourly_table(output)`` up to date. Records without an event time are left out."""
+    """Keep what ``read_hours`` shows up to date. Records without an event time are left out."""
     events = decode_events(records, ["text", "channel", "timestamp_utc"])
     timed = with_column_once(events, "hour_start", utc_hour(event_time(F.col("timestamp_utc"))))
-    hours = (
-        enrich_events(timed.where(F.isnotnull("hour_start")), bundle)
-        .groupBy("hour_start", channel_or_default())
-        .agg(
-            F.count("*").alias("n_events"),
-            *label_counts(),
-            F.avg("confidence").alias("mean_confidence"),
+
+    def add_hours(batch: Batch) -> None:
+        sums = (
+            enrich_events(batch.rows, bundle)
+            .groupBy("hour_start", "channel")
+            .agg(
+                F.count("*").alias("n_events"),
+                *label_counts(),
+                F.sum("confidence").alias("confidence_sum"),
+            )
         )
-    )
-    table = hourly_table(output)
-    return run.start(hours, lambda batch: table.upsert(batch.rows, batch.name), "update")
+        _hour_sums(output).write(sums, batch.name)
+
+    usable = timed.where(F.isnotnull("hour_start"))
+    return run.start(usable.select("hour_start", channel_or_default(), "text"), add_hours)
+
+
+def _window_sums(output: str) -> MergedTable:
+    schema = "start_micros bigint, channel string, n_events bigint, n_negative bigint"
+    merge = summed_by("start_micros", "channel")
+    return MergedTable(f"{output}/windows", schema, merge, sort_key="start_micros")
 
 
-def _window_table(path: str) -> KeyedTable:
+def _alert_table(output: str) -> KeyedTable:
     schema = (
         "window_start timestamp, channel string, n_events bigint, "
         "n_negative bigint, negative_share double, is_alert boolean"
     )
-    return KeyedTable(path, schema, _WINDOW_KEY)
+    return KeyedTable(f"{output}/alerts", schema, ["window_start", "channel"])
+
+
+def _is_alert(n_events: Column, n_negative: Column) -> Column:
+    return (n_events >= ALERT_MIN_EVENTS) & (n_negative * 100 >= n_events * ALERT_NEGATIVE_PERCENT)
+
+
+def _judged(sums: DataFrame) -> DataFrame:
+    n_events, n_negative = F.col("n_events"), F.col("n_negative")
+    return sums.select(
+        F.timestamp_micros("start_micros").alias("window_start"),
+        "channel",
+        n_events,
+        n_negative,
+        (n_negative / n_events).alias("negative_share"),
+        _is_alert(n_events, n_negative).alias("is_alert"),
+    )
 
 
 def read_windows(spark: SparkSession, output: str) -> DataFrame:
     """The negative share of each sliding window of arrival time and channel."""
-    return _window_table(f"{output}/windows").read(spark)
+    return _judged(_window_sums(output).read(spark))
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     """One row for each window and channel that is alerting."""
-    return _window_table(f"{output}/alerts").read(spark).where("is_alert")
+    return _alert_table(output).read(spark).where("is_alert")
 
 
 def start_negative_alerts(
@@ -77,38 +107,38 @@ def start_negative_alerts(
 ) -> StreamingQuery:
     """Keep the two tables that ``read_windows`` and ``read_alerts`` show up to date.
 
-    An alert is withdrawn if later records of its window bring the share down again.
+    An alert is withdrawn if later records of its window bring the share down again. A batch reads
+    only the period of the windows that it adds to.
     """
     events = decode_events(records, ["text", "channel"]).where(F.isnotnull("text"))
-    n_events, n_negative = F.count("*"), F.count_if(has_label(NEGATIVE))
-    is_unusual = n_negative * 100 >= n_events * ALERT_NEGATIVE_PERCENT
-    window_start = F.window("appended_at", ALERT_WINDOW, ALERT_SLIDE)["start"]
-    windows = (
-        enrich_events(events, bundle)
-        .groupBy(window_start.alias("window_start"), channel_or_default())
-        .agg(
-            n_events.alias("n_events"),
-            n_negative.alias("n_negative"),
-            (n_negative / n_events).alias("negative_share"),
-            ((n_events >= ALERT_MIN_EVENTS) & is_unusual).alias("is_alert"),
-        )
-    )
+    windows, key = _window_sums(output), ["start_micros", "channel"]
 
     def update(batch: Batch) -> None:
-        with batch.cached():
-            _window_table(f"{output}/windows").upsert(batch.rows, batch.name)
-            standing = read_alerts(batch.rows.sparkSession, output)
-            withdrawn = batch.rows.where(~F.col("is_alert")).join(standing, _WINDOW_KEY, "semi")
-            changes = batch.rows.where("is_alert").union(withdrawn)
-            _window_table(f"{output}/alerts").upsert(changes, batch.name)
+        start = F.unix_micros(F.window("appended_at", ALERT_WINDOW, ALERT_SLIDE)["start"])
+        n_negative = F.count_if(has_label(NEGATIVE))
+        added = (
+            enrich_events(batch.rows, bundle)
+            .groupBy(start.alias("start_micros"), "channel")
+            .agg(F.count("*").alias("n_events"), n_negative.alias("n_negative"))
+        )
+        with batch.with_rows(added).cached():
+            period = tuple(added.agg(F.min("start_micros"), F.max("start_micros")).first())
+            if None in period:
+                return
+            windows.write(added, batch.name)
+            totals = windows.merge(windows.changes(added.sparkSession, period))
+            touched = totals.join(added.toDF(*key, "new_events", "new_negative"), key)
+            before = F.expr("n_events - new_events"), F.expr("n_negative - new_negative")
+            matters = _is_alert(*before) | _is_alert(F.col("n_events"), F.col("n_negative"))
+            _alert_table(output).upsert(_judged(touched.where(matters)), batch.name)
 
-    return run.start(windows, update, "update")
+    return run.start(events.select("appended_at", channel_or_default(), "text"), update)
 
 
 def stream_hourly_sentiment_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after streaming the whole raw topic."""
     folder = replay_raw_topic(spark, data_dir, start_hourly_sentiment)
-    return hourly_table(folder).read(spark)
+    return read_hours(spark, folder)
 
 
 def stream_negative_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from moodmill.operators.messages import decode_events
 from moodmill.plans.lookup import lookup
 from moodmill.plans.running import min_before, sum_before, with_running_totals
 from moodmill.plans.workspace import run_folder
-from moodmill.sources.batches import BatchTable, KeyedTable
+from moodmill.sources.batches import KeyedTable, MergedTable
 from moodmill.sources.topics import archived_topic
 from moodmill.streaming.runner import Batch, StreamRun
 
@@ -65,31 +65,21 @@ def _match_answers(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(saved_name: str, start: int, end: int) -> bool:
-    """Whether a saved batch, whose name ends in its first and last time, touches a period."""
-    first, last = map(int, saved_name.split("_")[-2:])
-    return first <= end and last >= start
-
-
-def _affected(history: BatchTable, batch: Batch, first: int, last: int) -> DataFrame:
+def _affected(history: MergedTable, batch: Batch, first: int, last: int) -> DataFrame:
     """Save a batch and return it with the earlier sightings that matter to its verdicts."""
-    spark, own_name = batch.rows.sparkSession, f"{batch.name}_{first}_{last}"
-    history.write(batch.rows, own_name)
-    new = history.read(spark, [own_name])
-    start, end = first - DEADLINE_MICROS, last + DEADLINE_MICROS
-    near = [n for n in history.batch_names(spark) if n != own_name and _overlaps(n, start, end)]
-    if not near:
-        return new
-    until = F.when(F.col("is_answer"), end).otherwise(last)
-    earlier = history.read(spark, near).where(F.col("at").between(start, until))
-    return new.unionByName(lookup(earlier, new.select("event_id").distinct(), ["event_id"]))
+    history.write(batch.rows, batch.name)
+    period = first - DEADLINE_MICROS, last + DEADLINE_MICROS
+    near = history.changes(batch.rows.sparkSession, period)
+    wanted = near.where(F.col("is_answer") | (F.col("at") <= last))
+    return lookup(wanted, batch.rows.select("event_id").distinct(), ["event_id"])
 
 
 def start_delivery_match(
     raw: DataFrame, enriched: DataFrame, output: str, run: StreamRun
 ) -> StreamingQuery:
     """Keep ``match_table(output)`` up to date, however the two streams interleave."""
-    history, matches = BatchTable(f"{output}/sightings", _SIGHTING_SCHEMA), match_table(output)
+    history = MergedTable(f"{output}/sightings", _SIGHTING_SCHEMA, sort_key="at")
+    matches = match_table(output)
 
     def update_matches(batch: Batch) -> None:
         with batch.cached():

@@ -1,13 +1,17 @@
 """A logistic sentiment model that learns from labelled lines as they arrive.
 
-Each batch is read once. Every task continues from the current model with AdaGrad over its own
-lines, and Spark averages the tasks' changes, weighted by the evidence that each had for a bucket.
+All that earlier batches taught is kept as each weight's value and precision (Chapelle and Li,
+2011). A new batch is hashed once, and the model moves to the minimum of its log loss plus the cost
+of leaving those values. Every round sums the exact gradient over all tasks, so the result does not
+depend on how the batch is partitioned.
 """
 
 import json
 import logging
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,85 +23,102 @@ from pyspark.sql.streaming import StreamingQuery
 from moodmill.functions.hashing import FeatureSpace, hashed_features
 from moodmill.models.bundle import Bundle, fitted_weights, load_bundle, save_bundle
 from moodmill.operators.corpus import is_positive
+from moodmill.plans.workspace import materialize
 from moodmill.sources import files
 from moodmill.streaming.runner import Batch, StreamRun
 
 logger = logging.getLogger(__name__)
 
-_LEARNING_RATE = 1.0
-# Keeps the first sighting of a rare word from moving its weight by a full step.
-_PRIOR_EVIDENCE = 0.1
-_LINES_PER_STEP = 32
+_PRIOR_PRECISION = 0.25
 # The intercept is learnt as one more feature, with a value like that of a token.
 _BIAS_VALUE = 0.2
+# A batch is learnt once a further step promises less than this share of what the first one did.
+_TOLERANCE = 2e-3
+_REMEMBERED_STEPS = 8
 _PROGRESS_FILE = "progress.json"
+_NEWEST_FILE = "_newest"
 
 
 @dataclass(frozen=True, eq=False)
 class _Learner:
-    """Dense weights and their sums of squared gradients. The last entry is the intercept's."""
+    """Dense weights and the curvature of all losses so far. The last entry is the intercept's."""
 
     weights: np.ndarray
     evidence: np.ndarray
     n_trained: int = 0
 
 
-def _step(weights: np.ndarray, evidence: np.ndarray, lines: pa.RecordBatch) -> None:
-    """One AdaGrad step on a few lines, in place."""
-    entries, count = lines["features"].flatten(), lines.num_rows
-    rows = np.append(pc.list_parent_indices(lines["features"]), np.arange(count))
-    buckets = np.append(entries.field("bucket_no"), np.full(count, len(weights) - 1))
-    values = np.append(entries.field("feature_value"), np.full(count, _BIAS_VALUE))
-    p_pos = np.exp(-np.logaddexp(0, -np.bincount(rows, values * weights[buckets])))
-    gradients = (p_pos - lines["target"].to_numpy())[rows] * values
-    np.add.at(evidence, buckets, gradients**2)
-    steps = _LEARNING_RATE * gradients / np.sqrt(evidence[buckets] + _PRIOR_EVIDENCE)
-    np.subtract.at(weights, buckets, steps)
+class _Loss(NamedTuple):
+    """A loss with its first and second derivatives by each weight."""
 
+    value: float
+    gradient: np.ndarray
+    curvature: np.ndarray
 
-def _learn(learner: _Learner, examples: DataFrame, space: FeatureSpace) -> _Learner:
-    """The learner after one pass over the examples."""
-    start = examples.sparkSession.sparkContext.broadcast((learner.weights, learner.evidence))
 
-    def learn_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, evidence = (array.copy() for array in start.value)
-        n_lines = 0
+def _log_loss(lines: DataFrame, weights: np.ndarray) -> _Loss:
+    """The summed log loss of hashed lines. At most one row for each bucket comes back."""
+    shared, size = lines.sparkSession.sparkContext.broadcast(weights), len(weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loss, gradient, curvature = sums = np.zeros((3, size))
         for batch in batches:
-            mixed = batch.take(np.random.default_rng(n_lines).permutation(batch.num_rows))
-            for first in range(0, mixed.num_rows, _LINES_PER_STEP):
-                _step(weights, evidence, mixed.slice(first, _LINES_PER_STEP))
-            n_lines += batch.num_rows
-        touched = np.union1d(np.flatnonzero(evidence != start.value[1]), len(weights) - 1)
-        yield pa.record_batch(
-            {
-                "bucket_no": touched,
-                "change": (weights - start.value[0])[touched],
-                "evidence": (evidence - start.value[1])[touched],
-                "n_lines": np.where(touched == len(weights) - 1, n_lines, 0),
-            }
-        )
-
-    features = examples.select(
-        is_positive().cast("double").alias("target"),
-        hashed_features(F.col("text"), space).alias("features"),
-    )
-    schema = "bucket_no bigint, change double, evidence double, n_lines bigint"
-    mean_change = F.try_divide(F.sum(F.col("change") * F.col("evidence")), F.sum("evidence"))
-    # At most one row for each bucket comes back.
-    learnt = (
-        features.mapInArrow(learn_partition, schema)
-        .groupBy("bucket_no")
-        .agg(F.zeroifnull(mean_change), F.sum("evidence"), F.sum("n_lines"))
-        .toArrow()
-    )
-    start.destroy()
-    buckets, changes, gained, n_lines = (column.to_numpy() for column in learnt.columns)
-    size = len(learner.weights)
-    return _Learner(
-        learner.weights + np.bincount(buckets, changes, size),
-        learner.evidence + np.bincount(buckets, gained, size),
-        learner.n_trained + int(n_lines.sum()),
-    )
+            entries, count = batch["features"].flatten(), batch.num_rows
+            rows = np.append(pc.list_parent_indices(batch["features"]), np.arange(count))
+            buckets = np.append(entries.field("bucket_no"), np.full(count, size - 1))
+            values = np.append(entries.field("feature_value"), np.full(count, _BIAS_VALUE))
+            margins = np.bincount(rows, values * shared.value[buckets])
+            targets, p_pos = batch["target"].to_numpy(), np.exp(-np.logaddexp(0, -margins))
+            loss[-1] += np.sum(np.logaddexp(0, margins) - targets * margins)
+            gradient += np.bincount(buckets, (p_pos - targets)[rows] * values, size)
+            curvature += np.bincount(buckets, (p_pos * (1 - p_pos))[rows] * values**2, size)
+        touched = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([touched, *sums[:, touched]], ["bucket_no", *_Loss._fields])
+
+    schema = "bucket_no bigint, value double, gradient double, curvature double"
+    summed = lines.mapInArrow(add_up, schema).groupBy("bucket_no").sum(*_Loss._fields).toArrow()
+    shared.destroy()
+    buckets, losses, *derivatives = (column.to_numpy() for column in summed.columns)
+    return _Loss(losses.sum(), *(np.bincount(buckets, each, size) for each in derivatives))
+
+
+def _descent(loss: _Loss, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The L-BFGS step, from the latest moves of the weights and the gradient's changes on them."""
+    direction, shares = -loss.gradient, []
+    for move, change in reversed(steps):
+        shares.append(move @ direction / (move @ change))
+        direction -= shares[-1] * change
+    direction /= loss.curvature
+    for move, change in steps:
+        direction += (shares.pop() - change @ direction / (move @ change)) * move
+    return direction
+
+
+def _learn(learner: _Learner, examples: DataFrame, space: FeatureSpace) -> _Learner:
+    """The learner after it has taken in the examples."""
+    target = is_positive().cast("double").alias("target")
+    features = hashed_features(F.col("text"), space).alias("features")
+    lines = materialize(examples.select(target, features))
+    precision = learner.evidence + _PRIOR_PRECISION
+
+    def objective(weights: np.ndarray) -> _Loss:
+        loss, shift = _log_loss(lines.rows, weights), weights - learner.weights
+        value = loss.value + precision @ shift**2 / 2
+        return _Loss(value, loss.gradient + precision * shift, loss.curvature + precision)
+
+    weights, steps = learner.weights, deque(maxlen=_REMEMBERED_STEPS)
+    current = objective(weights)
+    move = _descent(current, steps)
+    negligible = _TOLERANCE * (-current.gradient @ move)
+    while (promise := -current.gradient @ move) > max(negligible, 1e-9):
+        trial = objective(weights + move)
+        if current.value - trial.value < promise / 100:
+            move = move / 3
+            continue
+        steps.append((move, trial.gradient - current.gradient))
+        weights, current = weights + move, trial
+        move = _descent(current, steps)
+    return _Learner(weights, current.curvature - _PRIOR_PRECISION, learner.n_trained + lines.n_rows)
 
 
 def _dense(table: DataFrame, size: int) -> np.ndarray:
@@ -116,8 +137,9 @@ class OnlineModel:
     space: FeatureSpace = FeatureSpace()
 
     def _newest(self, spark: SparkSession) -> str | None:
-        editions = files.children(spark, self.path)
-        return f"{self.path}/{editions[-1]}" if editions else None
+        if not files.exists(spark, f"{self.path}/{_NEWEST_FILE}"):
+            return None
+        return f"{self.path}/{files.read_text(spark, f'{self.path}/{_NEWEST_FILE}')}"
 
     def bundle(self, spark: SparkSession) -> Bundle:
         """The newest edition. It is an error if no batch has been learnt yet."""
@@ -159,6 +181,7 @@ class OnlineModel:
             learner = _learn(self._restore(spark), batch.rows, self.space)
             self._save(spark, learner, edition)
             logger.info("batch %d: the model has seen %d lines", batch.number, learner.n_trained)
+        files.write_text(spark, f"{self.path}/{_NEWEST_FILE}", batch.name)
 
 
 def start_learning(examples: DataFrame, model: OnlineModel, run: StreamRun) -> StreamingQuery:

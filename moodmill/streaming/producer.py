@@ -9,7 +9,7 @@ from moodmill.operators.events import reviews_to_events
 from moodmill.operators.messages import publish_raw_events
 from moodmill.plans.workspace import run_folder
 from moodmill.sources.batches import BatchTable
-from moodmill.sources.review_csv import RECORD_KEY, parse_csv_files
+from moodmill.sources.review_csv import RECORD_KEY, parse_csv_files, with_contents
 from moodmill.sources.tables import TABLE_SCHEMAS, spread_small_input, stream_parquet, table_path
 from moodmill.sources.topics import FolderTopic, Topic
 from moodmill.streaming.runner import Batch, StreamRun
@@ -46,7 +46,7 @@ def start_producer(
     ledger = file_ledger(ledger_path)
 
     def publish(batch: Batch) -> None:
-        parsed = batch.with_rows(parse_csv_files(batch.rows))
+        parsed = batch.with_rows(parse_csv_files(with_contents(batch.rows)))
         with parsed.cached():
             events = reviews_to_events(parsed.rows, RECORD_KEY, seed=batch.name)
             publish_raw_events(events, topic, batch.name)

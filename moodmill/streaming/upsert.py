@@ -1,15 +1,19 @@
 """A table with one current row per event, fed from the store once and from the stream after."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.models.bundle import Bundle, read_bundle
 from moodmill.operators.messages import decode_events
 from moodmill.operators.scoring import enrich_events
+from moodmill.plans.lookup import lookup
 from moodmill.plans.ranking import last_per_key
-from moodmill.plans.workspace import run_folder
+from moodmill.plans.workspace import materialize, run_folder
 from moodmill.schemas import ENRICHED_SCHEMA, EVENT_FIELDS, PREDICTION_FIELDS, RECORD_SCHEMA
+from moodmill.sources import files, rewrite
 from moodmill.sources.batches import BatchTable, MergedTable
 from moodmill.sources.tables import read_table
 from moodmill.sources.topics import archived_topic
@@ -17,11 +21,17 @@ from moodmill.streaming.runner import Batch, StreamRun
 
 FROM_STORE, FROM_STREAM = "store", "stream"
 
+_SCHEMA = f"origin string, origin_id bigint, updated_at timestamp, {ENRICHED_SCHEMA}"
+
+
+def _precedence(prefix: str = "") -> Column:
+    """Which version of an event wins. The order is total, so batch cuts cannot matter."""
+    is_streamed = (F.col(f"{prefix}origin") == FROM_STREAM).alias("is_streamed")
+    return F.struct(f"{prefix}updated_at", is_streamed, f"{prefix}origin_id")
+
 
 def _newest(versions: DataFrame) -> DataFrame:
-    """The winning version of each event. The order is total, so batch cuts cannot matter."""
-    order = ["updated_at", F.col("origin") == FROM_STREAM, "origin_id"]
-    return last_per_key(versions, ["event_id"], order)
+    return last_per_key(versions, ["event_id"], [_precedence()])
 
 
 def _versions(rows: DataFrame, origin: str, key: str, time: str, *fields: str) -> DataFrame:
@@ -34,10 +44,68 @@ def _versions(rows: DataFrame, origin: str, key: str, time: str, *fields: str) -
     )
 
 
-def current_reviews(output: str) -> MergedTable:
-    """The keyed table: each event's newest version, where it came from and when."""
-    schema = f"origin string, origin_id bigint, updated_at timestamp, {ENRICHED_SCHEMA}"
-    return MergedTable(f"{output}/current", schema, _newest)
+@dataclass(frozen=True)
+class CurrentReviews:
+    """Each event's newest version, where it came from and when.
+
+    ``table_path`` is a plain Parquet table with one row per event. A running stream adds its
+    batches to a log of changes, which ``read`` includes and ``fold`` moves into the table.
+    """
+
+    output: str
+
+    @property
+    def table_path(self) -> str:
+        """Where the plain table is."""
+        return f"{self.output}/current"
+
+    @property
+    def log(self) -> MergedTable:
+        """The newest streamed version of each event since the last fold."""
+        return MergedTable(f"{self.output}/_changes", _SCHEMA, _newest)
+
+    def _table(self, spark: SparkSession) -> DataFrame:
+        rewrite.require_settled(spark, self.table_path)
+        return spark.read.schema(_SCHEMA).parquet(self.table_path)
+
+    def seed(self, stored: DataFrame) -> None:
+        """Start the table from the rows of a store, unless it has been started."""
+        if not files.exists(stored.sparkSession, self.table_path):
+            versions = _versions(stored, FROM_STORE, "store_id", "stored_at", *PREDICTION_FIELDS)
+            with files.committed_once(stored.sparkSession, self.table_path) as draft:
+                _newest(versions).write.parquet(draft)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows, folded or not."""
+        changes, table = self.log.changes(spark), self._table(spark)
+        return table if changes.isEmpty() else _newest(table.union(changes)).select(table.columns)
+
+    def fold(self, spark: SparkSession) -> None:
+        """Rewrite the files that hold outdated rows, and add the new events.
+
+        The stream must not be running. An interrupted fold can simply be repeated.
+        """
+        rewrite.finish_pending(spark, self.table_path)
+        changes = materialize(self.log.read(spark).select("event_id", F.struct("*").alias("new")))
+        if not changes.n_rows:
+            return
+        is_outdated = F.coalesce(_precedence("new.") > _precedence(), F.lit(False))
+
+        def update(rows: DataFrame) -> DataFrame:
+            newest = {
+                name: F.when(is_outdated, F.col("new")[name]).otherwise(F.col(name))
+                for name in changes.rows.schema["new"].dataType.names
+            }
+            return lookup(rows, changes, ["event_id"], "left").withColumns(newest)
+
+        table = self._table(spark).withColumn("file", files.source_file())
+        met = lookup(table, changes, ["event_id"])
+        known = materialize(met.select("event_id", "file", is_outdated.alias("is_outdated"))).rows
+        outdated = known.where("is_outdated").select("file").distinct().collect()
+        rewrite.rewrite_files(spark, self.table_path, sorted(file for (file,) in outdated), update)
+        unknown = changes.rows.join(known, "event_id", "anti")
+        rewrite.append_files(unknown.select("new.*"), self.table_path)
+        self.log.clear(spark)
 
 
 def unkeyed_records(output: str) -> BatchTable:
@@ -48,14 +116,14 @@ def unkeyed_records(output: str) -> BatchTable:
 def start_upserts(
     records: DataFrame, stored: DataFrame, bundle: Bundle, output: str, run: StreamRun
 ) -> StreamingQuery:
-    """Start ``current_reviews(output)`` from the store, and upsert the enriched stream into it."""
-    table = current_reviews(output)
-    table.seed(_newest(_versions(stored, FROM_STORE, "store_id", "stored_at", *PREDICTION_FIELDS)))
+    """Start ``CurrentReviews(output)`` from the store, and upsert the enriched stream into it."""
+    table = CurrentReviews(output)
+    table.seed(stored)
 
     def upsert(batch: Batch) -> None:
         with batch.cached():
             newest = _newest(_versions(batch.rows, FROM_STREAM, "record_id", "appended_at"))
-            table.write(enrich_events(newest, bundle), batch.name)
+            table.log.write(enrich_events(newest, bundle), batch.name)
             unkeyed = batch.rows.where(F.isnull("event_id")).select(*records.columns)
             unkeyed_records(output).write(unkeyed, batch.name)
 
@@ -63,11 +131,19 @@ def start_upserts(
     return run.start(decode_events(records).withColumn("value", bytes_if_unkeyed), upsert)
 
 
+def upsert_enriched_reviews(
+    records: DataFrame, stored: DataFrame, bundle: Bundle, output: str, run: StreamRun
+) -> DataFrame:
+    """Upsert until the stream ends, fold its changes, and return the plain table."""
+    start_upserts(records, stored, bundle, output, run).awaitTermination()
+    CurrentReviews(output).fold(stored.sparkSession)
+    return CurrentReviews(output).read(stored.sparkSession)
+
+
 def upsert_enriched_reviews_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every event in the store or on the raw topic."""
     folder, bundle = run_folder(spark, "upsert"), read_bundle(spark, data_dir)
     records, run = archived_topic(data_dir).stream(spark), StreamRun(f"{folder}/progress")
     stored = read_table(spark, data_dir, "stored_reviews")
-    start_upserts(records, stored, bundle, folder, run).awaitTermination()
     shown = ["event_id", "origin", "updated_at", "customer_id", "text", *PREDICTION_FIELDS]
-    return current_reviews(folder).read(spark).select(*shown)
+    return upsert_enriched_reviews(records, stored, bundle, folder, run).select(*shown)

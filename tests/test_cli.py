@@ -1,11 +1,14 @@
 """The command line, from a corpus file to a compacted store."""
 
+import json
+
 import pytest
 
 from moodmill import cli
+from moodmill.models.bundle import load_bundle
 from moodmill.sources.stores import MongoStore, ParquetStore
 from moodmill.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic
-from moodmill.streaming.dashboard import hourly_table
+from moodmill.streaming.dashboard import read_hours
 from tests.comparison import rows_of
 
 
@@ -27,7 +30,9 @@ def test_addresses():
 def test_from_a_corpus_file_to_a_compacted_store(spark, tmp_path, run):
     lines = "__label__2 works well\n__label__1 broke early\njunk\n"
     (tmp_path / "corpus.txt").write_text(lines * 20)
-    run("train ~/corpus.txt ~/model --version mine")
+    run("train ~/corpus.txt ~/model --version mine --pos-threshold 0.7 --neg-threshold 0.2")
+    trained = load_bundle(spark, f"{tmp_path}/model")
+    assert (trained.pos_threshold, trained.neg_threshold) == (0.7, 0.2)
     run("prepare ~/corpus.txt ~/sample --size 30")
     run("produce ~/sample ~/raw")
     enrich = "enrich ~/raw ~/store ~/enriched --bundle ~/model --checkpoint ~/progress --drain"
@@ -58,16 +63,46 @@ def test_commands_that_follow_a_folder_or_a_store(spark, tmp_path, run):
         (tmp_path / name).mkdir()
         (tmp_path / name / "first").write_text(content)
     run("learn ~/corpus ~/editions --checkpoint ~/learnt --drain")
-    (model,) = (tmp_path / "editions").iterdir()
+    (model,) = (tmp_path / "editions").glob("[0-9]*")
     run("watch ~/csv ~/raw ~/ledger --checkpoint ~/watched --drain")
     run(f"live ~/raw ~/hours --table hourly --bundle {model} --checkpoint ~/counted --drain")
-    assert rows_of(hourly_table(f"{tmp_path}/hours").read(spark), "n_positive") == [(1,)]
+    assert rows_of(read_hours(spark, f"{tmp_path}/hours"), "n_positive") == [(1,)]
     run(f"chain ~/corpus ~/chain --bundle {model}")
     run(f"repair ~/chain/store --bundle {model}")
     run(f"migrate ~/chain/store ~/migrated --bundle {model} --checkpoint ~/moved")
     assert ParquetStore(f"{tmp_path}/migrated").read(spark).count() == 2
 
 
+def test_reports_see_the_store_that_a_stream_filled_and_a_repair_mended(
+    spark, tmp_path, odd_dir, run
+):
+    store, model = "~/stored_reviews.parquet", f"--bundle {odd_dir} --bundle-version crowded"
+    unreachable = "--scorer-url http://nowhere:none --starting earliest --checkpoint ~/progress"
+    run(f"enrich {odd_dir}/reviews_raw.parquet {store} ~/out {unreachable} --drain")
+    run(f"report sentiment_rollup {store} --output ~/before")
+    run(f"repair {store} {model}")
+    run("query sentiment_rollup ~ --output ~/after")
+    totals = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("before", "after"))
+    counts = [rows_of(total.where("grain = 'total'"), "n_rows", "n_failed") for total in totals]
+    assert counts == [[(300, 300)], [(300, 0)]]
+
+
+def test_commands_for_churn_rollover_upserts_and_matches(spark, tmp_path, odd_dir, run):
+    raw, stored = f"{odd_dir}/reviews_raw.parquet", f"{odd_dir}/stored_reviews.parquet"
+    model = f"--bundle {odd_dir} --bundle-version crowded"
+    run(f"train-churn {stored} {odd_dir}/churn_labels.parquet ~/churn.json")
+    churn = "--churn-model ~/churn.json --churn-output ~/risks --starting earliest"
+    run(f"enrich {raw} ~/store ~/declared {model} {churn} --checkpoint ~/c1 --drain")
+    messages = rows_of(FolderTopic(f"{tmp_path}/declared").scan(spark), "value")
+    assert sum("churn_risk_label" in json.loads(value) for (value,) in messages) == 300
+    run(f"rollover {raw} ~/store ~/enriched {odd_dir} --checkpoint ~/c2 --drain")
+    assert ParquetStore(f"{tmp_path}/store").read(spark).count() == 600
+    run(f"match {raw} ~/enriched ~/matches --checkpoint ~/c3 --drain")
+    run(f"upsert {raw} ~/store ~/keyed {model} --checkpoint ~/c4 --drain")
+    current = rows_of(spark.read.parquet(f"{tmp_path}/keyed/current"), "event_id")
+    assert len(current) == len(set(current)) > 0
+
+
 def test_a_missing_bundle_stops_the_stream_before_it_subscribes(tmp_path, run):
     with pytest.raises(FileNotFoundError):
         run("enrich ~/raw ~/store ~/enriched --bundle ~/absent --checkpoint ~/progress")

@@ -93,6 +93,21 @@ def test_planted_themes_are_found_among_filler_and_copies(spark):
     assert_rows(found.select(words, "n_reviews", "share"), expected)
 
 
+def test_many_small_themes_whose_words_never_repeat_are_all_found(spark):
+    draw, subjects = random.Random(3), [[f"s{n}w{k}" for k in range(6)] for n in range(100)]
+    sizes = [(words, 80) for words in subjects] + [(["tv", "aerial", "remote"], 25)]
+    rows = [
+        ("the {} and the {} of my {} broke, case{}".format(*draw.sample(words, 3), n), "negative")
+        for words, size in sizes
+        for n in range(size)
+    ]
+    stored = literal_table(spark, rows, "text string, sentiment_label string")
+    found = themes.complaint_topics(stored)
+    words = F.sort_array(F.split("typical_words", ", "))
+    assert_rows(found.select(words, "n_reviews"), [(sorted(words), n) for words, n in sizes])
+    assert sorted(rows_of(found, "theme_no", "n_reviews"))[-2:] == [(100, 80), (101, 25)]
+
+
 def test_every_complaint_is_in_exactly_one_theme(spark, data_dir):
     sizes = rows_of(themes.complaint_topics_query(spark, data_dir), "n_reviews")
     statement = "SELECT count(*) FROM stored_reviews WHERE sentiment_label = 'negative'"

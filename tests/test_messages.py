@@ -21,6 +21,17 @@ def test_other_values_become_compact_json_text(spark):
     assert_rows(decode(spark, [message]), [("7", None, None, "[0.5]", None, entries, False)])
 
 
+def test_large_small_and_long_fractions_keep_their_spelling(spark):
+    long = "0.12345678901234567890123"
+    message = (
+        f'{{"event_id": 12345678.5, "customer_id": "1.5E7", "text": "a \\"1\\"", "channel": {long}, '
+        '"metadata": {"rate": -0.00001, "sizes": [2], "none": null}}'
+    )
+    entries = {"rate": "-0.00001", "sizes": "[2]", "none": None}
+    expected = ("12345678.5", "1.5E7", 'a "1"', long, None, entries, False)
+    assert_rows(decode(spark, [message]), [expected])
+
+
 def test_metadata_that_is_no_object_costs_no_other_field(spark):
     sent = [{"event_id": "e", "metadata": odd, "text": "t"} for odd in ("", "{}", 1, [{"text": 2}])]
     expected = [("e", None, "t", None, None, None, False)] * 4

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from moodmill.catalog import with_definitions
+from moodmill.functions.hashing import FeatureSpace
 from moodmill.models import calibration, churn, comparison, registry, training, tuning
 from moodmill.models.bundle import load_bundle
 from moodmill.operators.corpus import TEST, TRAIN, read_labelled_lines
@@ -87,6 +88,14 @@ def test_rare_words_do_not_stall_the_converged_fit(spark, sample_dir):
     assert fit.iterations < 100
 
 
+def test_a_fit_warns_only_if_it_ends_at_its_limit(spark, sample_dir, caplog):
+    lines = read_labelled_lines(spark, sample_dir, TRAIN).select("text", "label")
+    very_wide = training.TrainingSet.of(lines, FeatureSpace(1 << 30))
+    assert training.fit_bundle(very_wide, "v").iterations < 100 and "limit" not in caplog.text
+    training.fit_bundle(very_wide, "v", training.FitSettings(max_iterations=2))
+    assert "limit of iterations" in caplog.text
+
+
 def test_training_needs_both_labels_but_no_tokens(spark, tmp_path):
     wordless = examples(spark, "", None)
     assert training.train_sentiment_model(wordless, str(tmp_path)).weights.isEmpty()

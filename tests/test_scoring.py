@@ -4,6 +4,7 @@ import http.client
 import io
 import json
 import math
+import threading
 import time
 from dataclasses import replace
 
@@ -81,6 +82,14 @@ def test_exported_tables_give_the_bundles_back(spark, odd_dir, tmp_path):
     assert_rows(bundles.weights_table(spark, copies), weights)
 
 
+def test_a_new_export_leaves_bundles_in_use_readable(spark, bundle, tmp_path):
+    bundles.export_bundles(spark, [bundle], str(tmp_path))
+    in_use = bundles.read_bundle(spark, str(tmp_path))
+    bundles.export_bundles(spark, [], str(tmp_path))
+    assert bundles.read_bundles(spark, str(tmp_path)) == []
+    assert_rows(in_use.weights, rows_of(bundle.weights))
+
+
 def test_a_missing_bundle_is_an_error(spark, odd_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         bundles.load_bundle(spark, str(tmp_path))
@@ -112,8 +121,9 @@ def test_every_kind_of_scorer_failure_falls_back_and_is_reported(spark, tmp_path
     rows = [(number, f"e{number}", None, text) for number, text in enumerate(texts)]
     schema = "record_id bigint, event_id string, customer_id string, text string"
     events = literal_table(spark, rows, schema).coalesce(1)
-    answers = score_externally(events, CountingScorer, str(tmp_path), timeout=0.5)
-    expected = [(0, "positive", 1, 0.75, "call 1"), (6, "positive", 1, 0.75, "call 7")]
+    answers = score_externally(events, CountingScorer, str(tmp_path), timeout=0.5, connections=1)
+    # Only the connection that hung is replaced.
+    expected = [(0, "positive", 1, 0.75, "call 1"), (6, "positive", 1, 0.75, "call 4")]
     expected += [(number, *FALLBACK) for number in range(1, 6)]
     assert_rows(answers.select("record_id", *PREDICTION_FIELDS), expected)
     failures = spark.read.parquet(str(tmp_path / "failures"))
@@ -121,6 +131,48 @@ def test_every_kind_of_scorer_failure_falls_back_and_is_reported(spark, tmp_path
     assert sorted(reasons) == ["e1", "e2", "e3", "e4", "e5"] and "Timeout" in reasons["e2"]
 
 
+def numbered_events(spark, n_events):
+    ids = ["id record_id", "string(id) event_id", "string(null) customer_id", "'' text"]
+    return spark.range(n_events, numPartitions=1).selectExpr(*ids)
+
+
+def test_a_scorer_that_cannot_be_opened_is_tried_again_for_the_next_row(spark, tmp_path):
+    class Recovering:
+        troubles = ["refuse", "hang", None]
+
+        def __init__(self):
+            if (trouble := self.troubles.pop(0)) == "refuse":
+                raise ConnectionRefusedError
+            time.sleep(600 if trouble == "hang" else 0)
+
+        def predict(self, request, timeout):
+            return Reply(200, dict(zip(PREDICTION_FIELDS, ("positive", 1, 1, "up"), strict=True)))
+
+        def close(self):
+            raise OSError("closing fails too")
+
+    answers = score_externally(numbered_events(spark, 4), Recovering, str(tmp_path), 0.5, 1)
+    versions = answers.select("record_id", "model_version")
+    assert_rows(versions, enumerate(["error", "error", "up", "up"]))
+
+
+def test_the_calls_of_a_task_overlap(spark, tmp_path):
+    class Gathering:
+        """Answers only when four calls are waiting at once."""
+
+        shared = {}
+
+        def predict(self, request, timeout):
+            self.shared.setdefault("barrier", threading.Barrier(4)).wait(timeout)
+            return Reply(200, dict(zip(PREDICTION_FIELDS, ("positive", 1, 1, "up"), strict=True)))
+
+        def close(self):
+            self.shared.clear()
+
+    answers = score_externally(numbered_events(spark, 12), Gathering, str(tmp_path), connections=4)
+    assert rows_of(answers, "model_version") == [("up",)] * 12
+
+
 def test_the_http_scorer_keeps_its_connection_until_it_fails(monkeypatch):
     connections = []
 

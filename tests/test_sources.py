@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from moodmill.plans.projection import literal_table
-from moodmill.sources import csv_pieces, review_csv
-from moodmill.sources.batches import BatchTable, KeyedTable, MergedTable
+from moodmill.sources import csv_pieces, files, review_csv, rewrite
+from moodmill.sources.batches import BatchTable, KeyedTable, MergedTable, summed_by
 from moodmill.sources.corpus_files import scan_labeled_text, write_sample_csv
 from moodmill.sources.review_csv import RECORD_KEY, REVIEW_COLUMNS, scan_reviews_csv
 from moodmill.sources.stores import MongoStore
@@ -90,7 +90,6 @@ def test_outsized_contents_give_the_same_records(spark, odd_dir, monkeypatch):
 
 @pytest.fixture
 def tiny_csv_pieces(spark, monkeypatch):
-    monkeypatch.setattr(review_csv, "MAX_WHOLE_FILE_BYTES", 100)
     monkeypatch.setattr(csv_pieces, "LINES_PER_PIECE", 7)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     yield
@@ -121,6 +120,20 @@ def test_stray_quotes_do_not_shift_the_cuts(spark, tmp_path, tiny_csv_pieces):
     assert_rows(scan_reviews_csv(spark, str(tmp_path)).select("text"), expected)
 
 
+@pytest.mark.parametrize("opening", ["\n", "\ufeff", "\ufeff\r\n" + "\n" * 20])
+def test_the_same_bytes_give_the_same_records_at_any_size(spark, tmp_path, request, opening):
+    records = ["plain,web", '"two\r\nlines",app', "", '"' + "long\n" * 900 + '",fax', '"""",']
+    chosen = random.Random(6).choices(records, [50, 50, 20, 1, 20], k=800)
+    content = opening + "\r\n".join(['text,"channel"', *chosen, "last"])
+    (tmp_path / "reviews.csv").write_bytes(content.encode())
+    whole = literal_table(spark, [(1, content)], "file_id bigint, content string")
+    expected = rows_of(review_csv.parse_csv_files(whole), *REVIEW_COLUMNS)
+    assert len(expected) == len(list(filter(None, chosen))) + 1 and all(row[0] for row in expected)
+    assert_rows(scan_reviews_csv(spark, str(tmp_path)).select(*REVIEW_COLUMNS), expected)
+    request.getfixturevalue("tiny_csv_pieces")
+    assert_rows(scan_reviews_csv(spark, str(tmp_path)).select(*REVIEW_COLUMNS), expected)
+
+
 def test_a_batch_is_added_once_and_whole_or_not_at_all(spark, tmp_path):
     table = BatchTable(str(tmp_path / "table"), "id bigint")
     assert_rows(table.read(spark), [])
@@ -132,27 +145,52 @@ def test_a_batch_is_added_once_and_whole_or_not_at_all(spark, tmp_path):
     assert_rows(table.read(spark), [(0,), (1,)])
 
 
-def test_folding_changes_into_snapshots_keeps_the_content(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-    table = MergedTable(str(tmp_path), "id bigint, n bigint", add_up, fold_every=2)
+def test_merging_parts_keeps_the_content(spark, tmp_path):
+    table = MergedTable(str(tmp_path), "id bigint, n bigint", summed_by("id"), "id", max_parts=2)
     for number in (1, 2, 2, 3, 4, 5):
         table.write(spark.range(number).withColumn("n", F.lit(1).cast("bigint")), str(number))
     table.seed(spark.range(1).withColumn("n", F.col("id") + 100))
     assert_rows(table.read(spark), [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
-    assert_rows(add_up(table.versions_before(spark, "4")), [(0, 3), (1, 2), (2, 1)])
-    assert not any("changes/4" in path for path in table.read(spark).inputFiles())
+    assert_rows(table.merge(table.changes(spark, (3, 9))), [(3, 2), (4, 1)])
+    assert table.changes(spark, (5, 9)).inputFiles() == []
+    assert len({path.split("/")[-2] for path in table.read(spark).inputFiles()}) <= 2
 
 
-def test_small_changes_do_not_rewrite_a_large_snapshot(spark, tmp_path):
-    table = MergedTable(str(tmp_path), "id bigint", lambda rows: rows.distinct(), fold_every=1)
+def test_small_changes_do_not_rewrite_a_large_part(spark, tmp_path):
+    table = MergedTable(str(tmp_path), "id bigint", lambda rows: rows.distinct(), max_parts=2)
     table.write(spark.range(100_000), "1")
-    table.write(spark.range(-1, 1), "2")
-    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["1"]
+    large_part = set(table.read(spark).inputFiles())
+    for name in "234":
+        table.write(spark.range(-1, 1), name)
+    assert large_part < set(table.read(spark).inputFiles())
     assert table.read(spark).count() == 100_001
 
 
+def test_a_batch_asks_no_more_of_the_file_system_as_the_table_ages(spark, tmp_path, monkeypatch):
+    table, asked, locate = KeyedTable(str(tmp_path), "id bigint", ["id"]), [], files._locate
+    table.upsert(spark.range(1), "1")
+    monkeypatch.setattr(files, "_locate", lambda *given: asked.append(given[1]) or locate(*given))
+    table.upsert(spark.range(1), "2")
+    n_when_young = len(asked)
+    for number in range(10_000):
+        (tmp_path / "parts" / f"retired-{number}").mkdir()
+    table.upsert(spark.range(1), "3")
+    assert len(asked) == 2 * n_when_young and f"{tmp_path}/parts" not in asked
+
+
+def test_an_interrupted_rewrite_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "a [table] 100%")
+    spark.range(4, numPartitions=2).write.parquet(folder)
+    first = f"{files.qualified(spark, folder)}/{files.children(spark, folder)[0]}"
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(files, "rename", lambda *given, rename=files.rename: rename(*given) or 1 / 0)
+        rewrite.rewrite_files(spark, folder, [first], lambda rows: rows.withColumn("id", -rows.id))
+    with pytest.raises(RuntimeError, match="being rewritten"):
+        rewrite.require_settled(spark, folder)
+    rewrite.finish_pending(spark, folder)
+    assert_rows(spark.read.parquet(files.without_wildcards(folder)), [(0,), (-1,), (2,), (3,)])
+
+
 def test_the_latest_upsert_of_a_key_wins(spark, tmp_path):
     schema = "key string, n int"
     table = KeyedTable(str(tmp_path), schema, ["key"])
@@ -168,6 +206,7 @@ def test_a_folder_topic_tells_equal_messages_apart(spark, tmp_path):
         topic.publish(messages, batch_name)
     records = rows_of(topic.scan(spark), "record_id", "value")
     assert len(dict(records)) == 6 and {value for _, value in records} == {b"{}"}
+    assert_rows(topic.scan(spark).select("record_id", "value"), records)
 
 
 def test_kafka_options_and_record_layout(spark):
@@ -212,3 +251,22 @@ def test_connectors_get_keyless_messages_and_keyed_documents(spark, monkeypatch)
     (message_columns, kafka), (document_columns, mongo) = saved
     assert (message_columns, kafka["format"], kafka["topic"]) == (["value"], "kafka", "out")
     assert (document_columns[0], mongo["format"], mongo["mode"]) == ("_id", "mongodb", "append")
+
+
+def test_documents_of_other_writers_are_read_and_repaired(spark, monkeypatch):
+    object_id, saved = "67ce2b00" + "0" * 16, []
+
+    def load(reader, schema, **how):
+        documents = literal_table(spark, [(object_id, *[None] * 11, "error")], schema)
+        return documents.union(literal_table(spark, [("b:7", 7, *[None] * 10, "v1")], schema))
+
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda self, **how: saved.append((rows_of(self._df), how))
+    )
+    store = MongoStore("mongodb://db.example/", "shop", "reviews")
+    times = dict(rows_of(store.read(spark), "store_id", "stored_at"))
+    assert times.pop(7) is None and list(times.values()) == [datetime(2025, 3, 9, 23, 57, 52)]
+    assert store.repair(spark, lambda rows: rows.withColumn("model_version", F.lit("v2"))) == 1
+    ((updates, how),) = saved
+    assert (updates, how["operationType"]) == ([(f'{{"$oid": "{object_id}"}}', "v2")], "update")

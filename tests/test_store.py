@@ -52,11 +52,24 @@ def test_a_repair_touches_only_failed_predictions(spark, original, store, bundle
     n_failed = original.where("model_version = 'error'").count()
     assert recovery.rescore_failed_reviews(spark, store, bundle) == n_failed
     assert recovery.rescore_failed_reviews(spark, store, bundle) == 0
-    repaired = store.read(spark)
+    repaired = spark.read.parquet(store.path, recursiveFileLookup=True)
     assert repaired.where("model_version = 'error'").isEmpty()
     assert_rows(repaired.drop(*PREDICTION_FIELDS), rows_of(original.drop(*PREDICTION_FIELDS)))
 
 
+def test_a_repair_spares_sound_files_and_adds_nothing_to_a_migration(
+    spark, original, store, bundle, tmp_path
+):
+    store.insert(original.where("model_version <> 'error'"), "sound")
+    sound = {path: path.stat().st_ino for path in (tmp_path / "store/sound").iterdir()}
+    edition, run = str(tmp_path / "edition"), StreamRun(str(tmp_path / "progress"))
+    for _ in range(2):
+        migration.start_migration(spark, store, bundle, edition, run).awaitTermination()
+        recovery.rescore_failed_reviews(spark, store, bundle)
+    assert sound == {path: path.stat().st_ino for path in sound}
+    assert ParquetStore(edition).read(spark).count() == store.read(spark).count()
+
+
 def test_a_stopped_migration_redoes_no_finished_batch(spark, odd_dir, store, tmp_path, monkeypatch):
     edition, run = str(tmp_path / "edition"), StreamRun(str(tmp_path / "progress"))
     candidate = read_bundle(spark, odd_dir, CANDIDATE_VERSION)

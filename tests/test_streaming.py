@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from moodmill.catalog import stated_results
 from moodmill.models.bundle import export_bundles, read_bundle
@@ -34,7 +35,7 @@ from moodmill.streaming import (
     routing,
     upsert,
 )
-from moodmill.streaming.runner import StreamRun
+from moodmill.streaming.runner import Batch, StreamRun
 from tests.brute_force import auc_of
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.odd_tables import odd_rows, planted_corpus, write_rows
@@ -161,6 +162,29 @@ def test_starting_at_the_latest_position_skips_only_the_backlog(spark, rig, back
     assert_rows(received, [row[:1] for row in RAW[100:]])
 
 
+def test_an_interrupted_skip_delivers_no_backlog(spark, rig, monkeypatch):
+    rig.arrive(RAW[:50])
+    topic, start = ArchivedTopic(str(rig.inbox)), DataStreamWriter.foreachBatch
+    with monkeypatch.context() as crash, pytest.raises(StreamingQueryException):
+        crash.setattr(DataStreamWriter, "foreachBatch", lambda writer, _: start(writer, refuse))
+        read_event_stream(spark, topic, rig.run.checkpoint)
+    records = read_event_stream(spark, topic, rig.run.checkpoint)
+    rig.arrive(RAW[50:60])
+    enrichment.start_archiving(records, rig.output, rig.run).awaitTermination()
+    assert ArchivedTopic(rig.output).scan(spark).count() == 10
+
+
+def test_a_replay_from_a_folder_keeps_its_record_ids(spark, rig):
+    rig.topic.publish(spark.range(25_000, numPartitions=2).selectExpr("'{}' value"), "first")
+    attempts = []
+    for _ in range(2):
+        rig.run.start(
+            rig.topic.stream(spark), lambda batch: attempts.append(set(rows_of(batch.rows)))
+        ).awaitTermination()
+        rig.lose_last_commit()
+    assert attempts[0] == attempts[1] and len(attempts[0]) == 25_000
+
+
 def test_a_bundle_too_large_to_broadcast_is_joined_to_each_batch(spark, rig, odd_dir, monkeypatch):
     monkeypatch.setattr("moodmill.models.bundle.MAX_BROADCAST_WEIGHTS", 1)
     rig.arrive(RAW)
@@ -209,10 +233,8 @@ LIVE_TABLES = {
     "stream_route_events": (routing.start_routing, routing.read_routes),
     "stream_customer_sessions": (customers.start_customer_sessions, customers.read_sessions),
     "stream_customer_mood": (customers.start_customer_mood, customers.read_moods),
-    "stream_hourly_sentiment": (
-        dashboard.start_hourly_sentiment,
-        lambda spark, output: dashboard.hourly_table(output).read(spark),
-    ),
+    "stream_hourly_sentiment": (dashboard.start_hourly_sentiment, dashboard.read_hours),
+    "stream_negative_alerts": (dashboard.start_negative_alerts, dashboard.read_windows),
 }
 
 
@@ -223,6 +245,14 @@ def test_live_tables_do_not_depend_on_batch_cuts(spark, rig, bundle, odd_dir, na
     assert_matches_sql(read(spark, rig.output), STATEMENTS[name], odd_dir)
 
 
+@pytest.mark.parametrize("name", list(LIVE_TABLES)[2:])
+def test_live_tables_take_a_bundle_too_large_to_broadcast(spark, rig, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("moodmill.models.bundle.MAX_BROADCAST_WEIGHTS", 1)
+    (start, read), large = LIVE_TABLES[name], read_bundle(spark, odd_dir)
+    rig.feed(lambda: start(rig.records, large, rig.output, rig.run), [RAW[:100], RAW[100:]])
+    assert_matches_sql(read(spark, rig.output), STATEMENTS[name], odd_dir)
+
+
 def record(number, appended_at, **fields):
     return number, 0, number, appended_at, json.dumps(fields).encode()
 
@@ -250,9 +280,12 @@ def test_an_alert_is_raised_at_its_bounds_and_withdrawn_below_them(spark, rig, b
 def test_upserts_keep_the_newest_version_and_set_the_rest_aside(spark, rig, bundle, odd_dir):
     stored = read_table(spark, odd_dir, "stored_reviews")
     rig.feed(lambda: upsert.start_upserts(rig.records, stored, bundle, rig.output, rig.run))
-    current = upsert.current_reviews(rig.output).read(spark)
+    table = upsert.CurrentReviews(rig.output)
     shown = ["event_id", "origin", "updated_at", "customer_id", "text", *ENRICHED_FIELDS[6:]]
-    assert_matches_sql(current.select(*shown), STATEMENTS["upsert_enriched_reviews"], odd_dir)
+    statement = STATEMENTS["upsert_enriched_reviews"]
+    assert_matches_sql(table.read(spark).select(*shown), statement, odd_dir)
+    upsert.upsert_enriched_reviews(rig.records, stored, bundle, rig.output, rig.run)
+    assert_matches_sql(spark.read.parquet(table.table_path).select(*shown), statement, odd_dir)
     unkeyed = {row[0] for row in sql_rows(STATEMENTS["stream_enrich"], odd_dir) if row[1] is None}
     aside = upsert.unkeyed_records(rig.output).read(spark).select("record_id", "value")
     assert_rows(aside, [(row[0], row[4]) for row in RAW if row[0] in unkeyed])
@@ -282,7 +315,7 @@ def test_a_watched_folder_publishes_each_file_once(spark, rig):
 
     publish("a.csv", "text,channel\nsame,web\nsame,\n ,web\n")
     rig.lose_last_commit()
-    publish("b.csv", 'customer_id,text\n" ",other\n')
+    publish("b [2]+.csv", 'customer_id,text\n" ",other\n')
     published = messages_of(spark, rig.topic)
     assert sorted(message["text"] for message in published) == ["other", "same", "same"]
     assert len({message["event_id"] for message in published}) == 3
@@ -312,6 +345,16 @@ def test_online_learning_finds_planted_words(spark, tmp_path):
     assert sum(label == decision for label, decision in decided) >= 95
 
 
+def test_online_learning_does_not_depend_on_partitions(spark, tmp_path, sample_dir):
+    train, test = (read_labelled_lines(spark, sample_dir, part) for part in (TRAIN, TEST))
+    log_loss, losses = F.expr("avg(-ln(if(label = 'positive', p_pos, p_neg)))"), []
+    for n_partitions in (1, 64):
+        model = learning.OnlineModel(f"{tmp_path}/{n_partitions}")
+        model.learn(Batch(train.repartition(n_partitions), 0, "only"))
+        losses.append(predict(test, model.bundle(spark)).agg(log_loss).first()[0])
+    assert losses[0] == pytest.approx(losses[1], abs=1e-6) and losses[0] < 0.5
+
+
 def test_the_last_streamed_churn_risk_ranks_held_out_customers(spark, sample_dir):
     events = churn.stream_enrich_churn_query(spark, sample_dir)
     records = read_table(spark, sample_dir, "reviews_raw")
@@ -322,30 +365,40 @@ def test_the_last_streamed_churn_risk_ranks_held_out_customers(spark, sample_dir
     assert auc_of(rows_of(risks.join(outcomes, "customer_id"), "risk", "churned")) >= 0.68
 
 
-def test_churn_risk_follows_each_customers_history(spark, rig, bundle, odd_dir, tiny_slices):
-    unused = dict.fromkeys(["negative_share", "activity", "silence", "never_heard"], 0.0)
-    model = ChurnModel("c1", 0.0, {"mood": -1.0} | unused, medium_from=0.5, high_from=0.55)
+ARRIVALS = sorted(RAW, key=lambda row: (row[3], row[0]))
+BATCH_CUTS = {
+    "in order": [ARRIVALS[:120], ARRIVALS[120:]],
+    "reversed": [ARRIVALS[120:], ARRIVALS[:120]],
+    "by shard": [[row for row in RAW if row[1] % 3 == shard] for shard in range(3)],
+}
+
+
+def test_a_churn_model_with_features_that_a_stream_lacks_is_refused(rig, bundle):
+    nightly = ChurnModel("c1", 0.0, {"mood": -1.0, "silence": 1.0})
+    with pytest.raises(ValueError, match="silence"):
+        churn.start_churn_enrichment(rig.records, None, bundle, nightly, rig.output, rig.run)
+
+
+@pytest.mark.parametrize("cuts", BATCH_CUTS)
+def test_churn_risk_follows_each_customers_history(spark, rig, bundle, odd_dir, tiny_slices, cuts):
+    model = ChurnModel("c1", 0.0, {"mood": -1.0}, medium_from=0.5, high_from=0.55)
     past = read_table(spark, odd_dir, "stored_reviews")
-    sinks = {
-        "table": churn.declared_table_sink(rig.output),
-        "topic": churn.declared_topic_sink(rig.topic),
-    }
-    arrivals = sorted(RAW, key=lambda row: (row[3], row[0]))
+    start, sinks = churn.start_churn_enrichment, {"topic": churn.declared_topic_sink(rig.topic)}
     rig.feed(
-        lambda: churn.start_churn_enrichment(rig.records, past, bundle, model, sinks, rig.run),
-        [arrivals[:120], arrivals[120:]],
+        lambda: start(rig.records, past, bundle, model, rig.output, rig.run, sinks),
+        BATCH_CUTS[cuts],
     )
 
     earlier = "SELECT customer_id, list(sentiment_score * confidence) FROM stored_reviews"
     moods = dict(sql_rows(f"{earlier} WHERE model_version <> 'error' GROUP BY 1", odd_dir))
     enriched = {row[0]: row for row in sql_rows(STATEMENTS["stream_enrich"], odd_dir)}
     expected = []
-    for record_id, *_ in arrivals:
+    for record_id, *_ in ARRIVALS:
         _, _, customer, *_, score, confidence, version = enriched[record_id]
         history = [] if customer is None else moods.setdefault(customer, [])
         history.append(score * confidence)
         expected.append((record_id, sum(history) / (len(history) + 2), f"{version}|c1"))
-    found = churn.declared_events(rig.output).read(spark)
+    found = churn.read_declared_events(spark, rig.output)
     mood = F.log(1 / F.col("churn_risk_score") - 1)
     assert_rows(found.select("record_id", mood, "model_version"), expected)
     published = messages_of(spark, rig.topic)
