@@ -95,8 +95,8 @@ class MergedTable:
             first -= 1
         merged = self.merge(self._scan(spark, parts[first:]))
         if self.sort_key:
-            key = F.expr(self.sort_key)
-            merged = merged.repartitionByRange(key, F.xxhash64("*")).sortWithinPartitions(key)
+            key, tie = F.expr(self.sort_key), F.xxhash64(*merged.columns)
+            merged = merged.repartitionByRange(key, tie).sortWithinPartitions(key)
         return parts[:first] + self._write_part(merged)
 
     def has(self, spark: SparkSession, batch_name: str) -> bool:
