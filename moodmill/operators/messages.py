@@ -40,21 +40,25 @@ def _with_numbers_as_sent(parsed: Column, message: Column, types: dict[str, str]
     quoted = F.regexp_replace(message, _STRING_OR_NUMBER, '"$1$2"')
 
     def as_sent(value: Column, sent: Column) -> Column:
-        return F.when(value.rlike(_RESPELLED), sent).otherwise(value)
+        return F.coalesce(F.when(value.rlike(_RESPELLED), sent), value)
 
-    def mend(sent: Column) -> Column:
+    def mend(variant: Column) -> Column:
         mended = parsed
+        sent = {name: F.try_variant_get(variant, f"$.{name}", types[name]) for name in texts + maps}
         for name in texts:
             mended = mended.withField(name, as_sent(parsed[name], sent[name]))
         for name in maps:
-            entries = F.map_zip_with(parsed[name], sent[name], lambda _, a, b: as_sent(a, b))
+            entries = F.transform_values(parsed[name], lambda k, v: as_sent(v, sent[name][k]))
             mended = mended.withField(name, entries)
         return mended
 
-    values = [F.array(parsed[n]) for n in texts] + [F.map_values(parsed[n]) for n in maps]
-    present = F.flatten(F.array_compact(F.array(*values)))
-    mended = F.transform(F.array(_parse(quoted, types)), mend)[0]
-    return F.when(F.exists(present, lambda v: v.rlike(_RESPELLED)), mended).otherwise(parsed)
+    is_affected = F.lit(False)
+    for name in texts:
+        is_affected |= parsed[name].rlike(_RESPELLED)
+    for name in maps:
+        is_affected |= F.exists(F.map_values(parsed[name]), lambda v: v.rlike(_RESPELLED))
+    mended = F.transform(F.array(F.try_parse_json(quoted)), mend)[0]
+    return F.when(is_affected, mended).otherwise(parsed)
 
 
 def decode_json(rows: DataFrame, types: dict[str, str], source: str = "value") -> DataFrame:
