@@ -3,7 +3,8 @@
 1. Two words are tied if they stand near each other more often than chance would have it, and in
    both orders. Filler goes with everything alike, and the words of a stock phrase keep one order,
    so only words of one subject are tied. That needs no stop list and works in any language.
-2. Label propagation over the ties (Raghavan et al., 2007) finds the themes, and their number.
+2. Every word starts as a theme. A theme joins another if it is tied to it more strongly than within
+   itself, until none is. That finds the themes, and their number.
 3. Every review goes to the theme that its words speak for most.
 
 Every word of every complaint takes part, and the vocabulary never leaves the cluster.
@@ -64,27 +65,30 @@ def _ties(complaints: DataFrame) -> DataFrame:
     return materialize(tied.select(both_ways, strength)).rows
 
 
-def _theme_words(ties: DataFrame) -> Materialized:
-    """Each tied word's ``theme``, and as its ``weight`` the strength of its ties into that theme.
+def _mergers(between_themes: DataFrame) -> Materialized:
+    """The themes that join a ``target`` now: the one that pulls them most, if that stays put."""
+    theme, target, onward = F.col("theme"), F.col("target"), F.col("onward")
+    pulls = between_themes.groupBy("theme", "target").agg(F.sum("strength").alias("pull"))
+    # A tie within a theme is listed from both its ends, and any other from one.
+    pull = F.col("pull") * F.when(theme == target, 1).otherwise(2)
+    wishes = materialize(first_per_key(pulls, ["theme"], [-pull, "target"]))
+    chained = lookup(wishes.rows, wishes.renamed("target", "onward"), ["target"])
+    target_stays = (onward == target) | ((onward == theme) & (target < theme))
+    return materialize(chained.where((theme != target) & target_stays).select(theme, target))
 
-    Words take the theme that pulls them most, until no fewer of them move. A word's own vote
-    equals its strongest tie, so that two words do not swap themes for ever.
-    """
-    own_votes = ties.groupBy("word", F.col("word").alias("other")).agg(F.max("strength"))
-    votes = materialize(ties.union(own_votes)).rows
+
+def _theme_words(ties: DataFrame) -> Materialized:
+    """Each tied word's ``theme``, and as ``weight`` the strength of its ties into that theme."""
     themes = materialize(ties.select("word", F.col("word").alias("theme")).distinct())
-    n_moved_before = math.inf
     while True:
-        pulls = (
-            lookup(votes, themes.renamed("other", "theme"), ["other"])
-            .groupBy("word", "theme")
-            .agg(F.sum("strength").alias("weight"), F.expr("every(word != other)").alias("moves"))
-        )
-        themes = materialize(first_per_key(pulls, ["word"], [-F.col("weight"), "theme"]))
-        n_moved = themes.rows.where("moves").count()
-        if not 0 < n_moved < n_moved_before:
-            return themes
-        n_moved_before = n_moved
+        from_themes = lookup(ties, themes, ["word"])
+        between_themes = lookup(from_themes, themes.renamed("other", "target"), ["other"])
+        mergers = _mergers(between_themes)
+        if not mergers.n_rows:
+            inner = between_themes.where("theme = target").groupBy("word", "theme")
+            return materialize(inner.agg(F.sum("strength").alias("weight")))
+        moved = lookup(themes.rows, mergers, ["theme"], "left")
+        themes = materialize(moved.select("word", F.coalesce("target", "theme").alias("theme")))
 
 
 def complaint_topics(stored: DataFrame) -> DataFrame:
