@@ -7,7 +7,7 @@ from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 from urllib.parse import quote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +17,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _file_util(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+
+
 def unique_name() -> str:
     """A name that is never used twice and sorts after those made earlier."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -117,14 +121,27 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Write a small UTF-8 file. Readers see the old content or the new, never a part."""
-    file_system, location = _locate(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    _, draft = _locate(spark, _hidden_sibling(spark, path, "draft"))
-    with closing(file_system.create(draft)) as stream:
+    draft = _hidden_sibling(spark, path, "draft")
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location)) as stream:
         stream.write(content.encode())
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(file_system, draft, location, options)
+    publish_file(spark, draft, path)
+
+
+def publish_file(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished draft the content of the file at ``path``, which may exist."""
+    file_system, location = _locate(spark, path)
+    rename_option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    _file_util(spark).rename(file_system, _locate(spark, draft)[1], location, options)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file within its file system."""
+    file_system, location = _locate(spark, source)
+    _, copy = _locate(spark, target)
+    _file_util(spark).copy(file_system, location, file_system, copy, False, file_system.getConf())
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -1,12 +1,13 @@
-"""Changing some rows of a plain Parquet folder, by rewriting only the files that hold them.
+"""Changing some rows of a plain folder, by rewriting only the files that hold them.
 
-New files are prepared out of sight, and a journal lists the renames that put them in place, so an
-interrupted change is completed by the next one. A rewritten file keeps its name and its time, and a
-stream that follows the folder does not take it for new. The old files stay under ``_rewrites``.
+New contents are prepared out of sight, and a journal lists the files that they belong to, so an
+interrupted change is completed by the next one. A rewritten file keeps its name and its time: no
+path goes away, and a stream that follows the folder does not take the file for new.
 """
 
 import json
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,12 @@ def _pending(spark: SparkSession, folder: str) -> list[list[str]]:
     return json.loads(files.read_text(spark, _journal(folder)))
 
 
+def _checksums_of(path: str) -> str:
+    """The side file that Hadoop keeps on local disks, and that must change with the content."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/.{name}.crc"
+
+
 def require_settled(spark: SparkSession, folder: str) -> None:
     """Raise while files are being swapped, since a reader could then miss one."""
     if _pending(spark, folder):
@@ -36,11 +43,10 @@ def finish_pending(spark: SparkSession, folder: str) -> None:
     """Carry out whatever renames the journal still lists."""
     if not (moves := _pending(spark, folder)):
         return
-    for draft, target in moves:
-        if files.exists(spark, draft):
-            if files.exists(spark, target):
-                files.rename(spark, target, f"{draft}.replaced")
-            files.rename(spark, draft, target)
+    for move in moves:
+        for draft, target in (map(_checksums_of, move), move):
+            if files.exists(spark, draft):
+                files.publish_file(spark, draft, target)
     files.write_text(spark, _journal(folder), "[]")
 
 
@@ -53,23 +59,44 @@ def _new_drafts(spark: SparkSession, folder: str) -> str:
     return f"{files.qualified(spark, folder)}/_rewrites/{files.unique_name()}"
 
 
+def _only_file(spark: SparkSession, folder: str) -> str:
+    (name,) = files.children(spark, folder)
+    return f"{folder}/{name}"
+
+
 def rewrite_files(
-    spark: SparkSession, folder: str, paths: Sequence[str], change: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    folder: str,
+    paths: Sequence[str],
+    change: Callable[[DataFrame], DataFrame],
+    file_format: str = "parquet",
+    **write_options: str,
 ) -> None:
-    """Pass the rows of some files through ``change``, which keeps every row and every column."""
+    """Pass the rows of some files through ``change``, which keeps every column.
+
+    Each row stays in its file. A file whose rows are all dropped remains as an empty one.
+    """
     if not paths:
         return
-    rows = spark.read.parquet(*map(files.without_wildcards, paths), mergeSchema=True)
+    rows = spark.read.load(list(map(files.without_wildcards, paths)), file_format, mergeSchema=True)
     numbers = literal_table(spark, list(enumerate(paths)), "_file_no int, _file string")
     numbered = lookup(rows.withColumn("_file", files.source_file()), numbers, ["_file"])
     changed = change(numbered.drop("_file")).select(*rows.columns, "_file_no")
-    drafts, moves = _new_drafts(spark, folder), []
+    drafts = _new_drafts(spark, folder)
     by_file = changed.repartitionById(len(paths), "_file_no").write.partitionBy("_file_no")
-    by_file.option("maxRecordsPerFile", 0).parquet(drafts)
+    by_file.save(drafts, file_format, maxRecordsPerFile=0, **write_options)
+
+    @cache
+    def empty_file() -> str:
+        rows.limit(0).write.save(f"{drafts}/empty", file_format, **write_options)
+        return _only_file(spark, f"{drafts}/empty")
+
+    moves = []
     for number, path in enumerate(paths):
-        (name,) = files.children(spark, f"{drafts}/_file_no={number}")
-        moves.append((f"{drafts}/_file_no={number}/{name}", path))
-        files.copy_modification_time(spark, path, moves[-1][0])
+        if not files.exists(spark, own := f"{drafts}/_file_no={number}"):
+            files.copy_file(spark, empty_file(), f"{own}/empty")
+        files.copy_modification_time(spark, path, draft := _only_file(spark, own))
+        moves.append((draft, path))
     _swap_in(spark, folder, moves)
 
 

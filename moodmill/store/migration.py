@@ -8,9 +8,10 @@ from moodmill.models.bundle import CANDIDATE_VERSION, Bundle, read_bundle
 from moodmill.operators.scoring import enrich_events
 from moodmill.plans.workspace import run_folder
 from moodmill.schemas import STORE_SCHEMA
+from moodmill.sources import files
 from moodmill.sources.batches import BatchTable
-from moodmill.sources.stores import ParquetStore
-from moodmill.sources.tables import spread_small_input, stream_parquet, table_path
+from moodmill.sources.stores import FolderStore, ParquetStore, Store
+from moodmill.sources.tables import spread_small_input, table_path
 from moodmill.streaming.runner import Batch, StreamRun
 
 _KEPT_AS = {
@@ -25,9 +26,19 @@ def _edition(path: str) -> BatchTable:
     return BatchTable(path, f"{STORE_SCHEMA}, {old_prediction}")
 
 
+def _as_files(spark: SparkSession, store: Store, run: StreamRun) -> FolderStore:
+    """The store itself, or a copy of a database that lasts as long as the run's progress."""
+    if isinstance(store, FolderStore):
+        return store
+    snapshot = ParquetStore(f"{run.checkpoint}/snapshot")
+    if not files.children(spark, snapshot.path):
+        snapshot.insert(store.read(spark), files.unique_name())
+    return snapshot
+
+
 def start_migration(
     spark: SparkSession,
-    store: ParquetStore,
+    store: Store,
     bundle: Bundle,
     edition_path: str,
     run: StreamRun,
@@ -37,17 +48,16 @@ def start_migration(
 
     The store's files are taken in batches, so a migration that was stopped continues with the
     first unfinished one, and a later run adds only what was stored since. The new edition can be
-    opened as a ``ParquetStore``.
+    opened as a ``ParquetStore``. A database is migrated as it stood at the first start.
     """
-    edition = _edition(edition_path)
+    source, edition = _as_files(spark, store, run), _edition(edition_path)
 
     def rescore(batch: Batch) -> None:
-        current = store.apply_repairs(batch.rows).drop("repaired")
-        with_old = current.withColumns({old: F.col(name) for old, name in _KEPT_AS.items()})
+        with_old = batch.rows.withColumns({old: F.col(name) for old, name in _KEPT_AS.items()})
         edition.write(enrich_events(with_old, bundle), batch.name)
 
-    rows = stream_parquet(spark, store.path, STORE_SCHEMA, files_per_batch)
-    return run.start(spread_small_input(rows, store.path), rescore)
+    rows = source.stream(spark, files_per_batch)
+    return run.start(spread_small_input(rows, source.path), rescore)
 
 
 def label_movements(spark: SparkSession, edition_path: str) -> DataFrame:

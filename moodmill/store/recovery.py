@@ -24,7 +24,7 @@ from moodmill.plans.ranking import first_per_key
 from moodmill.plans.workspace import Materialized, RowCounter, materialize, run_folder
 from moodmill.schemas import EVENT_FIELDS, EVENT_TYPES, PREDICTION_FIELDS, PREDICTION_TYPES
 from moodmill.sources import files
-from moodmill.sources.stores import ParquetStore, Store, write_documents
+from moodmill.sources.stores import ParquetStore, Repair, Store, write_documents
 from moodmill.sources.tables import read_table, read_texts
 from moodmill.sources.topics import FolderTopic, Topic, archived_topic
 
@@ -78,11 +78,11 @@ def backfill_missing_events(records: DataFrame, store: Store, bundle: Bundle) ->
     return Backfill(missing, n_missing, n_without_id)
 
 
-def rescore_failed_reviews(spark: SparkSession, store: Store, bundle: Bundle) -> int:
-    """Replace the fallback of every failed row by a real prediction, and return their number."""
-    n_rescored = store.repair(spark, lambda failed: enrich_events(failed, bundle))
-    logger.info("scored %d failed predictions again", n_rescored)
-    return n_rescored
+def rescore_failed_reviews(spark: SparkSession, store: Store, bundle: Bundle) -> Repair:
+    """Replace the fallback of every failed row by a real prediction, in place."""
+    repair = store.repair(spark, lambda failed: enrich_events(failed, bundle))
+    logger.info("read %d stored reviews and updated %d failed ones", *repair)
+    return repair
 
 
 def republish_stored_reviews(stored: DataFrame, topic: Topic) -> int:

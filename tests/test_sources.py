@@ -14,8 +14,8 @@ from moodmill.plans.projection import literal_table
 from moodmill.sources import csv_pieces, files, review_csv, rewrite
 from moodmill.sources.batches import BatchTable, KeyedTable, MergedTable, summed_by
 from moodmill.sources.corpus_files import scan_labeled_text, write_sample_csv
+from moodmill.sources.documents import MongoStore
 from moodmill.sources.review_csv import RECORD_KEY, REVIEW_COLUMNS, scan_reviews_csv
-from moodmill.sources.stores import MongoStore
 from moodmill.sources.tables import write_table
 from moodmill.sources.topics import LATEST, FolderTopic, KafkaTopic, read_event_stream
 from tests.comparison import assert_rows, rows_of
@@ -183,7 +183,7 @@ def test_an_interrupted_rewrite_is_completed_by_the_next(spark, tmp_path, monkey
     spark.range(4, numPartitions=2).write.parquet(folder)
     first = f"{files.qualified(spark, folder)}/{files.children(spark, folder)[0]}"
     with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
-        crash.setattr(files, "rename", lambda *given, rename=files.rename: rename(*given) or 1 / 0)
+        crash.setattr(files, "publish_file", lambda *a, real=files.publish_file: real(*a) or 1 / 0)
         rewrite.rewrite_files(spark, folder, [first], lambda rows: rows.withColumn("id", -rows.id))
     with pytest.raises(RuntimeError, match="being rewritten"):
         rewrite.require_settled(spark, folder)
@@ -267,6 +267,6 @@ def test_documents_of_other_writers_are_read_and_repaired(spark, monkeypatch):
     store = MongoStore("mongodb://db.example/", "shop", "reviews")
     times = dict(rows_of(store.read(spark), "store_id", "stored_at"))
     assert times.pop(7) is None and list(times.values()) == [datetime(2025, 3, 9, 23, 57, 52)]
-    assert store.repair(spark, lambda rows: rows.withColumn("model_version", F.lit("v2"))) == 1
+    assert store.repair(spark, lambda rows: rows.withColumn("model_version", F.lit("v2"))) == (2, 1)
     ((updates, how),) = saved
     assert (updates, how["operationType"]) == ([(f'{{"$oid": "{object_id}"}}', "v2")], "update")

@@ -50,8 +50,8 @@ def test_a_backfill_of_more_ids_than_can_be_broadcast(spark, odd_dir, monkeypatc
 
 def test_a_repair_touches_only_failed_predictions(spark, original, store, bundle):
     n_failed = original.where("model_version = 'error'").count()
-    assert recovery.rescore_failed_reviews(spark, store, bundle) == n_failed
-    assert recovery.rescore_failed_reviews(spark, store, bundle) == 0
+    assert recovery.rescore_failed_reviews(spark, store, bundle) == (original.count(), n_failed)
+    assert recovery.rescore_failed_reviews(spark, store, bundle) == (original.count(), 0)
     repaired = spark.read.parquet(store.path, recursiveFileLookup=True)
     assert repaired.where("model_version = 'error'").isEmpty()
     assert_rows(repaired.drop(*PREDICTION_FIELDS), rows_of(original.drop(*PREDICTION_FIELDS)))
