@@ -1,11 +1,19 @@
 """The reports that need nothing but the rows of a review store."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from moodmill.models.bundle import Bundle
 from moodmill.reports import customers, operations, sentiment, sketches, terms, themes
+from moodmill.sources.stores import Store, require_store
+from moodmill.sources.tables import write_table
+from moodmill.store.recovery import rescore_failed_reviews
 
 STORE_REPORTS = {
     report.__name__: report
     for report in (
         sentiment.sentiment_rollup,
+        sentiment.sentiment_by_channel,
         sentiment.sentiment_trend,
         sentiment.sentiment_by_metadata,
         sentiment.prediction_drift,
@@ -23,3 +31,26 @@ STORE_REPORTS = {
         operations.scorer_outages,
     )
 }
+
+
+def report_on_store(spark: SparkSession, name: str, store: Store) -> DataFrame:
+    """The named report over all that a store holds now. A missing store is an error."""
+    require_store(spark, store)
+    return STORE_REPORTS[name](store.read(spark))
+
+
+def report_around_repair(
+    spark: SparkSession, name: str, store: Store, bundle: Bundle, output: str
+) -> DataFrame:
+    """Write a report to ``output/enriched``, repair the store, and write ``output/repaired``.
+
+    Returns both tables, told apart by ``phase``.
+    """
+
+    def write_phase(phase: str) -> DataFrame:
+        written = write_table(report_on_store(spark, name, store), f"{output}/{phase}")
+        return written.select(F.lit(phase).alias("phase"), "*")
+
+    before = write_phase("enriched")
+    rescore_failed_reviews(spark, store, bundle)
+    return before.union(write_phase("repaired"))

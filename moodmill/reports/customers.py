@@ -4,19 +4,21 @@ A guest account can hold a large share of all reviews, so no job here sorts a wh
 task: they aggregate, keep a few rows per partition, or use ``plans.running``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.decisions import channel_or_default, has_label, is_failed
 from moodmill.functions.times import DAY_MICROS, event_time
+from moodmill.plans.lookup import broadcast_if_small
 from moodmill.plans.projection import with_column_once
 from moodmill.plans.ranking import last_per_key, top_per_group
 from moodmill.plans.running import max_before, min_before, sum_before, with_running_totals
-from moodmill.plans.workspace import run_folder
+from moodmill.plans.workspace import materialize, run_folder
 from moodmill.schemas import NEGATIVE, POSITIVE
 from moodmill.sources.tables import read_table, write_table
 
 RECENT_PERIOD_MICROS = 30 * DAY_MICROS
+NO_REVIEW = "none"
 
 
 def customer_reviews(stored: DataFrame, *columns: str) -> DataFrame:
@@ -61,12 +63,16 @@ def customer_sentiment_profile(stored: DataFrame) -> DataFrame:
 
 
 def latest_customer_reviews(stored: DataFrame, per_customer: int = 5) -> DataFrame:
-    """Each customer's newest reviews by event time, numbered in ``recency_rank``."""
-    reviews = customer_reviews(stored, "text", "confidence")
-    newest_first = [F.desc("event_time"), F.desc("store_id")]
+    """Each customer's newest reviews by event time, numbered in ``recency_rank``.
+
+    They are chosen on narrow rows, and their texts are then fetched by ``store_id``.
+    """
+    reviews, newest_first = customer_reviews(stored), [F.desc("event_time"), F.desc("store_id")]
     latest = top_per_group(reviews, ["customer_id"], newest_first, per_customer, "recency_rank")
+    texts = stored.select("store_id", "text", "confidence")
+    fetched = texts.join(broadcast_if_small(materialize(latest)), "store_id")
     details = ["store_id", "event_time", "text", "sentiment_label", "confidence"]
-    return latest.select("customer_id", "recency_rank", *details)
+    return fetched.select("customer_id", "recency_rank", *details)
 
 
 def negative_streaks(stored: DataFrame, min_length: int = 3) -> DataFrame:
@@ -163,6 +169,35 @@ def churn_signals(stored: DataFrame) -> DataFrame:
     )
 
 
+def churn_by_sentiment(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How many customers left, by the labels of their first and their last review.
+
+    Every ``customer_id`` in ``outcomes`` with a known ``churned`` counts once; one without reviews
+    has the label "none". ``churn_lift`` compares a rate with that of all, unless nobody left.
+    """
+    known = outcomes.dropna(subset=["customer_id", "churned"])
+    customers = known.groupBy("customer_id").agg(F.bool_or("churned").alias("churned"))
+    in_time = F.struct("event_time", "store_id")
+    journeys = (
+        customer_reviews(stored)
+        .groupBy("customer_id")
+        .agg(
+            F.min_by("sentiment_label", in_time).alias("first_label"),
+            F.max_by("sentiment_label", in_time).alias("last_label"),
+        )
+    )
+    pairs = (
+        customers.join(journeys, "customer_id", "left")
+        .fillna(NO_REVIEW, ["first_label", "last_label"])
+        .groupBy("first_label", "last_label")
+        .agg(F.count("*").alias("n_customers"), F.count_if("churned").alias("n_churned"))
+    )
+    all_pairs = Window.partitionBy()
+    overall = F.sum("n_churned").over(all_pairs) / F.sum("n_customers").over(all_pairs)
+    rate = F.col("n_churned") / F.col("n_customers")
+    return pairs.withColumns({"churn_rate": rate, "churn_lift": F.try_divide(rate, overall)})
+
+
 def customer_sentiment_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's customer profiles, written in customer order for look-ups and read back."""
     profiles = customer_sentiment_profile(read_table(spark, data_dir, "stored_reviews"))
@@ -187,3 +222,9 @@ def complaint_recovery_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_signals_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time customer history for every review in the store."""
     return churn_signals(read_table(spark, data_dir, "stored_reviews"))
+
+
+def churn_by_sentiment_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn rates by how each customer's sentiment began and ended."""
+    stored, outcomes = (read_table(spark, data_dir, t) for t in ("stored_reviews", "churn_labels"))
+    return churn_by_sentiment(stored, outcomes)

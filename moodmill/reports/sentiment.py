@@ -23,34 +23,43 @@ def with_event_day(stored: DataFrame) -> DataFrame:
     return dated.where(F.isnotnull("event_day"))
 
 
+def _counts() -> dict[str, Column]:
+    by_label = {f"n_{label}": F.count_if(~is_failed() & has_label(label)) for label in LABELS}
+    return {"n_rows": F.count("*"), "n_failed": F.count_if(is_failed()), **by_label}
+
+
+def _per_customer(stored: DataFrame, *groups: Column) -> DataFrame:
+    """Sums by the groups and by customer, which is all that ``_summary`` needs of the rows."""
+    score = F.when(~is_failed(), F.col("sentiment_score"))
+    return stored.groupBy(*groups, "customer_id").agg(
+        *(count.alias(name) for name, count in _counts().items()),
+        F.sum(score).alias("score_sum"),
+        F.count(score).alias("n_scores"),
+    )
+
+
+def _summary() -> list[Column]:
+    return [
+        *(F.sum(name).alias(name) for name in _counts()),
+        F.try_divide(F.sum("score_sum"), F.sum("n_scores")).alias("mean_score"),
+        F.count_distinct("customer_id").alias("n_customers"),
+    ]
+
+
+def sentiment_by_channel(stored: DataFrame) -> DataFrame:
+    """Counts, mean score and distinct customers by channel. Failures never pass as neutral."""
+    return _per_customer(stored, channel_or_default()).groupBy("channel").agg(*_summary())
+
+
 def sentiment_rollup(stored: DataFrame) -> DataFrame:
     """Counts, mean score and distinct customers by day and channel, with subtotals and a total.
 
     A row without an event time counts on the day it was stored. Failures never pass as neutral.
     """
-    day = utc_day(F.coalesce(event_time(F.col("timestamp_utc")), "stored_at"))
-    scored = ~is_failed()
-    counts = {
-        "n_rows": F.count("*"),
-        "n_failed": F.count_if(is_failed()),
-        **{f"n_{label}": F.count_if(scored & has_label(label)) for label in LABELS},
-    }
-    score = F.when(scored, F.col("sentiment_score"))
-    summary = (
-        stored.groupBy(day.alias("review_day"), channel_or_default(), "customer_id")
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.sum(score).alias("score_sum"),
-            F.count(score).alias("n_scores"),
-        )
-        .cube("review_day", "channel")
-        .agg(
-            F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
-            *(F.sum(name).alias(name) for name in counts),
-            F.try_divide(F.sum("score_sum"), F.sum("n_scores")).alias("mean_score"),
-            F.count_distinct("customer_id").alias("n_customers"),
-        )
-    )
+    day = utc_day(F.coalesce(event_time(F.col("timestamp_utc")), "stored_at")).alias("review_day")
+    grain = F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain")
+    cube = _per_customer(stored, day, channel_or_default()).cube("review_day", "channel")
+    summary = cube.agg(grain, *_summary())
     return summary.select("grain", *summary.drop("grain").columns)
 
 

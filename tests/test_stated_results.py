@@ -12,7 +12,9 @@ ON_SAMPLE_DATA = [
     "choose_thresholds",
     "confident_mistakes",
     "distinctive_terms",
+    "erase_customers",
     "parse_labeled_lines",
+    "release_thresholds",
     "rising_complaint_terms",
     "sample_exact",
     "scan_reviews_csv",
@@ -24,8 +26,11 @@ ON_SAMPLE_DATA = [
 ON_EMPTY_TABLES = [
     "backfill_missing_events",
     "choose_thresholds",
+    "churn_by_sentiment",
     "compact_review_store",
+    "erase_customers",
     "hash_collision_report",
+    "release_thresholds",
     "run_counts",
     "stream_delivery_match",
     "stream_enrich",
