@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.catalog import named_queries
 from moodmill.functions.hashing import FeatureSpace
-from moodmill.models import churn
+from moodmill.models import churn, release
 from moodmill.models.bundle import HINGE, LOGISTIC, Bundle, load_bundle, read_bundle
 from moodmill.models.training import FitSettings, train_sentiment_model
 from moodmill.operators.corpus import DEFAULT_SAMPLE_SIZE, labelled_lines, prepare_corpus
@@ -20,11 +20,12 @@ from moodmill.operators.external_scorer import HttpScorer
 from moodmill.operators.messages import scan_event_log
 from moodmill.operators.sampling import DEFAULT_SEED
 from moodmill.operators.scoring import score_texts
-from moodmill.reports.by_name import STORE_REPORTS
+from moodmill.reports.by_name import STORE_REPORTS, report_on_store
 from moodmill.session import build_session
 from moodmill.sources.corpus_files import scan_labeled_text
+from moodmill.sources.documents import DocumentFolder, MongoStore
 from moodmill.sources.review_csv import read_csv_files, stream_csv_files
-from moodmill.sources.stores import MongoStore, ParquetStore, Store
+from moodmill.sources.stores import ParquetStore, Store, require_store
 from moodmill.sources.tables import file_stream, task_slots, write_table
 from moodmill.sources.topics import (
     EARLIEST,
@@ -35,7 +36,7 @@ from moodmill.sources.topics import (
     Topic,
     read_event_stream,
 )
-from moodmill.store import compaction, migration, recovery
+from moodmill.store import compaction, erasure, migration, recovery
 from moodmill.streaming import customers, dashboard, routing
 from moodmill.streaming.churn import declared_topic_sink, start_churn_enrichment
 from moodmill.streaming.delivery import TOPIC, store_and_topic
@@ -50,7 +51,10 @@ from moodmill.streaming.upsert import upsert_enriched_reviews
 Job = Callable[[SparkSession, Namespace], None]
 
 _TOPIC_HELP = "kafka://HOST:PORT/NAME, an archive ending in .parquet, or a folder of JSON lines"
-_STORE_HELP = "mongodb://HOST:PORT/DATABASE.COLLECTION, or a folder"
+_STORE_HELP = (
+    "mongodb://HOST:PORT/DATABASE.COLLECTION, a folder of documents ending in .jsonl, "
+    "or a Parquet folder"
+)
 # Even if every call to a scorer times out, a task finishes this many within about twenty minutes.
 _SCORER_RECORDS_PER_TASK = 2_000
 _LIVE_TABLES = {
@@ -76,13 +80,23 @@ def open_store(address: str) -> Store:
     """The review store at an address."""
     parts = urlsplit(address)
     if not parts.scheme.startswith("mongodb"):
-        return ParquetStore(address)
+        kind = DocumentFolder if address.rstrip("/").endswith(".jsonl") else ParquetStore
+        return kind(address)
     database, _, collection = parts.path.strip("/").partition(".")
     if not collection:
         raise ValueError("a MongoDB address must end in /DATABASE.COLLECTION")
     return MongoStore(parts._replace(path="/").geturl(), database, collection)
 
 
+def _existing_store(spark: SparkSession, args: Namespace) -> Store:
+    require_store(spark, store := open_store(args.store))
+    return store
+
+
+def _stored(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _existing_store(spark, args).read(spark)
+
+
 def _bundle(spark: SparkSession, args: Namespace) -> Bundle:
     if args.bundle_version:
         return read_bundle(spark, args.bundle, args.bundle_version)
@@ -117,9 +131,20 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     train_sentiment_model(examples, args.output, args.version, settings, space)
 
 
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Save a bundle as a new version with thresholds that are given, or chosen on a corpus."""
+    bundle, thresholds = _bundle(spark, args), (args.pos_threshold, args.neg_threshold)
+    if args.corpus and thresholds != (None, None):
+        raise SystemExit("give either --corpus or the thresholds")
+    if args.corpus:
+        lines = labelled_lines(scan_labeled_text(spark, args.corpus))
+        thresholds = release.precise_thresholds(lines, bundle, args.precision)
+    release.release_thresholds(bundle, args.output, args.version, *thresholds)
+
+
 def _train_churn(spark: SparkSession, args: Namespace) -> None:
     """Fit a churn model for enrich, from a store and a Parquet table of customer_id and churned."""
-    stored, outcomes = open_store(args.store).read(spark), spark.read.parquet(args.outcomes)
+    stored, outcomes = _stored(spark, args), spark.read.parquet(args.outcomes)
     histories = churn.customer_histories(stored, outcomes.select("customer_id", "churned"))
     churn.train_stream_churn_model(histories).save(spark, args.output)
 
@@ -205,12 +230,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Score the failed rows of a store again, and update them in place."""
-    recovery.rescore_failed_reviews(spark, open_store(args.store), _bundle(spark, args))
+    recovery.rescore_failed_reviews(spark, _existing_store(spark, args), _bundle(spark, args))
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> None:
-    """Rescore a Parquet store into a new edition, and show how the labels moved."""
-    store, run = ParquetStore(args.folder), StreamRun(args.checkpoint)
+    """Rescore a store into a new edition, and show how the labels moved."""
+    store, run = _existing_store(spark, args), StreamRun(args.checkpoint)
     bundle = _bundle(spark, args)
     migration.start_migration(spark, store, bundle, args.output, run).awaitTermination()
     migration.label_movements(spark, args.output).show(100, truncate=False)
@@ -218,12 +243,19 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a store without replayed copies, partitioned by event day."""
-    compaction.compact_review_store(open_store(args.store).read(spark), args.output)
+    compaction.compact_review_store(_stored(spark, args), args.output)
 
 
 def _republish(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the enriched topic from a store."""
-    recovery.republish_stored_reviews(open_store(args.store).read(spark), open_topic(args.topic))
+    recovery.republish_stored_reviews(_stored(spark, args), open_topic(args.topic))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase, for good, the reviews of a Parquet table's customer_id values."""
+    if not isinstance(open_store(args.folder), ParquetStore):
+        raise SystemExit("erase needs a Parquet store")
+    erasure.erase_customers(spark.read.parquet(args.customers), args.folder, args.archives)
 
 
 def _write_or_show(result: DataFrame, output: str | None) -> None:
@@ -235,7 +267,7 @@ def _write_or_show(result: DataFrame, output: str | None) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report over a store, and write or show its result."""
-    _write_or_show(STORE_REPORTS[args.name](open_store(args.store).read(spark)), args.output)
+    _write_or_show(report_on_store(spark, args.name, open_store(args.store)), args.output)
 
 
 def _run_named(spark: SparkSession, args: Namespace) -> None:
@@ -289,6 +321,13 @@ def build_parser() -> ArgumentParser:
     train.add_argument("--max-ngram", type=int, choices=[1, 2], default=1)
     command("train-churn", _train_churn, "store", "outcomes", "output")
 
+    thresholds = command("release", _release, "version", "output")
+    _bundle_options(thresholds)
+    thresholds.add_argument("--pos-threshold", type=float)
+    thresholds.add_argument("--neg-threshold", type=float)
+    thresholds.add_argument("--corpus", help="choose the loosest precise thresholds on these lines")
+    thresholds.add_argument("--precision", type=int, default=95, help="in percent, with --corpus")
+
     enrich = command("enrich", _enrich, "source", "store", "topic")
     _bundle_options(enrich, or_scorer=True)
     _stream_options(enrich)
@@ -319,11 +358,13 @@ def build_parser() -> ArgumentParser:
     command("replay", _replay, "source", "output")
     _bundle_options(command("backfill", _backfill, "source", "store"))
     _bundle_options(command("repair", _repair, "store"))
-    migrate = command("migrate", _migrate, "folder", "output")
+    migrate = command("migrate", _migrate, "store", "output")
     _bundle_options(migrate)
     migrate.add_argument("--checkpoint", required=True, help="where progress is saved")
     command("compact", _compact, "store", "output")
     command("republish", _republish, "store", "topic")
+    erase = command("erase", _erase, "customers", "folder")
+    erase.add_argument("archives", nargs="*", help="folders of archived topics")
 
     report = command("report", _report)
     report.add_argument("name", choices=list(STORE_REPORTS))

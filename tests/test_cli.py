@@ -6,7 +6,8 @@ import pytest
 
 from moodmill import cli
 from moodmill.models.bundle import load_bundle
-from moodmill.sources.stores import MongoStore, ParquetStore
+from moodmill.sources.documents import DocumentFolder, MongoStore
+from moodmill.sources.stores import ParquetStore
 from moodmill.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic
 from moodmill.streaming.dashboard import read_hours
 from tests.comparison import rows_of
@@ -23,6 +24,7 @@ def test_addresses():
     assert cli.open_topic("hdfs://lake/raw.parquet") == ArchivedTopic("hdfs://lake/raw.parquet")
     assert cli.open_topic("topics/raw") == FolderTopic("topics/raw")
     assert cli.open_store("store") == ParquetStore("store")
+    assert cli.open_store("export.jsonl/") == DocumentFolder("export.jsonl/")
     mongo = cli.open_store("mongodb://db.example:27017/shop.reviews?tls=true")
     assert mongo == MongoStore("mongodb://db.example:27017/?tls=true", "shop", "reviews")
 
@@ -107,3 +109,31 @@ def test_a_missing_bundle_stops_the_stream_before_it_subscribes(tmp_path, run):
     with pytest.raises(FileNotFoundError):
         run("enrich ~/raw ~/store ~/enriched --bundle ~/absent --checkpoint ~/progress")
     assert not (tmp_path / "progress").exists()
+
+
+def test_a_report_on_a_missing_store_fails(run):
+    with pytest.raises(FileNotFoundError, match="review store"):
+        run("report sentiment_by_channel ~/absent")
+
+
+def test_a_release_saves_new_thresholds_and_spares_the_original(spark, tmp_path, odd_dir, run):
+    run(f"release strict ~/strict --bundle {odd_dir} --bundle-version crowded --pos-threshold 0.9")
+    run("release both ~/both --bundle ~/strict --neg-threshold 0")
+    strict, both = (load_bundle(spark, f"{tmp_path}/{name}") for name in ("strict", "both"))
+    assert both.settings == strict.settings | {"model_version": "both", "neg_threshold": 0}
+    assert strict.pos_threshold == 0.9 and strict.neg_threshold > 0
+    with pytest.raises(FileExistsError):
+        run("release other ~/strict --bundle ~/strict")
+
+
+def test_commands_take_a_foreign_collection(spark, tmp_path, odd_dir, run):
+    failed = {"sentiment_label": "neutral", "sentiment_score": 0, "confidence": 0.0}
+    document = {"_id": {"$oid": "67ce2b00" + "f" * 16}, **failed, "model_version": "error"}
+    (tmp_path / "old.jsonl").mkdir()
+    (tmp_path / "old.jsonl/export").write_text(json.dumps(document))
+    model = f"--bundle {odd_dir} --bundle-version crowded"
+    run(f"repair ~/old.jsonl {model}")
+    run("report sentiment_by_channel ~/old.jsonl --output ~/summary")
+    run(f"migrate ~/old.jsonl ~/edition {model} --checkpoint ~/moved")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/summary"), "n_rows", "n_failed") == [(1, 0)]
+    assert ParquetStore(f"{tmp_path}/edition").read(spark).count() == 1
