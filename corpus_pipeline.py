@@ -13,9 +13,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.llm import exact_dedup, mixing, packing, quality_rules
-from moodmill.llm.corpus import read_corpus_table, stash
+from moodmill.llm.corpus import read_corpus_table
 from moodmill.llm.jaccard.join import drop_near_copies
+from moodmill.plans.workspace import scratch_scope, shared_folder
 from moodmill.session import build_session
+from moodmill.sources.files import TemporaryFolder
+from moodmill.sources.tables import write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +59,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the placed pieces with their ids."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir)).rows
+    results = TemporaryFolder(spark, shared_folder(spark))
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{results.path}/{name}")
     return docs
 
 
