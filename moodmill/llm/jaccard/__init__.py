@@ -6,7 +6,7 @@ works in that space, on distinct sets:
 1. ``pivots`` draws a pivot from every neighbourhood and gives each set to its nearest one. These
    are the Voronoi regions. By the triangle inequality, a set can link into another region only if
    it is at most r further from that pivot than the region's radius; such sets are copied there.
-2. ``regions`` divides large regions again in the same way, and joins what remains exactly.
+2. ``regions`` divides large, loose regions again in the same way, and joins what remains exactly.
 3. ``components`` unites the links of all regions, and ``join`` reports them per document.
 
 Unrelated documents are all at distance 1 from each other, so a few corpus-wide pivots would put

@@ -38,8 +38,9 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     links. ``component_id`` is the smallest id that links lead to, ``n_links`` counts the other
     documents linked directly, and exactly one row of each component is ``kept``.
 
-    Identical sets cost as much as one. Distinct sets that all lie close together, but not within
-    half the threshold distance of a pivot, are compared pairwise, in tiles of bounded size.
+    Identical sets cost as much as one, and variants within half the threshold distance of their
+    common text are never paired. Only those further out are compared with each member of their
+    crowd, in tiles of bounded size.
 
     A null text or one without words has the empty set and links to nothing; long texts are read
     whole. Repeated rows are copies, while rows that share only an id are unrelated. A null id comes

@@ -16,18 +16,19 @@ PIVOTS_PER_DIVISION = 16
 ROUNDING = 1e-9
 
 
+def _with_distance(rows: DataFrame) -> DataFrame:
+    """Add the Jaccard ``distance`` between ``shingles`` and ``pivot_shingles``."""
+    overlap = F.size(F.array_intersect("shingles", "pivot_shingles"))
+    union = F.size("shingles") + F.size("pivot_shingles") - F.col("overlap")
+    return rows.withColumn("overlap", overlap).withColumn("distance", 1 - F.col("overlap") / union)
+
+
 def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the Jaccard ``distance`` from ``set_id`` to ``pivot``, and the former's ``size``."""
+    """Add the ``distance`` from ``set_id`` to ``pivot``, and the former's ``size``."""
     pivots = sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    overlap = F.size(F.array_intersect("shingles", "pivot_shingles"))
-    union = F.col("size") + F.size("pivot_shingles") - F.col("overlap")
-    measured = (
-        pairs.join(pivots, "pivot")
-        .join(sets, "set_id")
-        .withColumn("overlap", overlap)
-        .select(*pairs.columns, "size", (1 - F.col("overlap") / union).alias("distance"))
-    )
-    return stash(measured).rows
+    # Joined last, a crowd's pivot is seen at its true weight, and adaptive execution splits it.
+    both = pairs.join(sets, "set_id").join(pivots, "pivot")
+    return stash(_with_distance(both).select(*pairs.columns, "size", "distance")).rows
 
 
 def _nearest(distances: DataFrame, key: list[str]) -> DataFrame:
@@ -71,6 +72,21 @@ def first_regions(sets: DataFrame, index: DataFrame, reach: float) -> DataFrame:
     return _with_windows(*named, reach)
 
 
+def recentre(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members with their distance from their region's consensus: the shingles that most have.
+
+    Variants of one text are only half as far from it as from each other, so measured from there
+    the triangle inequality is nearly tight. A consensus is under twice the size of an average set.
+    """
+    headcounts = stash(members.groupBy("region").agg(F.count("*").alias("n_members")))
+    whole = members.join(sets.select("set_id", "shingles"), "set_id")
+    held = whole.select("region", F.explode("shingles").alias("shingle"))
+    tallies = lookup(held.groupBy("region", "shingle").count(), headcounts, ["region"])
+    majority = F.when(2 * F.col("count") > F.col("n_members"), F.col("shingle"))
+    centres = stash(tallies.groupBy("region").agg(F.collect_list(majority).alias("pivot_shingles")))
+    return stash(_with_distance(lookup(whole, centres, ["region"])).select(*members.columns)).rows
+
+
 def divide(members: DataFrame, sets: DataFrame, reach: float) -> DataFrame:
     """The members of the Voronoi regions within each region, which they name as ``parent``.
 

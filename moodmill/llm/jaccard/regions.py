@@ -1,9 +1,9 @@
 """The recursive, exact join within regions. It yields link counts and a spanning forest, no pairs.
 
-A region that is too large for a task is divided by new pivots for as long as that saves work. The
-sets close to a pivot link to each other by the triangle inequality alone. All other pairs of a
-region are compared in tiles of bounded size, so even a crowd that no pivots can separate is spread
-over the cluster.
+The sets close to a region's centre, its core, link to each other by the triangle inequality alone.
+If the others, its rim, are too many for a task, the region is divided by new pivots for as long as
+that saves work. The pairs that remain open are compared in tiles of bounded size, so even a crowd
+that no pivots can separate is spread over the cluster.
 """
 
 import numpy as np
@@ -16,6 +16,7 @@ from moodmill.llm.jaccard import pivots
 from moodmill.llm.jaccard.shingles import Similarity
 from moodmill.plans.lookup import lookup
 from moodmill.plans.projection import union_all
+from moodmill.plans.workspace import Materialized
 
 # The load of a set is its shingles plus a fixed amount, which bounds a tile's rows as well.
 TILE_LOAD = 1 << 19
@@ -40,29 +41,52 @@ def _tilings(members: DataFrame, by: list[str], asks: Column, answers: Column) -
     )
 
 
-def _final_regions(members: DataFrame, sets: DataFrame, reach: float) -> list[DataFrame]:
-    """The members once every large region has been divided as far as is worthwhile."""
+def _is_core(reach: float) -> Column:
+    return 2 * F.col("distance") <= reach - pivots.ROUNDING
+
+
+def _overloaded(members: DataFrame) -> Materialized:
+    """The regions in which the given members are too many for one tile."""
+    loads = members.groupBy("region").agg(F.sum(F.col("size") + _LOAD_PER_SET).alias("load"))
+    return stash(loads.where(F.col("load") > TILE_LOAD).select("region", F.lit(1).alias("chosen")))
+
+
+def _inside_and_outside(members: DataFrame, regions: Materialized) -> tuple[DataFrame, DataFrame]:
+    marked, is_chosen = lookup(members, regions, ["region"], "left"), F.isnotnull("chosen")
+    return marked.where(is_chosen).drop("chosen"), marked.where(~is_chosen).drop("chosen")
+
+
+def _worth_dividing(parents: DataFrame, children: DataFrame) -> Materialized:
+    """The regions whose children need clearly fewer transfers than they do."""
     roles = F.col("is_home"), F.lit(True)
-    large = stash(_tilings(members, ["region"], *roles).where(F.col("n_columns") > 1))
-    if not large.n_rows:
-        return [members]
-    children = pivots.divide(lookup(members, large, ["region"]), sets, reach)
     after = (
         _tilings(children, ["parent", "region"], *roles)
         .groupBy(F.col("parent").alias("region"))
         .agg(F.sum("transfers").alias("after"))
     )
+    both = _tilings(parents, ["region"], *roles).join(after, "region")
     pays = F.col("after") <= _WORTHWHILE_SHARE * F.col("transfers")
-    divided = stash(large.rows.join(after, "region").where(pays).select("region"))
-    if not divided.n_rows:
+    return stash(both.where(pays).select("region", F.lit(1).alias("chosen")))
+
+
+def _final_regions(members: DataFrame, sets: DataFrame, reach: float) -> list[DataFrame]:
+    """The members once every large region has been centred, and divided as far as is worthwhile."""
+    if not (large := _overloaded(members)).n_rows:
         return [members]
-    accepted = stash(children.join(divided.rows.toDF("parent"), "parent", "semi").drop("parent"))
-    undivided = members.join(divided.rows, "region", "anti")
-    return [undivided, *_final_regions(accepted.rows, sets, reach)]
+    crowds, small = _inside_and_outside(members, large)
+    crowds = pivots.recentre(crowds, sets)
+    if not (loose := _overloaded(crowds.where(~_is_core(reach)))).n_rows:
+        return [small, crowds]
+    parents, _ = _inside_and_outside(crowds, loose)
+    children = pivots.divide(parents, sets, reach)
+    divided = _worth_dividing(parents, children)
+    _, undivided = _inside_and_outside(crowds, divided)
+    accepted = stash(lookup(children, divided.renamed("parent"), ["parent"]).drop("parent")).rows
+    return [small, undivided, *_final_regions(accepted, sets, reach)]
 
 
 def _core_links(core: DataFrame, sets: DataFrame) -> DataFrame:
-    """The links among the sets within half the reach of their region's pivot: all of them."""
+    """The links among the sets within half the reach of their region's centre: all of them."""
     weighted = core.join(sets.select("set_id", "n_copies"), "set_id")
     totals = weighted.groupBy("region").agg(
         F.sum("n_copies").alias("n_documents"), F.min("set_id").alias("anchor")
@@ -145,7 +169,7 @@ def join_regions(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     """
     levels = _final_regions(members, sets, similarity.reach)
     final = union_all(level.select(*_MEMBER_COLUMNS) for level in levels)
-    is_core, is_home = 2 * F.col("distance") <= similarity.reach - pivots.ROUNDING, F.col("is_home")
+    is_core, is_home = _is_core(similarity.reach), F.col("is_home")
 
     def side(name: str, asks: Column, answers: Column) -> Column:
         region = F.concat_ws("/", "region", F.lit(name))

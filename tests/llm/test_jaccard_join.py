@@ -103,6 +103,16 @@ def test_pivots_divide_a_large_region_recursively_and_lose_no_link(spark, monkey
     assert set(roots_of(list(stretches), sorted((n, a) for n, _, a in found)).values()) == {0}
 
 
+def test_a_crowd_that_is_linked_throughout_is_never_paired(spark, monkeypatch):
+    text = " ".join(f"w{n}" for n in range(130))
+    rows = [(n, text.replace(f" w{n % 120 + 4} ", f" edit{n} ")) for n in range(2000)]
+    tiled, compare = [], regions._tile_links
+    monkeypatch.setattr(regions, "_tile_links", lambda *a: tiled.append(a[0]) or compare(*a))
+    joined = jaccard_join(documents_of(spark, rows), Similarity(4, 85))
+    assert_rows(joined.select(*COLUMNS), [(n, 127, 0, 1999) for n in range(2000)])
+    assert [tiles.count() for tiles in tiled] == [0]
+
+
 def test_ties_repeated_rows_and_missing_ids(spark):
     words = [f"w{n}" for n in range(20)]
     whole, at_threshold, below = (" ".join(some) for some in (words, words[:17], words[4:]))
