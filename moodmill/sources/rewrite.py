@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodmill.plans.lookup import lookup
 from moodmill.plans.projection import literal_table
