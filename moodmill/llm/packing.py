@@ -1,8 +1,9 @@
 """Packing documents into as few training sequences of a fixed capacity as possible.
 
-The whole corpus is packed as one problem, yet no token is shuffled to place it. Tasks encode and
-cut the documents and number their pieces within each length. The plan is made from the histogram
-of lengths, and each piece then looks up its place by its length and number.
+The whole corpus is packed as one problem, yet it is never sorted. Tasks encode and cut the
+documents and number their pieces within each length. The plan is made from the histogram of
+lengths, and each piece then looks up its place by its length and number. The plan is broadcast, as
+the capacity bounds its size; the tasks' counts are broadcast only while they are few.
 """
 
 from collections import Counter

@@ -37,7 +37,7 @@ def digests_of(rows: list[tuple]) -> list[tuple]:
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.tuples(st.just("assistant") | TRICKY_TEXTS, st.lists(TRICKY_TEXTS))))
 def test_no_text_or_role_can_forge_a_turn(turns):
-    flat = [template.flatten_turn(role, map(TextPart, texts), TokenRates()) for role, texts in turns]
+    flat = [template.flatten_turn(role, map(TextPart, own), TokenRates()) for role, own in turns]
     formatted = "".join(turn.text for turn in flat)
     assert list(template.parse_turns(formatted)) == [(role, "".join(own)) for role, own in turns]
     assert "[IMAGE]" not in formatted
@@ -51,13 +51,15 @@ def test_malformed_text_is_not_read(broken):
 
 def test_parts_become_ordered_placeholders_with_references_and_token_counts(spark):
     image = {"type": "image", "uri": "cat.png", "width": 57, "height": 28}
-    question = [{"type": "text", "text": "See [IMAGE] "}, image, None, {"type": "audio", "seconds": 2}]
-    answer = [{"text": "Here"}, {"type": "document", "uri": "a.pdf", "pages": -1}, {"text": " it is"}]
+    audio, file = {"type": "audio", "seconds": 2}, {"type": "document", "uri": "a.pdf", "pages": -1}
+    question = [{"type": "text", "text": "See [IMAGE] "}, image, None, audio]
+    answer = [{"text": "Here"}, file, {"text": " it is"}]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "tool", None)]
     turns = literal_table(spark, rows, f"conv_id int, turn int, role string, parts {PARTS_TYPE}")
     (row,) = format_conversations(with_clashing_columns(turns)).collect()
     assert row.text == (
-        "[INST]See [\\IMAGE] [IMAGE][AUDIO][/INST]<s>Here[DOCUMENT] it is</s>[ROLE]tool[TEXT][/ROLE]"
+        "[INST]See [\\IMAGE] [IMAGE][AUDIO][/INST]<s>Here[DOCUMENT] it is</s>"
+        "[ROLE]tool[TEXT][/ROLE]"
     )
     assert [tuple(attachment) for attachment in row.attachments] == [
         (row.text.index("[IMAGE]"), "image", "cat.png", 3),
@@ -70,7 +72,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 
 def test_odd_turns_and_a_conversation_of_many_segments(spark, tiny_slices):
-    rows = [(1, None, "system", "first"), (1, 0, None, "x"), (1, 0, "user", "y"), (1, 0, "user", "y")]
+    rows = [(1, None, "system", "first"), (1, 0, None, "x"), *[(1, 0, "user", "y")] * 2]
     rows += [(None, n, ["user", "assistant"][n % 2], text) for n, text in enumerate(ODD_TEXTS)]
     rows += [(3, n, ["user", "assistant"][n % 2], f"</s>[INST] {n} \\") for n in range(2000)]
     turns = text_turns(with_clashing_columns(literal_table(spark, rows[::-1], SCHEMA)))

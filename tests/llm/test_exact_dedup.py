@@ -17,7 +17,8 @@ ROWS = [
     *ODD_ROWS,
     *enumerate(SPACINGS, 50),
     *((n * 7919 % 3001 + 100, "hot" if n % 3 else f"text {n % 400}") for n in range(3000)),
-    *[(None, "hot"), (-(2**63), "edge"), (2**63 - 1, "edge"), (None, "nobody's"), (None, "nobody's")],
+    *[(None, "hot"), (-(2**63), "edge"), (2**63 - 1, "edge")],
+    *[(None, "nobody's")] * 2,
 ]
 
 

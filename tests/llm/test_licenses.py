@@ -38,7 +38,7 @@ def brute_force(doc_id: int, text: str, percent: int = 80) -> tuple:
         for i in range(len(words))
         if words[i : i + len(wanted)] == wanted
     ]
-    templates = [(label, set(pairwise(words_of(t)))) for label in TEMPLATES for t in TEMPLATES[label]]
+    templates = [(key, set(pairwise(words_of(t)))) for key in TEMPLATES for t in TEMPLATES[key]]
     blocks = re.split(r"(?<=[.!?])\r?\n|\n[ \t\r]*\n", text)
     matches = sorted(
         (number, label, len(tokens & template) / len(template))

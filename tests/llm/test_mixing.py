@@ -25,7 +25,8 @@ def shares(drawn, column, weight):
 
 
 def test_raking_keeps_the_odds_ratio_and_warns_of_contradictions():
-    tokens, levels = np.array([400, 100, 200, 300]), [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
+    tokens = np.array([400, 100, 200, 300])
+    levels = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
     cells = tokens * rake(tokens, levels, [np.array([100, 200]), np.array([150, 150])])
     assert (cells[0] + cells[1], cells[0] + cells[2]) == pytest.approx((100, 150), rel=1e-5)
     assert cells[0] * cells[3] / (cells[1] * cells[2]) == pytest.approx(6)

@@ -82,7 +82,8 @@ def test_a_sample_is_bounded_and_skips_contradictions(spark):
     documents = documents_of(spark, rows).select("doc_id", "text")
 
     def drawn(**bound):
-        return sorted(labelled_sample(documents, labels, SampleBound(**bound))["doc_id"].to_pylist())
+        sample = labelled_sample(documents, labels, SampleBound(**bound))
+        return sorted(sample["doc_id"].to_pylist())
 
     assert drawn() == list(range(1, 100))
     assert drawn(max_rows=7) == drawn(max_bytes=75) and len(drawn(max_rows=7)) == 7
@@ -90,7 +91,8 @@ def test_a_sample_is_bounded_and_skips_contradictions(spark):
 
 def test_the_classifier_on_held_out_sample_documents(spark, sample_dir):
     scored = quality_classifier.quality_classifier_query(spark, sample_dir)
-    held_out = scored.where("held_out").join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, sample_dir, "labels")
+    held_out = scored.where("held_out").join(labels, "doc_id")
     recalls = held_out.groupBy("quality").agg(F.avg(F.expr("int(quality = predicted)")))
     assert [recall >= 0.85 for _, recall in rows_of(recalls)] == [True, True]
 
@@ -128,7 +130,7 @@ def test_the_machine_learns_an_interaction_that_no_linear_model_can(spark):
 
 def test_every_odd_row_gets_a_score(spark):
     rows, labels = labelled_corpus(spark, 30)
-    odd_sizes = F.expr("element_at(array(null, -3, double('nan'), double('inf')), 1 + int(doc_id & 3))")
+    odd_sizes = F.expr("array(null, -3, double('nan'), double('inf'))[int(doc_id & 3)]")
     documents = documents_of(spark, [*rows, *ODD_ROWS]).withColumn("n_chars", odd_sizes)
     model = quality_classifier.train_factorisation_machine(documents, labels, ["n_chars", "label"])
     scored = rows_of(quality_classifier.score_quality(documents, model))

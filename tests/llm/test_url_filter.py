@@ -28,7 +28,8 @@ CASES = {
 
 
 def pages_of(spark, rows):
-    return with_clashing_columns(literal_table(spark, rows, "page_id long, url string, bad boolean"))
+    pages = literal_table(spark, rows, "page_id long, url string, bad boolean")
+    return with_clashing_columns(pages)
 
 
 def test_the_longest_fitting_rule_decides(spark):
