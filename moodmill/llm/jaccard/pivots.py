@@ -4,7 +4,7 @@ A table of members has ``region``, ``set_id``, ``size``, ``distance`` from the r
 ``is_home``. A set is at home in one region, and all sets that it links to are members there too.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.corpus import stash
@@ -16,23 +16,21 @@ PIVOTS_PER_DIVISION = 16
 ROUNDING = 1e-9
 
 
-def _with_distance(rows: DataFrame) -> DataFrame:
-    """Add the Jaccard ``distance`` between ``shingles`` and ``pivot_shingles``."""
-    overlap = F.size(F.array_intersect("shingles", "pivot_shingles"))
-    union = F.size("shingles") + F.size("pivot_shingles") - F.col("overlap")
-    return rows.withColumn("overlap", overlap).withColumn("distance", 1 - F.col("overlap") / union)
+def _distance_to(other: Column) -> Column:
+    """The Jaccard distance between a row's ``shingles`` and another set."""
+    total = F.size("shingles") + F.size(other)
+    return (2 - total / (total - F.size(F.array_intersect("shingles", other)))).alias("distance")
+
+
+def _as_pivots(sets: DataFrame) -> DataFrame:
+    return sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
 
 
 def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add the ``distance`` from ``set_id`` to ``pivot``, and the former's ``size``."""
-    pivots = sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     # Joined last, a crowd's pivot is seen at its true weight, and adaptive execution splits it.
-    both = pairs.join(sets, "set_id").join(pivots, "pivot")
-    return stash(_with_distance(both).select(*pairs.columns, "size", "distance")).rows
-
-
-def _nearest(distances: DataFrame, key: list[str]) -> DataFrame:
-    return first_per_key(distances, key, ["distance", F.xxhash64("set_id", "pivot")])
+    both = pairs.join(sets, "set_id").join(_as_pivots(sets), "pivot")
+    return stash(both.select(*pairs.columns, "size", _distance_to(F.col("pivot_shingles")))).rows
 
 
 def _with_windows(homes: DataFrame, outsiders: DataFrame, reach: float) -> DataFrame:
@@ -62,7 +60,8 @@ def first_regions(sets: DataFrame, index: DataFrame, reach: float) -> DataFrame:
     nominations = index.groupBy("set_id").agg(nominee)
     pivots = nominations.select(F.col("pivot").alias("set_id"), "pivot").distinct()
     in_view = _pivots_of_neighbours(pivots, index).union(nominations).distinct()
-    homes = stash(_nearest(_measure(in_view, sets), ["set_id"])).rows
+    nearest_first = ["distance", F.xxhash64("set_id", "pivot")]
+    homes = stash(first_per_key(_measure(in_view, sets), ["set_id"], nearest_first)).rows
     assigned = homes.select("set_id", "pivot")
     outsiders = _measure(_pivots_of_neighbours(assigned, index).subtract(assigned), sets)
     named = (
@@ -73,38 +72,43 @@ def first_regions(sets: DataFrame, index: DataFrame, reach: float) -> DataFrame:
 
 
 def recentre(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The members with their distance from their region's consensus: the shingles that most have.
+    """The members with their ``shingles``, and their distance from those that most of them have.
 
-    Variants of one text are only half as far from it as from each other, so measured from there
-    the triangle inequality is nearly tight. A consensus is under twice the size of an average set.
+    Variants of one text are only half as far from this consensus as from each other, so measured
+    from there the triangle inequality is nearly tight. It is under twice an average set's size.
+    The members must know their region's ``n_members``.
     """
-    headcounts = stash(members.groupBy("region").agg(F.count("*").alias("n_members")))
-    whole = members.join(sets.select("set_id", "shingles"), "set_id")
-    held = whole.select("region", F.explode("shingles").alias("shingle"))
-    tallies = lookup(held.groupBy("region", "shingle").count(), headcounts, ["region"])
-    majority = F.when(2 * F.col("count") > F.col("n_members"), F.col("shingle"))
-    centres = stash(tallies.groupBy("region").agg(F.collect_list(majority).alias("pivot_shingles")))
-    return stash(_with_distance(lookup(whole, centres, ["region"])).select(*members.columns)).rows
+    whole = stash(members.drop("distance").join(sets.select("set_id", "shingles"), "set_id")).rows
+    held = whole.select("region", "n_members", F.explode("shingles").alias("shingle"))
+    majority = F.collect_list(F.when(2 * F.col("count") > F.col("n_members"), F.col("shingle")))
+    centres = held.groupBy(*held.columns).count().groupBy("region").agg(majority.alias("centre"))
+    centred = lookup(whole, stash(centres), ["region"])
+    return stash(centred.select(*whole.columns, _distance_to(F.col("centre")))).rows
 
 
-def divide(members: DataFrame, sets: DataFrame, reach: float) -> DataFrame:
+def divide(members: DataFrame, reach: float) -> DataFrame:
     """The members of the Voronoi regions within each region, which they name as ``parent``.
 
-    Pivots are drawn from the homes, and every member is measured against them all. That gives a
-    second bound: no neighbour of a set is at home with a pivot that is more than twice the reach
-    further from the set than its own nearest.
+    Pivots are drawn from the homes, and every member's ``shingles`` are measured against them all
+    where they lie. That gives a second bound: no neighbour of a set is at home with a pivot that
+    is more than twice the reach further from the set than its own nearest.
     """
-    homes = members.where("is_home").select("region", F.col("set_id").alias("pivot"))
-    pivots = top_per_group(homes, ["region"], [F.xxhash64("*")], PIVOTS_PER_DIVISION, "rank")
-    by_region = stash(pivots.groupBy("region").agg(F.collect_list("pivot").alias("pivots")))
-    pairs = lookup(members, by_region, ["region"]).select(
-        F.col("region").alias("parent"), "set_id", "is_home", F.explode("pivots").alias("pivot")
+    homes, lots = members.where("is_home"), [F.xxhash64("region", "set_id")]
+    drawn = top_per_group(homes, ["region"], lots, PIVOTS_PER_DIVISION, "rank").groupBy("region")
+    by_region = stash(drawn.agg(F.collect_list(F.struct("set_id", "shingles")).alias("pivots")))
+
+    def measure(pivot: Column) -> Column:
+        child = F.concat_ws("/", "region", pivot["set_id"])
+        tie = F.xxhash64("set_id", child).alias("tie")
+        return F.struct(_distance_to(pivot["shingles"]), tie, child.alias("region"))
+
+    nearest_first = F.sort_array(F.transform("pivots", measure)).alias("children")
+    measured = lookup(members, by_region, ["region"]).select(
+        F.col("region").alias("parent"), "set_id", "size", "is_home", nearest_first
     )
-    distances = _measure(pairs, sets).withColumn("region", F.concat_ws("/", "parent", "pivot"))
-    key = ["parent", "set_id"]
-    nearest = _nearest(distances, key).select(*key, F.struct("pivot", "distance").alias("nearest"))
-    is_close = F.col("distance") <= F.col("nearest.distance") + 2 * reach + ROUNDING
-    close = distances.join(nearest, key).where(is_close)
-    stays_home = F.col("is_home") & (F.col("pivot") == F.col("nearest.pivot"))
+    nearest = F.col("children")[0]
+    is_close = F.col("distance") <= nearest["distance"] + 2 * reach + ROUNDING
+    close = stash(measured).rows.select("*", F.inline("children")).where(is_close)
+    stays_home = F.col("is_home") & (F.col("region") == nearest["region"])
     new_homes = close.where(stays_home).select("parent", "region", "set_id", "size", "distance")
     return _with_windows(new_homes, close.where(~stays_home), reach)

@@ -1,7 +1,7 @@
 """The recursive, exact join within regions. It yields link counts and a spanning forest, no pairs.
 
 The sets close to a region's centre, its core, link to each other by the triangle inequality alone.
-If the others, its rim, are too many for a task, the region is divided by new pivots for as long as
+A region that is too large for a task and spreads widely is divided by new pivots, for as long as
 that saves work. The pairs that remain open are compared in tiles of bounded size, so even a crowd
 that no pivots can separate is spread over the cluster.
 """
@@ -24,6 +24,8 @@ _LOAD_PER_SET = 512
 _MATRIX_CELLS = 1 << 22
 # A division is kept if its regions need at most this share of the parent's transfers.
 _WORTHWHILE_SHARE = 0.75
+# Windows keep together the sets within reach of a centre, so at least this share must lie beyond.
+_LEAST_OUTLYING_SHARE = 1 - _WORTHWHILE_SHARE**0.5
 
 _MEMBER_COLUMNS = ("region", "set_id", "size", "distance", "is_home")
 _LINK_SCHEMA = "set_id bigint, n_links bigint, anchor bigint"
@@ -41,21 +43,6 @@ def _tilings(members: DataFrame, by: list[str], asks: Column, answers: Column) -
     )
 
 
-def _is_core(reach: float) -> Column:
-    return 2 * F.col("distance") <= reach - pivots.ROUNDING
-
-
-def _overloaded(members: DataFrame) -> Materialized:
-    """The regions in which the given members are too many for one tile."""
-    loads = members.groupBy("region").agg(F.sum(F.col("size") + _LOAD_PER_SET).alias("load"))
-    return stash(loads.where(F.col("load") > TILE_LOAD).select("region", F.lit(1).alias("chosen")))
-
-
-def _inside_and_outside(members: DataFrame, regions: Materialized) -> tuple[DataFrame, DataFrame]:
-    marked, is_chosen = lookup(members, regions, ["region"], "left"), F.isnotnull("chosen")
-    return marked.where(is_chosen).drop("chosen"), marked.where(~is_chosen).drop("chosen")
-
-
 def _worth_dividing(parents: DataFrame, children: DataFrame) -> Materialized:
     """The regions whose children need clearly fewer transfers than they do."""
     roles = F.col("is_home"), F.lit(True)
@@ -66,21 +53,28 @@ def _worth_dividing(parents: DataFrame, children: DataFrame) -> Materialized:
     )
     both = _tilings(parents, ["region"], *roles).join(after, "region")
     pays = F.col("after") <= _WORTHWHILE_SHARE * F.col("transfers")
-    return stash(both.where(pays).select("region", F.lit(1).alias("chosen")))
+    return stash(both.where(pays).select("region", "after"))
 
 
 def _final_regions(members: DataFrame, sets: DataFrame, reach: float) -> list[DataFrame]:
     """The members once every large region has been centred, and divided as far as is worthwhile."""
-    if not (large := _overloaded(members)).n_rows:
+    load = F.sum(F.col("size") + _LOAD_PER_SET).alias("load")
+    loads = members.groupBy("region").agg(F.count("*").alias("n_members"), load)
+    large = stash(loads.where(F.col("load") > TILE_LOAD).drop("load"))
+    if not large.n_rows:
         return [members]
-    crowds, small = _inside_and_outside(members, large)
-    crowds = pivots.recentre(crowds, sets)
-    if not (loose := _overloaded(crowds.where(~_is_core(reach)))).n_rows:
+    small = lookup(members, large, ["region"], "left").where(F.isnull("n_members"))
+    crowds = pivots.recentre(lookup(members, large, ["region"]), sets)
+
+    outlying = F.avg((F.col("distance") > reach).cast("int")).alias("outlying")
+    spreads = crowds.groupBy("region").agg(outlying)
+    wide = stash(spreads.where(F.col("outlying") > _LEAST_OUTLYING_SHARE))
+    if not wide.n_rows:
         return [small, crowds]
-    parents, _ = _inside_and_outside(crowds, loose)
-    children = pivots.divide(parents, sets, reach)
+    parents = lookup(crowds, wide, ["region"])
+    children = pivots.divide(parents, reach)
     divided = _worth_dividing(parents, children)
-    _, undivided = _inside_and_outside(crowds, divided)
+    undivided = lookup(crowds, divided, ["region"], "left").where(F.isnull("after"))
     accepted = stash(lookup(children, divided.renamed("parent"), ["parent"]).drop("parent")).rows
     return [small, undivided, *_final_regions(accepted, sets, reach)]
 
@@ -168,8 +162,8 @@ def join_regions(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     sets to their anchors connect exactly what the links connect.
     """
     levels = _final_regions(members, sets, similarity.reach)
-    final = union_all(level.select(*_MEMBER_COLUMNS) for level in levels)
-    is_core, is_home = _is_core(similarity.reach), F.col("is_home")
+    final = stash(union_all(level.select(*_MEMBER_COLUMNS) for level in levels)).rows
+    is_core, is_home = 2 * F.col("distance") <= similarity.reach - pivots.ROUNDING, F.col("is_home")
 
     def side(name: str, asks: Column, answers: Column) -> Column:
         region = F.concat_ws("/", "region", F.lit(name))
