@@ -24,7 +24,8 @@ def test_other_values_become_compact_json_text(spark):
 def test_large_small_and_long_fractions_keep_their_spelling(spark):
     long = "0.12345678901234567890123"
     message = (
-        f'{{"event_id": 12345678.5, "customer_id": "1.5E7", "text": "a \\"1\\"", "channel": {long}, '
+        '{"event_id": 12345678.5, "customer_id": "1.5E7", "text": "a \\"1\\"", '
+        f'"channel": {long}, '
         '"metadata": {"rate": -0.00001, "sizes": [2], "none": null}}'
     )
     entries = {"rate": "-0.00001", "sizes": "[2]", "none": None}
