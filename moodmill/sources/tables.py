@@ -88,4 +88,5 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table in place of an earlier run's, and return it as read back."""
     with files.replacing(rows.sparkSession, path) as draft:
         rows.write.partitionBy(*partition_by).parquet(draft)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*rows.columns) if partition_by else written
