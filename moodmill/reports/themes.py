@@ -5,14 +5,15 @@
    so only words of one subject are tied. That needs no stop list and works in any language.
 2. Every word starts as a theme. A theme joins another if it is tied to it more strongly than within
    itself, until none is. That finds the themes, and their number.
-3. Every review goes to the theme that its words speak for most.
+3. Every review goes to the theme that its words speak for most. A theme then adopts the words that
+   are too rare for ties but occur mostly in its reviews, and the reviews choose again.
 
 Every word of every complaint takes part, and the vocabulary never leaves the cluster.
 """
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.decisions import has_label
@@ -27,8 +28,12 @@ from moodmill.sources.tables import read_table
 # A word is near this many of the distinct words that follow its first use in a text.
 NEAR_WORDS = 12
 MIN_LIFT = 1.5
+# A theme adopts a word only if it has this share of the word's uses in all themes.
+MIN_ADOPTED_SHARE = 0.6
 SHOWN_WORDS = 8
 
+_WEIGHT_TYPE = "decimal(18, 12)"
+
 
 def _distinct_complaints(stored: DataFrame) -> DataFrame:
     """Each negative text once, so that a flood of copies cannot pass for a theme."""
@@ -38,6 +43,12 @@ def _distinct_complaints(stored: DataFrame) -> DataFrame:
     return materialize(texts.select(text_id, "n_copies", words)).rows
 
 
+def _is_no_fluke(n: Column, expected: Column, n_chances: float) -> Column:
+    """A clear excess whose Poisson likelihood ratio outweighs the chances that a fluke has."""
+    log_ratio = n * F.log(n / expected) - (n - expected)
+    return (n >= MIN_LIFT * expected) & (log_ratio > math.log(max(n_chances, 1)))
+
+
 def _ties(complaints: DataFrame) -> DataFrame:
     """``word``, ``other`` and the ``strength`` of their tie, in both directions."""
     word, other, place = F.col("word"), F.col("other"), F.col("place")
@@ -57,10 +68,8 @@ def _ties(complaints: DataFrame) -> DataFrame:
     n, product = F.col("n"), F.col("first_near") * F.col("second_near")
     n_contacts = contacts.rows.agg(F.sum("n_near")).first()[0] or 1
     expected = product / n_contacts
-    # A Poisson likelihood ratio, held against the number of chances that a fluke has.
-    is_significant = n * F.log(n / expected) - (n - expected) > math.log(n_contacts)
-    strength = ((n - expected) / F.sqrt(product)).cast("decimal(18, 12)").alias("strength")
-    tied = pairs.where((n >= MIN_LIFT * expected) & is_significant)
+    strength = ((n - expected) / F.sqrt(product)).cast(_WEIGHT_TYPE).alias("strength")
+    tied = pairs.where(_is_no_fluke(n, expected, n_contacts))
     both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("word", "other")
     return materialize(tied.select(both_ways, strength)).rows
 
@@ -91,20 +100,42 @@ def _theme_words(ties: DataFrame) -> Materialized:
         themes = materialize(moved.select("word", F.coalesce("target", "theme").alias("theme")))
 
 
-def complaint_topics(stored: DataFrame) -> DataFrame:
-    """One row per theme, numbered by size: its typical words, its reviews and their share of all.
-
-    Theme 0, which has no words, holds the reviews that match no theme.
-    """
-    complaints = _distinct_complaints(stored)
-    members = _theme_words(_ties(complaints))
+def _chosen_themes(complaints: DataFrame, members: Materialized) -> DataFrame:
+    """Each complaint's ``theme``, which is null if it has no word of any."""
     used = complaints.select("text_id", "n_copies", F.explode_outer("words").alias("word"))
     votes = (
         lookup(used, members, ["word"], "left")
         .groupBy("text_id", "n_copies", "theme")
         .agg(F.sum(F.zeroifnull("weight")).alias("votes"))
     )
-    chosen = first_per_key(votes, ["text_id"], [-F.col("votes"), "theme"])
+    return first_per_key(votes, ["text_id"], [-F.col("votes"), "theme"])
+
+
+def _with_adopted_words(complaints: DataFrame, members: Materialized) -> Materialized:
+    """The themes' words, and those that they adopt, which all weigh less than any tied word."""
+    chosen = materialize(_chosen_themes(complaints, members))
+    used = complaints.join(chosen.rows, "text_id").select("theme", F.explode("words").alias("word"))
+    uses = materialize(used.groupBy("word", "theme").agg(F.count("*").alias("n")))
+    n = F.when(F.isnotnull("theme"), F.col("n")).otherwise(0)
+    totals = F.sum("n").alias("n_uses"), F.sum(n).alias("n_in_themes")
+    best = first_per_key(uses.rows, ["word"], [-n, "theme"], *totals)
+    best = lookup(best, chosen.rows.groupBy("theme").count(), ["theme"])
+    expected = F.col("n_uses") * (F.col("count") / max(chosen.n_rows, 1))
+    is_own = n >= MIN_ADOPTED_SHARE * F.col("n_in_themes")
+    adopted = best.where(is_own & _is_no_fluke(n, expected, uses.n_rows))
+    weight = (members.rows.select(F.min("weight")).scalar() * n / F.col("count")).cast(_WEIGHT_TYPE)
+    newcomers = adopted.join(members.rows, "word", "anti").select("word", "theme", weight)
+    return materialize(members.rows.union(newcomers))
+
+
+def complaint_topics(stored: DataFrame) -> DataFrame:
+    """One row per theme, numbered by size: its typical words, its reviews and their share of all.
+
+    Theme 0, which has no words, holds the reviews that match no theme.
+    """
+    complaints = _distinct_complaints(stored)
+    members = _with_adopted_words(complaints, _theme_words(_ties(complaints)))
+    chosen = _chosen_themes(complaints, members)
     sizes = chosen.groupBy("theme").agg(F.sum("n_copies").alias("n_reviews"))
 
     shown = top_per_group(members.rows, ["theme"], [F.desc("weight"), "word"], SHOWN_WORDS, "rank")
