@@ -44,9 +44,16 @@ def _with_windows(homes: DataFrame, outsiders: DataFrame, reach: float) -> DataF
 
 
 def _pivots_of_neighbours(assigned: DataFrame, index: DataFrame) -> DataFrame:
-    """For each set, the ``pivot`` of every assigned set that it meets in the index."""
+    """For each set, the ``pivot`` of every assigned set that it meets, once for each shingle."""
     by_shingle = stash(index.join(assigned, "set_id").select("shingle", "pivot").distinct()).rows
-    return index.join(by_shingle, "shingle").select("set_id", "pivot").distinct()
+    return index.join(by_shingle, "shingle").select("set_id", "pivot")
+
+
+def _foreign_pivots(assigned: DataFrame, index: DataFrame) -> DataFrame:
+    """For each set, its neighbours' pivots but not its own. Repeats go before the shuffle."""
+    met = _pivots_of_neighbours(assigned, index).withColumn("is_own", F.lit(False))
+    pairs = met.union(assigned.withColumn("is_own", F.lit(True))).groupBy("set_id", "pivot")
+    return pairs.agg(F.bool_or("is_own").alias("is_own")).where("NOT is_own").drop("is_own")
 
 
 def first_regions(sets: DataFrame, index: DataFrame, reach: float) -> DataFrame:
@@ -62,8 +69,7 @@ def first_regions(sets: DataFrame, index: DataFrame, reach: float) -> DataFrame:
     in_view = _pivots_of_neighbours(pivots, index).union(nominations).distinct()
     nearest_first = ["distance", F.xxhash64("set_id", "pivot")]
     homes = stash(first_per_key(_measure(in_view, sets), ["set_id"], nearest_first)).rows
-    assigned = homes.select("set_id", "pivot")
-    outsiders = _measure(_pivots_of_neighbours(assigned, index).subtract(assigned), sets)
+    outsiders = _measure(_foreign_pivots(homes.select("set_id", "pivot"), index), sets)
     named = (
         rows.withColumn("region", F.col("pivot").cast("string")).drop("pivot")
         for rows in (homes, outsiders)
