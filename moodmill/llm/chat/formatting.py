@@ -1,7 +1,7 @@
 """Formatting a table of turns into training rows, and reading such rows back.
 
-Turns are formatted where they lie. Running totals then give each its place in its conversation,
-without sorting any conversation in one task, and bounded segments of whole turns are put together.
+Turns are formatted where they lie, and one shuffle puts each short conversation together. A long
+one is never sorted in one task: running totals place its turns, which form bounded segments.
 """
 
 import hashlib
@@ -13,22 +13,25 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from moodmill.llm.chat.parts import PARTS_TYPE, TokenRates, typed_part
 from moodmill.llm.chat.template import flatten_turn, parse_turns, unescape
-from moodmill.llm.corpus import document_text
+from moodmill.llm.corpus import document_text, stash
 from moodmill.llm.text_arrays import sliced_batches, slices
 from moodmill.llm.tokenizer import ENCODING_SLICE_BYTES, broadcast_encoder
+from moodmill.plans.lookup import lookup
+from moodmill.plans.projection import union_all
 from moodmill.plans.running import sum_before, with_running_totals
 
 TRAINED_ROLE = "assistant"
 SEGMENT_CHARS = 1 << 20
 
 _ROWS_PER_STEP = 4096
+_TURN_ORDER = ("turn", "role", "tie")
 _TURN_TYPE = (
     "text string, loss_spans array<struct<start: bigint, end: bigint>>, "
     "attachments array<struct<start: bigint, type: string, uri: string, n_tokens: bigint>>, "
@@ -85,6 +88,29 @@ def _moved(items: Column, fields: Iterable[str], distance: Column) -> Column:
     return F.transform(items, move)
 
 
+def _segments(placed: DataFrame, is_long: bool, segment_chars: int) -> DataFrame:
+    """Put formatted turns together by their ``place`` in their conversation."""
+    segment = F.floor(F.col("place") / segment_chars).alias("segment")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "flat.*"))).alias("turns")
+
+    def gathered(name: str, *fields: str) -> Column:
+        origin = F.col("turns")[0]["place"]
+        moved = F.transform("turns", lambda t: _moved(t[name], fields, t["place"] - origin))
+        return F.flatten(moved).alias(name)
+
+    n_tokens = F.sum("flat.n_tokens").alias("n_tokens")
+    segments = placed.groupBy("key", segment).agg(in_order, n_tokens)
+    return segments.select(
+        "key.conv_id",
+        "segment",
+        F.array_join("turns.text", "").alias("text"),
+        gathered("loss_spans", "start", "end"),
+        gathered("attachments", "start"),
+        "n_tokens",
+        F.lit(is_long).alias("is_long"),
+    )
+
+
 def format_conversations(
     turns: DataFrame,
     rates: TokenRates = TokenRates(),
@@ -96,7 +122,7 @@ def format_conversations(
     A row has the ``text``, its ``loss_spans`` (all that the assistant says), its ``attachments`` in
     the order of their placeholders, and ``n_tokens`` with those expanded. Parts have the fields of
     ``PARTS_TYPE``, or some of them. Turns that begin beyond ``segment_chars`` continue in rows with
-    a higher ``segment``; no turn is cut, however long.
+    a higher ``segment``, which only a conversation marked ``is_long`` can have. No turn is cut.
 
     A null role is the empty name, and null texts and parts are empty. Rows without ``conv_id`` are
     one conversation. A null ``turn`` comes first, and ties are ordered by role and a hash of the
@@ -105,32 +131,27 @@ def format_conversations(
     layout = StructType.fromDDL(f"conv_id bigint, turn bigint, role string, parts {PARTS_TYPE}")
     role = F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role")
     typed = turns.select("conv_id", "turn", role, "parts").to(layout)
+    keyed = typed.withColumn("key", F.struct("conv_id"))
+    # Escaping at most doubles a text, and JSON spends more on a turn than half its marks.
+    most_chars = F.sum(2 * F.octet_length(F.to_json(F.struct("role", "parts"))).cast("bigint"))
+    sizes = keyed.groupBy("key").agg((most_chars > segment_chars).alias("is_long"))
+    long = stash(sizes.where("is_long"))
     formatted = _formatted_turn(broadcast_encoder(turns.sparkSession, tokenizer_file), rates)
-    flat = typed.select(F.struct("conv_id").alias("key"), "turn", "role", formatted.alias("flat"))
-    placed = with_running_totals(
-        flat.withColumn("tie", F.xxhash64("flat")),
-        by=["key"],
-        order=["turn", "role", "tie"],
-        place=sum_before(F.length("flat.text")),
-    )
-    segment = F.floor(F.col("place") / segment_chars).alias("segment")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "flat.*"))).alias("turns")
 
-    def gathered(name: str, *fields: str) -> Column:
-        origin = F.col("turns")[0]["place"]
-        moved = F.transform("turns", lambda t: _moved(t[name], fields, t["place"] - origin))
-        return F.flatten(moved).alias(name)
+    def flattened(rows: DataFrame) -> DataFrame:
+        flat = rows.select("key", "turn", "role", formatted.alias("flat"))
+        return flat.withColumn("tie", F.xxhash64("flat"))
 
-    n_tokens = F.sum("flat.n_tokens").alias("n_tokens")
-    segments = placed.groupBy("key", segment).agg(in_order, n_tokens)
-    return segments.select(
-        "key.conv_id",
-        "segment",
-        F.array_join("turns.text", "").alias("text"),
-        gathered("loss_spans", "start", "end"),
-        gathered("attachments", "start"),
-        "n_tokens",
-    )
+    marked, length = lookup(keyed, long, ["key"], "left"), F.length("flat.text")
+    in_order = Window.partitionBy("key").orderBy(*_TURN_ORDER)
+    place = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - length
+    short_turns = flattened(marked.where(F.isnull("is_long")))
+    whole = _segments(short_turns.withColumn("place", place), False, segment_chars)
+    if not long.n_rows:
+        return whole
+    long_turns = flattened(marked.where("is_long"))
+    placed = with_running_totals(long_turns, ["key"], _TURN_ORDER, place=sum_before(length))
+    return whole.union(_segments(placed, True, segment_chars))
 
 
 def _summary(conv_id: int | None, segments: Iterable[dict]) -> dict:
@@ -164,5 +185,6 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         while some := list(islice(summaries, _ROWS_PER_STEP)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return ordered.mapInArrow(audit, _SUMMARY_SCHEMA)
+    long = formatted.where("is_long").repartition("conv_id")
+    ordered, short = long.sortWithinPartitions("conv_id", "segment"), formatted.where("NOT is_long")
+    return union_all(rows.mapInArrow(audit, _SUMMARY_SCHEMA) for rows in (short, ordered))
