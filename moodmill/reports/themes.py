@@ -11,8 +11,6 @@
 Every word of every complaint takes part, and the vocabulary never leaves the cluster.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +41,26 @@ def _distinct_complaints(stored: DataFrame) -> DataFrame:
     return materialize(texts.select(text_id, "n_copies", words)).rows
 
 
-def _is_no_fluke(n: Column, expected: Column, n_chances: float) -> Column:
+def _is_no_fluke(n: Column, expected: Column, n_chances: Column) -> Column:
     """A clear excess whose Poisson likelihood ratio outweighs the chances that a fluke has."""
     log_ratio = n * F.log(n / expected) - (n - expected)
-    return (n >= MIN_LIFT * expected) & (log_ratio > math.log(max(n_chances, 1)))
+    return (n >= MIN_LIFT * expected) & (log_ratio > F.log(n_chances))
+
+
+def _n_pairs_as_common(contacts: DataFrame, first: Column, second: Column) -> Column:
+    """How many pairs of words have about as many contacts as the given two, or more.
+
+    Only those could have shown the same excess by chance. Common words are few, so their ties
+    need less evidence than those of the countless rare ones.
+    """
+
+    def level(n_near: Column) -> Column:
+        return F.floor(2 * F.log2(1 + n_near)).cast("int")
+
+    sizes = dict(contacts.groupBy(level(F.col("n_near"))).count().collect())
+    by_level = [float(sizes.get(n, 0)) for n in range(max(sizes, default=0) + 1)]
+    from_level = F.lit([sum(by_level[n:]) for n in range(len(by_level))])
+    return F.get(from_level, level(first)) * F.get(from_level, level(second))
 
 
 def _ties(complaints: DataFrame) -> DataFrame:
@@ -69,7 +83,8 @@ def _ties(complaints: DataFrame) -> DataFrame:
     n_contacts = contacts.rows.agg(F.sum("n_near")).first()[0] or 1
     expected = product / n_contacts
     strength = ((n - expected) / F.sqrt(product)).cast(_WEIGHT_TYPE).alias("strength")
-    tied = pairs.where(_is_no_fluke(n, expected, n_contacts))
+    n_chances = _n_pairs_as_common(contacts.rows, F.col("first_near"), F.col("second_near"))
+    tied = pairs.where(_is_no_fluke(n, expected, n_chances))
     both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("word", "other")
     return materialize(tied.select(both_ways, strength)).rows
 
@@ -122,7 +137,7 @@ def _with_adopted_words(complaints: DataFrame, members: Materialized) -> Materia
     best = lookup(best, chosen.rows.groupBy("theme").count(), ["theme"])
     expected = F.col("n_uses") * (F.col("count") / max(chosen.n_rows, 1))
     is_own = n >= MIN_ADOPTED_SHARE * F.col("n_in_themes")
-    adopted = best.where(is_own & _is_no_fluke(n, expected, uses.n_rows))
+    adopted = best.where(is_own & _is_no_fluke(n, expected, F.lit(uses.n_rows)))
     weight = (members.rows.select(F.min("weight")).scalar() * n / F.col("count")).cast(_WEIGHT_TYPE)
     newcomers = adopted.join(members.rows, "word", "anti").select("word", "theme", weight)
     return materialize(members.rows.union(newcomers))

@@ -108,6 +108,14 @@ def test_many_small_themes_whose_words_never_repeat_are_all_found(spark):
     assert sorted(rows_of(found, "theme_no", "n_reviews"))[-2:] == [(100, 80), (101, 25)]
 
 
+def test_a_thousand_complaints_are_enough_to_find_the_main_subjects(spark, sample_dir):
+    found = themes.complaint_topics_query(spark, sample_dir)
+    shares = dict(rows_of(found, "typical_words", "share"))
+    assert shares.pop(None) < 0.2
+    for subject in ("battery", "invoice", "parcel"):
+        assert sum(share for words, share in shares.items() if subject in words) > 0.15
+
+
 def test_every_complaint_is_in_exactly_one_theme(spark, data_dir):
     sizes = rows_of(themes.complaint_topics_query(spark, data_dir), "n_reviews")
     statement = "SELECT count(*) FROM stored_reviews WHERE sentiment_label = 'negative'"
