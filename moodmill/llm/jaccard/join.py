@@ -39,8 +39,8 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     documents linked directly, and exactly one row of each component is ``kept``.
 
     Identical sets cost as much as one, and variants within half the threshold distance of their
-    common text are never paired. Only those further out are compared with each member of their
-    crowd, in tiles of bounded size.
+    common text are never paired. Only those further out are compared with their crowd, in tiles of
+    bounded size, where all that differ only in shingles of their own again cost as much as one.
 
     A null text or one without words has the empty set and links to nothing; long texts are read
     whole. Repeated rows are copies, while rows that share only an id are unrelated. A null id comes
@@ -49,9 +49,10 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     profiles = shingles.profile_documents(documents, similarity)
     all_sets = shingles.distinct_sets(profiles, similarity)
     sets = shingles.with_shingles(all_sets.where(~F.col("is_alone")), documents, similarity)
-    index = shingles.rare_shingle_index(sets, similarity)
+    parts = shingles.shared_parts(sets, similarity)
+    index = shingles.rare_shingle_index(parts, similarity)
     members = pivots.first_regions(sets, index, similarity.reach)
-    links = regions.join_regions(members, sets, similarity)
+    links = regions.join_regions(members, sets, parts, similarity)
 
     rows = lookup(profiles, stash(_groups_by_set(all_sets, links)), ["set_key"], "left")
     keeper = F.coalesce("keeper", F.struct("row_key", "row_no"))

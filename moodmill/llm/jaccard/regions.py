@@ -4,6 +4,9 @@ The sets close to a region's centre, its core, link to each other by the triangl
 A region that is too large for a task and spreads widely is divided by new pivots, for as long as
 that saves work. The pairs that remain open are compared in tiles of bounded size, so even a crowd
 that no pivots can separate is spread over the cluster.
+
+Sets of one size that differ only in shingles that no other set has, such as the filled-in copies of
+a form, are twins. They are equally far from every other set, so in the tiles one stands in for all.
 """
 
 import numpy as np
@@ -28,7 +31,8 @@ _WORTHWHILE_SHARE = 0.75
 _LEAST_OUTLYING_SHARE = 1 - _WORTHWHILE_SHARE**0.5
 
 _MEMBER_COLUMNS = ("region", "set_id", "size", "distance", "is_home")
-_LINK_SCHEMA = "set_id bigint, n_links bigint, anchor bigint"
+_TWIN_KEY = ("region", "is_home", "is_core", "size", "shared_part")
+_LINK_SCHEMA = "twins_id bigint, set_id bigint, n_links bigint, anchor bigint"
 
 
 def _tilings(members: DataFrame, by: list[str], asks: Column, answers: Column) -> DataFrame:
@@ -79,14 +83,13 @@ def _final_regions(members: DataFrame, sets: DataFrame, reach: float) -> list[Da
     return [small, undivided, *_final_regions(accepted, sets, reach)]
 
 
-def _core_links(core: DataFrame, sets: DataFrame) -> DataFrame:
+def _core_links(core: DataFrame) -> DataFrame:
     """The links among the sets within half the reach of their region's centre: all of them."""
-    weighted = core.join(sets.select("set_id", "n_copies"), "set_id")
-    totals = weighted.groupBy("region").agg(
+    totals = core.groupBy("region").agg(
         F.sum("n_copies").alias("n_documents"), F.min("set_id").alias("anchor")
     )
     n_links = F.when(F.col("is_home"), F.col("n_documents") - F.col("n_copies")).otherwise(0)
-    linked = lookup(weighted, stash(totals), ["region"])
+    linked = lookup(core, stash(totals), ["region"])
     return linked.select("set_id", n_links.alias("n_links"), "anchor")
 
 
@@ -99,9 +102,8 @@ def _in_tiles(sides: DataFrame) -> DataFrame:
     down = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), lambda i: F.array(i, column))
     tiles = F.array_compact(F.array(F.when(F.col("asks"), across), F.when(F.col("answers"), down)))
     return tiled.withColumn("tile", F.explode(F.array_distinct(F.flatten(tiles)))).select(
-        "region",
+        *sides.drop("asks", "answers").columns,
         "tile",
-        "set_id",
         (F.col("asks") & (F.col("tile")[0] == row)).alias("asks"),
         (F.col("answers") & (F.col("tile")[1] == column)).alias("answers"),
     )
@@ -146,24 +148,18 @@ def _tile_links(tiles: DataFrame, percent: int) -> DataFrame:
         unions = sizes[askers, None] + sizes[answerers] - overlaps
         linked = (100 * overlaps >= percent * unions) & (askers[:, None] != answerers)
         n_links = np.zeros(len(ids), np.int64)
-        n_links[askers] = linked @ tile["n_copies"].to_numpy()[answerers]
+        n_links[askers] = linked @ tile["n_documents"].to_numpy()[answerers]
         rows, columns = np.nonzero(linked)
         anchors = ids[_lowest_connected(len(ids), askers[rows], answerers[columns])]
-        found = pa.table({"set_id": ids, "n_links": n_links, "anchor": anchors})
-        return found.filter((n_links > 0) | (anchors != ids))
+        found = {"twins_id": tile["twins_id"], "set_id": ids, "n_links": n_links, "anchor": anchors}
+        return pa.table(found).take(np.union1d(askers[linked.any(1)], answerers[linked.any(0)]))
 
     return tiles.groupBy("region", "tile").applyInArrow(join_tile, _LINK_SCHEMA)
 
 
-def join_regions(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``set_id``, ``n_links`` and ``anchor``, perhaps several for a set.
-
-    A set's ``n_links`` add up to the documents with other sets that it links to. The edges from
-    sets to their anchors connect exactly what the links connect.
-    """
-    levels = _final_regions(members, sets, similarity.reach)
-    final = stash(union_all(level.select(*_MEMBER_COLUMNS) for level in levels)).rows
-    is_core, is_home = 2 * F.col("distance") <= similarity.reach - pivots.ROUNDING, F.col("is_home")
+def _compare(stand_ins: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """What the tiles find of all pairs that are not both in their region's core."""
+    is_core, is_home = F.col("is_core"), F.col("is_home")
 
     def side(name: str, asks: Column, answers: Column) -> Column:
         region = F.concat_ws("/", "region", F.lit(name))
@@ -173,6 +169,48 @@ def join_regions(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
         side("core", asks=is_home & is_core, answers=~is_core),
         side("rim", asks=is_home & ~is_core, answers=F.lit(True)),
     )
-    tiles = _in_tiles(final.select("set_id", "size", F.inline(open_pairs))).join(sets, "set_id")
-    compared = _tile_links(tiles, similarity.percent)
-    return stash(compared.union(_core_links(final.where(is_core), sets))).rows
+    sides = stand_ins.select("twins_id", "set_id", "size", "n_documents", F.inline(open_pairs))
+    tiles = _in_tiles(sides).join(sets.select("set_id", "shingles"), "set_id")
+    return stash(_tile_links(tiles, percent)).rows
+
+
+def _open_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links outside the cores. Each set takes over those of the twin that stood in for it."""
+    twins = members.groupBy(*_TWIN_KEY).agg(
+        F.min("set_id").alias("set_id"), F.sum("n_copies").alias("n_documents")
+    )
+    stand_ins = stash(twins.withColumn("twins_id", F.monotonically_increasing_id())).rows
+    compared = _compare(stand_ins, sets, percent)
+
+    overlap = F.col("shared_part.size")
+    are_close = 100 * overlap >= percent * (2 * F.col("size") - overlap)
+    to_others = compared.groupBy("twins_id").agg(F.sum("n_links").alias("to_others"))
+    linked = (
+        stand_ins.join(to_others, "twins_id", "left")
+        .withColumn("are_mutual", F.col("is_home") & ~F.col("is_core") & are_close)
+        .where(F.isnotnull("to_others") | F.col("are_mutual"))
+        .withColumnRenamed("set_id", "anchor")
+    )
+    to_twins = F.when(F.col("are_mutual"), F.col("n_documents") - F.col("n_copies")).otherwise(0)
+    taken_over = lookup(members, stash(linked), _TWIN_KEY).select(
+        "set_id", (F.zeroifnull("to_others") + to_twins).alias("n_links"), "anchor"
+    )
+    return taken_over.union(compared.select("set_id", F.lit(0), "anchor"))
+
+
+def join_regions(
+    members: DataFrame, sets: DataFrame, parts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Rows of ``set_id``, ``n_links`` and ``anchor``, perhaps several for a set.
+
+    A set's ``n_links`` add up to the documents with other sets that it links to. The edges from
+    sets to their anchors connect exactly what the links connect.
+    """
+    levels = _final_regions(members, sets, similarity.reach)
+    final = stash(
+        union_all(level.select(*_MEMBER_COLUMNS) for level in levels)
+        .withColumn("is_core", 2 * F.col("distance") <= similarity.reach - pivots.ROUNDING)
+        .join(parts.select("set_id", "n_copies", "shared_part"), "set_id")
+    ).rows
+    open_links = _open_links(final, sets, similarity.percent)
+    return stash(open_links.union(_core_links(final.where("is_core")))).rows

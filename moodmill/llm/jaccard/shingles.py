@@ -114,32 +114,45 @@ def with_shingles(sets: DataFrame, documents: DataFrame, similarity: Similarity)
     return stash(once.withColumn("shingles", shingle_set("text")).drop("text")).rows
 
 
-def rare_shingle_index(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``shingle`` and ``set_id`` such that any two linked sets are under one shingle.
+def shared_parts(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """What each set has in common with any other, for the sets of which that is enough to link.
 
-    With shingles ordered from rare to common, two linked sets have their first common shingle so
-    early that enough remain for their overlap. A passage that many documents hold comes last, and
-    is indexed only for sets that consist of little else. ``leader`` is one of the shingle's sets,
-    drawn by a priority that is the same under all shingles.
+    ``shared_part`` holds the ``size`` and two hashes of those shingles, and ``rarest`` the first
+    few. With shingles ordered from rare to common, two linked sets have their first common shingle
+    so early that enough remain for their overlap. A passage that many documents hold comes last,
+    and is among the rarest only for sets that consist of little else.
     """
-    held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+    held = sets.select("set_id", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").count().where(F.col("count") > 1)
     # Read back from a table, the counts join in a way that adaptive execution can split.
     ordered = (
         held.join(stash(shared).rows.hint("shuffle_hash"), "shingle")
-        .groupBy("set_id", "size")
+        .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
+        .join(sets.drop("shingles").hint("shuffle_hash"), "set_id")
+    )
+    n_shared = F.size("shared").cast("long")
+    n_rarest = (n_shared - similarity.least_overlap(F.col("size")) + 1).cast("int")
+    hashes = F.xxhash64("shared").alias("hash"), F.hash("shared").alias("second_hash")
+    parts = ordered.where(n_rarest > 0).withColumns(
+        {
+            "shared_part": F.struct(n_shared.alias("size"), *hashes),
+            "rarest": F.slice("shared", 1, n_rarest),
+        }
     )
-    size, n_shared = F.col("size"), F.size("shared").cast("long")
-    n_early = F.greatest(n_shared - similarity.least_overlap(size) + 1, F.lit(0)).cast("int")
-    early = F.posexplode(F.slice("shared", 1, n_early)).alias("position", "shingle")
-    n_left = F.col("n_shared") - F.col("position")
+    return stash(parts.drop("shared")).rows
+
+
+def rare_shingle_index(parts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of ``shingle`` and ``set_id`` such that any two linked sets are under one shingle.
+
+    ``leader`` is one of the shingle's sets, drawn by the same priority under all shingles.
+    """
+    size, n_left = F.col("size"), F.col("shared_part.size") - F.col("position")
     largest_partner = F.floor(n_left * (100 + similarity.percent) / similarity.percent) - size
-    entries = stash(
-        ordered.select("set_id", "size", n_shared.alias("n_shared"), early).select(
-            "shingle", "set_id", "size", largest_partner.alias("largest_partner")
-        )
-    ).rows
+    entries = parts.select("*", F.posexplode("rarest").alias("position", "shingle")).select(
+        "shingle", "set_id", "size", largest_partner.alias("largest_partner")
+    )
     meetings = entries.groupBy("shingle").agg(
         F.count("*").alias("n_sets"),
         F.min("size").alias("smallest"),

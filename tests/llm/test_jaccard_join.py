@@ -11,7 +11,7 @@ from moodmill.llm.corpus import read_corpus_table
 from moodmill.llm.jaccard import pivots, regions
 from moodmill.llm.jaccard.components import connected_components
 from moodmill.llm.jaccard.join import drop_near_copies, jaccard_join, jaccard_join_query
-from moodmill.llm.jaccard.shingles import Similarity
+from moodmill.llm.jaccard.shingles import Similarity, shared_parts
 from moodmill.plans.projection import literal_table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, documents_of, prose
@@ -57,12 +57,19 @@ def edited(text: str, n_edits: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
+def filled_in(form: str, number: int, n_answers: int) -> str:
+    """The form, followed by words that no form with another number has."""
+    return " ".join([form, *(f"answer{number}.{n}" for n in range(n_answers))])
+
+
 def families() -> list[tuple]:
-    """A crowd of near copies, a chain of overlapping excerpts, a shared passage and odd texts."""
+    """A crowd of near copies, a chain of excerpts, a shared passage, twins and odd texts."""
     draw, story, passage = random.Random(0), prose(400, 2).split(), prose(90, 3)
     texts = [edited(prose(150, 4), draw.randint(0, 4), draw) for _ in range(120)]
     texts += [" ".join(story[start : start + 100]) for start in range(0, 300, 6)]
     texts += [f"{passage} {prose(draw.randint(1, 25), seed)}" for seed in range(100, 160)]
+    texts += [filled_in(prose(70, 5), n % 50, n % 50 % 13) for n in range(70)]
+    texts += [filled_in(prose(60, 6), n, 8 + n % 2) for n in range(6)]
     texts += [*ODD_TEXTS, edited(ODD_TEXTS[-1], 500, draw), "ONE", "two words", "École", "école"]
     draw.shuffle(texts)
     return list(enumerate(texts, -20))
@@ -96,7 +103,8 @@ def test_pivots_divide_a_large_region_recursively_and_lose_no_link(spark, monkey
     monkeypatch.setattr(pivots, "divide", lambda *given: divisions.append(1) or divide(*given))
     monkeypatch.setattr(pivots, "PIVOTS_PER_DIVISION", 100)
     monkeypatch.setattr(regions, "TILE_LOAD", 8_000)
-    found = rows_of(regions.join_regions(members, sets, Similarity(1, 90)))
+    similarity = Similarity(1, 90)
+    found = rows_of(regions.join_regions(members, sets, shared_parts(sets, similarity), similarity))
     pairs = linked_pairs(stretches, 90)
     assert len(divisions) > 1
     assert sum(n_links for _, n_links, _ in found) == 2 * len(pairs)
@@ -113,6 +121,22 @@ def test_a_crowd_that_is_linked_throughout_is_never_paired(spark, monkeypatch):
     assert [tiles.count() for tiles in tiled] == [0]
 
 
+def test_the_filled_in_copies_of_a_form_are_compared_once_for_each_size(spark, monkeypatch):
+    form = " ".join(f"w{n}" for n in range(103))
+    rows = [(n, filled_in(form, n, 1 + n % 20)) for n in range(4000)]
+    tiled, compare = [], regions._tile_links
+    monkeypatch.setattr(regions, "_tile_links", lambda *a: tiled.append(a[0]) or compare(*a))
+    joined = jaccard_join(documents_of(spark, rows), Similarity(4, 85))
+
+    def expected(doc_id: int, n_answers: int) -> tuple:
+        """Two copies link if they have at most 17 answers between them."""
+        n_links = 200 * max(17 - n_answers, 0) - (2 * n_answers <= 17)
+        return doc_id, 100 + n_answers, 0 if n_links else doc_id, n_links
+
+    assert_rows(joined.select(*COLUMNS), [expected(n, 1 + n % 20) for n in range(4000)])
+    assert tiled[0].count() <= 2 * 20
+
+
 def test_ties_repeated_rows_and_missing_ids(spark):
     words = [f"w{n}" for n in range(20)]
     whole, at_threshold, below = (" ".join(some) for some in (words, words[:17], words[4:]))
