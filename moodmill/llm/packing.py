@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodmill.llm.corpus import document_id, document_text, read_corpus_table, stash
 from moodmill.llm.packing_plan import plan_packing
-from moodmill.llm.text_arrays import sliced_batches
+from moodmill.llm.text_arrays import bound_batches, sliced_batches
 from moodmill.llm.tokenizer import ENCODING_SLICE_BYTES, ID_TYPE, broadcast_encoder
 from moodmill.plans.lookup import broadcast_if_small
 from moodmill.plans.projection import literal_table
@@ -56,6 +56,7 @@ def _cut_into_pieces(texts: DataFrame, encoder: Broadcast, capacity: int, end_id
                     seen[length] += 1
             yield pa.record_batch(list(map(list, zip(*pieces, strict=True))), schema=_PIECES)
 
+    bound_batches(texts.sparkSession)
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 

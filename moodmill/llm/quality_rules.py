@@ -87,6 +87,7 @@ class _Texts:
         return text_arrays.hashed_vectors(ngrams, HASH_BITS)
 
 
+@text_arrays.working_memory()
 def train_ngram_model(
     documents: DataFrame,
     labels: DataFrame,

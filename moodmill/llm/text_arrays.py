@@ -1,6 +1,7 @@
 """Words, n-grams and sparse vectors of the texts in an Arrow batch, as NumPy arrays."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -8,15 +9,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# A batch lies outside the heap several times over, in the executor and in its Python worker.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays are some fifty times the size of their text, so a batch is taken in slices.
 SLICE_BYTES = 1 << 19
 # The odd 64-bit multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own.
+
+    The setting stays, since a frame is run only after the call that built it. It changes no result.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Stretches of whole texts, each at most one text longer than ``n_bytes``."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -24,12 +37,31 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*stretch) for stretch in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+@contextmanager
+def working_memory() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator in the block, and then give the system back what is free.
+
+    Spark's Python processes outlive a job, and each allocator in them would otherwise hold on to
+    the most that it ever needed.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        # PyArrow releases the current pool, whichever one it is asked to.
+        for pool in (shared, usual):
+            pa.set_memory_pool(pool)
+            pool.release_unused()
+
+
 def sliced_batches(
     batches: Iterator[pa.RecordBatch], n_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """A task's rows in non-empty slices by the size of their ``text``."""
     for batch in filter(len, batches):
-        yield from (batch[part] for part in slices(batch["text"], n_bytes))
+        with working_memory():
+            yield from (batch[part] for part in slices(batch["text"], n_bytes))
 
 
 def text_udf(return_type: str, n_bytes: int = SLICE_BYTES) -> Callable:
@@ -38,8 +70,10 @@ def text_udf(return_type: str, n_bytes: int = SLICE_BYTES) -> Callable:
     def decorate(compute: Callable[..., pa.Array]) -> Callable[..., Column]:
         def by_slices(*arrays: pa.Array) -> pa.Array:
             parts = slices(arrays[0], n_bytes)
-            return pa.concat_arrays([compute(*(a[part] for a in arrays)) for part in parts])
+            with working_memory():
+                return pa.concat_arrays([compute(*(a[part] for a in arrays)) for part in parts])
 
+        bound_batches(SparkSession.active())
         by_slices.__name__ = compute.__name__
         return F.arrow_udf(by_slices, return_type)
 

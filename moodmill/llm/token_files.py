@@ -35,7 +35,7 @@ from moodmill.llm.corpus import (
     draw_sample,
     read_corpus_table,
 )
-from moodmill.llm.text_arrays import sliced_batches
+from moodmill.llm.text_arrays import bound_batches, sliced_batches
 from moodmill.llm.tokenizer import ENCODING_SLICE_BYTES, ID_TYPE, broadcast_encoder
 from moodmill.plans.workspace import run_folder
 from moodmill.sources import files
@@ -144,6 +144,7 @@ def _write_shards(
                 bytes_before += n_bytes.sum()
                 tokens_before += n_tokens.sum()
 
+    bound_batches(ordered.sparkSession)
     return ordered.mapInArrow(write, _INDEX_SCHEMA)
 
 

@@ -29,7 +29,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 6 << 20
 
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 1 << 19
 _WORDS_PER_CALL = 256
 # A short piece that begins and ends at a cut whatever other such pieces stand beside it.
 _SPACED_WORD = r"^[ \n].{0,32}(?:[!-~]|[\xC3-\xDF].)$"
@@ -94,7 +94,10 @@ class Encoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of distinct pieces. New words are cached for as long as there is room."""
-        places = pc.index_in(pieces, self._cached_words).fill_null(-1).to_numpy().copy()
+        # Arrow builds a hash table of the second array, which for the cache would be far larger.
+        met = pc.index_in(self._cached_words, pieces).fill_null(-1).to_numpy()
+        places, hits = np.full(len(pieces), -1), np.flatnonzero(met >= 0)
+        places[met[hits]] = hits
         missing = np.flatnonzero(places < 0)
         is_word = np.asarray(pc.match_substring_regex(pieces.take(missing), _SPACED_WORD))
         words, others = pieces.take(missing[is_word]), pieces.take(missing[~is_word])
