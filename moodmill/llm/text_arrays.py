@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A batch lies outside the heap several times over, in the executor and in its Python worker.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays are some fifty times the size of their text, so a batch is taken in slices.
 SLICE_BYTES = 1 << 19

@@ -7,9 +7,10 @@ the whole text, at a fraction of the cost. Any other kind of tokenizer is given
 
 import hashlib
 import json
+import operator
 import os
 import re
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 from pathlib import Path
 
@@ -29,7 +30,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 6 << 20
 
-_CACHED_WORDS = 1 << 19
+_CACHED_WORDS = 1 << 18
 _WORDS_PER_CALL = 256
 # A short piece that begins and ends at a cut whatever other such pieces stand beside it.
 _SPACED_WORD = r"^[ \n].{0,32}(?:[!-~]|[\xC3-\xDF].)$"
@@ -95,19 +96,18 @@ class Encoder:
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of distinct pieces. New words are cached for as long as there is room."""
         # Arrow builds a hash table of the second array, which for the cache would be far larger.
-        met = pc.index_in(self._cached_words, pieces).fill_null(-1).to_numpy()
-        places, hits = np.full(len(pieces), -1), np.flatnonzero(met >= 0)
-        places[met[hits]] = hits
-        missing = np.flatnonzero(places < 0)
+        met = pc.index_in(self._cached_words, pieces)
+        known, known_ids = met.drop_null().to_numpy(), self._cached_ids.filter(met.is_valid())
+        missing = np.delete(np.arange(len(pieces)), known)
         is_word = np.asarray(pc.match_substring_regex(pieces.take(missing), _SPACED_WORD))
         words, others = pieces.take(missing[is_word]), pieces.take(missing[~is_word])
-        word_ids = pa.concat_arrays([self._cached_ids, self._tokenize_together(words)])
-        ids = pa.concat_arrays([word_ids, self._tokenize_each(others)])
-        newcomers = np.append(missing[is_word], missing[~is_word])
-        places[newcomers] = np.arange(len(self._cached_ids), len(ids))
+        word_ids = self._tokenize_together(words)
         if len(self._cached_words) < _CACHED_WORDS:
             self._cached_words = pa.concat_arrays([self._cached_words, words])
-            self._cached_ids = word_ids
+            self._cached_ids = pa.concat_arrays([self._cached_ids, word_ids])
+        ids = pa.concat_arrays([known_ids, word_ids, self._tokenize_each(others)])
+        places = np.empty(len(ids), np.int64)
+        places[np.concatenate([known, missing[is_word], missing[~is_word]])] = np.arange(len(ids))
         return ids.take(places)
 
     def _tokenize_each(self, texts: pa.Array) -> pa.Array:
@@ -158,6 +158,11 @@ def _allows_cuts(definition: dict) -> bool:
     )
 
 
+def _is_any_of(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Marks the wanted bytes, with never more than two masks in memory."""
+    return reduce(operator.ior, (data == byte for byte in wanted))
+
+
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and where each text's pieces begin and the last one's end.
 
@@ -169,10 +174,10 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     before, after = data[:-1], data[1:]
     ends_visible = (before > 0x20) & (before < 0x7F)
     ends_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
-    is_stop = np.logical_or.reduce([after == stop for stop in _STOPS])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible & ((after == 0x20) | (after == 0x0A)) | is_letter & is_stop
+    is_cut[1:-1] = ends_visible & _is_any_of(after, b" \n")
+    is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter & _is_any_of(after, _STOPS)
     text_bounds = _bounds(texts)
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
@@ -181,7 +186,9 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _id_offsets(pieces: pa.DictionaryArray) -> np.ndarray:
     n_ids = pc.binary_length(pieces.dictionary).to_numpy() // ID_TYPE.itemsize
-    return np.append(0, np.cumsum(n_ids[pieces.indices.to_numpy()]))
+    offsets = np.zeros(len(pieces) + 1, np.int64)
+    np.cumsum(n_ids[pieces.indices.to_numpy()], out=offsets[1:])
+    return offsets
 
 
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast:
