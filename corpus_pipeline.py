@@ -38,7 +38,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards flatter shares of sources, languages and topics; nulls count as rare ones."""
+    """Sample towards flatter shares of sources, languages and topics; null is one more value."""
     return mixing.mix_documents(docs)
 
 

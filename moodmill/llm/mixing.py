@@ -4,6 +4,9 @@ Spark counts the tokens in each cell of the three-way table. Iterative proportio
 and Stephan, 1940) then finds a factor for every source, language and topic such that the cells,
 weighted by the product of their factors, have all three target marginals. That product is the
 probability with which a cell's documents are drawn.
+
+Every value has its own marginal, however rare it is. A small table of cells is raked in memory, and
+a large one by the same steps as grouped sums and joins.
 """
 
 import warnings
@@ -16,33 +19,37 @@ from pyspark.sql import functions as F
 
 from moodmill.llm import topics
 from moodmill.llm.corpus import document_text, id_in, keep_rows, read_corpus_table, row_key, stash
-from moodmill.llm.literals import constant
 from moodmill.llm.tokenizer import broadcast_encoder, token_count
-from moodmill.plans.lookup import lookup
+from moodmill.plans.lookup import can_broadcast, lookup
+from moodmill.plans.projection import literal_table, union_all
+from moodmill.plans.workspace import Materialized, scratch_scope, shared_folder
+from moodmill.sources.files import TemporaryFolder
+from moodmill.sources.tables import write_table
+
+MAX_CELLS_IN_MEMORY = 250_000
 
 _MAX_SWEEPS = 2_000
 _TOLERANCE = 1e-6
 _LARGEST_FACTOR = 1e30
+_DIMENSIONS = ("source", "lang", "topic")
 
 
 @dataclass(frozen=True)
 class Target:
     """The shares that the values of one column should have of the sampled tokens.
 
-    With ``weights`` they are in proportion to those, and all unnamed values together weigh
+    With ``weights`` they are in proportion to those, and null and all unnamed values together weigh
     ``others``. Without, they are in proportion to the present shares raised to ``exponent``: 1
-    keeps them and 0 evens them out. Values under ``min_share`` of all tokens are then raked as one,
-    which bounds the table of cells. Null always counts among those others.
+    keeps them and 0 evens them out. Null is then a value like any other.
     """
 
     weights: Mapping[str, float] | None = None
     others: float = 0.0
     exponent: float = 1.0
-    min_share: float = 0.005
 
     def __post_init__(self) -> None:
-        if min([self.others, *(self.weights or {}).values()]) < 0 or self.min_share <= 0:
-            raise ValueError("weights must not be negative, and min_share must be positive")
+        if min([self.others, *(self.weights or {}).values()]) < 0:
+            raise ValueError("weights must not be negative")
 
 
 @dataclass(frozen=True)
@@ -69,43 +76,45 @@ class Mixture:
         return row_key("source", "lang", *filter(None, [self.topic_column]))
 
 
-@dataclass(frozen=True)
-class _Dimension:
-    """A column's values as levels: 0 for the others, then one for each value that has its own."""
-
-    column: str
-    target: Target
-    values: list[str]
-
-    @classmethod
-    def of(cls, profiles: DataFrame, column: str, target: Target, n_tokens: int) -> "_Dimension":
-        if target.weights is not None:
-            return cls(column, target, list(target.weights))
-        totals = profiles.groupBy(column).agg(F.sum("n_tokens").alias("n_tokens")).dropna()
-        large = totals.where(F.col("n_tokens") >= target.min_share * n_tokens)
-        return cls(column, target, sorted(value for value, _ in large.collect()))
-
-    def level(self) -> Column:
-        place = F.array_position(constant(self.values, "array<string>"), F.col(self.column))
-        return F.zeroifnull(place)
-
-    def wanted_tokens(self, levels: np.ndarray, tokens: np.ndarray, budget: float) -> np.ndarray:
-        """Each level's part of the budget. What a level cannot supply goes to the others."""
-        supply = np.bincount(levels, tokens, len(self.values) + 1)
-        is_open = supply > 0
-        if self.target.weights is None:
-            weights = np.where(is_open, supply, 1) ** self.target.exponent
-        else:
-            weights = np.array([self.target.others, *self.target.weights.values()], np.float64)
-        is_open &= weights > 0
-        wanted = np.zeros(len(supply))
-        while is_open.any():
-            rest = budget - wanted[~is_open].sum()
-            wanted[is_open] = rest * weights[is_open] / weights[is_open].sum()
-            if not (is_short := wanted > supply).any():
-                break
-            wanted[is_short], is_open[is_short] = supply[is_short], False
-        return wanted
+def _key(column: str) -> Column:
+    """A column's value as a string that is never null, so that null can be joined on too."""
+    return F.coalesce(F.concat(F.lit("="), column), F.lit(""))
+
+
+def _marginal(levels: DataFrame, budget: float) -> Column:
+    """Each level's part of the budget, by ``weight``. What it cannot ``supply`` goes to others."""
+    supply, weight = F.col("supply"), F.col("weight")
+    scale, n_short = 0.0, None
+    while True:
+        is_short = scale * weight > supply
+        n_now, taken, open_weight = levels.agg(
+            F.count_if(is_short), F.sum(F.when(is_short, supply)), F.sum(F.when(~is_short, weight))
+        ).first()
+        if n_now == n_short or not open_weight:
+            return F.least(supply, scale * weight)
+        scale, n_short = max(scale, (budget - (taken or 0)) / open_weight), n_now
+
+
+def _with_marginal(cells: DataFrame, column: str, target: Target, budget: float) -> Materialized:
+    """Add the ``<column>_level`` that each cell counts towards, and its ``<column>_wanted``."""
+    key, level, supply = f"{column}_key", f"{column}_level", F.sum("tokens")
+    if target.weights is None:
+        cells, weight = cells.withColumn(level, F.col(key)), supply**target.exponent
+    else:
+        given = [(value, float(weight)) for value, weight in target.weights.items()]
+        named = literal_table(cells.sparkSession, given, "value string, named double")
+        cells = lookup(cells, named.select(_key("value").alias(key), "named"), [key], "left")
+        cells = cells.withColumn(level, F.when(F.isnull("named"), "others").otherwise(F.col(key)))
+        weight = F.coalesce(F.max("named"), F.lit(float(target.others)))
+    levels = stash(cells.groupBy(level).agg(supply.alias("supply"), weight.alias("weight")))
+    wanted = _marginal(levels.rows, budget)
+    fitted = lookup(cells, levels, [level]).withColumn(f"{column}_wanted", wanted)
+    return stash(fitted.drop("named", "supply", "weight"))
+
+
+def _warn_of(miss: float) -> None:
+    if miss > 0.01:
+        warnings.warn(f"conflicting targets are missed by {miss:.0%} of the tokens", stacklevel=3)
 
 
 def rake(tokens: np.ndarray, levels: list[np.ndarray], marginals: list[np.ndarray]) -> np.ndarray:
@@ -115,20 +124,76 @@ def rake(tokens: np.ndarray, levels: list[np.ndarray], marginals: list[np.ndarra
     other, the first dimension is fitted last and so comes closest, and a warning says by how much.
     """
     products, miss = np.ones(len(tokens)), 0.0
+    # Factors alone would take thousands of sweeps to fill a level that is wanted whole.
+    floors = [
+        (wanted >= np.bincount(level, tokens, len(wanted)))[level]
+        for level, wanted in zip(levels, marginals, strict=True)
+    ]
     for _ in range(_MAX_SWEEPS):
         miss = 0.0
-        for level, wanted in zip(reversed(levels), reversed(marginals), strict=True):
+        for level, wanted, floor in reversed(list(zip(levels, marginals, floors, strict=True))):
             expected = np.bincount(level, tokens * products.clip(max=1), len(wanted))
             miss = max(miss, np.abs(expected - wanted).sum() / max(wanted.sum(), 1))
             factors = np.divide(wanted, expected, out=np.ones(len(wanted)), where=expected > 0)
-            products = (products * factors[level]).clip(max=_LARGEST_FACTOR)
+            products = (products * factors[level]).clip(floor & (products > 0), _LARGEST_FACTOR)
         if miss < _TOLERANCE:
             break
-    if miss > 0.01:
-        warnings.warn(f"conflicting targets are missed by {miss:.0%} of the tokens", stacklevel=2)
+    _warn_of(miss)
     return products.clip(max=1)
 
 
+def _rake_in_memory(cells: DataFrame) -> DataFrame:
+    """The cells' keys and their ``probability``, by ``rake``."""
+    keys, levels, marginals = [f"{column}_key" for column in _DIMENSIONS], [], []
+    table = cells.toArrow().sort_by([(key, "ascending") for key in keys])
+    for column in _DIMENSIONS:
+        level = table[f"{column}_level"].combine_chunks().dictionary_encode().indices.to_numpy()
+        _, first_cells = np.unique(level, return_index=True)
+        levels.append(level)
+        marginals.append(table[f"{column}_wanted"].to_numpy()[first_cells])
+    probabilities = rake(table["tokens"].to_numpy(), levels, marginals)
+    raked = table.select(keys).append_column("probability", [probabilities])
+    return cells.sparkSession.createDataFrame(raked)
+
+
+def _sweep(cells: DataFrame) -> tuple[DataFrame, float]:
+    """Fit the cells' ``product`` to each dimension in turn, and say how far off the worst was."""
+    product, expected, wanted, misses = F.col("product"), F.col("expected"), F.col("wanted"), []
+    factor = F.when(expected > 0, wanted / expected).otherwise(1.0)
+    floor = ((wanted >= F.col("supply")) & (product > 0)).cast("double")
+    fitted = F.least(F.greatest(product * factor, floor), F.lit(_LARGEST_FACTOR))
+    miss = F.sum(F.abs(expected - wanted)) / F.greatest(F.sum(wanted), F.lit(1))
+    for column in reversed(_DIMENSIONS):
+        sums = stash(
+            cells.groupBy(level := f"{column}_level").agg(
+                F.sum(F.col("tokens") * F.least(product, F.lit(1.0))).alias("expected"),
+                F.max(f"{column}_wanted").alias("wanted"),
+                F.sum("tokens").alias("supply"),
+            )
+        )
+        misses.append(sums.rows.agg(F.zeroifnull(miss)))
+        cells = lookup(cells, sums, [level]).withColumn("product", fitted).select(cells.columns)
+    return cells, max(value for (value,) in union_all(misses).collect())
+
+
+def _rake_with_joins(cells: DataFrame) -> DataFrame:
+    """The steps of ``rake`` for any number of cells. Only the latest sweep is kept on disk."""
+    spark, cells, previous = cells.sparkSession, cells.withColumn("product", F.lit(1.0)), None
+    for _ in range(_MAX_SWEEPS):
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with scratch_scope():
+            swept, miss = _sweep(cells)
+            cells = write_table(swept, f"{folder.path}/cells")
+        if previous is not None:
+            previous.remove()
+        previous = folder
+        if miss < _TOLERANCE:
+            break
+    _warn_of(miss)
+    probability = F.least("product", F.lit(1.0)).alias("probability")
+    return cells.select(*(f"{column}_key" for column in _DIMENSIONS), probability)
+
+
 def _profiles(documents: DataFrame, mixture: Mixture, tokenizer_file: str | None) -> DataFrame:
     """Each row's key, source, language and tokens, with its topic or the sketch to find one by."""
     encoder, text = broadcast_encoder(documents.sparkSession, tokenizer_file), document_text()
@@ -150,33 +215,24 @@ def draw_mixture(
     its row, so a retry or another partitioning draws the same documents.
 
     A null text is empty and weighs one token; long texts are counted whole. A null source, language
-    or topic counts among the others of its column. Repeated rows are all counted, and are drawn
+    or topic is weighed as its ``Target`` says. Repeated rows are all counted, and are drawn
     together; ids may be null. Other columns are ignored, and no rows give no rows.
     """
     profiles = _profiles(documents, mixture, tokenizer_file)
-    n_tokens = profiles.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
-    source = _Dimension.of(profiles, "source", mixture.source, n_tokens)
-    lang = _Dimension.of(profiles, "lang", mixture.lang, n_tokens)
     if not mixture.topic_column:
-        found = topics.discover_topics(
-            profiles, F.col("sketch"), lang.level(), len(lang.values) + 1, mixture.n_topics
-        )
-        profiles = stash(profiles.withColumn("topic", found).drop("sketch")).rows
-    dimensions = [source, lang, _Dimension.of(profiles, "topic", mixture.topic, n_tokens)]
+        profiles = stash(topics.with_topics(profiles, _key("lang"), mixture.n_topics)).rows
 
-    cell = {f"{dimension.column}_level": dimension.level() for dimension in dimensions}
+    cell = {f"{column}_key": _key(column) for column in _DIMENSIONS}
     rows = profiles.withColumns(cell)
-    cells = rows.groupBy(*cell).agg(F.sum("n_tokens").alias("cell_tokens")).toArrow()
-    cells = cells.sort_by([(name, "ascending") for name in cell])
-    tokens, levels = cells["cell_tokens"].to_numpy(), [cells[name].to_numpy() for name in cell]
-    marginals = [
-        dimension.wanted_tokens(level, tokens, mixture.token_share * n_tokens)
-        for dimension, level in zip(dimensions, levels, strict=True)
-    ]
-    raked = cells.append_column("probability", [rake(tokens, levels, marginals)])
+    cells = stash(rows.groupBy(*cell).agg(F.sum("n_tokens").alias("tokens")))
+    budget = mixture.token_share * cells.rows.agg(F.zeroifnull(F.sum("tokens"))).first()[0]
+    for column in _DIMENSIONS:
+        cells = _with_marginal(cells.rows, column, getattr(mixture, column), budget)
+    is_small = cells.n_rows <= MAX_CELLS_IN_MEMORY and can_broadcast(cells)
+    raked = stash(_rake_in_memory(cells.rows) if is_small else _rake_with_joins(cells.rows))
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "row_key"), 11) / float(1 << 53)
-    return lookup(rows, stash(documents.sparkSession.createDataFrame(raked)), list(cell)).select(
+    return lookup(rows, raked, list(cell)).select(
         id_in(F.col("row_key")).alias("doc_id"),
         "source",
         "lang",

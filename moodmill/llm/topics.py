@@ -5,8 +5,7 @@ the mean of its language. Every step reads all sketches and adds them up as inte
 do not depend on how the rows are partitioned.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm import text_arrays
+from moodmill.llm.corpus import stash
+from moodmill.plans.lookup import lookup
 
 SKETCH_SIZE = 64
 _WORD_BITS = 20
 _STEPS = 4
 
-_Grouping = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
-
 
 def word_sketch(text: Column) -> Column:
     """A text's lower-cased words, hashed with random signs into ``SKETCH_SIZE`` signed bytes."""
@@ -39,58 +38,79 @@ def word_sketch(text: Column) -> Column:
     return sketch(text)
 
 
-def _matrix(sketches: pa.Array) -> np.ndarray:
-    packed = b"".join(text_arrays.as_bytes(sketches))
-    return np.frombuffer(packed, np.int8).reshape(-1, SKETCH_SIZE).astype(np.int64)
+def _matrix(packed: pa.Array, entry: type) -> np.ndarray:
+    """One row per vector. Doubles hold these small integers, their products and sums exactly."""
+    fixed = packed.cast(pa.binary(SKETCH_SIZE * np.dtype(entry).itemsize))
+    entries = np.frombuffer(fixed.buffers()[1], entry, (fixed.offset + len(fixed)) * SKETCH_SIZE)
+    return entries.reshape(-1, SKETCH_SIZE)[fixed.offset :].astype(np.float64)
+
 
+def _centred(rows: DataFrame, language: Column) -> DataFrame:
+    """The rows with each ``sketch`` less the mean of its language, in two bytes an entry."""
 
-def _group_means(rows: DataFrame, grouping: _Grouping, n_groups: int) -> np.ndarray:
-    """The mean vector of each group, or zeros. ``grouping`` gives each row's group and vector."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages = batch["language"].dictionary_encode()
+            groups, sketches = languages.indices.to_numpy(), _matrix(batch["sketch"], np.int8)
+            sums = np.array([np.bincount(groups, entry) for entry in sketches.T], np.int64)
+            yield pa.record_batch(
+                {"language": languages.dictionary, "n": np.bincount(groups), "sums": list(sums.T)}
+            )
+
+    @F.arrow_udf("binary")
+    def less(sketches: pa.Array, means: pa.Array) -> pa.Array:
+        centred = _matrix(sketches, np.int8) - means.flatten().to_numpy().reshape(-1, SKETCH_SIZE)
+        return pa.array([vector.tobytes() for vector in centred.astype(np.int16)], pa.binary())
+
+    rows = rows.withColumn("language", language)
+    schema = "language string, n bigint, sums array<bigint>"
+    partial_sums = rows.select("language", "sketch").mapInArrow(add_up, schema)
+    entries = (
+        partial_sums.select("language", "n", F.posexplode("sums").alias("place", "total"))
+        .groupBy("language", "place")
+        .agg(F.rint(F.sum("total") / F.sum("n")).cast("tinyint").alias("entry"))
+    )
+    mean = F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"]
+    paired = lookup(rows, stash(entries.groupBy("language").agg(mean.alias("mean"))), ["language"])
+    return paired.withColumn("sketch", less("sketch", "mean")).drop("language", "mean")
+
+
+def _nearest(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    return (vectors @ np.rint(2**20 * directions).T).argmax(axis=1)
+
+
+def _step(sketches: DataFrame, directions: np.ndarray) -> np.ndarray:
+    """The mean direction of the sketches that are nearest to each direction, or zeros."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((n_groups, SKETCH_SIZE + 1), np.int64)
+        sums = np.zeros(directions.shape, np.int64)
         for batch in batches:
-            groups, vectors = grouping(batch["language"].to_numpy(), _matrix(batch["sketch"]))
-            for group, count in zip(*np.unique(groups, return_counts=True), strict=True):
-                sums[group] += np.append(vectors[groups == group].sum(axis=0), count)
+            vectors = _matrix(batch["sketch"], np.int16)
+            members = np.eye(len(directions))[_nearest(vectors, directions)]
+            sums += (members.T @ vectors).astype(np.int64)
         yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
-    totals = np.zeros((n_groups, SKETCH_SIZE + 1))
-    partial_sums = rows.mapInArrow(add_up, "cell bigint, total bigint")
+    totals = np.zeros(directions.shape)
+    partial_sums = sketches.mapInArrow(add_up, "cell bigint, total bigint")
     for cell, total in partial_sums.groupBy("cell").sum("total").collect():
         totals.flat[cell] = total
-    return totals[:, :-1] / np.maximum(totals[:, -1:], 1)
-
-
-@dataclass(frozen=True)
-class _TopicModel:
-    language_means: np.ndarray
-    directions: np.ndarray
-
-    def __call__(self, languages: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, ...]:
-        centred = sketches - self.language_means[languages]
-        return (centred @ self.directions.T).argmax(axis=1), centred
+    return totals / np.linalg.norm(totals, axis=1, keepdims=True).clip(1e-9)
 
 
-def discover_topics(
-    rows: DataFrame, sketch: Column, language: Column, n_languages: int, n_topics: int
-) -> Column:
-    """Cluster all rows, and return the column of their topic numbers, from 0.
+def with_topics(rows: DataFrame, language: Column, n_topics: int) -> DataFrame:
+    """Cluster all rows, and give each its ``topic``, numbered from "0", in place of its ``sketch``.
 
-    ``language`` numbers each row's language from 0 to below ``n_languages``.
+    ``language`` is a string that is never null. There may be any number of languages.
     """
     if not 1 <= n_topics <= SKETCH_SIZE:
         raise ValueError(f"the number of topics must be from 1 to {SKETCH_SIZE}, not {n_topics}")
-    inputs = rows.select(language.alias("language"), sketch.alias("sketch"))
-    means = np.rint(_group_means(inputs, lambda *given: given, n_languages)).astype(np.int64)
-    model = _TopicModel(means, np.eye(n_topics, SKETCH_SIZE))
+    centred = stash(_centred(rows, language))
+    directions = np.eye(n_topics, SKETCH_SIZE)
     for _ in range(_STEPS):
-        centres = _group_means(inputs, model, n_topics)
-        lengths = np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-9)
-        model = _TopicModel(means, np.rint(2**20 * centres / lengths))
+        directions = _step(centred.rows.select("sketch"), directions)
 
     @F.arrow_udf("string")
-    def topic(languages: pa.Array, sketches: pa.Array) -> pa.Array:
-        return pa.array(model(languages.to_numpy(), _matrix(sketches))[0]).cast(pa.string())
+    def topic(sketches: pa.Array) -> pa.Array:
+        return pa.array(_nearest(_matrix(sketches, np.int16), directions)).cast(pa.string())
 
-    return topic(language, sketch)
+    return centred.rows.withColumn("topic", topic("sketch")).drop("sketch")

@@ -66,6 +66,41 @@ def test_a_source_that_cannot_supply_its_share_is_taken_whole(spark):
     assert_rows(drawn.select("source", "probability").distinct(), [("rare", 1.0), ("common", 0.5)])
 
 
+@pytest.mark.parametrize(("column", "exponent"), [("source", 0.5), ("lang", 0.7), ("topic", 0.7)])
+def test_every_value_of_a_long_tail_has_its_own_share(spark, column, exponent):
+    sizes = {"hot": 225, None: 1} | {f"small{n}": 1 + n % 2 for n in range(300)}
+    rows = [
+        (n, "word", *(value if name == column else "any" for name in ("source", "lang", "topic")))
+        for n, value in enumerate(Counter(sizes).elements())
+    ]
+    mixture = Mixture(token_share=0.5, topic_column="subject")
+    drawn = draw_mixture(documents_of(spark, rows), mixture)
+    total = sum(size**exponent for size in sizes.values())
+    wanted = {value: size**exponent / total for value, size in sizes.items()}
+    found = shares(drawn, column, "probability")
+    assert found["hot"] == pytest.approx(wanted["hot"])
+    assert found == pytest.approx(wanted)
+
+
+def test_raking_with_joins_gives_the_same_draw(spark, monkeypatch):
+    sources = {"hot": 200, None: 40, "rare": 1}
+    sizes = {
+        (source, lang, subject): size + 3 * ((source, lang, subject) == ("hot", "en", "law"))
+        for source, size in sources.items()
+        for lang in ("en", None)
+        for subject in ("law", "art", None)
+    }
+    documents = documents_of(
+        spark, [(n, "word", *cell) for n, cell in enumerate(Counter(sizes).elements())]
+    )
+    targets = Target(exponent=0), Target(exponent=0.7), Target({"law": 1}, others=1)
+    mixture = Mixture(*targets, token_share=0.1, topic_column="subject")
+    in_memory = rows_of(draw_mixture(documents, mixture).drop("row_key"))
+    monkeypatch.setattr("moodmill.llm.mixing.MAX_CELLS_IN_MEMORY", 0)
+    monkeypatch.delattr("moodmill.llm.mixing.rake")
+    assert_rows(draw_mixture(documents, mixture).drop("row_key"), in_memory)
+
+
 def test_topics_follow_subjects_rather_than_languages(spark):
     filler = {"en": "the and of to in is it that", "de": "der die das und ist von zu mit"}
     subjects = {"law": "tort writ jury plea", "art": "opera fresco sonata tempera"}
