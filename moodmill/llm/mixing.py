@@ -56,7 +56,8 @@ class Target:
 class Mixture:
     """What to draw: the three targets, and the ``token_share`` of the corpus to draw in all.
 
-    Topics are read from ``topic_column``, or else discovered and numbered from "0".
+    Topics are read from ``topic_column``, or else discovered and numbered from "0". Discovery ends
+    when no centre moves by more than ``topic_tolerance``, or with a warning at ``max_topic_steps``.
     """
 
     source: Target = Target(exponent=0.5)
@@ -66,6 +67,8 @@ class Mixture:
     topic_column: str | None = None
     n_topics: int = 8
     seed: int = 0
+    topic_tolerance: float = 1e-3
+    max_topic_steps: int = 300
 
     def __post_init__(self) -> None:
         if not 0 <= self.token_share <= 1:
@@ -220,7 +223,8 @@ def draw_mixture(
     """
     profiles = _profiles(documents, mixture, tokenizer_file)
     if not mixture.topic_column:
-        profiles = stash(topics.with_topics(profiles, _key("lang"), mixture.n_topics)).rows
+        settings = mixture.n_topics, mixture.topic_tolerance, mixture.max_topic_steps
+        profiles = stash(topics.with_topics(profiles, _key("lang"), *settings)).rows
 
     cell = {f"{column}_key": _key(column) for column in _DIMENSIONS}
     rows = profiles.withColumns(cell)

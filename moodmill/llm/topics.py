@@ -2,10 +2,13 @@
 
 Left alone, clusters would only rediscover the languages. Each sketch is therefore taken relative to
 the mean of its language. Every step reads all sketches and adds them up as integers, so the topics
-do not depend on how the rows are partitioned.
+do not depend on how the rows are partitioned. The steps start from the clusters of a sample, which
+saves most of them, and go on until the centres settle.
 """
 
-from collections.abc import Iterator
+import warnings
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +19,12 @@ from pyspark.sql import functions as F
 from moodmill.llm import text_arrays
 from moodmill.llm.corpus import stash
 from moodmill.plans.lookup import lookup
+from moodmill.plans.workspace import Materialized
 
 SKETCH_SIZE = 64
 _WORD_BITS = 20
-_STEPS = 4
+_START_ROWS = 1 << 16
+_ROWS_PER_TASK = 1 << 16
 
 
 def word_sketch(text: Column) -> Column:
@@ -79,35 +84,68 @@ def _nearest(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
     return (vectors @ np.rint(2**20 * directions).T).argmax(axis=1)
 
 
-def _step(sketches: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """The mean direction of the sketches that are nearest to each direction, or zeros."""
+def _cluster_sums(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The sum of the vectors that are nearest to each direction."""
+    members = np.eye(len(directions))[_nearest(vectors, directions)]
+    return (members.T @ vectors).astype(np.int64)
+
+
+def _all_cluster_sums(centred: Materialized, directions: np.ndarray) -> np.ndarray:
+    """``_cluster_sums`` over all rows."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(directions.shape, np.int64)
         for batch in batches:
-            vectors = _matrix(batch["sketch"], np.int16)
-            members = np.eye(len(directions))[_nearest(vectors, directions)]
-            sums += (members.T @ vectors).astype(np.int64)
+            sums += _cluster_sums(_matrix(batch["sketch"], np.int16), directions)
         yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
-    totals = np.zeros(directions.shape)
+    totals, n_tasks = np.zeros(directions.shape), 1 + centred.n_rows // _ROWS_PER_TASK
+    sketches = centred.rows.select("sketch").coalesce(n_tasks)
     partial_sums = sketches.mapInArrow(add_up, "cell bigint, total bigint")
-    for cell, total in partial_sums.groupBy("cell").sum("total").collect():
+    for cell, total in partial_sums.groupBy("cell").sum("total").coalesce(n_tasks).collect():
         totals.flat[cell] = total
-    return totals / np.linalg.norm(totals, axis=1, keepdims=True).clip(1e-9)
+    return totals
+
+
+def _start_sample(centred: Materialized) -> np.ndarray:
+    """The same bounded sample of the sketches on any partitioning."""
+    priority, stride = F.xxhash64(*centred.rows.columns), 1 + centred.n_rows // _START_ROWS
+    drawn = centred.rows.where(priority % stride == 0).orderBy(priority).limit(_START_ROWS)
+    return _matrix(drawn.select("sketch").toArrow()["sketch"].combine_chunks(), np.int16)
+
+
+def _settle(
+    sums_by: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float, max_steps: int
+) -> tuple[np.ndarray, float]:
+    """The directions at which the steps ended, and the furthest that one moved in the last."""
+    directions, shift = start, np.inf
+    for _ in range(max_steps):
+        before, sums = directions, sums_by(directions)
+        directions = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-9)
+        shift = np.linalg.norm(directions - before, axis=1).max()
+        if shift <= tolerance:
+            break
+    return directions, shift
 
 
-def with_topics(rows: DataFrame, language: Column, n_topics: int) -> DataFrame:
+def with_topics(
+    rows: DataFrame, language: Column, n_topics: int, tolerance: float, max_steps: int
+) -> DataFrame:
     """Cluster all rows, and give each its ``topic``, numbered from "0", in place of its ``sketch``.
 
-    ``language`` is a string that is never null. There may be any number of languages.
+    ``language`` is a string that is never null. There may be any number of languages. The steps end
+    when no centre, a unit vector, moves by more than ``tolerance``, or warn at ``max_steps``.
     """
     if not 1 <= n_topics <= SKETCH_SIZE:
         raise ValueError(f"the number of topics must be from 1 to {SKETCH_SIZE}, not {n_topics}")
-    centred = stash(_centred(rows, language))
-    directions = np.eye(n_topics, SKETCH_SIZE)
-    for _ in range(_STEPS):
-        directions = _step(centred.rows.select("sketch"), directions)
+    centred, directions = stash(_centred(rows, language)), np.eye(n_topics, SKETCH_SIZE)
+    if centred.n_rows:
+        on_sample = partial(_cluster_sums, _start_sample(centred))
+        on_all = partial(_all_cluster_sums, centred)
+        start, _ = _settle(on_sample, directions, tolerance, max_steps)
+        directions, shift = _settle(on_all, start, tolerance, max_steps)
+        if shift > tolerance:
+            warnings.warn(f"topics still move by {shift:.2g} after {max_steps} steps", stacklevel=2)
 
     @F.arrow_udf("string")
     def topic(sketches: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.llm.mixing import Mixture, Target, draw_mixture, mix_documents, mixing_query, rake
+from moodmill.llm.topics import word_sketch
 from moodmill.plans.projection import literal_table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.made_up import ODD_ROWS, plain_ids, prose, with_clashing_columns
@@ -114,6 +115,30 @@ def test_topics_follow_subjects_rather_than_languages(spark):
     assert sorted(found.values()) == [100, 100] and len({topic for _, topic in found}) == 2
 
 
+def blurred_documents(spark):
+    draw, words = random.Random(2), [a + b for a in "bcdfg" for b in ("an", "el", "or", "us")]
+    rows = [(n, " ".join(draw.choices(words, k=12)), "s", "en", "") for n in range(300)]
+    return documents_of(spark, rows).coalesce(2)
+
+
+def test_every_document_ends_in_the_topic_with_the_nearest_centre(spark, monkeypatch):
+    monkeypatch.setattr("moodmill.llm.topics._START_ROWS", 50, raising=False)
+    documents = blurred_documents(spark)
+    found = dict(rows_of(draw_mixture(documents, Mixture(n_topics=3)), "doc_id", "topic"))
+    sketches = documents.select("doc_id", word_sketch(F.col("text"))).collect()
+    vectors = np.array([np.frombuffer(sketch, np.int8) for _, sketch in sketches], float)
+    vectors -= np.rint(vectors.mean(axis=0))
+    topics = np.array([int(found[n]) for n, _ in sketches])
+    centres = np.eye(3)[topics].T @ vectors
+    nearest = (vectors @ centres.T / np.linalg.norm(centres, axis=1).clip(1)).argmax(axis=1)
+    assert np.count_nonzero(nearest != topics) == 0 and len(set(topics)) > 1
+
+
+def test_topics_that_have_not_settled_give_a_warning(spark):
+    with pytest.warns(UserWarning, match="topics still move"):
+        draw_mixture(blurred_documents(spark), Mixture(max_topic_steps=1))
+
+
 def test_odd_rows_are_counted_and_all_kept_at_a_full_share(spark):
     documents = documents_of(spark, [(*row, None, None, None) for row in ODD_ROWS])
     drawn = draw_mixture(documents, Mixture(token_share=1)).select("doc_id", "n_tokens", "kept")
