@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from moodmill.llm.corpus import read_corpus_table, stash
 from moodmill.llm.literals import constant
 from moodmill.plans.lookup import lookup
+from moodmill.plans.projection import union_all
 
 ALLOW, BLOCK = "allow", "block"
 WILDCARD = "*"
@@ -104,8 +105,9 @@ def _generalise(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 def _merge_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:
     """Give each branch the name of its model if a test of two proportions cannot tell them apart.
 
-    A branch's model is its best-labelled sibling with the same majority, so every branch is
-    tested once, however many siblings it has.
+    A branch's model is its best-labelled sibling with the same majority. The branches that differ
+    from it are tested again, against the best-labelled among them, until none is left. A model is
+    like itself, so every pass settles some of each family.
     """
     branch, family = ["host", "parent", "segment"], ["host", "parent", "is_mostly_unwanted"]
     n, unwanted = F.col("n_labelled"), F.col("n_unwanted")
@@ -115,13 +117,17 @@ def _merge_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:
         .where(n >= max(settings.min_labels, 1))
         .withColumn("is_mostly_unwanted", 2 * unwanted > n)
     )
-    models = branches.groupBy(*family).agg(F.max(F.struct(n, "segment", unwanted)).alias("model"))
+    model = F.max(F.struct(n, "segment", unwanted)).alias("model")
     model_n, model_unwanted = F.col("model.n_labelled"), F.col("model.n_unwanted")
     pooled = (unwanted + model_unwanted) / (n + model_n)
     error = F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / model_n))
     is_alike = F.abs(unwanted / n - model_unwanted / model_n) <= settings.max_z * error
-    merges = lookup(branches, stash(models), family).where(is_alike)
-    new_names = stash(merges.select(*branch, F.col("model.segment").alias("merged")))
+    merges, left = [], stash(branches)
+    while left.n_rows or not merges:
+        tested = lookup(left.rows, stash(left.rows.groupBy(*family).agg(model)), family)
+        merges.append(tested.where(is_alike))
+        left = stash(tested.where(~is_alike).drop("model"))
+    new_names = stash(union_all(merges).select(*branch, F.col("model.segment").alias("merged")))
     merged = lookup(steps, new_names, branch, "left")
     return merged.withColumn("segment", F.coalesce("merged", "segment"))
 

@@ -73,6 +73,18 @@ def test_templates_generalise_merge_and_smooth(spark, monkeypatch, broadcast_row
     assert_rows(judged.where("page_id = 0").select("purity"), [(22.5 / 25.5,)])
 
 
+def test_alike_branches_merge_beside_larger_siblings_that_differ(spark):
+    branches = {"hot": (1000, 0, "/hot/*", "block"), "mixed": (201, 199, "/mixed/*", "allow")}
+    branches |= {f"small-{letter}": (10, 2, "/small-j/*", "block") for letter in "abcdefghij"}
+    rows, expected = [], []
+    for name, (n_unwanted, n_wanted, *outcome) in branches.items():
+        for label in [True] * n_unwanted + [False] * n_wanted:
+            expected.append((len(rows), *outcome))
+            rows.append((len(rows), f"https://a.test/{name}/{len(rows)}", label))
+    judged = filter_urls(pages_of(spark, rows), is_unwanted=F.col("bad"))
+    assert_rows(judged.select("page_id", "template", "verdict"), expected)
+
+
 def test_the_sample_pages(spark, large_sample_dir):
     judged = rows_of(url_filter_query(spark, large_sample_dir), "host", "rule", "verdict")
     learned = {(host, verdict) for host, rule, verdict in judged if rule is None}
