@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodmill.models import bundle as bundles
 from moodmill.operators import scoring
-from moodmill.operators.external_scorer import HttpScorer, Reply, score_externally
+from moodmill.operators.external_scorer import MAX_HUNG_CALLS, HttpScorer, Reply, score_externally
 from moodmill.plans.projection import literal_table
 from moodmill.schemas import PREDICTION_FIELDS
 from moodmill.sources.tables import read_table
@@ -156,6 +156,26 @@ def test_a_scorer_that_cannot_be_opened_is_tried_again_for_the_next_row(spark, t
     assert_rows(versions, enumerate(["error", "error", "up", "up"]))
 
 
+def test_every_row_gets_one_call_however_many_hang(spark, tmp_path):
+    n_hanging, n_events, log = MAX_HUNG_CALLS + 300, MAX_HUNG_CALLS + 400, tmp_path / "calls"
+
+    class Hanging:
+        def predict(self, request, timeout):
+            with log.open("a") as calls:
+                calls.write(f"{request['event_id']}\n")
+            time.sleep(600 if int(request["event_id"]) < n_hanging else 0)
+            return Reply(200, dict(zip(PREDICTION_FIELDS, ("positive", 1, 1, "up"), strict=True)))
+
+        def close(self):
+            pass
+
+    events = numbered_events(spark, n_events)
+    answers = score_externally(events, Hanging, str(tmp_path), timeout=1, connections=256)
+    expected = [(n, "error" if n < n_hanging else "up") for n in range(n_events)]
+    assert_rows(answers.select("record_id", "model_version"), expected)
+    assert sorted(map(int, log.read_text().split())) == list(range(n_events))
+
+
 def test_the_calls_of_a_task_overlap(spark, tmp_path):
     class Gathering:
         """Answers only when four calls are waiting at once."""
